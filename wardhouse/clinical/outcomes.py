@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period
-from wardhouse.functions.hospital import is_readmitted, is_recovered
+from wardhouse.functions.hospital import is_deceased, is_readmitted, is_recovered
 from wardhouse.functions.numbers import percent, sums
 from wardhouse.session import checkpoint
 from wardhouse.sources.tables import Hospital
-from wardhouse.warehouse.cases import known_diseases, with_status
+from wardhouse.warehouse.cases import diseases_per_visit, with_status
 
 
 def by_demographics(hospital: Hospital, period: Period = CALENDAR) -> DataFrame:
     """Outcomes per disease category, age group and gender. A visit counts once in each of its categories."""
     return (
         with_status(hospital.visit.where(period.covers("visit_date")), hospital)
-        .join(known_diseases(hospital.diagnosis, hospital.disease, "category"), "visit_id")
+        .join(diseases_per_visit(hospital.diagnosis, hospital.disease, "category"), "visit_id")
+        .withColumn("category", F.explode("diseases"))
         .groupBy("patient_id", "category")
         .agg(
             F.count("*").alias("visits"),
             F.count_if(is_recovered()).alias("recovered"),
             F.count_if(is_readmitted()).alias("readmitted"),
-            F.count_if(F.col("status") == "Deceased").alias("deceased"),
+            F.count_if(is_deceased()).alias("deceased"),
         )
         .join(hospital.patient, "patient_id")
         .groupBy("category", "age_group", "gender")
@@ -38,15 +39,10 @@ def comorbidities(hospital: Hospital) -> DataFrame:
     Visits with the same set of diseases are counted together first, and only the distinct sets are
     taken apart into pairs. The disease list bounds the size of a set.
     """
-    diagnosed = (
-        hospital.diagnosis.join(hospital.disease, "disease_code", "semi")
-        .groupBy("visit_id")
-        .agg(F.sort_array(F.collect_set("disease_code")).alias("codes"))
-    )
     profiles = checkpoint(
         with_status(hospital.visit, hospital)
-        .join(diagnosed, "visit_id")
-        .groupBy("codes")
+        .join(diseases_per_visit(hospital.diagnosis, hospital.disease), "visit_id")
+        .groupBy(F.sort_array("diseases").alias("codes"))
         .agg(F.count("*").alias("visits"), F.count_if(is_readmitted()).alias("readmitted"))
     )
     alone = profiles.select(F.explode("codes").alias("code"), "visits").groupBy("code").sum("visits")

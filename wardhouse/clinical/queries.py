@@ -24,7 +24,7 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail of stay length, to judge the long-stay limit."""
+    """Estimated median and tail of stay length, to assess the long-stay limit."""
     return estimates.stay_percentiles(Hospital.from_folder(spark, data_dir))
 
 

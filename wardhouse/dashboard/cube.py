@@ -43,6 +43,15 @@ class Slice:
             & _is_member(dimensions.ward, "ward_sk", "ward_id", self.ward_id)
         )
 
+    def holds_ward(self) -> Column:
+        """The ward filter alone, for rows with a ``ward_id`` such as alerts."""
+        if self.ward_id is Members.ALL:
+            return F.lit(True)
+        return F.col("ward_id").isNull() if self.ward_id is Members.UNASSIGNED else F.col("ward_id") == self.ward_id
+
+
+EVERYTHING = Slice()
+
 
 def _is_member(members: DataFrame, key: str, natural_key: str, choice: str | int | Members | None) -> Column:
     if choice is Members.ALL:
@@ -87,9 +96,9 @@ class Cube:
         """The additive measures per ``keys``, nulls read as 0."""
         return self.cells.groupBy(*keys).agg(*(or_zero(F.sum(name)).alias(name) for name in ADDITIVE))
 
-    def kept_by(self, *keys: str) -> Cube:
-        """A coarser cube with only these keys, computed once for use by several panels."""
-        return replace(self, cells=checkpoint(self.totals(*keys)))
+    def materialized(self) -> Cube:
+        """The same cube computed once, for use by several panels."""
+        return replace(self, cells=checkpoint(self.cells))
 
     def margins(self, *keys: str) -> list[Cube]:
         """For each key a cube with that key alone, all from a single pass over the cells."""

@@ -15,7 +15,7 @@ from wardhouse.dashboard.cube import ADDITIVE, Cube, Slice
 from wardhouse.functions.dates import month_label
 from wardhouse.functions.numbers import or_zero, percent, sums
 from wardhouse.functions.text import or_else
-from wardhouse.operators.frames import rows_where, stack, top
+from wardhouse.operators.frames import literal_rows, rows_where, stack, top
 from wardhouse.reports.measures import CASE_COUNTS
 
 # The targets that the dashboard draws, and the length of its lists.
@@ -110,7 +110,7 @@ def overview(cube: Cube, slices: Mapping[str, Slice]) -> DataFrame:
     """Totals, rates, cost and overloaded wards for each named slice, all in one pass; zeros if it is empty."""
     names = F.array(*(F.when(chosen.matches(cube.dimensions), name) for name, chosen in slices.items()))
     tagged = cube.cells.withColumn("slices", names).withColumn("slice", F.explode("slices")).dropna(subset=["slice"])
-    named = cube.cells.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(slices))).alias("slice"))
+    named = literal_rows(cube.cells.sparkSession, ({"slice": name} for name in slices), "slice string")
     totals = (
         stack([_wards(replace(cube, cells=tagged), "slice"), named])
         .groupBy("slice")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.dashboard import panels
-from wardhouse.dashboard.cube import Cube, Members, Slice
+from wardhouse.dashboard.cube import EVERYTHING, Cube, Members, Slice
 from wardhouse.functions.dates import CALENDAR, Period
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.facts import Star
@@ -62,12 +62,17 @@ def target_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.breaches(_cube(spark, data_dir))
 
 
+def overview(spark: SparkSession, data_dir: str, filters: Slice = EVERYTHING) -> DataFrame:
+    """Totals, rates, cost and overloaded wards under optional disease, doctor and ward filters."""
+    return panels.overview(_cube(spark, data_dir), {"chosen": filters}).drop("slice")
+
+
 def cube_slice_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of everything, of the busiest disease, doctor and ward, and of cases without a ward."""
-    cube = _cube(spark, data_dir).kept_by("disease_sk", "doctor_sk", "ward_sk")
+    cube = _cube(spark, data_dir).materialized()
     busiest = panels.busiest(cube)
     slices = {
-        "all": Slice(),
+        "all": EVERYTHING,
         "disease": Slice(disease_code=busiest.disease_code),
         "doctor": Slice(doctor_id=busiest.doctor_id),
         "ward": Slice(ward_id=busiest.ward_id),

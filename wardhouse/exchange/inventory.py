@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import or_zero, sums
-from wardhouse.operators.frames import stack
+from wardhouse.operators.frames import literal_rows, stack
 from wardhouse.schema import Field, Table
+from wardhouse.session import run_together
 from wardhouse.sources.store import Snapshot
-
-Reader = Callable[[Table], DataFrame]
+from wardhouse.sources.tables import Reader
 
 
 def row_counts(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
@@ -26,7 +27,7 @@ def row_counts(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
         for table in tables
     ]
     if not counts:
-        return snapshot.spark.createDataFrame([], "database_name string, table_name string, row_count bigint")
+        return literal_rows(snapshot.spark, [], "database_name string, table_name string, row_count bigint")
     return stack(counts)
 
 
@@ -46,7 +47,8 @@ def search_tables(snapshot: Snapshot, text: str) -> DataFrame:
     Only the matching tables are counted.
     """
     wanted = text.strip().lower()
-    found = [table for table in snapshot.tables() if any(wanted in name for name in (table.name, *table.stored_columns))]
+    names = {table: (table.name, *table.stored_columns) for table in snapshot.tables()}
+    found = [table for table in names if any(wanted in name for name in names[table])]
     # Both windows hold one row per table.
     database, everything = Window.partitionBy("database_name"), Window.partitionBy()
     return row_counts(snapshot, found).withColumns(
@@ -67,17 +69,25 @@ def _key_role(table: Table, field: Field) -> str:
     return "MUL" if field.parent else ""
 
 
-def list_columns(read: Reader, tables: Sequence[Table]) -> DataFrame:
+def list_columns(spark: SparkSession, read: Reader, tables: Sequence[Table]) -> DataFrame:
     """Position and type of every column as it is read, beside its declared nullability and key role."""
     described = []
-    for table in tables:
+    for table, rows in zip(tables, run_together(spark, [partial(read, table) for table in tables]), strict=True):
         declared = {field.name: field for field in table.stored_fields}
-        columns = read(table).dtypes
         described += [
-            (table.name, name, position, kind, declared[name].nullable, _key_role(table, declared[name]), len(columns))
-            for position, (name, kind) in enumerate(columns, start=1)
+            {
+                "table_name": table.name,
+                "column_name": name,
+                "position": position,
+                "column_type": kind,
+                "is_nullable": declared[name].nullable,
+                "column_key": _key_role(table, declared[name]),
+                "column_count": len(rows.columns),
+            }
+            for position, (name, kind) in enumerate(rows.dtypes, start=1)
         ]
-    return read(tables[0]).sparkSession.createDataFrame(
+    return literal_rows(
+        spark,
         described,
         "table_name string, column_name string, position int, column_type string, is_nullable boolean, "
         "column_key string, column_count int",
@@ -96,8 +106,8 @@ def profile_columns(read: Reader, tables: Sequence[Table]) -> DataFrame:
             .agg(name.alias("column_name"), F.count("*").alias("occurrences"))
             .select("column_name", "occurrences", _all_null(table.columns).alias("is_null"))
         )
-        names = values.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(table.columns)))
-        return stack([values, names.toDF("column_name")]).withColumn("table_name", F.lit(table.name))
+        names = literal_rows(values.sparkSession, ({"column_name": c} for c in table.columns), "column_name string")
+        return stack([values, names]).withColumn("table_name", F.lit(table.name))
 
     return (
         stack(map(profile, tables))

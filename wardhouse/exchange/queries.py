@@ -8,45 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.exchange import csv_cells, inventory, json_dump
-from wardhouse.plans.rebuild import derive_tables
+from wardhouse.plans.rebuild import scratch_databases
 from wardhouse.schema import INPUT_TABLES
 from wardhouse.session import scratch_folder
-from wardhouse.sources.store import Snapshot, Store
 from wardhouse.sources.tables import Hospital
 
 
-def _both_databases(spark: SparkSession, data_dir: str) -> Snapshot:
-    store = Store.scratch_over(spark, data_dir)
-    with store.transaction() as transaction:
-        derive_tables(transaction)
-    return store.snapshot()
-
-
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every table, with totals per database and overall."""
-    return inventory.list_tables(_both_databases(spark, data_dir))
+    return inventory.list_tables(scratch_databases(spark, data_dir))
 
 
 def inventory_search(spark: SparkSession, data_dir: str, text: str = " Ward ") -> DataFrame:
     """The tables that have a text in their name or in a column name, with their totals."""
-    return inventory.search_tables(_both_databases(spark, data_dir), text)
+    return inventory.search_tables(scratch_databases(spark, data_dir), text)
 
 
 def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, position, type, nullability and key role of every operational column."""
-    return inventory.list_columns(Hospital.from_folder(spark, data_dir, verify=True).read, INPUT_TABLES)
+    return inventory.list_columns(spark, Hospital.from_folder(spark, data_dir, verify=True).read, INPUT_TABLES)
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump both databases as JSON Lines and profile the operational tables as they read back."""
     dump = scratch_folder(spark)
-    json_dump.write_dump(_both_databases(spark, data_dir), dump)
+    json_dump.write_dump(scratch_databases(spark, data_dir), dump)
     return inventory.profile_columns(partial(json_dump.read_dump, dump), INPUT_TABLES)
 
 
 def export_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both databases as a record per cell and return the operational cells as they read back."""
-    export, snapshot = scratch_folder(spark), _both_databases(spark, data_dir)
+    export, snapshot = scratch_folder(spark), scratch_databases(spark, data_dir)
     csv_cells.write_cells(snapshot.read, snapshot.tables(), export)
     return (
         csv_cells.read_cells(export)

@@ -44,10 +44,12 @@ class Period:
         """Whether a date column lies in the period."""
         return _between(day, self.start, self.end)
 
-    def covers_keys(self) -> Column:
-        """The same test on ``date_id``, and on ``month_id`` so that whole partitions are passed over."""
-        first, last = (bound and bound.year * 10000 + bound.month * 100 + bound.day for bound in (self.start, self.end))
-        return _between("date_id", first, last) & _between("month_id", first and first // 100, last and last // 100)
+    def covers_key(self, key: str) -> Column:
+        """Whether a yyyyMMdd column lies in the period."""
+        return _between(key, *(bound and int(f"{bound:%Y%m%d}") for bound in (self.start, self.end)))
+
+    def touches_year(self, year: str) -> Column:
+        return _between(year, *(bound and bound.year for bound in (self.start, self.end)))
 
 
 def _between(column: str, low: date | int | None, high: date | int | None) -> Column:

@@ -34,6 +34,10 @@ def is_readmitted() -> Column:
     return F.col("status") == "Readmitted"
 
 
+def is_deceased() -> Column:
+    return F.col("status") == "Deceased"
+
+
 def prescription_cost() -> Column:
     """Dosage times the price per mg. The duration of a prescription plays no part."""
     return F.col("dosage_mg") * F.col("unit_cost")

@@ -39,6 +39,8 @@ def forecast_admissions(wards: DataFrame, stays: DataFrame, history: Period = CA
     daily = checkpoint(
         stack([admissions, quiet_days]).groupBy("ward_type", "day").agg(F.count("allocation_id").alias("actual"))
     )
+    if daily.isEmpty():
+        return daily.select("ward_type", "day", F.lit(0.0).alias("forecast"), "actual")
 
     network = daily.where(history.covers("day")).groupBy("day").agg(F.log(F.sum("actual") + 0.5).alias("label"))
     curve = LinearRegression(solver="normal").fit(network.withColumn("features", _calendar_features(history)))

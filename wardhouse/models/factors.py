@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.numbers import sums
 from wardhouse.schema import SEVERITIES, SEVERITY_TIERS
 from wardhouse.session import checkpoint
 from wardhouse.sources.tables import Hospital
 
 CONDITION_FACTORS = ("disease_code", "severity_tier", "severity", "worst_tier", "worst_severity")
 
-_HASH_SLOTS = 1 << 14
+# The model has an effect for this many of the commonest factor values; rarer ones count as average.
+_MOST_EFFECTS = 1000
 # Every effect is pulled towards zero as if by this many neutral examples, which tames rare values.
-_PRIOR_WEIGHT = 20.0
+_PRIOR_WEIGHT = 100.0
 
 
 def visit_conditions(hospital: Hospital) -> DataFrame:
@@ -40,36 +40,32 @@ def visit_conditions(hospital: Hospital) -> DataFrame:
     )
 
 
-def _encoded(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Hash the factors into ``features``. Null is a value like any other, and unseen values have no effect."""
-    levels = {f"{factor}_level": F.coalesce(F.col(factor).cast("string"), F.lit("?")) for factor in factors}
-    hasher = FeatureHasher(inputCols=list(levels), outputCol="features", numFeatures=_HASH_SLOTS)
-    return hasher.transform(rows.withColumns(levels))
+def _levels(factors: Sequence[str]) -> Column:
+    """A row's factor values as words such as ``severity=Mild``. Null is a value like any other."""
+    return F.array(*(F.concat_ws("=", F.lit(factor), F.col(factor).cast("string")) for factor in factors))
 
 
-def _fit_settings(examples: int) -> dict:
-    return {"weightCol": "count", "regParam": _PRIOR_WEIGHT / examples, "standardization": False, "tol": 1e-4}
+def predict(training: DataFrame, rows: DataFrame, factors: Sequence[str], family: str) -> DataFrame:
+    """Add to ``rows`` the ``prediction`` of a model of the ``label`` in ``training``.
 
-
-def predict_chance(training: DataFrame, rows: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Add to ``rows`` the ``prediction`` that a boolean ``label`` is true, by logistic regression.
-
-    Equal examples are counted first, so the iterations run over combinations of factors, whose
-    number stops growing with the data.
+    ``family`` is ``binomial`` for the chance of a 0-or-1 label and ``gaussian`` for an amount. Equal
+    examples are merged first, so the fit runs over combinations of factors, whose number stops
+    growing with the data. With nothing to learn from, the prediction is a constant.
     """
-    cells = checkpoint(training.groupBy(*factors, F.col("label").cast("int").alias("label")).count())
-    examples, positives = (total or 0 for total in cells.agg(F.sum("count"), F.sum(F.expr("count * label"))).first())
-    if positives in (0, examples):
-        return rows.withColumn("prediction", F.lit((positives + 1) / (examples + 2)))
-    model = LogisticRegression(**_fit_settings(examples)).fit(_encoded(cells, factors))
-    return model.transform(_encoded(rows, factors)).withColumn("prediction", vector_to_array("probability")[1])
-
-
-def predict_amount(training: DataFrame, rows: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Add to ``rows`` the ``prediction`` of a numeric ``label``, by least squares on each combination's mean."""
-    cells = checkpoint(training.groupBy(*factors).agg(F.avg("label").alias("label"), F.count("*").alias("count")))
-    examples, lowest, highest = cells.agg(F.sum("count"), F.min("label"), F.max("label")).first()
+    cells = checkpoint(
+        training.groupBy(*factors)
+        .agg(F.avg("label").alias("label"), F.count("*").alias("examples"))
+        .select(_levels(factors).alias("levels"), "label", "examples")
+    )
+    examples, lowest, highest = cells.agg(F.sum("examples"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest or 0.0))
-    model = LinearRegression(solver="l-bfgs", **_fit_settings(examples)).fit(_encoded(cells, factors))
-    return model.transform(_encoded(rows, factors))
+
+    frequencies = cells.select(F.explode("levels").alias("level"), "examples").groupBy("level").agg(*sums("examples"))
+    vocabulary = [row.level for row in frequencies.orderBy(F.desc("examples"), "level").take(_MOST_EFFECTS)]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol="features")
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="examples", regParam=_PRIOR_WEIGHT / examples, tol=1e-3
+    )
+    model = regression.fit(encoder.transform(cells))
+    return model.transform(encoder.transform(rows.withColumn("levels", _levels(factors))))

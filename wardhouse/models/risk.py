@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.hospital import is_inpatient, is_readmitted, stay_length
 from wardhouse.functions.numbers import whole_quotient
-from wardhouse.models.factors import CONDITION_FACTORS, predict_amount, predict_chance, visit_conditions
+from wardhouse.models.factors import CONDITION_FACTORS, predict, visit_conditions
 from wardhouse.operators.spans import VALID_FROM, VALID_UNTIL, busy_keys, join_spans
 from wardhouse.session import checkpoint
 from wardhouse.sources.tables import Hospital
@@ -28,12 +28,13 @@ def readmission_risk(hospital: Hospital, cutoff: date) -> DataFrame:
         .join(hospital.doctor, "doctor_id", "left")
         .join(hospital.outcome, "visit_id", "left")
         .join(visit_conditions(hospital), "visit_id", "left")
-        .withColumns({"experience": whole_quotient(F.col("experience_years"), 8), "label": is_readmitted()})
-        .select("visit_id", "visit_date", "outcome_date", "label", *factors)
+        .withColumns({"experience": whole_quotient(F.col("experience_years"), 8), "readmitted": is_readmitted()})
+        .select("visit_id", "visit_date", "outcome_date", "readmitted", *factors)
     )
     training = visits.where((F.col("visit_date") < cutoff) & (F.col("outcome_date") < cutoff))
-    scored = predict_chance(training, visits.where(F.col("visit_date") >= cutoff), factors)
-    return scored.select("visit_id", F.col("prediction").alias("risk"), F.col("label").alias("readmitted"))
+    labelled = training.withColumn("label", F.col("readmitted").cast("double"))
+    scored = predict(labelled, visits.where(F.col("visit_date") >= cutoff), factors, "binomial")
+    return scored.select("visit_id", F.col("prediction").alias("risk"), "readmitted")
 
 
 def _admitting_visits(hospital: Hospital) -> DataFrame:
@@ -71,8 +72,7 @@ def expected_stay(hospital: Hospital, cutoff: date) -> DataFrame:
         .select("allocation_id", "admit_date", "discharge_date", "actual_days", *factors)
     )
     training = stays.where((F.col("discharge_date") < cutoff) & F.col("actual_days").between(0, LONGEST_USABLE_STAY))
-    scored = predict_amount(
-        training.withColumn("label", F.log1p("actual_days")), stays.where(F.col("admit_date") >= cutoff), factors
-    )
+    labelled = training.withColumn("label", F.log1p("actual_days"))
+    scored = predict(labelled, stays.where(F.col("admit_date") >= cutoff), factors, "gaussian")
     days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(float(LONGEST_USABLE_STAY)))
     return scored.select("allocation_id", days.alias("predicted_days"), "actual_days")

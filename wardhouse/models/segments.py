@@ -51,13 +51,15 @@ def segment_patients(hospital: Hospital, segments: int = 5) -> DataFrame:
     intensity = [centre.sum() for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(intensity)), key=intensity.__getitem__)
     segment = F.array_position(F.lit(lightest_first), F.col("prediction")).cast("int")
-    return model.transform(patients.withColumn("features", features)).select(*patients.columns, segment.alias("segment"))
+    assigned = model.transform(patients.withColumn("features", features))
+    return assigned.select(*patients.columns, segment.alias("segment"))
 
 
 def _cluster(points: DataFrame, clusters: int) -> KMeansModel:
     """Run k-means, starting again in the rare case that it leaves a cluster without points."""
     for start in range(_MOST_STARTS):
-        model = KMeans(k=clusters, weightCol="count", seed=start, initSteps=2 + start, maxIter=200, tol=0.005).fit(points)
+        k_means = KMeans(k=clusters, weightCol="count", seed=start, initSteps=2 + start, maxIter=200, tol=0.005)
+        model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return model

@@ -14,36 +14,24 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.hospital import is_open
 from wardhouse.operations.stays import occupancy
-from wardhouse.operators.frames import stack
+from wardhouse.operators.frames import keys_of, match, stack
 from wardhouse.operators.ordered import Timeline, max_of, min_of, number_rows, sum_of
-from wardhouse.quality.gate import ACCEPTED, judge_rows
-from wardhouse.schema import ADMISSION_REQUEST, BED_ALLOCATION, VISIT, Field, Table
+from wardhouse.quality.gate import ACCEPTED, vet_rows
+from wardhouse.schema import ADMISSION_DECISION, ADMISSION_REQUEST, BED_ALLOCATION, PATIENT, VISIT
 from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.store import Transaction
 from wardhouse.sources.tables import Hospital
 
-ADMISSION_DECISION = Table(
-    "ops",
-    "admission_decision",
-    (
-        Field("request_id", "bigint"),
-        Field("ward_id", "bigint", nullable=True),
-        Field("decision", "string"),
-        Field("admit_date", "date", nullable=True),
-        Field("visit_id", "bigint", nullable=True),
-    ),
-)
-
 BY_TIME = ("requested_at", "request_id")
 BY_ARRIVAL = ("request_id",)
 
 
 def _screened(requests: DataFrame, hospital: Hospital) -> DataFrame:
     """Each request once, with ``valid`` 1 if it names a known patient, doctor, ward and visit type, else 0."""
-    judged = judge_rows(requests.distinct(), ADMISSION_REQUEST, hospital.read)
+    vetted = vet_rows(requests.distinct(), ADMISSION_REQUEST, hospital.read)
     valid = F.col("verdict") == ACCEPTED
     # A refused type can be pages of pasted text, which need not travel through the sort.
-    return judged.withColumns({"valid": valid.cast("int"), "visit_type": F.when(valid, F.col("visit_type"))})
+    return vetted.withColumns({"valid": valid.cast("int"), "visit_type": F.when(valid, F.col("visit_type"))})
 
 
 def _decision(has_room: Column) -> Column:
@@ -58,22 +46,22 @@ def decide(requests: DataFrame, hospital: Hospital, order: Sequence[str] = BY_TI
     queue = Timeline.of(_screened(requests, hospital), ["ward_id"], order).before(ahead=sum_of(F.col("valid")))
     wards = occupancy(hospital.ward, hospital.bed_allocation)
     has_room = F.col("ahead") < F.col("free_beds")
-    return queue.rows.join(wards, "ward_id", "left").select(
+    return match(queue.rows, wards, ["ward_id"], "left").select(
         *ADMISSION_REQUEST.columns, _decision(has_room).alias("decision")
     )
 
 
 def admit(transaction: Transaction, requests: DataFrame, order: Sequence[str] = BY_TIME) -> None:
     """Decide the requests that the store has not seen, and give each admission a visit and an open stay."""
-    undecided = requests.join(transaction.read(ADMISSION_DECISION), "request_id", "anti")
-    decisions, first_visit, first_stay = run_together(
-        transaction.spark,
-        [
-            lambda: checkpoint(decide(undecided, Hospital(transaction.read), order)),
-            partial(transaction.next_id, VISIT),
-            partial(transaction.next_id, BED_ALLOCATION),
-        ],
-    )
+
+    def decide_new() -> DataFrame:
+        decided = transaction.read(ADMISSION_DECISION, only=keys_of(requests, "request_id"))
+        patients = transaction.read(PATIENT, only=keys_of(requests, "patient_id"))
+        hospital = Hospital(transaction.read).replacing(patient=patients)
+        return checkpoint(decide(requests.join(decided, "request_id", "anti"), hospital, order))
+
+    next_ids = [partial(transaction.next_id, table) for table in (VISIT, BED_ALLOCATION)]
+    decisions, first_visit, first_stay = run_together(transaction.spark, [decide_new, *next_ids])
     is_admitted = F.col("decision") == "admitted"
     admissions = number_rows(decisions.where(is_admitted), order, "serial", start=0).withColumns(
         {
@@ -110,7 +98,7 @@ def decide_with_discharges(requests: DataFrame, changes: DataFrame, hospital: Ho
     )
     calls = _screened(requests, hospital).select("ward_id", F.col("requested_at").alias("at"), "request_id", "valid")
     wards = occupancy(hospital.ward, hospital.bed_allocation).select("ward_id", "capacity", "open_stays")
-    events = stack([discharges, calls]).join(wards, "ward_id", "left")
+    events = match(stack([discharges, calls]), wards, ["ward_id"], "left")
 
     offered = F.greatest(F.col("capacity") - F.col("open_stays") + F.col("freed"), F.lit(0))
     # A discharge has no request id, so it sorts ahead of the requests of the same instant.

@@ -11,11 +11,12 @@ from wardhouse.functions.dates import utc_literal
 from wardhouse.functions.hospital import LONG_STAY_DAYS, stay_length
 from wardhouse.functions.numbers import band, or_zero
 from wardhouse.functions.text import mentions, or_else, zero_padded
-from wardhouse.operations.stays import as_stored
-from wardhouse.operators.frames import match, stack
+from wardhouse.operators.frames import keys_of, match, stack
 from wardhouse.operators.ordered import Timeline, max_of, number_rows
-from wardhouse.schema import ALERT_LOG
+from wardhouse.schema import ALERT_LOG, BED_ALLOCATION
+from wardhouse.session import checkpoint
 from wardhouse.sources.store import Transaction
+from wardhouse.sources.tables import conform
 
 # The wording of an alert, and what the directory shows for an alert that has none.
 ALERT_MESSAGE = "Patient %d has stayed %d days in ward %d. Review required."
@@ -27,6 +28,7 @@ LOWEST_RISK = "Stable"
 
 STAY_ALERT_COLUMNS = ("allocation_id", "patient_id", "ward_id", "days_stayed", "alert_message")
 CROSSING_COLUMNS = ("change_id", *STAY_ALERT_COLUMNS, "created_at")
+DIRECTORY_COLUMNS = ("patient_label", "condition", "days", "risk", "alert_date", "ward_id")
 
 
 def _with_message(stays: DataFrame) -> DataFrame:
@@ -53,10 +55,12 @@ def crossings(
     timeline = Timeline.of(changes.distinct().withColumn("days_stayed", stay_length()), ["allocation_id"], order)
     long = timeline.before(earlier=max_of(version)).rows.where(F.col("days_stayed") > limit)
 
-    renamed = as_stored(stays).withColumnsRenamed({"last_changed_at": "changed_at", "last_change_id": "change_id"})
+    starts = conform(stays, BED_ALLOCATION).withColumnsRenamed(
+        {"last_changed_at": "changed_at", "last_change_id": "change_id"}
+    )
     old = F.greatest("earlier", "stored")
     was_short = old["days_stayed"].isNull() | (old["days_stayed"] <= limit)
-    crossed = long.join(renamed.select("allocation_id", version.alias("stored")), "allocation_id", "left").where(
+    crossed = long.join(starts.select("allocation_id", version.alias("stored")), "allocation_id", "left").where(
         old.isNull() | ((version > old) & was_short)
     )
     return _with_message(crossed).withColumnRenamed("changed_at", "created_at").select(*CROSSING_COLUMNS)
@@ -70,17 +74,24 @@ def log_alerts(transaction: Transaction, alerts: DataFrame, now: datetime | None
     origin = ["change_id", "allocation_id"]
     omitted = {"change_id": F.lit(None).cast("bigint"), "created_at": utc_literal(now)}
     order = [name for name in ("created_at", *origin) if name in alerts.columns]
-    complete = alerts.withColumns({name: value for name, value in omitted.items() if name not in alerts.columns})
-    new = match(complete, transaction.read(ALERT_LOG).select(*origin), origin, "anti")
+    new = alerts.withColumns({name: value for name, value in omitted.items() if name not in alerts.columns})
+    if not transaction.is_blank(ALERT_LOG):
+        new = checkpoint(new)
+        logged = transaction.read(ALERT_LOG, only=keys_of(new, "allocation_id"))
+        new = match(new, logged.select(*origin), origin, "anti")
     transaction.append(ALERT_LOG, number_rows(new, order, "alert_id", transaction.next_id(ALERT_LOG)))
 
 
+def newest_first() -> list[Column]:
+    return [F.desc("created_at"), F.desc("alert_id")]
+
+
 def newest(log: DataFrame, count: int = 10) -> DataFrame:
-    return log.orderBy(F.desc("created_at"), F.desc("alert_id")).limit(count)
+    return log.orderBy(newest_first()).limit(count)
 
 
-def directory(alerts: DataFrame, ward_id: Column | int | None = None, text: str = "") -> DataFrame:
-    """Alerts with a patient label, condition and risk tier, optionally of one ward.
+def directory(alerts: DataFrame, text: str = "") -> DataFrame:
+    """The alerts that mention ``text``, with the ``DIRECTORY_COLUMNS`` added.
 
     ``text`` is looked for as it is, in any case, in the label and the condition joined by a space.
     """
@@ -94,8 +105,6 @@ def directory(alerts: DataFrame, ward_id: Column | int | None = None, text: str
             "alert_date": F.to_date("created_at"),
         }
     )
-    if ward_id is not None:
-        labelled = labelled.where(F.col("ward_id") == ward_id)
     return labelled.where(mentions(F.concat_ws(" ", "patient_label", "condition"), text)) if text else labelled
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.functions.dates import AS_OF
 from wardhouse.operations import admissions, alerts, loading, stays
-from wardhouse.schema import ALERT_LOG, DIAGNOSIS
+from wardhouse.plans.stay_changes import Effects, process_changes
+from wardhouse.schema import ADMISSION_DECISION, ALERT_LOG, DIAGNOSIS
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Hospital
 
@@ -30,14 +31,14 @@ def load_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     store, delivered = Store.scratch(spark), Hospital.from_folder(spark, data_dir, verify=True)
     with store.transaction() as transaction:
         loading.load_table(transaction, DIAGNOSIS, delivered.diagnosis, parents=delivered.read)
-    return loading.judged_rows(store.snapshot(), DIAGNOSIS)
+    return loading.rows_with_verdicts(store.snapshot(), DIAGNOSIS)
 
 
 def merge_stay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed of stay changes and return the stored stays."""
     store = Store.scratch_over(spark, data_dir)
     with store.transaction() as transaction:
-        stays.merge_changes(transaction, Hospital.from_folder(spark, data_dir).stay_change)
+        process_changes(transaction, Hospital.from_folder(spark, data_dir).stay_change, Effects.NONE)
     return stays.current_stays(store.snapshot())
 
 
@@ -52,7 +53,7 @@ def admit_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch_over(spark, data_dir)
     with store.transaction() as transaction:
         admissions.admit(transaction, Hospital.from_folder(spark, data_dir).admission_request)
-    return store.read(admissions.ADMISSION_DECISION)
+    return store.read(ADMISSION_DECISION)
 
 
 def admissions_with_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,15 +106,15 @@ def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_search(spark: SparkSession, data_dir: str, ward_id: int | None = None, text: str = "STAYED 1") -> DataFrame:
     """The logged alerts of a ward, by default the one with most, that mention a text."""
     log = append_alert_log(spark, data_dir)
-    found = alerts.directory(log, alerts.most_alerted_ward(log) if ward_id is None else ward_id, text)
-    return found.select("alert_id", "patient_label", "condition", "days_stayed", "ward_id")
+    of_ward = log.where(log.ward_id == (alerts.most_alerted_ward(log) if ward_id is None else ward_id))
+    return alerts.directory(of_ward, text).select("alert_id", "patient_label", "condition", "days_stayed", "ward_id")
 
 
 def alert_directory(spark: SparkSession, data_dir: str, limit: int = WATCH_DAYS) -> DataFrame:
     """Every change that takes a stay over ``limit`` days, with a patient label and a risk tier."""
     hospital = Hospital.from_folder(spark, data_dir)
     entries = alerts.directory(alerts.crossings(hospital.stay_change, hospital.bed_allocation, limit))
-    return entries.select("change_id", "patient_label", "condition", "days", "risk", "alert_date", "ward_id")
+    return entries.select("change_id", *alerts.DIRECTORY_COLUMNS)
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

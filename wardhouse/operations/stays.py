@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.hospital import is_open
-from wardhouse.operators.frames import stack
-from wardhouse.schema import BED_ALLOCATION
+from wardhouse.operators.frames import keys_of, stack
+from wardhouse.schema import BED_ALLOCATION, BED_BOARD, WARD
 from wardhouse.session import checkpoint
 from wardhouse.sources.store import Snapshot, Transaction
-from wardhouse.sources.tables import conform
 
 
 def _stay() -> Column:
@@ -33,16 +32,19 @@ def stays_after(stays: DataFrame, changes: DataFrame) -> DataFrame:
     return stack([untouched, latest.select("allocation_id", "new.*")])
 
 
-def merge_changes(transaction: Transaction, changes: DataFrame) -> DataFrame:
-    """Upsert changes into the stored stays and return each updated stay as ``old`` and ``new``.
+def changed_stays(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
+    """The stored stays that ``changes`` are about."""
+    return snapshot.read(BED_ALLOCATION, only=keys_of(changes, "allocation_id"))
+
+
+def merge_changes(transaction: Transaction, changes: DataFrame, stays: DataFrame) -> DataFrame:
+    """Upsert changes over their stored ``stays`` and return each updated stay as ``old`` and ``new``.
 
     A change replaces the whole row, whatever its type, so it can reopen a stay or insert an unknown
     one. A change no newer than the one a stay already has is ignored, which makes reruns and late
     arrivals harmless.
     """
-    stored = transaction.read(BED_ALLOCATION).select(
-        "allocation_id", "last_changed_at", "last_change_id", _stay().alias("old")
-    )
+    stored = stays.select("allocation_id", "last_changed_at", "last_change_id", _stay().alias("old"))
     is_newer = F.expr("last_change_id IS NULL OR (changed_at, change_id) > (last_changed_at, last_change_id)")
     updates = checkpoint(latest_changes(changes).join(stored, "allocation_id", "left").where(is_newer))
     rows = updates.selectExpr("allocation_id", "new.*", "change_id AS last_change_id", "changed_at AS last_changed_at")
@@ -55,11 +57,6 @@ def current_stays(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(BED_ALLOCATION).drop("last_changed_at")
 
 
-def as_stored(stays: DataFrame) -> DataFrame:
-    """Delivered or stored stays alike, with their length and their last change, if any."""
-    return conform(stays, BED_ALLOCATION)
-
-
 def with_free_beds(wards: DataFrame) -> DataFrame:
     """Add ``free_beds`` and ``is_full`` to wards with ``open_stays``. A ward can be over capacity."""
     room = F.col("capacity") - F.col("open_stays")
@@ -70,3 +67,20 @@ def occupancy(wards: DataFrame, stays: DataFrame) -> DataFrame:
     """Every ward with its open stays, however old, against its capacity."""
     taken = stays.where(is_open()).groupBy("ward_id").agg(F.count("*").alias("open_stays"))
     return with_free_beds(wards.join(taken, "ward_id", "left").fillna({"open_stays": 0}))
+
+
+def board_is_current(snapshot: Snapshot) -> bool:
+    """Whether the stored bed board has seen the latest write to the wards and the stays."""
+    return snapshot.last_written(BED_BOARD) >= max(1, *map(snapshot.last_written, (WARD, BED_ALLOCATION)))
+
+
+def recount_board(transaction: Transaction) -> None:
+    transaction.replace(BED_BOARD, occupancy(transaction.read(WARD), transaction.read(BED_ALLOCATION)))
+
+
+def move_beds(transaction: Transaction, updates: DataFrame) -> None:
+    """Move the bed board by the difference between ``old`` and ``new`` stays, writing only wards that change."""
+    sides = stack(updates.select(f"{side}.*", F.lit(beds).alias("beds")) for side, beds in (("old", -1), ("new", 1)))
+    moved = sides.where(is_open()).groupBy("ward_id").agg(F.sum("beds").alias("beds")).where("beds <> 0")
+    board = transaction.read(BED_BOARD).join(moved, "ward_id").withColumn("open_stays", F.expr("open_stays + beds"))
+    transaction.upsert(BED_BOARD, with_free_beds(board))

@@ -1,13 +1,22 @@
-"""Stacking, matching and ranking DataFrames."""
+"""Making, stacking, matching and ranking DataFrames."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows of a few numbers each; this many take some tens of megabytes on an executor.
+MOST_BROADCAST_KEYS = 500_000
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[dict], ddl: str) -> DataFrame:
+    """A few constant rows as part of the plan. Unlike ``createDataFrame`` this starts no Python worker."""
+    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{ddl}>>")))
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included. A column that a frame lacks is null there."""
@@ -29,6 +38,16 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return joined.drop(*twins.values())
 
 
+def keys_of(batch: DataFrame, *columns: Column | str) -> DataFrame:
+    """A batch's numeric keys, for picking its rows out of a large table with a semi join.
+
+    The batch is counted. If it is small its keys are broadcast, so that the table is filtered as it
+    is scanned and never shuffled. The keys of a large batch go through an ordinary shuffled join.
+    """
+    keys = batch.select(*columns)
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys.distinct()
+
+
 def rows_where(cases: Iterable[tuple[Column, Column]]) -> Column:
     """A generator of one row for each ``(condition, struct)`` whose condition holds."""
     return F.inline(F.concat(*(F.when(holds, F.array(row)).otherwise(F.array()) for holds, row in cases)))

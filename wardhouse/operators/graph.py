@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.numbers import sums
 from wardhouse.operators.frames import match, stack
 from wardhouse.session import checkpoint
 
@@ -55,28 +54,28 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """Each ``node`` with its ``score`` in the walk along weighted ``src``, ``dst``, ``weight`` edges.
 
     A walker with no edge to follow jumps like any other, so the scores are proportional to the
-    solution of ``mass = 1 + damping * inflow``. If a step moves no node's mass by more than ``e``,
-    every mass is within ``e`` of its limit in relative terms, and every score within ``2e / (1 - e)``.
-    The iteration runs until that bound meets ``tolerance``.
+    solution of ``mass = 1 + damping * inflow``. Any masses solve that equation exactly for some other
+    supply in place of the 1. Mass grows with supply, so once the largest supply exceeds the smallest
+    by no more than ``tolerance``, every single score is proven to be that close to its limit.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
     moves = checkpoint(match(edges, outflow, ["src"]).select("src", "dst", share.alias("share")))
-    base = nodes.select("node", F.lit(1.0).alias("mass"))
+    supplied = nodes.select("node", F.lit(1.0).alias("mass"))
 
-    def step(masses: DataFrame) -> DataFrame:
-        inflow = match(moves, masses.withColumnRenamed("node", "src"), ["src"]).select(
-            F.col("dst").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
-        )
-        return stack([base, inflow]).groupBy("node").agg(F.sum("mass").alias("mass"))
+    def arrivals(masses: DataFrame) -> DataFrame:
+        moved = match(moves, masses.withColumnRenamed("node", "src"), ["src"])
+        return stack([supplied, moved.selectExpr("dst AS node", "mass * share AS mass")])
 
-    masses, movement = base, math.inf
-    while movement > tolerance / (2 + tolerance):
+    masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
+    supply = F.col("was") - F.col("mass") + 1
+    while True:
         for _ in range(_STEPS_PER_CHECK - 1):
-            masses = step(masses)
-        before = checkpoint(masses)
-        masses = checkpoint(step(before))
-        moved = masses.join(before.withColumnRenamed("mass", "was"), "node")
-        movement = moved.agg(F.max(F.abs(F.col("mass") - F.col("was")))).first()[0] or 0
-    total = masses.agg(F.sum("mass")).first()[0]
-    return masses.select("node", (F.col("mass") / F.lit(total).cast("double")).alias("score"))
+            masses = arrivals(masses).groupBy("node").agg(*sums("mass"))
+        last_step = stack([arrivals(masses), masses.withColumnRenamed("mass", "was")])
+        state = checkpoint(last_step.groupBy("node").agg(*sums("mass", "was")))
+        least, most, mean, total = state.agg(F.min(supply), F.max(supply), F.avg(supply), F.sum("was")).first()
+        if total is None or most <= least * (1 + tolerance):
+            return state.select("node", (F.col("was") / total).alias("score"))
+        # Bringing the mean supply back to 1 removes the error that would otherwise fade slowest.
+        masses = state.select("node", (1 + (F.col("mass") - 1) / mean).alias("mass"))

@@ -29,13 +29,16 @@ _PLACE_MASK = (1 << 33) - 1
 
 def _slices(rows: DataFrame, order: Order) -> DataFrame:
     """Give each row its slice and its place there. The cuts are sampled, so the result is frozen."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     return checkpoint(ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number all rows in ``order`` from ``start`` without gaps, like an auto-increment key."""
+    """Number all rows in ``order`` from ``start`` without gaps, like an auto-increment key.
+
+    With an empty ``order`` the rows are numbered where they lie, without a shuffle.
+    """
     sliced = _slices(rows, order)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)

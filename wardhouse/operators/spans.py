@@ -17,7 +17,7 @@ _MOST_BUSY_KEYS = 1000
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
-    """The keys with enough rows to be worth spreading over lanes, judged from a sample.
+    """The keys with enough rows to be worth spreading over lanes, estimated from a sample.
 
     The answer only chooses how a key is joined, never what it is joined with. A key beyond the
     thousand busiest holds under a thousandth of the rows and takes the ordinary way.

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.exchange.inventory import row_counts
-from wardhouse.functions.dates import Period
-from wardhouse.plans.publish import publish_reports
-from wardhouse.plans.rebuild import rebuild
+from wardhouse.functions.dates import AS_OF, Period
+from wardhouse.plans.publish import DashboardView, publish_panels, publish_reports
+from wardhouse.plans.rebuild import rebuild, scratch_databases
 from wardhouse.session import scratch_folder
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Hospital
-from wardhouse.warehouse.queries import scratch_warehouse
+from wardhouse.warehouse.facts import scratch_warehouse
 
 
 def rebuild_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +30,8 @@ def publish_period_reports(
     """Load the warehouse, publish the five business reports for a period and return their headlines."""
     period = Period.parse(start, end)
     return publish_reports(scratch_warehouse(Hospital.from_folder(spark, data_dir)), scratch_folder(spark), period)
+
+
+def publish_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Load the warehouse and the alert log, write the data of every dashboard panel and count its rows."""
+    return publish_panels(scratch_databases(spark, data_dir), scratch_folder(spark), DashboardView(as_of))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,14 @@ from wardhouse.warehouse.facts import Star
 
 MAX_AGE_DAYS = 30
 
+# The types that a relational copy of the fact table gives its measures. The stored ones are wider.
+NARROW_TYPES = {
+    "total_cases": "int",
+    "avg_recovery_days": "decimal(6,2)",
+    "avg_treatment_cost": "decimal(10,2)",
+    "total_bed_days": "int",
+}
+
 
 def freshness(star: Star) -> DataFrame:
     """The day of the latest fact and the number of facts."""
@@ -62,3 +71,21 @@ def warnings(star: Star, as_of: date, max_age_days: int = MAX_AGE_DAYS) -> DataF
         for text, (metric, limit) in limits.items()
     )
     return inspect(star, as_of).select(failed)
+
+
+def overflows(star: Star, types: Mapping[str, str] = NARROW_TYPES) -> DataFrame:
+    """One row per measure of a fact that would not fit into its entry in ``types``."""
+    too_large = rows_where(
+        (
+            F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull(),
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(kind).alias("column_type"),
+                F.col(name).cast("decimal(28,2)").alias("value"),
+            ),
+        )
+        for name, kind in types.items()
+    )
+    keys = ("disease_code", "doctor_id", "ward_id")
+    found = star.dimensions.label(star.facts.select("*", too_large), *keys)
+    return found.select("date_id", *keys, "column_name", "column_type", "value")

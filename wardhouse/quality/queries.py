@@ -10,8 +10,7 @@ from wardhouse.functions.dates import AS_OF
 from wardhouse.quality import health, rules, suspects
 from wardhouse.schema import DELIVERED_TABLES, INPUT_TABLES
 from wardhouse.sources.tables import Hospital
-from wardhouse.warehouse.facts import Star
-from wardhouse.warehouse.queries import scratch_warehouse
+from wardhouse.warehouse.facts import Star, scratch_warehouse
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +38,21 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.orphans(Hospital.from_folder(spark, data_dir).read, INPUT_TABLES)
 
 
+def check_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discharges before admission, outcomes before their visit and visits after a recorded death."""
+    return suspects.impossible_dates(Hospital.from_folder(spark, data_dir))
+
+
+def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of facts that are too large for a relational copy of the warehouse."""
+    return health.overflows(Star.derived(Hospital.from_folder(spark, data_dir)))
+
+
+def fact_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of the latest fact and the number of facts, as the dashboard's header shows them."""
+    return health.freshness(Star.derived(Hospital.from_folder(spark, data_dir)))
+
+
 def data_quality(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Load the warehouse and measure its freshness, size and key integrity."""
     return health.inspect(Star.stored(scratch_warehouse(Hospital.from_folder(spark, data_dir))), as_of)

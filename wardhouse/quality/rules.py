@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.frames import rows_where, stack
 from wardhouse.schema import Field, Table
+from wardhouse.session import run_together
+from wardhouse.sources.tables import Reader
 
-Reader = Callable[[Table], DataFrame]
 # Gives the condition under which a field's value is at fault, or None where the rule does not apply.
 Rule = Callable[[Field], Column | None]
 
@@ -101,13 +102,34 @@ def orphans(read: Reader, tables: Sequence[Table]) -> DataFrame:
     return stack(reports).distinct()
 
 
+def has_repeats(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether any two rows share a key.
+
+    A numeric id is ticked off as one bit of a 64-bit word. Ids that lie close together then merge
+    before the shuffle, and the check costs little more than reading the column.
+    """
+    keys = rows.select(*key).dropna()
+    if [kind for _, kind in keys.dtypes] == ["bigint"]:
+        ticked = F.bit_or(F.expr(f"shiftleft(1L, int(`{key[0]}` & 63))"))
+        groups = keys.groupBy(F.shiftright(key[0], 6)).agg((F.count("*") > F.bit_count(ticked)).alias("repeats"))
+    else:
+        groups = keys.groupBy(*key).agg((F.count("*") > 1).alias("repeats"))
+    return bool(groups.agg(F.bool_or("repeats")).first()[0])
+
+
 def repeated_keys(read: Reader, tables: Sequence[Table]) -> DataFrame:
-    """One row per key value that several rows hold. ``distinct_rows`` is 1 for a plain redelivery."""
+    """One row per key value that several rows hold. ``distinct_rows`` is 1 for a plain redelivery.
+
+    Whole rows are compared only for the feeds, and for keys that turn out to repeat at all.
+    """
 
     def repeats(table: Table, key: tuple[str, ...]) -> DataFrame:
-        versions = read(table).dropna(subset=key).groupBy(*table.columns).count()
+        rows = read(table).dropna(subset=key)
         return (
-            versions.groupBy(*key)
+            rows.where(F.lit(table.feed or has_repeats(rows, key)))
+            .groupBy(*table.columns)
+            .count()
+            .groupBy(*key)
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
             .where(F.col("row_count") > 1)
             .select(
@@ -119,4 +141,5 @@ def repeated_keys(read: Reader, tables: Sequence[Table]) -> DataFrame:
             )
         )
 
-    return stack(repeats(table, key) for table in tables for key in table.unique_keys)
+    checks = [partial(repeats, table, key) for table in tables for key in table.unique_keys]
+    return stack(run_together(read(tables[0]).sparkSession, checks))

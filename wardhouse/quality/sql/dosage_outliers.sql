@@ -3,7 +3,8 @@ SELECT treatment_id, medicine_id, dosage_mg, median_dosage_mg, if(dosage_mg <= 0
 FROM treatment
 LEFT JOIN (
     SELECT medicine_id,
-           ((dosages[(len(dosages) + 1) // 2] + dosages[len(dosages) // 2 + 1]) * 0.5)::DECIMAL(9, 3) AS median_dosage_mg
-    FROM (SELECT medicine_id, list(dosage_mg ORDER BY dosage_mg) AS dosages FROM treatment WHERE dosage_mg > 0 GROUP BY 1)
+           ((dosages[(len(dosages) + 1) // 2] + dosages[len(dosages) // 2 + 1]) * 0.5)::DECIMAL(9, 3)
+               AS median_dosage_mg
+    FROM (SELECT medicine_id, list_sort(list(dosage_mg)) AS dosages FROM treatment WHERE dosage_mg > 0 GROUP BY 1)
 ) USING (medicine_id)
 WHERE dosage_mg <= 0 OR dosage_mg > 5 * median_dosage_mg

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.hospital import LONG_STAY_DAYS, is_inpatient, is_open, prescription_cost, stay_length
+from wardhouse.functions.hospital import (
+    LONG_STAY_DAYS,
+    is_deceased,
+    is_inpatient,
+    is_open,
+    prescription_cost,
+    stay_length,
+)
 from wardhouse.operators.frames import match, stack
 from wardhouse.operators.median import exact_median
 from wardhouse.operators.ordered import Timeline, sum_of
+from wardhouse.schema import BED_ALLOCATION, OUTCOME, VISIT, Table
+from wardhouse.sources.tables import Hospital
 
 # A dosage of more than this many times its medicine's median is implausible.
 OUTLIER_FACTOR = 5
@@ -105,3 +114,31 @@ def implausible_dosages(treatments: DataFrame, factor: int = OUTLIER_FACTOR) ->
         .select("treatment_id", "medicine_id", "dosage_mg", "median_dosage_mg", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def impossible_dates(hospital: Hospital) -> DataFrame:
+    """Rows dated out of order, with the ``days`` by which they are.
+
+    That is a discharge before its admission, an outcome before its visit, or a visit after the first
+    recorded death of its patient.
+    """
+
+    def issues(rows: DataFrame, table: Table, issue: str, days: Column) -> DataFrame:
+        return rows.where(days > 0).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.id).alias("row_id"),
+            "patient_id",
+            F.lit(issue).alias("issue"),
+            days.alias("days"),
+        )
+
+    outcomes = hospital.outcome.join(hospital.visit, "visit_id")
+    deaths = outcomes.where(is_deceased()).groupBy("patient_id").agg(F.min("outcome_date").alias("died"))
+    visits_of_the_dead = match(hospital.visit, deaths, ["patient_id"])
+    return stack(
+        [
+            issues(hospital.bed_allocation, BED_ALLOCATION, "discharge_before_admission", -stay_length()),
+            issues(outcomes, OUTCOME, "outcome_before_visit", F.datediff("visit_date", "outcome_date")),
+            issues(visits_of_the_dead, VISIT, "visit_after_death", F.datediff("visit_date", "died")),
+        ]
+    )

@@ -9,7 +9,7 @@ from wardhouse.functions.dates import CALENDAR, Period, month_key, month_label,
 from wardhouse.functions.numbers import or_zero, rounded_ratio
 from wardhouse.reports.measures import weighted_cost
 from wardhouse.sources.tables import Hospital
-from wardhouse.warehouse.cases import known_diseases, treatment_costs
+from wardhouse.warehouse.cases import diseases_per_visit, treatment_costs
 from wardhouse.warehouse.facts import Star
 
 
@@ -31,11 +31,10 @@ def monthly_cost(star: Star) -> DataFrame:
 def cost_per_disease(hospital: Hospital, period: Period = CALENDAR) -> DataFrame:
     """Every disease with its share of visit costs. A visit's cost is split equally and so counts once."""
     visits = hospital.visit.where(period.covers("visit_date")).join(treatment_costs(hospital), "visit_id", "left")
-    # A visit's window holds at most one row per known disease.
-    share = or_zero("treatment_cost").cast("double") / F.count("*").over(Window.partitionBy("visit_id"))
+    share = or_zero("treatment_cost").cast("double") / F.size("diseases")
     shares = (
-        visits.join(known_diseases(hospital.diagnosis, hospital.disease), "visit_id")
-        .select("disease_code", share.alias("share"))
+        visits.join(diseases_per_visit(hospital.diagnosis, hospital.disease), "visit_id")
+        .select(F.explode("diseases").alias("disease_code"), share.alias("share"))
         .groupBy("disease_code")
         .agg(F.count("*").alias("visits"), F.sum("share").alias("cost"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import CALENDAR, Period, month_key, year_and_month
 from wardhouse.functions.hospital import is_inpatient
 from wardhouse.sources.tables import Hospital
-from wardhouse.warehouse.cases import frequent_visitors, known_diseases, with_stay_totals
+from wardhouse.warehouse.cases import diseases_per_visit, frequent_visitors, with_stay_totals
 from wardhouse.warehouse.dimensions import calendar_days
 
 
@@ -18,18 +18,18 @@ def case_inflation(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame
     It is counted from the operational tables, a visit giving its diagnoses times its patient's earlier
     stays, which makes it an independent check of a load.
     """
-    diagnoses = known_diseases(hospital.diagnosis, hospital.disease).groupBy("visit_id").count()
     visits = (
         hospital.visit.where(calendar.covers("visit_date"))
         .join(hospital.doctor, "doctor_id", "semi")
-        .join(diagnoses, "visit_id")
+        .join(diseases_per_visit(hospital.diagnosis, hospital.disease), "visit_id")
+        .withColumn("diagnoses", F.size("diseases"))
     )
     return (
         with_stay_totals(visits, hospital.bed_allocation, wards=[], busy=frequent_visitors(hospital))
         .groupBy(month_key("visit_date").alias("month_id"))
         .agg(
-            F.sum(F.col("cases") * F.col("count")).alias("total_cases"),
-            F.sum("count").alias("diagnoses"),
+            F.sum(F.col("cases") * F.col("diagnoses")).alias("total_cases"),
+            F.sum("diagnoses").alias("diagnoses"),
             F.count("*").alias("visits"),
         )
         .select(*year_and_month(), "total_cases", "diagnoses", "visits")

@@ -47,6 +47,7 @@ class Table:
     composite_key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     feed: bool = False
 
     @property
@@ -328,12 +329,71 @@ FACT_TREATMENT = Table(
     # two means let later cases be added to a fact without reading its earlier ones again.
     derived=(
         Field("stay_ward_id", "bigint", nullable=True),
-        Field("timed_cases", "bigint"),
-        Field("priced_cases", "bigint"),
+        Field("timed_cases", "bigint", default="0"),
+        Field("priced_cases", "bigint", default="0"),
         Field("total_cost", "decimal(38,4)", nullable=True),
-        Field("month_id", "int", default="date_id div 100"),
+        Field("fact_year", "int", default="date_id div 10000"),
     ),
-    partition_by=("month_id",),
+    partition_by=("fact_year",),
+    sort_by=("date_id",),
+)
+
+# What the jobs keep beside the two databases.
+ADMISSION_DECISION = Table(
+    "ops",
+    "admission_decision",
+    (
+        Field("request_id", "bigint"),
+        Field("ward_id", "bigint", nullable=True),
+        Field("decision", "string"),
+        Field("admit_date", "date", nullable=True),
+        Field("visit_id", "bigint", nullable=True),
+    ),
+)
+BED_BOARD = Table(
+    "ops",
+    "bed_board",
+    (
+        Field("ward_id", "bigint"),
+        Field("capacity", "int"),
+        Field("open_stays", "bigint"),
+        Field("free_beds", "bigint"),
+        Field("is_full", "boolean"),
+    ),
+)
+WEEKLY_DEMAND = Table(
+    "ops",
+    "weekly_demand",
+    (
+        Field("ward_id", "bigint"),
+        Field("window_start", "date"),
+        Field("requests", "bigint"),
+        Field("emergency_requests", "bigint"),
+    ),
+    composite_key=("ward_id", "window_start"),
+)
+OUTCOME_COVERAGE = Table(
+    "ops",
+    "outcome_coverage",
+    (
+        Field("month_label", "string"),
+        *(Field(name, "bigint") for name in ("visits", "with_outcome", "timely", "recovered", "readmitted")),
+    ),
+)
+UNMATCHED_ROW = Table(
+    "ops",
+    "unmatched_visit_or_outcome",
+    (
+        Field("visit_id", "bigint"),
+        Field("visit_date", "date", nullable=True),
+        Field("status", "string", nullable=True),
+        Field("outcome_date", "date", nullable=True),
+    ),
+)
+UNREADABLE_ROW = Table(
+    "quarantine",
+    "csv_row",
+    (Field("table_name", "string"), Field("row_number", "bigint"), Field("cells", "map<string,string>")),
 )
 
 INPUT_TABLES = (PATIENT, DOCTOR, DISEASE, MEDICINE, WARD, VISIT, DIAGNOSIS, TREATMENT, BED_ALLOCATION, OUTCOME)
@@ -342,5 +402,6 @@ OPERATIONAL_TABLES = (*INPUT_TABLES, ALERT_LOG)
 DIMENSION_TABLES = (DIM_DATE, DIM_DISEASE, DIM_DOCTOR, DIM_WARD, DIM_OUTCOME)
 WAREHOUSE_TABLES = (*DIMENSION_TABLES, FACT_TREATMENT)
 DATABASE_TABLES = OPERATIONAL_TABLES + WAREHOUSE_TABLES
+JOB_TABLES = (ADMISSION_DECISION, BED_BOARD, WEEKLY_DEMAND, OUTCOME_COVERAGE, UNMATCHED_ROW, UNREADABLE_ROW)
 
 TABLES_BY_NAME = {table.name: table for table in DELIVERED_TABLES + DATABASE_TABLES}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_publishing = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -61,5 +64,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if files.exists(target) or not files.rename(draft, target):
-            raise FileExistsError((self / name).path)
+        # HDFS refuses to rename onto a file. Local disk would, so threads take turns to look first.
+        with _publishing:
+            if files.exists(target) or not files.rename(draft, target):
+                raise FileExistsError((self / name).path)

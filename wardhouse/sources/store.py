@@ -3,8 +3,8 @@
 Overwriting Parquet in place shows readers half a table, and a job that stops between two writes
 leaves an admission with a visit but no bed. So every write goes to a new folder, and a job ends by
 publishing one small numbered file that lists the folders of each table. A job that stops earlier
-has changed nothing and is simply run again. One job writes to a store at a time; a second one fails
-when it tries to publish. Nothing is ever removed.
+has changed nothing and is simply run again. Of two jobs that started from the same version, the
+second to publish fails. Nothing is ever removed.
 """
 
 from __future__ import annotations
@@ -28,14 +28,25 @@ from wardhouse.sources.tables import conform, table_path
 MOST_PATCHES = 32
 
 
+class WriteConflict(RuntimeError):
+    """Another job published first. Nothing was changed, and running again is safe."""
+
+
 @dataclass
 class _Files:
-    """Where one table's rows lie."""
+    """Where one table's rows lie, when that last changed, and the highest id in the ``measured`` places."""
 
     attached: str | None = None
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     upserts: int = 0
+    version: int = 0
+    highest_id: int = 0
+    measured: list[str] = field(default_factory=list)
+
+    @property
+    def places(self) -> list[str]:
+        return [place for place in (self.attached, *self.folders, *self.patches) if place]
 
 
 class Snapshot:
@@ -58,31 +69,51 @@ class Snapshot:
 
     def is_blank(self, table: Table) -> bool:
         """Whether nothing was ever written to a table; known without reading it."""
-        return self._files.get(table.full_name, _Files()) == _Files()
+        return not self._files_of(table).places
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows. A table that the store does not hold has none."""
-        files = self._files.get(table.full_name, _Files())
+    def last_written(self, table: Table) -> int:
+        """The version that last wrote to a table, or 0."""
+        return self._files_of(table).version
+
+    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        """A table's rows. A table that the store does not hold has none.
+
+        ``only`` keeps just the rows that match it. It applies before any patch does, so its columns
+        must be ones that no upsert changes.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "semi")
+
+        files = self._files_of(table)
         # Partition folders can only be discovered under one root at a time.
         groups = [[folder] for folder in files.folders] if table.partition_by else [files.folders]
         parts = [self._scan(table.stored_ddl, folders) for folders in groups if folders]
         if files.attached:
-            parts.append(conform(self.spark.read.schema(table.ddl).parquet(files.attached), table))
+            parts.append(conform(self._scan(table.ddl, [files.attached]), table))
+        parts = [wanted(stack(parts))] if parts else []
         if files.patches:
-            patches = self._latest_patches(table, files)
-            parts = [stack(parts).join(patches, list(table.primary_key), "anti")] if parts else []
-            parts.append(patches.where(~F.col("_deleted")))
+            patches = wanted(self._patches(table))
+            parts = [part.join(patches, list(table.primary_key), "anti") for part in parts]
+            parts.append(self._newest(table, patches).where(~F.col("_deleted")))
         if not parts:
-            nulls = (F.lit(None).cast(column.type).alias(column.name) for column in table.stored_fields)
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {column.type}) AS `{column.name}`" for column in table.stored_fields)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         return stack(parts).select(*table.stored_columns)
 
-    def _scan(self, ddl: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(*((self._root / folder).path for folder in folders))
+    def _files_of(self, table: Table) -> _Files:
+        return self._files.get(table.full_name, _Files())
 
-    def _latest_patches(self, table: Table, files: _Files) -> DataFrame:
-        patches = self._scan(f"{table.stored_ddl}, _deleted boolean, _upsert bigint", files.patches)
-        if len(files.patches) == 1:
+    def _scan(self, ddl: str, places: list[str], **options: bool) -> DataFrame:
+        """Read the store's own folders, named relative to its root, or attached ones, named with their scheme."""
+        paths = (place if ":" in place else (self._root / place).path for place in places)
+        return self.spark.read.schema(ddl).parquet(*paths, **options)
+
+    def _patches(self, table: Table) -> DataFrame:
+        return self._scan(f"{table.stored_ddl}, _deleted boolean, _upsert bigint", self._files_of(table).patches)
+
+    def _newest(self, table: Table, patches: DataFrame) -> DataFrame:
+        if len(self._files_of(table).patches) == 1:
             return patches
         # A key occurs at most once per patch, so these groups stay small.
         newest_first = Window.partitionBy(*table.primary_key).orderBy(F.desc("_upsert"))
@@ -95,23 +126,27 @@ class Transaction(Snapshot):
     def reset(self, tables: tuple[Table, ...]) -> None:
         """Forget everything the store holds and start again with these tables, empty. Streams start over too."""
         self.last_reset = self.version + 1
-        self._files = {table.full_name: _Files() for table in tables}
         self.stream_positions = {}
+        self._files = {}
+        for table in tables:
+            self.truncate(table)
 
     def truncate(self, table: Table) -> None:
-        self._files[table.full_name] = _Files()
+        self._files[table.full_name] = _Files(version=self.version + 1)
 
     def attach(self, table: Table, path: str) -> None:
         """Let a table start from delivered files where they lie. They are never copied or changed."""
-        self._files[table.full_name] = _Files(attached=Folder(self.spark, path).absolute())
+        self.truncate(table)
+        self._changing(table).attached = Folder(self.spark, path).absolute()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         folder = self._write(table, conform(rows, table), *table.partition_by)
-        self._files[table.full_name] = _Files(folders=[folder])
+        self.truncate(table)
+        self._changing(table).folders.append(folder)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         folder = self._write(table, conform(rows, table), *table.partition_by)
-        self._files_of(table).folders.append(folder)
+        self._changing(table).folders.append(folder)
 
     def append_routed(self, rows: DataFrame, route: Column, tables: Mapping[str, Table]) -> None:
         """Append each row to the table that its ``route`` names, computing the rows only once.
@@ -120,36 +155,34 @@ class Transaction(Snapshot):
         """
         folder = self._write(next(iter(tables.values())), rows.withColumn("route", route), "route")
         for name, table in tables.items():
-            files = self._files_of(table)
+            files = self._changing(table)
             if (self._root / folder / f"route={name}").exists():
                 files.folders.append(f"{folder}/route={name}")
 
     def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert, replace or delete rows by primary key. Only these rows are written, as a patch."""
-        files = self._files_of(table)
+        files = self._changing(table)
         files.upserts += 1
         deleted = F.lit(False) if delete_where is None else delete_where
         marked = rows.withColumns({"_deleted": deleted, "_upsert": F.lit(files.upserts).cast("bigint")})
         files.patches.append(self._write(table, conform(marked, table, "_deleted", "_upsert")))
         if len(files.patches) >= MOST_PATCHES:
-            files.patches = [self._write(table, self._latest_patches(table, files))]
+            files.patches = [self._write(table, self._newest(table, self._patches(table)))]
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as evenly sized files with its patches applied."""
-        self.replace(table, self.read(table).hint("rebalance", *table.partition_by))
+        """Rewrite a table that lies in several places as evenly sized files, with its patches applied."""
+        if len(self._files_of(table).places) > 1:
+            rows = self.read(table).hint("rebalance", *table.partition_by)
+            self.replace(table, rows.sortWithinPartitions(*table.partition_by, *table.sort_by or table.primary_key))
 
     def next_id(self, table: Table) -> int:
-        """The lowest positive id above all that a table holds."""
-        highest = None if self.is_blank(table) else self.read(table).agg(F.max(table.id)).first()[0]
-        return max(highest or 0, 0) + 1
-
-    def _files_of(self, table: Table) -> _Files:
-        return self._files.setdefault(table.full_name, _Files())
-
-    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{table.database}/{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet((self._root / folder).path)
-        return folder
+        """The lowest positive id above all in a table. Only files that are new since the last call are read."""
+        files = self._files_of(table)
+        if unmeasured := sorted(set(files.places) - set(files.measured)):
+            ids = self._scan(f"`{table.id}` bigint", unmeasured, recursiveFileLookup=True)
+            files.highest_id = max(files.highest_id, ids.agg(F.max(table.id)).first()[0] or 0)
+            files.measured = files.places
+        return files.highest_id + 1
 
     def commit(self) -> None:
         listing = {
@@ -158,7 +191,20 @@ class Transaction(Snapshot):
             "stream_positions": self.stream_positions,
             "tables": {name: asdict(files) for name, files in sorted(self._files.items())},
         }
-        self._versions.publish_text(f"{self.version + 1:012d}.json", json.dumps(listing, indent=1))
+        try:
+            self._versions.publish_text(f"{self.version + 1:012d}.json", json.dumps(listing, indent=1))
+        except FileExistsError as taken:
+            raise WriteConflict(f"{self._root.path} has changed since version {self.version}") from taken
+
+    def _changing(self, table: Table) -> _Files:
+        files = self._files.setdefault(table.full_name, _Files())
+        files.version = self.version + 1
+        return files
+
+    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
+        folder = f"{table.database}/{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*partition_by).parquet((self._root / folder).path)
+        return folder
 
 
 class Store:

@@ -7,8 +7,11 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.operators.frames import keys_of
 from wardhouse.schema import TABLES_BY_NAME, Table
 
+Reader = Callable[[Table], DataFrame]
+
 
 class SchemaMismatch(ValueError):
     """Rows lack a declared column or hold it in another type."""
@@ -57,7 +60,7 @@ def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
 class Hospital:
     """The operational tables and feeds by name, as in ``hospital.visit``, each opened on first use."""
 
-    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
+    def __init__(self, read: Reader) -> None:
         self.read = cache(read)
 
     @classmethod
@@ -75,10 +78,11 @@ class Hospital:
 
     def narrowed_to(self, visits: DataFrame) -> Hospital:
         """Only ``visits`` and the rows that bear on them, so that later shuffles carry no others."""
+        visit_ids, patient_ids = keys_of(visits, "visit_id"), keys_of(visits, "patient_id")
         return self.replacing(
             visit=visits,
-            diagnosis=self.diagnosis.join(visits, "visit_id", "semi"),
-            treatment=self.treatment.join(visits, "visit_id", "semi"),
-            outcome=self.outcome.join(visits, "visit_id", "semi"),
-            bed_allocation=self.bed_allocation.join(visits, "patient_id", "semi"),
+            diagnosis=self.diagnosis.join(visit_ids, "visit_id", "semi"),
+            treatment=self.treatment.join(visit_ids, "visit_id", "semi"),
+            outcome=self.outcome.join(visit_ids, "visit_id", "semi"),
+            bed_allocation=self.bed_allocation.join(patient_ids, "patient_id", "semi"),
         )

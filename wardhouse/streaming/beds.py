@@ -10,75 +10,26 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.functions.hospital import LONG_STAY_DAYS, is_open
-from wardhouse.operations import admissions, alerts, stays
-from wardhouse.operators.frames import stack
-from wardhouse.schema import BED_ALLOCATION, WARD, Field, Table
-from wardhouse.session import run_together
-from wardhouse.sources.store import Transaction
+from wardhouse.functions.hospital import LONG_STAY_DAYS
+from wardhouse.operations import admissions, alerts
+from wardhouse.plans.stay_changes import Effects, process_changes
 from wardhouse.streaming.feeds import Sink
 
-BED_BOARD = Table(
-    "ops",
-    "bed_board",
-    (
-        Field("ward_id", "bigint"),
-        Field("capacity", "int"),
-        Field("open_stays", "bigint"),
-        Field("free_beds", "bigint"),
-        Field("is_full", "boolean"),
-    ),
-)
-
 
 def alert_on_inserts(sink: Sink, new_stays: DataFrame, limit: int = LONG_STAY_DAYS) -> StreamingQuery:
     """Log an alert for each arriving stay that is already longer than ``limit`` days."""
     return sink.start("long_stay_alerts", alerts.long_stays(new_stays, limit), alerts.log_alerts)
 
 
-def upsert_stays(sink: Sink, changes: DataFrame) -> StreamingQuery:
-    """Keep the stored stays current. Changes may come late, repeated and in any order."""
-    return sink.start("stay_upserts", changes, stays.merge_changes)
-
+def follow_stays(sink: Sink, changes: DataFrame, effects: Effects = Effects.ALERTS | Effects.BOARD) -> StreamingQuery:
+    """Keep the stored stays current, and with them whatever ``effects`` names.
 
-def alert_on_changes(sink: Sink, changes: DataFrame, limit: int = LONG_STAY_DAYS) -> StreamingQuery:
-    """Keep the stored stays current and log an alert whenever a change takes one over ``limit`` days.
-
-    Changes must arrive in id order, repeats aside. One older than what its stay already has is ignored.
+    Changes may come late, repeated and in any order; one older than what its stay already has is
+    ignored. Alerts are never withdrawn, so which changes raise one follows the order of arrival.
     """
-
-    def apply(transaction: Transaction, batch: DataFrame) -> None:
-        before = transaction.read(BED_ALLOCATION)
-
-        def alert() -> None:
-            alerts.log_alerts(transaction, alerts.crossings(batch, before, limit, as_they_arrive=True))
-
-        run_together(transaction.spark, [alert, partial(stays.merge_changes, transaction, batch)])
-
-    return sink.start("long_stay_crossings", changes, apply)
-
-
-def track_beds(sink: Sink, changes: DataFrame) -> StreamingQuery:
-    """Keep the stored stays and the bed board current.
-
-    The board is counted from the stays once. After that a batch adds only the difference between
-    the stays it replaced and the ones it wrote, and rewrites only the wards that this moves.
-    """
-    if sink.store.snapshot().is_blank(BED_BOARD):
-        with sink.store.transaction() as opening:
-            opening.replace(BED_BOARD, stays.occupancy(opening.read(WARD), opening.read(BED_ALLOCATION)))
-
-    def apply(transaction: Transaction, batch: DataFrame) -> None:
-        updates = stays.merge_changes(transaction, batch)
-        sides = stack(updates.select(f"{side}.*", F.lit(beds).alias("beds")) for side, beds in (("old", -1), ("new", 1)))
-        moved = sides.where(is_open()).groupBy("ward_id").agg(F.sum("beds").alias("beds")).where("beds <> 0")
-        board = transaction.read(BED_BOARD).join(moved, "ward_id")
-        transaction.upsert(BED_BOARD, stays.with_free_beds(board.withColumn("open_stays", F.expr("open_stays + beds"))))
-
-    return sink.start("bed_board", changes, apply)
+    return sink.start("stay_changes", changes, partial(process_changes, effects=effects, as_they_arrive=True))
 
 
 def admit_on_arrival(sink: Sink, requests: DataFrame) -> StreamingQuery:

@@ -13,37 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.dates import month_key, month_label
 from wardhouse.functions.hospital import is_readmitted, is_recovered
-from wardhouse.functions.numbers import or_zero
-from wardhouse.operators.frames import stack
-from wardhouse.schema import Field, Table
+from wardhouse.functions.numbers import sums
+from wardhouse.operators.frames import keys_of, stack
+from wardhouse.schema import OUTCOME_COVERAGE, UNMATCHED_ROW, WEEKLY_DEMAND
+from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.store import Transaction
-from wardhouse.sources.tables import Hospital
 from wardhouse.streaming.feeds import Sink
 from wardhouse.warehouse.incremental import add_visits
 
 # An outcome recorded within this many days of its visit is on time.
 TIMELY_DAYS = 30
 
-WEEKLY_DEMAND = Table(
-    "ops",
-    "weekly_demand",
-    (
-        Field("ward_id", "bigint"),
-        Field("window_start", "date"),
-        Field("requests", "bigint"),
-        Field("emergency_requests", "bigint"),
-    ),
-    composite_key=("ward_id", "window_start"),
-)
-OUTCOME_COVERAGE = Table(
-    "ops",
-    "outcome_coverage",
-    (
-        Field("month_label", "string"),
-        *(Field(name, "bigint") for name in ("visits", "with_outcome", "timely", "recovered", "readmitted")),
-    ),
-)
-
 
 def track_demand(sink: Sink, requests: DataFrame) -> StreamingQuery:
     """Count each ward's requests over a week that slides by the day. A late request corrects its weeks."""
@@ -55,33 +35,57 @@ def track_demand(sink: Sink, requests: DataFrame) -> StreamingQuery:
         .agg(F.count("*").alias("requests"), F.count_if("urgent").alias("emergency_requests"))
         .withColumn("window_start", F.to_date("window.start"))
     )
-    return sink.start("weekly_demand", weeks, partial(_upsert, WEEKLY_DEMAND), mode="update")
 
+    def store(transaction: Transaction, changed: DataFrame) -> None:
+        transaction.upsert(WEEKLY_DEMAND, changed)
 
-def _upsert(table: Table, transaction: Transaction, rows: DataFrame) -> None:
-    transaction.upsert(table, rows)
+    return sink.start("weekly_demand", weeks, store, mode="update")
 
 
 def track_outcomes(sink: Sink, visits: DataFrame, outcomes: DataFrame) -> StreamingQuery:
-    """Count each month's visits and how many have an outcome yet. Either side may arrive first."""
-    dated = visits.select("visit_id", "visit_date")
-    matched = dated.join(outcomes.select("visit_id", "status", "outcome_date"), "visit_id").select(
-        "visit_date",
-        F.lit(1).alias("with_outcome"),
-        F.datediff("outcome_date", "visit_date").between(0, TIMELY_DAYS).cast("int").alias("timely"),
-        is_recovered().cast("int").alias("recovered"),
-        is_readmitted().cast("int").alias("readmitted"),
+    """Count each month's visits and how many have an outcome yet. Either side may arrive first.
+
+    Without a watermark, a join of the two streams would keep every row for ever. A visit has at most
+    one outcome, so only the rows still waiting for their partner are kept, in a table of their own.
+    """
+    arrivals = stack([visits.withColumn("visits", F.lit(1)), outcomes]).select(*UNMATCHED_ROW.columns, "visits")
+    return sink.start("outcome_coverage", arrivals, _match_outcomes)
+
+
+def _match_outcomes(transaction: Transaction, arrivals: DataFrame) -> None:
+    waiting = transaction.read(UNMATCHED_ROW, only=keys_of(arrivals, "visit_id")).withColumn("waited", F.lit(True))
+    rows = stack([arrivals, waiting])
+    visits = rows.dropna(subset=["visit_date"]).select("visit_id", "visit_date", "visits", "waited")
+    outcomes = rows.dropna(subset=["outcome_date"]).selectExpr("visit_id", "status", "outcome_date", "waited AS early")
+    pairs = checkpoint(visits.join(outcomes, "visit_id", "full"))
+
+    is_matched = F.col("visit_date").isNotNull() & F.col("outcome_date").isNotNull()
+    added = (
+        pairs.dropna(subset=["visit_date"])
+        .groupBy(month_key("visit_date").alias("month_id"))
+        .agg(
+            F.count("visits").alias("visits"),
+            F.count_if(is_matched).alias("with_outcome"),
+            F.count_if(F.datediff("outcome_date", "visit_date").between(0, TIMELY_DAYS)).alias("timely"),
+            F.count_if(is_recovered()).alias("recovered"),
+            F.count_if(is_readmitted()).alias("readmitted"),
+        )
+        .withColumn("month_label", month_label())
+    )
+    months = stack([added, transaction.read(OUTCOME_COVERAGE)]).groupBy("month_label")
+    changed = pairs.where(~is_matched | F.col("waited") | F.col("early"))
+    run_together(
+        transaction.spark,
+        [
+            partial(transaction.replace, OUTCOME_COVERAGE, months.agg(*sums(*OUTCOME_COVERAGE.columns[1:]))),
+            partial(transaction.upsert, UNMATCHED_ROW, changed, delete_where=is_matched),
+        ],
     )
-    totals = [or_zero(F.sum(name)).alias(name) for name in OUTCOME_COVERAGE.columns[1:]]
-
-    def add(transaction: Transaction, batch: DataFrame) -> None:
-        added = batch.groupBy(month_key("visit_date").alias("month_id")).agg(*totals)
-        months = stack([added.withColumn("month_label", month_label()), transaction.read(OUTCOME_COVERAGE)])
-        transaction.replace(OUTCOME_COVERAGE, months.groupBy("month_label").agg(*totals))
 
-    return sink.start("outcome_coverage", stack([dated.withColumn("visits", F.lit(1)), matched]), add)
 
+def refresh_facts(sink: Sink, visits: DataFrame) -> StreamingQuery:
+    """Count into the stored facts the arriving visits, which no load may have counted yet.
 
-def refresh_facts(sink: Sink, hospital: Hospital, visits: DataFrame) -> StreamingQuery:
-    """Count arriving visits into the stored facts. ``hospital`` must already hold their other rows."""
-    return sink.start("fact_refresh", visits, lambda transaction, batch: add_visits(transaction, hospital, batch))
+    The store must already hold their diagnoses, prescriptions, outcomes and stays.
+    """
+    return sink.start("fact_refresh", visits, add_visits)

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.operations.admissions import ADMISSION_DECISION
+from wardhouse import schema
 from wardhouse.operations.alerts import CROSSING_COLUMNS, STAY_ALERT_COLUMNS
 from wardhouse.operations.stays import current_stays
-from wardhouse.schema import ADMISSION_REQUEST, ALERT_LOG, BED_ALLOCATION, OUTCOME, STAY_CHANGE, VISIT, Table
+from wardhouse.plans.stay_changes import Effects
 from wardhouse.sources.store import Snapshot, Store
 from wardhouse.sources.tables import Hospital, read_table
 from wardhouse.streaming import beds, counts
@@ -20,52 +20,59 @@ from wardhouse.warehouse.dimensions import refresh_dimensions
 from wardhouse.warehouse.facts import Star
 
 
-def _caught_up(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *feeds: Table) -> Snapshot:
+def _caught_up(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *feeds: schema.Table
+) -> Snapshot:
     store = Store.scratch_over(spark, data_dir)
     backfill({feed: read_table(spark, data_dir, feed) for feed in feeds}, partial(job, Sink(store)))
     return store.snapshot()
 
 
+def _stays_followed(spark: SparkSession, data_dir: str, effects: Effects) -> Snapshot:
+    return _caught_up(spark, data_dir, partial(beds.follow_stays, effects=effects), schema.STAY_CHANGE)
+
+
 def stream_long_stay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as the stays arrive."""
-    log = _caught_up(spark, data_dir, beds.alert_on_inserts, BED_ALLOCATION).read(ALERT_LOG)
+    log = _caught_up(spark, data_dir, beds.alert_on_inserts, schema.BED_ALLOCATION).read(schema.ALERT_LOG)
     return log.select(*STAY_ALERT_COLUMNS)
 
 
 def stream_long_stay_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as arriving changes take stays over 14 days."""
-    return _caught_up(spark, data_dir, beds.alert_on_changes, STAY_CHANGE).read(ALERT_LOG).select(*CROSSING_COLUMNS)
+    return _stays_followed(spark, data_dir, Effects.ALERTS).read(schema.ALERT_LOG).select(*CROSSING_COLUMNS)
 
 
 def stream_stay_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored stays once every change has arrived."""
-    return current_stays(_caught_up(spark, data_dir, beds.upsert_stays, STAY_CHANGE))
+    return current_stays(_stays_followed(spark, data_dir, Effects.NONE))
 
 
 def stream_ward_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live bed board once every change has arrived."""
-    return _caught_up(spark, data_dir, beds.track_beds, STAY_CHANGE).read(beds.BED_BOARD)
+    return _stays_followed(spark, data_dir, Effects.BOARD).read(schema.BED_BOARD)
 
 
 def stream_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions taken as the admission requests arrive."""
-    return _caught_up(spark, data_dir, beds.admit_on_arrival, ADMISSION_REQUEST).read(ADMISSION_DECISION)
+    return _caught_up(spark, data_dir, beds.admit_on_arrival, schema.ADMISSION_REQUEST).read(schema.ADMISSION_DECISION)
 
 
 def stream_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admission demand per ward over a sliding week."""
-    return _caught_up(spark, data_dir, counts.track_demand, ADMISSION_REQUEST).read(counts.WEEKLY_DEMAND)
+    return _caught_up(spark, data_dir, counts.track_demand, schema.ADMISSION_REQUEST).read(schema.WEEKLY_DEMAND)
 
 
 def stream_visit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's outcome data is in, from visits and outcomes that arrive apart."""
-    return _caught_up(spark, data_dir, counts.track_outcomes, VISIT, OUTCOME).read(counts.OUTCOME_COVERAGE)
+    snapshot = _caught_up(spark, data_dir, counts.track_outcomes, schema.VISIT, schema.OUTCOME)
+    return snapshot.read(schema.OUTCOME_COVERAGE)
 
 
 def stream_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts built up from an empty table as the visits arrive."""
-    store, hospital = Store.scratch(spark), Hospital.from_folder(spark, data_dir)
+    store = Store.scratch_over(spark, data_dir)
     with store.transaction() as transaction:
-        refresh_dimensions(transaction, hospital)
-    backfill({VISIT: hospital.visit}, partial(counts.refresh_facts, Sink(store), hospital))
+        refresh_dimensions(transaction, Hospital(transaction.read))
+    backfill({schema.VISIT: read_table(spark, data_dir, schema.VISIT)}, partial(counts.refresh_facts, Sink(store)))
     return Star.stored(store.snapshot()).with_natural_keys()

@@ -63,14 +63,12 @@ def cost_per_visit(hospital: Hospital) -> DataFrame:
     )
 
 
-def entered_codes(hospital: Hospital) -> DataFrame:
-    """Each visit id's distinct disease codes, known or not."""
-    return hospital.diagnosis.select("visit_id", "disease_code").dropna().distinct()
+def diseases_per_visit(diagnoses: DataFrame, diseases: DataFrame, column: str = "disease_code") -> DataFrame:
+    """Per visit id, the known ``diseases`` entered for it, as the distinct values of one of their columns.
 
-
-def known_diseases(diagnoses: DataFrame, diseases: DataFrame, column: str = "disease_code") -> DataFrame:
-    """Each visit id's distinct values of a ``column`` of the diseases entered for it."""
-    return diagnoses.join(diseases, "disease_code").select("visit_id", column).distinct()
+    Repeats merge before the shuffle, and the list of diseases bounds the array however many entries a visit has.
+    """
+    return diagnoses.join(diseases, "disease_code").groupBy("visit_id").agg(F.collect_set(column).alias("diseases"))
 
 
 def with_status(visits: DataFrame, hospital: Hospital) -> DataFrame:
@@ -88,8 +86,8 @@ def frequent_visitors(hospital: Hospital) -> list[int]:
     return busy_keys(hospital.visit, "patient_id")
 
 
-def with_stay_totals(diagnosed: DataFrame, stays: DataFrame, wards: Sequence[str], busy: Sequence[int]) -> DataFrame:
-    """Turn diagnosed visits into one row per ward of earlier stays, standing for ``cases`` cases.
+def with_stay_totals(visits: DataFrame, stays: DataFrame, wards: Sequence[str], busy: Sequence[int]) -> DataFrame:
+    """Repeat visits once per ward of earlier stays, each row standing for ``cases`` cases of a disease.
 
     Pairing visits with stays would grow with their product. Stays are instead summed per patient,
     ward and day and accumulated over the days, and a visit picks up the one running total per ward
@@ -108,7 +106,7 @@ def with_stay_totals(diagnosed: DataFrame, stays: DataFrame, wards: Sequence[str
             *(F.sum(name).over(so_far).alias(name) for name in ("cases", "timed", "days")),
         )
     )
-    return join_spans(diagnosed, history, "patient_id", "visit_date", busy).fillna({"cases": 1, "timed": 0})
+    return join_spans(visits, history, "patient_id", "visit_date", busy).fillna({"cases": 1, "timed": 0})
 
 
 def case_totals() -> list[Column]:
@@ -140,7 +138,8 @@ def with_means(totals: DataFrame) -> DataFrame:
 
 def list_cases(hospital: Hospital) -> DataFrame:
     """Every case as a row of its own, for tracing a figure back. The warehouse load never builds this."""
-    diagnosed = with_results(hospital.visit, hospital).join(entered_codes(hospital), "visit_id")
+    codes = hospital.diagnosis.select("visit_id", "disease_code").dropna().distinct()
+    diagnosed = with_results(hospital.visit, hospital).join(codes, "visit_id")
     stays = hospital.bed_allocation.withColumns(
         {"days_stayed": stay_length(), VALID_FROM: F.col("admit_date"), VALID_UNTIL: F.lit(None).cast("date")}
     )

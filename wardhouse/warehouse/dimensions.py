@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key, every_day
 from wardhouse.functions.numbers import band
-from wardhouse.operators.frames import stack
+from wardhouse.operators.frames import literal_rows, stack
 from wardhouse.operators.ordered import number_rows
 from wardhouse.schema import (
     DIM_DATE,
@@ -50,8 +50,8 @@ def calendar_days(spark: SparkSession, calendar: Period = CALENDAR) -> DataFrame
 
 
 def outcome_labels(spark: SparkSession) -> DataFrame:
-    labels = F.posexplode(F.lit(list(OUTCOME_STATUSES))).alias("index", "outcome_label")
-    return spark.range(1, numPartitions=1).select(labels).withColumn("outcome_sk", F.col("index") + 1)
+    labels = ({"outcome_sk": key, "outcome_label": label} for key, label in enumerate(OUTCOME_STATUSES, start=1))
+    return literal_rows(spark, labels, DIM_OUTCOME.ddl)
 
 
 def doctor_members(doctors: DataFrame) -> DataFrame:

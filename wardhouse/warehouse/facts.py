@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key
 from wardhouse.functions.numbers import or_zero, whole_quotient
+from wardhouse.operators.frames import match
 from wardhouse.schema import FACT_TREATMENT
 from wardhouse.session import run_together
-from wardhouse.sources.store import Snapshot, Transaction
+from wardhouse.sources.store import Snapshot, Store, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse import cases
 from wardhouse.warehouse.dimensions import Dimensions, refresh_dimensions
@@ -40,41 +41,52 @@ def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = C
     visits = hospital.visit.where(calendar.covers("visit_date")).join(
         dimensions.doctor.select("doctor_id", "doctor_sk"), "doctor_id"
     )
-    diseases = cases.known_diseases(hospital.diagnosis, dimensions.disease, "disease_sk")
+    diseases = cases.diseases_per_visit(hospital.diagnosis, dimensions.disease, "disease_sk")
     stays = hospital.bed_allocation.join(dimensions.ward.select("ward_id", "ward_sk"), "ward_id", "left")
-    return cases.with_stay_totals(
-        cases.with_results(visits.withColumn("date_id", date_key("visit_date")), hospital).join(diseases, "visit_id"),
+    weighted = cases.with_stay_totals(
+        cases.with_results(visits, hospital).join(diseases, "visit_id"),
         stays.withColumnRenamed("ward_id", "stay_ward_id"),
         ["stay_ward_id", "ward_sk"],
         cases.frequent_visitors(hospital),
     )
+    return weighted.withColumn("date_id", date_key("visit_date")).withColumn("disease_sk", F.explode("diseases"))
 
 
 def build_facts(hospital: Hospital, dimensions: Dimensions, calendar: Period = CALENDAR) -> DataFrame:
     """All facts, still without ids."""
-    totals = keyed_cases(hospital, dimensions, calendar).groupBy(*GRAIN).agg(*cases.case_totals())
-    return cases.with_means(totals).withColumn("month_id", whole_quotient(F.col("date_id"), 100).cast("int"))
+    return cases.with_means(keyed_cases(hospital, dimensions, calendar).groupBy(*GRAIN).agg(*cases.case_totals()))
+
+
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("month_id", whole_quotient(F.col("date_id"), 100).cast("int"))
 
 
 @dataclass(frozen=True)
 class Star:
-    """Facts with their dimensions. Reports sum on the keys first and look up labels afterwards."""
+    """Facts, each with its yyyyMM ``month_id``, and their dimensions.
+
+    Reports sum on the keys first and look up labels afterwards.
+    """
 
     facts: DataFrame
     dimensions: Dimensions
 
     @classmethod
     def stored(cls, snapshot: Snapshot) -> Star:
-        return cls(snapshot.read(FACT_TREATMENT), Dimensions.stored(snapshot))
+        return cls(_with_month(snapshot.read(FACT_TREATMENT)), Dimensions.stored(snapshot))
 
     @classmethod
     def derived(cls, hospital: Hospital, calendar: Period = CALENDAR) -> Star:
         """The star computed on the fly, for one question to data that has no warehouse yet."""
         dimensions = Dimensions.derived(hospital, calendar)
-        return cls(build_facts(hospital, dimensions, calendar), dimensions)
+        return cls(_with_month(build_facts(hospital, dimensions, calendar)), dimensions)
 
     def within(self, period: Period) -> Star:
-        return replace(self, facts=self.facts.where(period.covers_keys()))
+        """Only the facts of a period. Stored partitions of other years are not opened."""
+        facts = self.facts.where(period.covers_key("date_id"))
+        if "fact_year" in facts.columns:
+            facts = facts.where(period.touches_year("fact_year"))
+        return replace(self, facts=facts)
 
     def with_natural_keys(self) -> DataFrame:
         keys = ("disease_code", "doctor_id", "ward_id")
@@ -97,20 +109,32 @@ class Star:
         return self.dimensions.label(self.facts, *labels).select(*labels, *measures)
 
     def preview(self, count: int = 5) -> DataFrame:
-        """The first facts in key order, labelled."""
-        return replace(self, facts=self.facts.orderBy(*GRAIN).limit(count)).labelled()
+        """A few labelled facts, read without scanning the rest."""
+        return replace(self, facts=self.facts.limit(count)).labelled()
+
+
+def in_stored_order(facts: DataFrame) -> DataFrame:
+    """Facts are stored by year and sorted by day, so that a report on a period reads only its part."""
+    year = whole_quotient(F.col("date_id"), 10000).cast("int")
+    return facts.withColumn("fact_year", year).sortWithinPartitions("fact_year", *GRAIN)
 
 
 def refresh_warehouse(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> None:
     """Refresh the dimensions, then replace every fact.
 
-    Facts are stored by month and sorted by day, so a report on a period reads only its part. Their
-    ids are unique but have gaps: nothing joins on them, which makes a global sort not worth its cost.
+    Fact ids are unique but have gaps: no report reads them, which makes a global sort not worth its cost.
     """
     refresh_dimensions(transaction, hospital, calendar)
-    facts = build_facts(hospital, Dimensions.stored(transaction), calendar)
-    laid_out = facts.hint("rebalance", "month_id").sortWithinPartitions("month_id", *GRAIN)
-    transaction.replace(FACT_TREATMENT, laid_out.withColumn("fact_id", F.monotonically_increasing_id() + 1))
+    facts = in_stored_order(build_facts(hospital, Dimensions.stored(transaction), calendar))
+    transaction.replace(FACT_TREATMENT, facts.withColumn("fact_id", F.monotonically_increasing_id() + 1))
+
+
+def scratch_warehouse(hospital: Hospital) -> Snapshot:
+    """Load the dimensions and facts of a hospital into a store that lasts for this run."""
+    store = Store.scratch(hospital.visit.sparkSession)
+    with store.transaction() as transaction:
+        refresh_warehouse(transaction, hospital)
+    return store.snapshot()
 
 
 def case_groups(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame:
@@ -122,10 +146,12 @@ def case_groups(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame:
         .when(F.col("known_doctor").isNull(), "unknown_doctor")
         .when(~calendar.covers("visit_date"), "outside_calendar")
     )
+    entries = hospital.diagnosis.select("visit_id", "disease_code").dropna().join(diseases, "disease_code", "left")
+    # Repeated entries are merged last, so that a filter on the reason spares that work too.
     diagnosed = (
-        hospital.visit.join(doctors, "doctor_id", "left")
-        .join(cases.entered_codes(hospital).join(diseases, "disease_code", "left"), "visit_id")
-        .withColumn("reason", reason)
+        match(entries, hospital.visit.join(doctors, "doctor_id", "left"), ["visit_id"])
+        .select("visit_id", "patient_id", "visit_date", "disease_code", "doctor_id", reason.alias("reason"))
+        .distinct()
     )
     grain = ("visit_date", "disease_code", "doctor_id", "ward_id")
     return (
@@ -167,15 +193,19 @@ class LoadReport:
     sample: list[Row]
 
 
-def report_load(hospital: Hospital, snapshot: Snapshot, calendar: Period = CALENDAR) -> LoadReport:
-    """Log and return how many facts a load stored and skipped, with five labelled ones to look at."""
-    star = Star.stored(snapshot)
-    report = LoadReport(
-        *run_together(
-            snapshot.spark, [star.facts.count, skipped_groups(hospital, calendar).count, star.preview().collect]
+def load_warehouse(store: Store, hospital: Hospital, calendar: Period = CALENDAR) -> LoadReport:
+    """The periodic refresh. Logs and returns how many facts it stored and skipped, with five to look at."""
+    with store.transaction() as transaction:
+        _, skipped = run_together(
+            store.spark,
+            [
+                lambda: refresh_warehouse(transaction, hospital, calendar),
+                lambda: skipped_groups(hospital, calendar).count(),
+            ],
         )
-    )
-    log.info("facts loaded: %d, groups skipped: %d", report.loaded, report.skipped)
-    for row in report.sample:
+    star = Star.stored(store.snapshot())
+    loaded, sample = run_together(store.spark, [star.facts.count, star.preview().collect])
+    log.info("facts loaded: %d, groups skipped: %d", loaded, skipped)
+    for row in sample:
         log.info("sample fact: %s", row.asDict())
-    return report
+    return LoadReport(loaded, skipped, sample)

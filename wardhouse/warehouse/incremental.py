@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key, month_key, month_label
-from wardhouse.functions.numbers import or_zero, sums
-from wardhouse.operations.stays import merge_changes, stays_after
-from wardhouse.operators.frames import match, stack
+from wardhouse.functions.numbers import or_zero
+from wardhouse.operations.stays import stays_after
+from wardhouse.operators.frames import keys_of, match, stack
 from wardhouse.operators.ordered import number_rows
-from wardhouse.schema import FACT_TREATMENT
-from wardhouse.session import checkpoint
+from wardhouse.schema import DIM_DOCTOR, FACT_TREATMENT
+from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.store import Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.cases import CASE_TOTALS, with_means
 from wardhouse.warehouse.dimensions import Dimensions, stored_calendar
-from wardhouse.warehouse.facts import GRAIN, build_facts, keyed_cases
+from wardhouse.warehouse.facts import GRAIN, build_facts, in_stored_order, keyed_cases
 
 
-def apply_stay_changes(transaction: Transaction, changes: DataFrame) -> None:
-    """Merge stay changes into the store and correct the facts that they bear on.
+def correct_facts(transaction: Transaction, updates: DataFrame) -> None:
+    """Correct the stored facts for stays that have just been updated from ``old`` to ``new``.
 
     A changed stay matters to each visit of its old and new patient from its admission on. The facts
     of those visits' days and doctors are computed again from all their cases, and only the ones that
-    differ are written. Changes that the store has already seen touch nothing.
+    differ are written.
     """
-    updates = merge_changes(transaction, changes).where(~F.col("old").eqNullSafe(F.col("new")))
     touched = (
-        updates.select(F.inline(F.array("old", "new"))).groupBy("patient_id").agg(F.min("admit_date").alias("since"))
+        updates.where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(F.inline(F.array("old", "new")))
+        .groupBy("patient_id")
+        .agg(F.min("admit_date").alias("since"))
     )
     hospital, dimensions = Hospital(transaction.read), Dimensions.stored(transaction)
     doctor_days = (
@@ -41,31 +45,38 @@ def apply_stay_changes(transaction: Transaction, changes: DataFrame) -> None:
 
     totals = F.struct(*CASE_TOTALS)
     fresh = build_facts(hospital.narrowed_to(visits), dimensions, stored_calendar(transaction))
-    keys = visits.join(dimensions.doctor, "doctor_id").select(date_key("visit_date").alias("date_id"), "doctor_sk")
-    stale = match(transaction.read(FACT_TREATMENT), keys.distinct(), ["date_id", "doctor_sk"], "semi")
-    compared = match(fresh, stale.select(*GRAIN, "fact_id", totals.alias("stored")), GRAIN, "full")
-    _store_totals(transaction, compared.where(~totals.eqNullSafe(F.col("stored"))))
+    stale = _facts_beside(transaction, visits).select(*GRAIN, "fact_id", totals.alias("stored"))
+    _store_totals(transaction, match(fresh, stale, GRAIN, "full").where(~totals.eqNullSafe(F.col("stored"))))
 
 
-def add_visits(transaction: Transaction, hospital: Hospital, visits: DataFrame) -> None:
+def add_visits(transaction: Transaction, visits: DataFrame) -> None:
     """Count new visits into the stored facts. A late visit joins the fact that its group already has."""
-    added = checkpoint(
-        build_facts(hospital.narrowed_to(visits), Dimensions.stored(transaction), stored_calendar(transaction)).select(
-            *GRAIN, *CASE_TOTALS
-        )
-    )
-    grown = match(transaction.read(FACT_TREATMENT), added.select(*GRAIN), GRAIN, "semi")
-    totals = stack([added, grown]).groupBy(*GRAIN).agg(F.max("fact_id").alias("fact_id"), *sums(*CASE_TOTALS))
-    _store_totals(transaction, totals)
+    hospital = Hospital(transaction.read).narrowed_to(visits)
+    added = build_facts(hospital, Dimensions.stored(transaction), stored_calendar(transaction))
+    stored = _facts_beside(transaction, visits).select(*GRAIN, "fact_id", F.struct(*CASE_TOTALS).alias("stored"))
+    totals = {name: F.expr(f"coalesce({name} + stored.{name}, {name}, stored.{name})") for name in CASE_TOTALS}
+    _store_totals(transaction, match(added, stored, GRAIN, "left").withColumns(totals))
+
+
+def _facts_beside(transaction: Transaction, visits: DataFrame) -> DataFrame:
+    """The stored facts of the days and doctors of some visits."""
+    doctors = visits.select("visit_date", "doctor_id").distinct().join(transaction.read(DIM_DOCTOR), "doctor_id")
+    return transaction.read(FACT_TREATMENT, only=keys_of(doctors, date_key("visit_date").alias("date_id"), "doctor_sk"))
 
 
 def _store_totals(transaction: Transaction, groups: DataFrame) -> None:
     """Insert the groups that have no ``fact_id``, delete those left without cases and update the rest."""
-    groups = checkpoint(groups.select("fact_id", *GRAIN, *CASE_TOTALS))
+    needed = groups.select("fact_id", *GRAIN, *CASE_TOTALS)
+    facts = with_means(number_rows(needed, [], "spare_id", transaction.next_id(FACT_TREATMENT)))
     is_new = F.col("fact_id").isNull()
-    inserted = number_rows(groups.where(is_new), GRAIN, "fact_id", transaction.next_id(FACT_TREATMENT))
-    facts = with_means(stack([groups.where(~is_new), inserted]))
-    transaction.upsert(FACT_TREATMENT, facts, delete_where=F.col("total_cases").isNull())
+    inserted = in_stored_order(facts.where(is_new).withColumn("fact_id", F.col("spare_id")))
+    run_together(
+        transaction.spark,
+        [
+            partial(transaction.append, FACT_TREATMENT, inserted),
+            partial(transaction.upsert, FACT_TREATMENT, facts.where(~is_new), F.col("total_cases").isNull()),
+        ],
+    )
 
 
 def restatements(hospital: Hospital, changes: DataFrame, calendar: Period = CALENDAR) -> DataFrame:

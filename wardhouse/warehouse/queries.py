@@ -4,18 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.sources.store import Snapshot, Store
+from wardhouse.plans.stay_changes import Effects, process_changes
+from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse import cases, dimensions, facts, incremental
-from wardhouse.warehouse.facts import Star
-
-
-def scratch_warehouse(hospital: Hospital) -> Snapshot:
-    """Load the dimensions and facts of a hospital into a store that lasts for this run."""
-    store = Store.scratch(hospital.visit.sparkSession)
-    with store.transaction() as transaction:
-        facts.refresh_warehouse(transaction, hospital)
-    return store.snapshot()
+from wardhouse.warehouse.facts import Star, scratch_warehouse
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +22,9 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the periodic warehouse refresh and return the stored facts under their natural keys."""
-    hospital = Hospital.from_folder(spark, data_dir)
-    warehouse = scratch_warehouse(hospital)
-    facts.report_load(hospital, warehouse)
-    return Star.stored(warehouse).with_natural_keys()
+    store = Store.scratch(spark)
+    facts.load_warehouse(store, Hospital.from_folder(spark, data_dir))
+    return Star.stored(store.snapshot()).with_natural_keys()
 
 
 def fact_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +59,7 @@ def refresh_facts_incrementally(spark: SparkSession, data_dir: str) -> DataFrame
     with store.transaction() as transaction:
         facts.refresh_warehouse(transaction, Hospital(transaction.read))
     with store.transaction() as transaction:
-        incremental.apply_stay_changes(transaction, Hospital.from_folder(spark, data_dir).stay_change)
+        process_changes(transaction, Hospital.from_folder(spark, data_dir).stay_change, Effects.FACTS)
     return Star.stored(store.snapshot()).with_natural_keys()
 
 
