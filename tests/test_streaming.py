@@ -14,6 +14,7 @@ from tests.hospitals import frame
 from wardhouse import schema
 from wardhouse.operations.alerts import CROSSING_COLUMNS, STAY_ALERT_COLUMNS
 from wardhouse.operations.stays import current_stays, occupancy
+from wardhouse.plans.stay_changes import Effects, process_changes
 from wardhouse.sources.store import Store, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.sql_text import sql_for
@@ -110,12 +111,17 @@ def test_outcome_coverage(run_with_stops, live, expected):
     assert_same_rows(live.read(schema.OUTCOME_COVERAGE), expected("stream_visit_outcomes"))
 
 
-def test_facts(run_with_stops, live, expected):
+def test_streamed_facts_equal_a_load_and_can_be_corrected_later(run_with_stops, live, expected):
     with live.transaction() as transaction:
+        transaction.truncate(schema.VISIT)
         refresh_dimensions(transaction, Hospital(transaction.read))
     run_with_stops(counts.refresh_facts, shuffled, schema.VISIT)
     assert_same_rows(Star.stored(live.snapshot()).with_natural_keys(), expected("load_fact_treatment"))
 
+    with live.transaction() as transaction:
+        process_changes(transaction, frame(live.spark, schema.STAY_CHANGE, TABLES["stay_change"]), Effects.FACTS)
+    assert_same_rows(Star.stored(live.snapshot()).with_natural_keys(), expected("refresh_facts_incrementally"))
+
 
 def test_two_streams_share_a_store_and_the_board_catches_up(spark, live, output):
     inbox, sink = Inbox(output), Sink(live)

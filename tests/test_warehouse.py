@@ -12,12 +12,13 @@ from tests.hospitals import SMALL, frame
 from wardhouse.operators import frames
 from wardhouse.plans.stay_changes import Effects, process_changes
 from wardhouse.quality import health, rules
+from wardhouse.quality.queries import dosage_outliers
 from wardhouse.schema import DIM_DOCTOR, DOCTOR, FACT_TREATMENT, STAY_CHANGE, WAREHOUSE_TABLES
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Hospital
 from wardhouse.sql_text import sql_for
 from wardhouse.streaming.queries import stream_admissions
-from wardhouse.warehouse.dimensions import doctor_members, merge_dimension, report_dimensions
+from wardhouse.warehouse.dimensions import report_dimensions, upsert_doctors
 from wardhouse.warehouse.facts import Star, audit_load, load_warehouse
 from wardhouse.warehouse.queries import refresh_facts_incrementally
 
@@ -78,8 +79,7 @@ def test_lost_members_and_old_facts_warn(warehouse):
 
 def test_members_keep_their_keys_through_merges(spark, store):
     def merge(doctors: list[tuple]) -> list[tuple]:
-        with store.transaction() as transaction:
-            merged = merge_dimension(transaction, DIM_DOCTOR, doctor_members(frame(spark, DOCTOR, doctors)))
+        merged = upsert_doctors(store, frame(spark, DOCTOR, doctors))
         return in_order(merged.select("doctor_id", "doctor_sk", "action"))
 
     assert merge([(2, "Airway", 10, None), (3, "Skin", 10, "Skin")]) == [(2, 1, "inserted"), (3, 2, "inserted")]
@@ -113,7 +113,7 @@ def test_corrections_touch_only_the_affected_facts_and_only_once(spark, small_di
     assert runs == [wanted, wanted]
 
 
-@pytest.mark.parametrize("query", [refresh_facts_incrementally, stream_admissions])
-def test_batches_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(frames, "MOST_BROADCAST_KEYS", 0)
+@pytest.mark.parametrize("query", [refresh_facts_incrementally, stream_admissions, dosage_outliers])
+def test_sides_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", 0)
     assert_same_rows(query(spark, awkward_dir), run_sql(sql_for(query.__name__), awkward_dir))

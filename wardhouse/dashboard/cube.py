@@ -80,6 +80,11 @@ class Cube:
         )
         return cls(cells, star.dimensions)
 
+    @classmethod
+    def without_costs(cls, star: Star) -> Cube:
+        """For panels that show no cost. All else adds up, so the star's own rows can serve as cells."""
+        return cls(star.facts.withColumn("spend", F.lit(None).cast("decimal(28,2)")), star.dimensions)
+
     def rows(self) -> DataFrame:
         """The labelled cells in month order."""
         labels = ("disease_code", "disease_name", "doctor_id", "specialization", "ward_id", "ward_name", "capacity")

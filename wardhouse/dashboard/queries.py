@@ -15,6 +15,10 @@ def _cube(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> Cube
     return Cube.of(Star.derived(Hospital.from_folder(spark, data_dir)), period)
 
 
+def _counts(spark: SparkSession, data_dir: str) -> Cube:
+    return Cube.without_costs(Star.of_cases(Hospital.from_folder(spark, data_dir)))
+
+
 def analytics_cube(
     spark: SparkSession, data_dir: str, start: str = str(CALENDAR.start), end: str = str(CALENDAR.end)
 ) -> DataFrame:
@@ -34,27 +38,27 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disease_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases and readmission rate per disease code."""
-    return panels.burden(_cube(spark, data_dir))
+    return panels.burden(_counts(spark, data_dir))
 
 
 def doctor_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery rate per doctor, with no minimum volume."""
-    return panels.leaderboard(_cube(spark, data_dir))
+    return panels.leaderboard(_counts(spark, data_dir))
 
 
 def ward_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bed-days per bed for each ward, with overloaded wards marked."""
-    return panels.pressure(_cube(spark, data_dir))
+    return panels.pressure(_counts(spark, data_dir))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices that the disease, doctor and ward filters offer."""
-    return panels.options(_cube(spark, data_dir))
+    return panels.options(_counts(spark, data_dir))
 
 
 def dashboard_top_lists(spark: SparkSession, data_dir: str, length: int = panels.LIST_LENGTH) -> DataFrame:
     """The top wards, diseases, doctors and readmission rates."""
-    return panels.top_lists(_cube(spark, data_dir), length)
+    return panels.top_lists(_counts(spark, data_dir), length)
 
 
 def target_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +19,6 @@ CONDITION_FACTORS = ("disease_code", "severity_tier", "severity", "worst_tier",
 
 # The model has an effect for this many of the commonest factor values; rarer ones count as average.
 _MOST_EFFECTS = 1000
-# Every effect is pulled towards zero as if by this many neutral examples, which tames rare values.
-_PRIOR_WEIGHT = 100.0
 
 
 def visit_conditions(hospital: Hospital) -> DataFrame:
@@ -45,10 +44,22 @@ def _levels(factors: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(factor), F.col(factor).cast("string")) for factor in factors))
 
 
-def predict(training: DataFrame, rows: DataFrame, factors: Sequence[str], family: str) -> DataFrame:
+def chance(examples: int) -> Estimator:
+    """Logistic regression. The ridge penalty tames values with fewer than some hundred examples."""
+    return GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=100 / examples, tol=1e-3)
+
+
+def amount(examples: int) -> Estimator:
+    """Least squares. An amount says more than a yes or no, so a lighter penalty will do."""
+    return LinearRegression(solver="normal", weightCol="examples", regParam=10 / examples, standardization=False)
+
+
+def predict(
+    training: DataFrame, rows: DataFrame, factors: Sequence[str], kind: Callable[[int], Estimator]
+) -> DataFrame:
     """Add to ``rows`` the ``prediction`` of a model of the ``label`` in ``training``.
 
-    ``family`` is ``binomial`` for the chance of a 0-or-1 label and ``gaussian`` for an amount. Equal
+    ``kind`` is ``chance`` for a label that is 0 or 1 and ``amount`` for any other number. Equal
     examples are merged first, so the fit runs over combinations of factors, whose number stops
     growing with the data. With nothing to learn from, the prediction is a constant.
     """
@@ -64,8 +75,5 @@ def predict(training: DataFrame, rows: DataFrame, factors: Sequence[str], family
     frequencies = cells.select(F.explode("levels").alias("level"), "examples").groupBy("level").agg(*sums("examples"))
     vocabulary = [row.level for row in frequencies.orderBy(F.desc("examples"), "level").take(_MOST_EFFECTS)]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="examples", regParam=_PRIOR_WEIGHT / examples, tol=1e-3
-    )
-    model = regression.fit(encoder.transform(cells))
+    model = kind(examples).fit(encoder.transform(cells))
     return model.transform(encoder.transform(rows.withColumn("levels", _levels(factors))))

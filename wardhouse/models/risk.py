@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.hospital import is_inpatient, is_readmitted, stay_length
 from wardhouse.functions.numbers import whole_quotient
-from wardhouse.models.factors import CONDITION_FACTORS, predict, visit_conditions
+from wardhouse.models.factors import CONDITION_FACTORS, amount, chance, predict, visit_conditions
 from wardhouse.operators.spans import VALID_FROM, VALID_UNTIL, busy_keys, join_spans
 from wardhouse.session import checkpoint
 from wardhouse.sources.tables import Hospital
@@ -33,7 +33,7 @@ def readmission_risk(hospital: Hospital, cutoff: date) -> DataFrame:
     )
     training = visits.where((F.col("visit_date") < cutoff) & (F.col("outcome_date") < cutoff))
     labelled = training.withColumn("label", F.col("readmitted").cast("double"))
-    scored = predict(labelled, visits.where(F.col("visit_date") >= cutoff), factors, "binomial")
+    scored = predict(labelled, visits.where(F.col("visit_date") >= cutoff), factors, chance)
     return scored.select("visit_id", F.col("prediction").alias("risk"), "readmitted")
 
 
@@ -73,6 +73,6 @@ def expected_stay(hospital: Hospital, cutoff: date) -> DataFrame:
     )
     training = stays.where((F.col("discharge_date") < cutoff) & F.col("actual_days").between(0, LONGEST_USABLE_STAY))
     labelled = training.withColumn("label", F.log1p("actual_days"))
-    scored = predict(labelled, stays.where(F.col("admit_date") >= cutoff), factors, "gaussian")
+    scored = predict(labelled, stays.where(F.col("admit_date") >= cutoff), factors, amount)
     days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(float(LONGEST_USABLE_STAY)))
     return scored.select("allocation_id", days.alias("predicted_days"), "actual_days")

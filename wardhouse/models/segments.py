@@ -58,7 +58,7 @@ def segment_patients(hospital: Hospital, segments: int = 5) -> DataFrame:
 def _cluster(points: DataFrame, clusters: int) -> KMeansModel:
     """Run k-means, starting again in the rare case that it leaves a cluster without points."""
     for start in range(_MOST_STARTS):
-        k_means = KMeans(k=clusters, weightCol="count", seed=start, initSteps=2 + start, maxIter=200, tol=0.005)
+        k_means = KMeans(k=clusters, weightCol="count", seed=start, initSteps=2 + start, maxIter=200)
         model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break

@@ -94,7 +94,7 @@ def decide_with_discharges(requests: DataFrame, changes: DataFrame, hospital: Ho
         .groupBy("allocation_id")
         .agg(F.min("changed_at").alias("at"))
         .join(hospital.bed_allocation.where(is_open()), "allocation_id")
-        .select("ward_id", "at", F.lit(1).alias("frees"))
+        .select("ward_id", "at", "allocation_id", F.lit(1).alias("frees"))
     )
     calls = _screened(requests, hospital).select("ward_id", F.col("requested_at").alias("at"), "request_id", "valid")
     wards = occupancy(hospital.ward, hospital.bed_allocation).select("ward_id", "capacity", "open_stays")
@@ -103,7 +103,7 @@ def decide_with_discharges(requests: DataFrame, changes: DataFrame, hospital: Ho
     offered = F.greatest(F.col("capacity") - F.col("open_stays") + F.col("freed"), F.lit(0))
     # A discharge has no request id, so it sorts ahead of the requests of the same instant.
     replay = (
-        Timeline.of(events, ["ward_id"], ["at", "request_id"])
+        Timeline.of(events, ["ward_id"], ["at", "request_id", "allocation_id"])
         .before(freed=sum_of(F.col("frees")), asked=sum_of(F.col("valid")))
         .before(tightest=min_of(offered - F.col("asked") - F.col("valid")))
     )

@@ -9,8 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.session import checkpoint
+
 # Rows of a few numbers each; this many take some tens of megabytes on an executor.
-MOST_BROADCAST_KEYS = 500_000
+MOST_BROADCAST_ROWS = 500_000
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[dict], ddl: str) -> DataFrame:
@@ -38,6 +40,16 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return joined.drop(*twins.values())
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return rows.count() <= MOST_BROADCAST_ROWS
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once and, if they turn out to be few, broadcast them to whatever joins them."""
+    computed = checkpoint(rows)
+    return F.broadcast(computed) if _is_small(computed) else computed
+
+
 def keys_of(batch: DataFrame, *columns: Column | str) -> DataFrame:
     """A batch's numeric keys, for picking its rows out of a large table with a semi join.
 
@@ -45,7 +57,7 @@ def keys_of(batch: DataFrame, *columns: Column | str) -> DataFrame:
     is scanned and never shuffled. The keys of a large batch go through an ordinary shuffled join.
     """
     keys = batch.select(*columns)
-    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys.distinct()
+    return F.broadcast(keys) if _is_small(keys) else keys.distinct()
 
 
 def rows_where(cases: Iterable[tuple[Column, Column]]) -> Column:

@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.numbers import whole_quotient
+from wardhouse.functions.numbers import sums, whole_quotient
 from wardhouse.operators.frames import match
 
 
 def exact_median(rows: DataFrame, key: str, value: str, bucket_width: int) -> DataFrame:
     """The ``median`` of a decimal column per key: its middle value, or the mean of the middle two.
 
-    A coarse histogram finds the buckets that hold the middle ranks, and a second one counts the
-    single values in only those. Both combine before the shuffle. A task sees one row per bucket of a
-    key, then one per value of a bucket, and the column's type bounds both numbers.
+    Equal values are counted before the shuffle. A coarse histogram of those counts finds the buckets
+    that hold the middle ranks, and only their values are then put in order. A task sees one row per
+    bucket of a key, then one per value of a bucket, and the column's type bounds both numbers.
     """
-    bucket = F.floor(F.col(value).cast("double") / bucket_width).alias("bucket")
-    values = rows.where(F.col(value).isNotNull()).select(key, value, bucket)
+    bucket = F.floor(F.col(value).cast("double") / bucket_width)
+    values = rows.where(F.col(value).isNotNull()).groupBy(key, value).count().withColumn("bucket", bucket)
     holds_rank = (F.col("below") < F.col("rank")) & (F.col("rank") <= F.col("below") + F.col("count"))
 
     buckets = Window.partitionBy(key)
     middle_ranks = F.array(whole_quotient(F.col("size") + 1, 2), whole_quotient(F.col("size") + 2, 2))
     middle_buckets = (
         values.groupBy(key, "bucket")
-        .count()
+        .agg(*sums("count"))
         .withColumn("size", F.sum("count").over(buckets))
         .withColumn("below", F.sum("count").over(buckets.orderBy("bucket")) - F.col("count"))
         .select("*", F.posexplode(middle_ranks).alias("side", "rank"))
@@ -35,8 +35,6 @@ def exact_median(rows: DataFrame, key: str, value: str, bucket_width: int) -> Da
     in_bucket = Window.partitionBy(key, "side").orderBy(value)
     return (
         match(values, middle_buckets, [key, "bucket"])
-        .groupBy(key, "side", "rank", value)
-        .count()
         .withColumn("below", F.sum("count").over(in_bucket) - F.col("count"))
         .where(holds_rank)
         .groupBy(key)

@@ -74,18 +74,14 @@ def warnings(star: Star, as_of: date, max_age_days: int = MAX_AGE_DAYS) -> DataF
 
 
 def overflows(star: Star, types: Mapping[str, str] = NARROW_TYPES) -> DataFrame:
-    """One row per measure of a fact that would not fit into its entry in ``types``."""
-    too_large = rows_where(
-        (
-            F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull(),
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(kind).alias("column_type"),
-                F.col(name).cast("decimal(28,2)").alias("value"),
-            ),
+    """For each measure in ``types``, its largest magnitude and how many facts would not fit that type."""
+    checks = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("column_type"),
+            F.max(F.abs(name)).cast("decimal(28,2)").alias("largest_value"),
+            (F.count(name) - F.count(F.col(name).try_cast(kind))).alias("overflowing_facts"),
         )
         for name, kind in types.items()
     )
-    keys = ("disease_code", "doctor_id", "ward_id")
-    found = star.dimensions.label(star.facts.select("*", too_large), *keys)
-    return found.select("date_id", *keys, "column_name", "column_type", "value")
+    return star.facts.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))

@@ -44,7 +44,7 @@ def check_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures of facts that are too large for a relational copy of the warehouse."""
+    """Whether the facts' measures would fit the narrower types of a relational copy of the warehouse."""
     return health.overflows(Star.derived(Hospital.from_folder(spark, data_dir)))
 
 

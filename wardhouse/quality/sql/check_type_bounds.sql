@@ -1,11 +1,17 @@
--- Measures beyond the largest value of their narrow type.
+-- Each measure against the largest value of its narrow type.
 -- uses: load_fact_treatment
-SELECT date_id, disease_code, doctor_id, ward_id, column_name, column_type, value::DECIMAL(28, 2) AS value
-FROM (
-    SELECT *, unnest(['total_cases', 'avg_recovery_days', 'avg_treatment_cost', 'total_bed_days']) AS column_name,
-           unnest(['int', 'decimal(6,2)', 'decimal(10,2)', 'int']) AS column_type,
-           unnest([total_cases, avg_recovery_days, avg_treatment_cost, total_bed_days]) AS value,
-           unnest([2147483647, 9999.99, 99999999.99, 2147483647]) AS largest
-    FROM load_fact_treatment
-)
-WHERE abs(value) > largest
+SELECT 'total_cases' AS column_name, 'int' AS column_type, max(total_cases)::DECIMAL(28, 2) AS largest_value,
+       count(*) FILTER (total_cases > 2147483647) AS overflowing_facts
+FROM load_fact_treatment
+UNION ALL
+SELECT 'avg_recovery_days', 'decimal(6,2)', max(abs(avg_recovery_days)),
+       count(*) FILTER (abs(avg_recovery_days) > 9999.99)
+FROM load_fact_treatment
+UNION ALL
+SELECT 'avg_treatment_cost', 'decimal(10,2)', max(abs(avg_treatment_cost)),
+       count(*) FILTER (abs(avg_treatment_cost) > 99999999.99)
+FROM load_fact_treatment
+UNION ALL
+SELECT 'total_bed_days', 'int', max(abs(total_bed_days)),
+       count(*) FILTER (total_bed_days NOT BETWEEN -2147483648 AND 2147483647)
+FROM load_fact_treatment

@@ -15,7 +15,7 @@ from wardhouse.functions.hospital import (
     prescription_cost,
     stay_length,
 )
-from wardhouse.operators.frames import match, stack
+from wardhouse.operators.frames import lookup_table, match, stack
 from wardhouse.operators.median import exact_median
 from wardhouse.operators.ordered import Timeline, sum_of
 from wardhouse.schema import BED_ALLOCATION, OUTCOME, VISIT, Table
@@ -29,23 +29,26 @@ _DOSAGE_BUCKET_MG = 20
 def overlaps(stays: DataFrame) -> DataFrame:
     """Stays that begin while earlier stays of the patient are running, with how many are.
 
-    A sweep over admissions and discharges counts them without pairing stays. A discharge carries no
-    id and so comes before the admissions of its day: a same-day transfer is no overlap.
+    A sweep over admissions and discharges counts them without pairing stays. A day's discharges come
+    before its admissions, so a same-day transfer is no overlap.
     """
     lasts = stay_length() > 0
     admissions = stays.select(
         "patient_id",
         F.col("admit_date").alias("day"),
+        F.lit(True).alias("admits"),
         "allocation_id",
         "ward_id",
         (is_open() | lasts).cast("int").alias("beds"),
         is_open().cast("int").alias("open_beds"),
     )
-    discharges = stays.where(lasts).select("patient_id", F.col("discharge_date").alias("day"), F.lit(-1).alias("beds"))
-    sweep = Timeline.of(stack([admissions, discharges]), ["patient_id"], ["day", "allocation_id"]).before(
+    discharges = stays.where(lasts).selectExpr(
+        "patient_id", "discharge_date AS day", "false AS admits", "allocation_id", "-1 AS beds"
+    )
+    sweep = Timeline.of(stack([admissions, discharges]), ["patient_id"], ["day", "admits", "allocation_id"]).before(
         running_stays=sum_of(F.col("beds")), running_open_stays=sum_of(F.col("open_beds"))
     )
-    return sweep.rows.where(F.col("allocation_id").isNotNull() & (F.col("running_stays") > 0)).select(
+    return sweep.rows.where("admits AND running_stays > 0").select(
         "allocation_id",
         "patient_id",
         "ward_id",
@@ -110,7 +113,7 @@ def implausible_dosages(treatments: DataFrame, factor: int = OUTLIER_FACTOR) ->
     )
     reason = F.when(dosage <= 0, "not_positive").when(dosage > F.col("median_dosage_mg") * factor, "too_high")
     return (
-        match(treatments, medians, ["medicine_id"], "left")
+        match(treatments, lookup_table(medians), ["medicine_id"], "left")
         .select("treatment_id", "medicine_id", "dosage_mg", "median_dosage_mg", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

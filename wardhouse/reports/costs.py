@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, month_key, month_label, year_and_month
-from wardhouse.functions.numbers import or_zero, rounded_ratio
+from wardhouse.functions.hospital import prescription_cost
+from wardhouse.functions.numbers import or_zero, rounded_ratio, sums
 from wardhouse.reports.measures import weighted_cost
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.cases import diseases_per_visit, treatment_costs
@@ -53,11 +54,13 @@ def rising_medicines(hospital: Hospital, period: Period = CALENDAR, count: int =
     visits = hospital.visit.where(period.covers("visit_date")).withColumn("month", F.trunc("visit_date", "month"))
     # Dosages are summed first, so the price is looked up once per medicine and month.
     spend = (
-        hospital.treatment.join(visits, "visit_id")
+        hospital.treatment.groupBy("visit_id", "medicine_id")
+        .agg(*sums("dosage_mg"))
+        .join(visits, "visit_id")
         .groupBy("medicine_id", "month")
-        .agg(F.sum(F.col("dosage_mg").cast("decimal(14,2)")).alias("dosage"))
+        .agg(*sums("dosage_mg"))
         .join(hospital.medicine, "medicine_id")
-        .withColumn("spend", (F.col("dosage") * F.col("unit_cost")).cast(money))
+        .withColumn("spend", prescription_cost().cast(money))
     )
     history = Window.partitionBy("medicine_id").orderBy("month")
     follows_directly = F.lag("month").over(history) == F.add_months("month", -1)

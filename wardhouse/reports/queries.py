@@ -13,6 +13,10 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
     return Star.derived(Hospital.from_folder(spark, data_dir))
 
 
+def _cases(spark: SparkSession, data_dir: str) -> Star:
+    return Star.of_cases(Hospital.from_folder(spark, data_dir))
+
+
 def disease_resource_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cases, bed-days and spend per disease, with a three-month moving average."""
     return diseases.resource_trend(_star(spark, data_dir))
@@ -20,7 +24,7 @@ def disease_resource_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission and recovery rates of the diseases with at least 25 cases."""
-    return diseases.readmission_rates(_star(spark, data_dir))
+    return diseases.readmission_rates(_cases(spark, data_dir))
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def doctor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doctor_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors' recoveries against those expected from their peers on the same diseases."""
-    return doctors.peer_comparison(_star(spark, data_dir))
+    return doctors.peer_comparison(_cases(spark, data_dir))
 
 
 def doctor_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from wardhouse.functions.hospital import is_readmitted, is_recovered
 from wardhouse.functions.numbers import sums
 from wardhouse.operators.frames import keys_of, stack
 from wardhouse.schema import OUTCOME_COVERAGE, UNMATCHED_ROW, WEEKLY_DEMAND
-from wardhouse.session import checkpoint, run_together
+from wardhouse.session import checkpoint, overridden, run_together
 from wardhouse.sources.store import Transaction
 from wardhouse.streaming.feeds import Sink
 from wardhouse.warehouse.incremental import add_visits
@@ -24,9 +24,15 @@ from wardhouse.warehouse.incremental import add_visits
 # An outcome recorded within this many days of its visit is on time.
 TIMELY_DAYS = 30
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def track_demand(sink: Sink, requests: DataFrame) -> StreamingQuery:
-    """Count each ward's requests over a week that slides by the day. A late request corrects its weeks."""
+
+def track_demand(sink: Sink, requests: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
+    """Count each ward's requests over a week that slides by the day. A late request corrects its weeks.
+
+    The state never expires, so it is kept in RocksDB rather than on the heap. Every batch saves each
+    of its partitions, whose number is fixed at the first start and defaults to one per core.
+    """
     weeks = (
         requests.where(F.col("ward_id").isNotNull())
         .select("request_id", "requested_at", "ward_id", (F.col("visit_type") == "Emergency").alias("urgent"))
@@ -39,7 +45,13 @@ def track_demand(sink: Sink, requests: DataFrame) -> StreamingQuery:
     def store(transaction: Transaction, changed: DataFrame) -> None:
         transaction.upsert(WEEKLY_DEMAND, changed)
 
-    return sink.start("weekly_demand", weeks, store, mode="update")
+    spark = requests.sparkSession
+    state = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+    }
+    with overridden(spark, state):
+        return sink.start("weekly_demand", weeks, store, mode="update")
 
 
 def track_outcomes(sink: Sink, visits: DataFrame, outcomes: DataFrame) -> StreamingQuery:
@@ -84,7 +96,7 @@ def _match_outcomes(transaction: Transaction, arrivals: DataFrame) -> None:
 
 
 def refresh_facts(sink: Sink, visits: DataFrame) -> StreamingQuery:
-    """Count into the stored facts the arriving visits, which no load may have counted yet.
+    """Store arriving visits, which must be new to the store, and count them into the facts.
 
     The store must already hold their diagnoses, prescriptions, outcomes and stays.
     """

@@ -73,6 +73,7 @@ def stream_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts built up from an empty table as the visits arrive."""
     store = Store.scratch_over(spark, data_dir)
     with store.transaction() as transaction:
+        transaction.truncate(schema.VISIT)
         refresh_dimensions(transaction, Hospital(transaction.read))
     backfill({schema.VISIT: read_table(spark, data_dir, schema.VISIT)}, partial(counts.refresh_facts, Sink(store)))
     return Star.stored(store.snapshot()).with_natural_keys()

@@ -63,6 +63,11 @@ def cost_per_visit(hospital: Hospital) -> DataFrame:
     )
 
 
+def entered_codes(hospital: Hospital) -> DataFrame:
+    """Each visit id's distinct disease codes, known or not."""
+    return hospital.diagnosis.select("visit_id", "disease_code").dropna().distinct()
+
+
 def diseases_per_visit(diagnoses: DataFrame, diseases: DataFrame, column: str = "disease_code") -> DataFrame:
     """Per visit id, the known ``diseases`` entered for it, as the distinct values of one of their columns.
 
@@ -109,21 +114,23 @@ def with_stay_totals(visits: DataFrame, stays: DataFrame, wards: Sequence[str],
     return join_spans(visits, history, "patient_id", "visit_date", busy).fillna({"cases": 1, "timed": 0})
 
 
-def case_totals() -> list[Column]:
-    """The aggregates that give ``CASE_TOTALS`` from the rows of ``with_stay_totals``."""
+def with_case_totals(weighted: DataFrame) -> DataFrame:
+    """Add what each row of ``with_stay_totals`` contributes to the ``CASE_TOTALS``."""
 
-    def cases_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("cases")).otherwise(0))
+    def cases_if(condition: Column) -> Column:
+        return F.when(condition, F.col("cases")).otherwise(0)
 
-    return [
-        F.sum("cases").alias("total_cases"),
-        cases_where(is_recovered()).alias("recovered_cases"),
-        cases_where(is_readmitted()).alias("readmitted_cases"),
-        F.sum("timed").alias("timed_cases"),
-        F.sum("days").alias("total_bed_days"),
-        cases_where(F.col("treatment_cost").isNotNull()).alias("priced_cases"),
-        F.sum(F.col("treatment_cost") * F.col("cases")).alias("total_cost"),
-    ]
+    return weighted.withColumns(
+        {
+            "total_cases": F.col("cases"),
+            "recovered_cases": cases_if(is_recovered()),
+            "readmitted_cases": cases_if(is_readmitted()),
+            "timed_cases": F.col("timed"),
+            "total_bed_days": F.col("days"),
+            "priced_cases": cases_if(F.col("treatment_cost").isNotNull()),
+            "total_cost": F.col("treatment_cost") * F.col("cases"),
+        }
+    )
 
 
 def with_means(totals: DataFrame) -> DataFrame:
@@ -138,8 +145,7 @@ def with_means(totals: DataFrame) -> DataFrame:
 
 def list_cases(hospital: Hospital) -> DataFrame:
     """Every case as a row of its own, for tracing a figure back. The warehouse load never builds this."""
-    codes = hospital.diagnosis.select("visit_id", "disease_code").dropna().distinct()
-    diagnosed = with_results(hospital.visit, hospital).join(codes, "visit_id")
+    diagnosed = with_results(hospital.visit, hospital).join(entered_codes(hospital), "visit_id")
     stays = hospital.bed_allocation.withColumns(
         {"days_stayed": stay_length(), VALID_FROM: F.col("admit_date"), VALID_UNTIL: F.lit(None).cast("date")}
     )

@@ -24,7 +24,7 @@ from wardhouse.schema import (
     Table,
 )
 from wardhouse.session import run_together
-from wardhouse.sources.store import Snapshot, Transaction
+from wardhouse.sources.store import Snapshot, Store, Transaction
 from wardhouse.sources.tables import Hospital
 
 log = logging.getLogger(__name__)
@@ -121,6 +121,14 @@ def merge_dimension(transaction: Transaction, table: Table, members: DataFrame)
     return merged
 
 
+def upsert_doctors(store: Store, doctors: DataFrame) -> DataFrame:
+    """Refresh the doctor dimension alone, and return the stored rows of ``doctors`` with their ``action``."""
+    with store.transaction() as transaction:
+        merged = merge_dimension(transaction, DIM_DOCTOR, doctor_members(doctors))
+    stored = store.read(DIM_DOCTOR).join(merged.select("doctor_id", "action"), "doctor_id")
+    return stored.select("doctor_id", "doctor_sk", "specialization", "experience_band", "department", "action")
+
+
 def refresh_dimensions(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> None:
     """Bring all five dimensions up to date. Every source row becomes a member, valid or not."""
     spark = transaction.spark

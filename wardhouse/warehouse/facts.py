@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key
-from wardhouse.functions.numbers import or_zero, whole_quotient
-from wardhouse.operators.frames import match
+from wardhouse.functions.numbers import or_zero, sums, whole_quotient
 from wardhouse.schema import FACT_TREATMENT
 from wardhouse.session import run_together
 from wardhouse.sources.store import Snapshot, Store, Transaction
@@ -33,7 +32,7 @@ MEASURES = (
 
 
 def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = CALENDAR) -> DataFrame:
-    """The weighted cases that the warehouse takes in, with the columns of ``GRAIN``.
+    """The weighted cases that the warehouse takes in, with the columns of ``GRAIN`` and ``CASE_TOTALS``.
 
     Keys are resolved on the three narrow inputs, before stays multiply the rows. Cases of an unknown
     disease or doctor or outside the calendar drop out; an unknown ward only leaves its key null.
@@ -49,12 +48,14 @@ def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = C
         ["stay_ward_id", "ward_sk"],
         cases.frequent_visitors(hospital),
     )
-    return weighted.withColumn("date_id", date_key("visit_date")).withColumn("disease_sk", F.explode("diseases"))
+    keyed = weighted.withColumn("date_id", date_key("visit_date")).withColumn("disease_sk", F.explode("diseases"))
+    return cases.with_case_totals(keyed).select(*GRAIN, *cases.CASE_TOTALS)
 
 
 def build_facts(hospital: Hospital, dimensions: Dimensions, calendar: Period = CALENDAR) -> DataFrame:
     """All facts, still without ids."""
-    return cases.with_means(keyed_cases(hospital, dimensions, calendar).groupBy(*GRAIN).agg(*cases.case_totals()))
+    totals = keyed_cases(hospital, dimensions, calendar).groupBy(*GRAIN).agg(*sums(*cases.CASE_TOTALS))
+    return cases.with_means(totals)
 
 
 def _with_month(facts: DataFrame) -> DataFrame:
@@ -81,6 +82,15 @@ class Star:
         dimensions = Dimensions.derived(hospital, calendar)
         return cls(_with_month(build_facts(hospital, dimensions, calendar)), dimensions)
 
+    @classmethod
+    def of_cases(cls, hospital: Hospital, calendar: Period = CALENDAR) -> Star:
+        """Like ``derived``, with weighted cases in place of facts and so without means.
+
+        A report that only adds up cases and bed-days gets the same sums and saves the largest shuffle.
+        """
+        dimensions = Dimensions.derived(hospital, calendar)
+        return cls(_with_month(keyed_cases(hospital, dimensions, calendar)), dimensions)
+
     def within(self, period: Period) -> Star:
         """Only the facts of a period. Stored partitions of other years are not opened."""
         facts = self.facts.where(period.covers_key("date_id"))
@@ -146,12 +156,10 @@ def case_groups(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame:
         .when(F.col("known_doctor").isNull(), "unknown_doctor")
         .when(~calendar.covers("visit_date"), "outside_calendar")
     )
-    entries = hospital.diagnosis.select("visit_id", "disease_code").dropna().join(diseases, "disease_code", "left")
-    # Repeated entries are merged last, so that a filter on the reason spares that work too.
     diagnosed = (
-        match(entries, hospital.visit.join(doctors, "doctor_id", "left"), ["visit_id"])
-        .select("visit_id", "patient_id", "visit_date", "disease_code", "doctor_id", reason.alias("reason"))
-        .distinct()
+        hospital.visit.join(doctors, "doctor_id", "left")
+        .join(cases.entered_codes(hospital).join(diseases, "disease_code", "left"), "visit_id")
+        .withColumn("reason", reason)
     )
     grain = ("visit_date", "disease_code", "doctor_id", "ward_id")
     return (

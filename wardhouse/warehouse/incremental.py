@@ -7,18 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.dates import CALENDAR, Period, date_key, month_key, month_label
+from wardhouse.functions.dates import CALENDAR, Period, date_key, month_label
 from wardhouse.functions.numbers import or_zero
 from wardhouse.operations.stays import stays_after
-from wardhouse.operators.frames import keys_of, match, stack
+from wardhouse.operators.frames import keys_of, lookup_table, match, stack
 from wardhouse.operators.ordered import number_rows
-from wardhouse.schema import DIM_DOCTOR, FACT_TREATMENT
+from wardhouse.schema import FACT_TREATMENT, VISIT
 from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.store import Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.cases import CASE_TOTALS, with_means
 from wardhouse.warehouse.dimensions import Dimensions, stored_calendar
-from wardhouse.warehouse.facts import GRAIN, build_facts, in_stored_order, keyed_cases
+from wardhouse.warehouse.facts import GRAIN, Star, build_facts, in_stored_order
 
 
 def correct_facts(transaction: Transaction, updates: DataFrame) -> None:
@@ -34,34 +34,39 @@ def correct_facts(transaction: Transaction, updates: DataFrame) -> None:
         .groupBy("patient_id")
         .agg(F.min("admit_date").alias("since"))
     )
-    hospital, dimensions = Hospital(transaction.read), Dimensions.stored(transaction)
+    all_visits = transaction.read(VISIT)
     doctor_days = (
-        match(hospital.visit, touched, ["patient_id"])
+        match(all_visits, lookup_table(touched), ["patient_id"])
         .where(F.col("visit_date") >= F.col("since"))
         .select("visit_date", "doctor_id")
         .distinct()
     )
-    visits = checkpoint(match(hospital.visit, doctor_days, ["visit_date", "doctor_id"], "semi"))
-
-    totals = F.struct(*CASE_TOTALS)
-    fresh = build_facts(hospital.narrowed_to(visits), dimensions, stored_calendar(transaction))
-    stale = _facts_beside(transaction, visits).select(*GRAIN, "fact_id", totals.alias("stored"))
-    _store_totals(transaction, match(fresh, stale, GRAIN, "full").where(~totals.eqNullSafe(F.col("stored"))))
+    visits = checkpoint(match(all_visits, lookup_table(doctor_days), ["visit_date", "doctor_id"], "semi"))
+    differs = ~F.struct(*CASE_TOTALS).eqNullSafe(F.col("stored"))
+    _store_totals(transaction, _beside_stored(transaction, visits, "full").where(differs))
 
 
 def add_visits(transaction: Transaction, visits: DataFrame) -> None:
-    """Count new visits into the stored facts. A late visit joins the fact that its group already has."""
-    hospital = Hospital(transaction.read).narrowed_to(visits)
-    added = build_facts(hospital, Dimensions.stored(transaction), stored_calendar(transaction))
-    stored = _facts_beside(transaction, visits).select(*GRAIN, "fact_id", F.struct(*CASE_TOTALS).alias("stored"))
+    """Store new visits and count them into the facts. A late visit joins the fact that its group already has."""
     totals = {name: F.expr(f"coalesce({name} + stored.{name}, {name}, stored.{name})") for name in CASE_TOTALS}
-    _store_totals(transaction, match(added, stored, GRAIN, "left").withColumns(totals))
+    _store_totals(transaction, _beside_stored(transaction, visits, "left").withColumns(totals))
+    transaction.append(VISIT, visits)
+
+
+def _beside_stored(transaction: Transaction, visits: DataFrame, how: str) -> DataFrame:
+    """The facts of just ``visits``, joined to the id and ``stored`` totals of their days' and doctors' facts."""
+    dimensions = Dimensions.stored(transaction)
 
+    def computed() -> DataFrame:
+        return build_facts(Hospital(transaction.read).narrowed_to(visits), dimensions, stored_calendar(transaction))
 
-def _facts_beside(transaction: Transaction, visits: DataFrame) -> DataFrame:
-    """The stored facts of the days and doctors of some visits."""
-    doctors = visits.select("visit_date", "doctor_id").distinct().join(transaction.read(DIM_DOCTOR), "doctor_id")
-    return transaction.read(FACT_TREATMENT, only=keys_of(doctors, date_key("visit_date").alias("date_id"), "doctor_sk"))
+    def stored() -> DataFrame:
+        days = visits.select(date_key("visit_date").alias("date_id"), "doctor_id").distinct()
+        keys = keys_of(days.join(dimensions.doctor, "doctor_id"), "date_id", "doctor_sk")
+        facts = transaction.read(FACT_TREATMENT, only=keys)
+        return facts.select(*GRAIN, "fact_id", F.struct(*CASE_TOTALS).alias("stored"))
+
+    return match(*run_together(transaction.spark, [computed, stored]), GRAIN, how)
 
 
 def _store_totals(transaction: Transaction, groups: DataFrame) -> None:
@@ -80,20 +85,12 @@ def _store_totals(transaction: Transaction, groups: DataFrame) -> None:
 
 
 def restatements(hospital: Hospital, changes: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
-    """The months and wards whose cases or bed-days differ once ``changes`` are applied to the stays.
-
-    Both measures add up, so the cases are summed straight to months without forming facts.
-    """
-    dimensions = Dimensions.derived(hospital, calendar)
-    corrected = hospital.replacing(bed_allocation=stays_after(hospital.bed_allocation, changes))
+    """The months and wards whose cases or bed-days differ once ``changes`` are applied to the stays."""
+    old = Star.of_cases(hospital, calendar)
+    new = Star.of_cases(hospital.replacing(bed_allocation=stays_after(hospital.bed_allocation, changes)), calendar)
     both = stack(
-        keyed_cases(tables, dimensions, calendar).select(
-            month_key("visit_date").alias("month_id"),
-            "ward_sk",
-            F.col("cases").alias(f"{side}_cases"),
-            F.col("days").alias(f"{side}_bed_days"),
-        )
-        for side, tables in (("old", hospital), ("new", corrected))
+        star.facts.withColumnsRenamed({"total_cases": f"{side}_cases", "total_bed_days": f"{side}_bed_days"})
+        for side, star in (("old", old), ("new", new))
     )
     figures = ("old_cases", "new_cases", "old_bed_days", "new_bed_days")
     restated = (
@@ -101,4 +98,4 @@ def restatements(hospital: Hospital, changes: DataFrame, calendar: Period = CALE
         .agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
         .where("old_cases <> new_cases OR old_bed_days <> new_bed_days")
     )
-    return dimensions.label(restated, "ward_id").select(month_label().alias("month_label"), "ward_id", *figures)
+    return old.dimensions.label(restated, "ward_id").select(month_label().alias("month_label"), "ward_id", *figures)
