@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from wardhouse.catalog import QUERIES
+from wardhouse.operators import spans
 from wardhouse.session import run_together
 from wardhouse.sql_text import sql_for
 
@@ -43,3 +44,11 @@ def test_query_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_query_without_sql_returns_nothing_for_empty_tables(spark, name, empty_dir):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name", ["load_fact_treatment", "extract_cases", "visit_current_stay", "readmissions_within_30_days"]
+)
+def test_spreading_busy_patients_changes_no_result(spark, name, awkward_dir, monkeypatch):
+    monkeypatch.setattr(spans, "BUSY_ROWS", 10)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(sql_for(name), awkward_dir))

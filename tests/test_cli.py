@@ -102,6 +102,7 @@ def test_a_stream_takes_the_files_of_its_folder(built, store, tmp_path):
     [
         (["sql", "SELECT max(recovery_rate_pct) FROM oltp_doctor_performance"], "133.33"),
         (["inventory", "--search", "ward_sk"], "fact_treatment"),
+        (["check"], "violations|\n+----------+----+-----------+----------+\n+--"),
         (["columns"], "experience_band"),
         (["health", "--as-of", "2022-06-01"], "Data older than 30 days"),
     ],

@@ -5,14 +5,17 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.hospitals import SMALL, frame
+from wardhouse.plans.publish import copy_warehouse
 from wardhouse.plans.rebuild import extract
-from wardhouse.schema import DISEASE, TREATMENT, VISIT, WARD
+from wardhouse.schema import DISEASE, TREATMENT, VISIT, WARD, WAREHOUSE_TABLES
 from wardhouse.sources.jdbc import SETTINGS_PREFIX, Database
-from wardhouse.sources.tables import read_table
+from wardhouse.sources.tables import Hospital, read_table
+from wardhouse.warehouse.facts import scratch_warehouse
 
 
 @pytest.fixture
@@ -54,3 +57,12 @@ def test_the_address_must_be_set_and_a_password_is_never_shown(spark):
         Database.from_settings(spark)
     # This password is made up for the test.
     assert "not-a-secret" not in repr(Database(spark, {"url": "jdbc:none", "password": "not-a-secret"}))
+
+
+def test_the_warehouse_is_copied_once(spark, database, small_dir):
+    warehouse = scratch_warehouse(Hospital.from_folder(spark, small_dir))
+    copy_warehouse(warehouse, database)
+    with pytest.raises(AnalysisException, match="already exists"):
+        copy_warehouse(warehouse, database)
+    for table in WAREHOUSE_TABLES:
+        assert_same_rows(database.read(table), warehouse.read(table).select(*table.columns))

@@ -17,7 +17,7 @@ from wardhouse.operators.frames import match, top
 from wardhouse.operators.graph import connected_components, page_rank
 from wardhouse.operators.median import exact_median
 from wardhouse.operators.ordered import Timeline, max_of, min_of, number_rows, rank_rows, sum_of
-from wardhouse.operators.spans import busy_keys, join_spans
+from wardhouse.operators.spans import LANES, busy_keys, join_spans
 from wardhouse.quality.rules import has_repeats
 
 
@@ -58,10 +58,10 @@ def test_spans_match_the_same_rows_whichever_keys_count_as_busy(spark, busy):
     def day(offset: int | None) -> date | None:
         return None if offset is None else date(1969, 6, 1) + timedelta(offset)
 
-    bounds = [None, 0, 1, 300, 812, 1325, 1326, None]
+    bounds = [None, 0, 1, 300, 300 + 7 * (LANES - 1), 300 + 7 * (2 * LANES - 1), 2100, None]
     spans = [(key, name, day(low), day(high)) for key in (1, 2) for name, (low, high) in enumerate(pairwise(bounds))]
     spans = [*spans[:-2], (1, 99, day(5), day(5))]
-    points = [(key, day(offset)) for key in (1, 2, 3) for offset in range(-3, 1900)]
+    points = [(key, day(offset)) for key in (1, 2, 3) for offset in range(-3, 3100)]
     joined = join_spans(
         spark.createDataFrame(points, "key int, day date"),
         spark.createDataFrame(spans, "key int, name int, valid_from date, valid_until date"),
@@ -79,7 +79,7 @@ def test_spans_match_the_same_rows_whichever_keys_count_as_busy(spark, busy):
 
 def test_a_key_with_a_third_of_the_rows_is_busy(spark):
     rows = spark.range(30000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
-    assert busy_keys(rows, "key") == [-1]
+    assert busy_keys("key", rows) == [-1]
 
 
 def test_median_is_exact_within_and_between_buckets(spark):

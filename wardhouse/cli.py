@@ -18,7 +18,7 @@ from wardhouse.functions.dates import CALENDAR, Period, parse_day
 from wardhouse.operations import admissions, alerts
 from wardhouse.plans import publish, rebuild
 from wardhouse.plans.stay_changes import process_changes
-from wardhouse.quality import health
+from wardhouse.quality import health, rules
 from wardhouse.session import build_session
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.jdbc import Database
@@ -180,6 +180,12 @@ def _alerts(spark: SparkSession, given: Namespace) -> DataFrame:
     return found.select("alert_id", *alerts.DIRECTORY_COLUMNS)
 
 
+@_command("check", "--store")
+def _check(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Count what breaks a declared rule in either database, the warehouse's own keys included."""
+    return rules.scorecard(_snapshot(spark, given).read, schema.DATABASE_TABLES)
+
+
 @_command("health", "--store", "--as-of")
 def _health(spark: SparkSession, given: Namespace) -> DataFrame:
     """List warnings about lost dimension keys and stale facts."""
@@ -214,6 +220,12 @@ def _export_csv(spark: SparkSession, given: Namespace) -> None:
     csv_cells.write_cells(snapshot.read, snapshot.tables(), Folder(spark, given.output))
 
 
+@_command("export-jdbc", "--store")
+def _export_jdbc(spark: SparkSession, given: Namespace) -> None:
+    """Copy the warehouse into new tables of the database named in the spark.wardhouse.jdbc.* settings."""
+    publish.copy_warehouse(_snapshot(spark, given), Database.from_settings(spark))
+
+
 @_command("import-csv", "tables", "--export", "--store")
 def _import_csv(spark: SparkSession, given: Namespace) -> DataFrame:
     """Restore tables from a CSV export and show the rows that could not be read."""

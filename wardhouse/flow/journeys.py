@@ -13,7 +13,7 @@ from pyspark.sql.window import WindowSpec
 from wardhouse.functions.hospital import is_open, stay_length
 from wardhouse.functions.numbers import or_zero
 from wardhouse.operators.frames import match
-from wardhouse.operators.spans import VALID_FROM, VALID_UNTIL, join_spans
+from wardhouse.operators.spans import VALID_FROM, VALID_UNTIL, busy_keys, join_spans
 
 # An admission within this many days of the last stay continues the same course of care.
 READMISSION_DAYS = 30
@@ -38,7 +38,7 @@ def latest_stay(visits: DataFrame, stays: DataFrame) -> DataFrame:
         )
     )
     in_bed = F.col("allocation_id").isNotNull() & (is_open() | (F.col("discharge_date") >= F.col("visit_date")))
-    return join_spans(visits, spans, "patient_id", "visit_date").select(
+    return join_spans(visits, spans, "patient_id", "visit_date", busy_keys("patient_id", visits)).select(
         "visit_id", or_zero("stays").alias("prior_stays"), "allocation_id", "ward_id", in_bed.alias("in_bed")
     )
 
@@ -57,7 +57,8 @@ def next_stay(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFram
         )
     )
     gap = F.datediff("next_admit_date", "discharge_date")
-    return join_spans(stays.where(stay_length() >= 0), spans, "patient_id", "discharge_date").select(
+    completed = stays.where(stay_length() >= 0)
+    return join_spans(completed, spans, "patient_id", "discharge_date", busy_keys("patient_id", stays)).select(
         "allocation_id",
         "patient_id",
         "discharge_date",

@@ -65,7 +65,7 @@ def expected_stay(hospital: Hospital, cutoff: date) -> DataFrame:
     described = hospital.bed_allocation.join(hospital.ward, "ward_id", "left").join(
         hospital.patient, "patient_id", "left"
     )
-    busy = busy_keys(hospital.bed_allocation, "patient_id")
+    busy = busy_keys("patient_id", hospital.bed_allocation)
     stays = checkpoint(
         join_spans(described, _admitting_visits(hospital), "patient_id", "admit_date", busy)
         .withColumns({"seen_that_day": F.col("visit_date") == F.col("admit_date"), "actual_days": stay_length()})

@@ -7,52 +7,55 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.frames import stack
+
 VALID_FROM = "valid_from"
 VALID_UNTIL = "valid_until"
 
-# A busy key's rows are dealt over this many lanes by their day.
-LANES = 512
-_SAMPLE_SHARE = 0.01
+# A busy key's rows are dealt over this many lanes, a week at a time.
+LANES = 128
+BUSY_ROWS = 2000
 _MOST_BUSY_KEYS = 1000
 
 
-def busy_keys(rows: DataFrame, key: str) -> list:
-    """The keys with enough rows to be worth spreading over lanes, estimated from a sample.
+def busy_keys(key: str, *tables: DataFrame) -> list:
+    """The keys with enough rows in ``tables`` to be worth spreading, from a sketch that needs no shuffle.
 
-    The answer only chooses how a key is joined, never what it is joined with. A key beyond the
-    thousand busiest holds under a thousandth of the rows and takes the ordinary way.
+    The answer only chooses how a key is joined, never what it is joined with. A key that the sketch
+    misses holds about a thousandth of the rows at most and takes the ordinary way.
     """
-    counts = rows.select(key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
-    busiest = counts.where(F.col("count") > 4 * LANES * _SAMPLE_SHARE).orderBy(F.desc("count"), key)
-    return [row[key] for row in busiest.take(_MOST_BUSY_KEYS)]
+    keys = stack(table.select(key) for table in tables).dropna()
+    frequent = keys.selectExpr(f"approx_top_k({key}, {_MOST_BUSY_KEYS}, {3 * _MOST_BUSY_KEYS})").first()[0]
+    return [item for item, rows in frequent if rows > BUSY_ROWS]
 
 
-def join_spans(rows: DataFrame, spans: DataFrame, key: str, day: str, busy: Sequence | None = None) -> DataFrame:
-    """Left-join ``rows`` to the spans of their ``key`` with ``valid_from <= day < valid_until``.
+def join_spans(rows: DataFrame, spans: DataFrame, key: str, day: str, busy: Sequence, how: str = "left") -> DataFrame:
+    """Join ``rows`` to the spans of their ``key`` with ``valid_from <= day < valid_until``.
 
-    A null bound is open. On the key alone, a busy key would land in one task and compare each of
-    its rows with each of its spans. Its rows therefore also join on a lane chosen by their day, and
-    its spans are copied only to the lanes of their own days. ``busy`` defaults to ``busy_keys``.
+    A null bound is open. On the key alone, a ``busy`` key would land in one task and compare each of
+    its rows with each of its spans. Its rows therefore also join on the lane of their week, and its
+    spans are copied only to the lanes of the weeks they touch.
     """
-    is_busy = F.col(key).isin(list(busy_keys(rows, key) if busy is None else busy))
-    laned_rows = rows.withColumn("_lane", F.when(is_busy, F.pmod(F.unix_date(day), F.lit(LANES))).otherwise(0))
+    is_busy = F.col(key).isin(list(busy))
+    laned_rows = rows.withColumn("_lane", F.when(is_busy, F.pmod(_week(day), F.lit(LANES))).otherwise(0))
     laned_spans = (
-        spans.withColumn("_span_day", F.explode(F.when(is_busy, _one_day_per_lane()).otherwise(F.array(F.lit(0)))))
-        .withColumn("_span_lane", F.pmod("_span_day", F.lit(LANES)))
+        spans.withColumn("_span_lane", F.explode(F.when(is_busy, _weeks_of_span()).otherwise(F.array(F.lit(0)))))
+        .withColumn("_span_lane", F.pmod("_span_lane", F.lit(LANES)))
         .withColumnRenamed(key, "_span_key")
     )
-    in_force = [
-        F.col(key) == F.col("_span_key"),
-        F.col("_lane") == F.col("_span_lane"),
-        F.col(VALID_FROM).isNull() | (F.col(VALID_FROM) <= F.col(day)),
-        F.col(VALID_UNTIL).isNull() | (F.col(day) < F.col(VALID_UNTIL)),
-    ]
-    helpers = ("_lane", "_span_day", "_span_lane", "_span_key", VALID_FROM, VALID_UNTIL)
-    return laned_rows.join(laned_spans, in_force, "left").drop(*helpers)
-
-
-def _one_day_per_lane() -> Column:
-    """Day numbers that reach each lane of a span exactly once."""
-    first, until = F.unix_date(VALID_FROM), F.unix_date(VALID_UNTIL)
+    in_force = F.expr(
+        f"{key} = _span_key AND _lane = _span_lane "
+        f"AND ({VALID_FROM} IS NULL OR {VALID_FROM} <= {day}) AND ({VALID_UNTIL} IS NULL OR {day} < {VALID_UNTIL})"
+    )
+    return laned_rows.join(laned_spans, in_force, how).drop("_lane", "_span_lane", "_span_key", VALID_FROM, VALID_UNTIL)
+
+
+def _week(day: str) -> Column:
+    return F.floor(F.unix_date(day) / 7).cast("int")
+
+
+def _weeks_of_span() -> Column:
+    """Week numbers that reach each lane of a span exactly once."""
+    first, last = _week(VALID_FROM), _week(VALID_UNTIL)
     every_lane = F.sequence(F.lit(0), F.lit(LANES - 1))
-    return F.when((until - first).between(1, LANES), F.sequence(first, until - 1)).otherwise(every_lane)
+    return F.when((last - first).between(0, LANES - 1), F.sequence(first, last)).otherwise(every_lane)

@@ -38,6 +38,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.orphans(Hospital.from_folder(spark, data_dir).read, INPUT_TABLES)
 
 
+def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each operational table breaks each of its rules."""
+    return rules.scorecard(Hospital.from_folder(spark, data_dir).read, INPUT_TABLES)
+
+
 def check_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discharges before admission, outcomes before their visit and visits after a recorded death."""
     return suspects.impossible_dates(Hospital.from_folder(spark, data_dir))

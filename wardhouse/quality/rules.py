@@ -143,3 +143,19 @@ def repeated_keys(read: Reader, tables: Sequence[Table]) -> DataFrame:
 
     checks = [partial(repeats, table, key) for table in tables for key in table.unique_keys]
     return stack(run_together(read(tables[0]).sparkSession, checks))
+
+
+def scorecard(read: Reader, tables: Sequence[Table]) -> DataFrame:
+    """The number of violations per table, kind of rule and column, for a first look at all the checks."""
+    checks = {
+        "required": missing_values,
+        "domain": values_outside_domain,
+        "length": overlong_text,
+        "reference": orphans,
+        "duplicate": repeated_keys,
+    }
+    findings = stack(
+        check(read, tables).withColumnRenamed("key_name", "column_name").withColumn("rule", F.lit(rule))
+        for rule, check in checks.items()
+    )
+    return findings.groupBy("table_name", "rule", "column_name").agg(F.count("*").alias("violations"))

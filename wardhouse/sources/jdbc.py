@@ -43,9 +43,13 @@ class Database:
         return {"fetchsize": _ROWS_PER_TRIP, "batchsize": _ROWS_PER_TRIP, "numPartitions": connections, **self.options}
 
     def insert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the database's table of that name."""
+        """Add rows to the database's table of that name, which is made if need be."""
         rows.select(*table.columns).write.jdbc(self.options["url"], table.name, "append", self._properties)
 
+    def create(self, table: Table, rows: DataFrame) -> None:
+        """Make a table of these rows. One that exists already is an error and stays untouched."""
+        rows.select(*table.columns).write.jdbc(self.options["url"], table.name, "errorifexists", self._properties)
+
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema, read in ranges of its numeric id that hold about equally many rows.
 

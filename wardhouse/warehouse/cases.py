@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.hospital import is_readmitted, is_recovered, prescription_cost, stay_length
 from wardhouse.functions.numbers import or_zero, rounded_ratio
+from wardhouse.operators.frames import stack
 from wardhouse.operators.spans import VALID_FROM, VALID_UNTIL, busy_keys, join_spans
 from wardhouse.sources.tables import Hospital
 
@@ -86,9 +87,9 @@ def with_results(visits: DataFrame, hospital: Hospital) -> DataFrame:
     return with_status(visits, hospital).join(treatment_costs(hospital), "visit_id", "left")
 
 
-def frequent_visitors(hospital: Hospital) -> list[int]:
-    """The patients, such as a walk-in placeholder, whose visits are too many for one task."""
-    return busy_keys(hospital.visit, "patient_id")
+def busy_patients(hospital: Hospital) -> list[int]:
+    """The patients, such as a walk-in placeholder, whose visits or stays are too many for one task."""
+    return busy_keys("patient_id", hospital.visit, hospital.bed_allocation)
 
 
 def with_stay_totals(visits: DataFrame, stays: DataFrame, wards: Sequence[str], busy: Sequence[int]) -> DataFrame:
@@ -146,10 +147,16 @@ def with_means(totals: DataFrame) -> DataFrame:
 def list_cases(hospital: Hospital) -> DataFrame:
     """Every case as a row of its own, for tracing a figure back. The warehouse load never builds this."""
     diagnosed = with_results(hospital.visit, hospital).join(entered_codes(hospital), "visit_id")
-    stays = hospital.bed_allocation.withColumns(
-        {"days_stayed": stay_length(), VALID_FROM: F.col("admit_date"), VALID_UNTIL: F.lit(None).cast("date")}
+    stays = hospital.bed_allocation.withColumns({"days_stayed": stay_length(), VALID_FROM: F.col("admit_date")})
+    # An empty span for the time before a patient's first stay makes this an inner join, in which
+    # Spark can also split a patient with very many stays.
+    before_any = (
+        stack([hospital.visit.select("patient_id"), stays])
+        .groupBy("patient_id")
+        .agg(F.min("admit_date").alias(VALID_UNTIL))
     )
-    return join_spans(diagnosed, stays, "patient_id", "visit_date", frequent_visitors(hospital)).select(
+    busy = busy_keys("patient_id", hospital.visit)
+    return join_spans(diagnosed, stack([stays, before_any]), "patient_id", "visit_date", busy, "inner").select(
         "visit_id",
         "disease_code",
         "allocation_id",

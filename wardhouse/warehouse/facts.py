@@ -46,7 +46,7 @@ def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = C
         cases.with_results(visits, hospital).join(diseases, "visit_id"),
         stays.withColumnRenamed("ward_id", "stay_ward_id"),
         ["stay_ward_id", "ward_sk"],
-        cases.frequent_visitors(hospital),
+        cases.busy_patients(hospital),
     )
     keyed = weighted.withColumn("date_id", date_key("visit_date")).withColumn("disease_sk", F.explode("diseases"))
     return cases.with_case_totals(keyed).select(*GRAIN, *cases.CASE_TOTALS)
@@ -163,7 +163,7 @@ def case_groups(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame:
     )
     grain = ("visit_date", "disease_code", "doctor_id", "ward_id")
     return (
-        cases.with_stay_totals(diagnosed, hospital.bed_allocation, ["ward_id"], cases.frequent_visitors(hospital))
+        cases.with_stay_totals(diagnosed, hospital.bed_allocation, ["ward_id"], cases.busy_patients(hospital))
         .groupBy(*grain, "reason")
         .agg(F.sum("cases").alias("total_cases"))
         .select(*grain, "total_cases", "reason")

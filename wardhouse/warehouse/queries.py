@@ -15,7 +15,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five dimensions and list their members with their surrogate keys."""
     store = Store.scratch(spark)
     with store.transaction() as transaction:
-        dimensions.refresh_dimensions(transaction, Hospital.from_folder(spark, data_dir))
+        dimensions.refresh_dimensions(transaction, Hospital.from_folder(spark, data_dir, verify=True))
     dimensions.report_dimensions(store.snapshot())
     return dimensions.list_members(store.snapshot())
 
@@ -23,7 +23,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the periodic warehouse refresh and return the stored facts under their natural keys."""
     store = Store.scratch(spark)
-    facts.load_warehouse(store, Hospital.from_folder(spark, data_dir))
+    facts.load_warehouse(store, Hospital.from_folder(spark, data_dir, verify=True))
     return Star.stored(store.snapshot()).with_natural_keys()
 
 
