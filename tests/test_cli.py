@@ -13,9 +13,11 @@ from tests import hospitals
 from tests.comparing import assert_same_rows, in_order, tuples
 from tests.hospitals import SMALL
 from wardhouse import schema
+from wardhouse.catalog import QUERIES
 from wardhouse.cli import main
 from wardhouse.exchange.inventory import list_tables
 from wardhouse.plans.publish import BUSINESS_REPORTS
+from wardhouse.sources.editions import current_edition
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import SchemaMismatch, table_path
 
@@ -65,19 +67,21 @@ def test_a_rebuild_that_fails_midway_leaves_the_store_as_it_was(built, tmp_path)
     assert (built.snapshot().version, built.read(schema.OUTCOME).count()) == (1, 5)
 
 
-def test_publishing_again_replaces_only_that_period(built, tmp_path):
+def test_publishing_again_replaces_only_that_period(built, output):
     for bounds in (["--from", "2022-03-01"], ["--to", "2022-01-31"], ["--from", "2022-03-01"]):
-        run(built, "publish", "--output", tmp_path, *bounds)
-    assert {path.name for path in (tmp_path / "2022-03-01_open").iterdir()} == set(BUSINESS_REPORTS)
-    assert pq.read_table(tmp_path / "2022-03-01_open" / "cost_trend")["month_num"].to_pylist() == [3, 4]
-    assert pq.read_table(tmp_path / "open_2022-01-31" / "cost_trend")["month_num"].to_pylist() == [1]
-
-
-def test_dashboard_panels_follow_the_filters_while_the_options_do_not(built, tmp_path):
-    run(built, "dashboard", "--output", tmp_path, "--as-of", "2022-06-01", "--disease", "A", "--ward", 1, "--top", 1)
-    assert tuples(pq.read_table(tmp_path / "diseases")) == [("A", "Alpha", 5, 2, 40.0)]
-    assert tuples(pq.read_table(tmp_path / "warnings")) == [("Data older than 30 days", 61)]
-    sizes = {panel: pq.read_table(tmp_path / panel).num_rows for panel in ("filter_options", "top_lists", "directory")}
+        run(built, "publish", "--output", output.path, *bounds)
+    late, early = (Path(current_edition(output / period).path) for period in ("2022-03-01_open", "open_2022-01-31"))
+    assert {path.name for path in late.iterdir() if path.is_dir()} == set(BUSINESS_REPORTS)
+    assert pq.read_table(late / "cost_trend")["month_num"].to_pylist() == [3, 4]
+    assert pq.read_table(early / "cost_trend")["month_num"].to_pylist() == [1]
+
+
+def test_dashboard_panels_follow_the_filters_while_the_options_do_not(built, output):
+    run(built, "dashboard", "--output", output.path, "--as-of", "2022-06-01", "--disease", "A", "--ward", 1, "--top", 1)
+    panels = Path(current_edition(output).path)
+    assert tuples(pq.read_table(panels / "diseases")) == [("A", "Alpha", 5, 2, 40.0)]
+    assert tuples(pq.read_table(panels / "warnings")) == [("Data older than 30 days", 61)]
+    sizes = {panel: pq.read_table(panels / panel).num_rows for panel in ("filter_options", "top_lists", "directory")}
     assert sizes == {"filter_options": 6, "top_lists": 4, "directory": 1}
 
 
@@ -121,3 +125,8 @@ def test_a_failure_gives_a_failing_exit_status(tmp_path):
     command = [sys.executable, "-m", "wardhouse", "audit", "--store", str(tmp_path / "mistyped")]
     ended = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
     assert ended.returncode != 0 and "there is no store" in ended.stderr
+
+
+def test_the_list_of_queries_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listed] == []

@@ -13,6 +13,7 @@ from wardhouse.exchange import csv_cells, inventory, json_dump
 from wardhouse.operations.alerts import log_alerts, long_stays
 from wardhouse.quality.rules import breaks, is_missing
 from wardhouse.schema import ALERT_LOG, BED_ALLOCATION, DIAGNOSIS, MEDICINE, OPERATIONAL_TABLES, PATIENT, UNREADABLE_ROW
+from wardhouse.sources.editions import current_edition, new_edition
 from wardhouse.sources.store import Store
 
 # The clocks skip this hour in the tests' time zone.
@@ -31,13 +32,23 @@ def text_of(folder) -> str:
     return "".join(path.read_bytes().decode() for path in sorted(Path(folder.path).glob("part-*")))
 
 
+def test_only_a_finished_edition_replaces_the_last(output):
+    for text in ("first", "second"):
+        with new_edition(output) as edition:
+            edition.publish_text("report", text)
+    with pytest.raises(InterruptedError), new_edition(output) as edition:
+        edition.publish_text("report", "unfinished")
+        raise InterruptedError
+    assert current_edition(output).read_text("report") == "second"
+
+
 def test_a_json_dump_reads_back_exactly_and_replaces_the_last_one(source, output):
     for _ in range(2):
         json_dump.write_dump(source, output, MOMENT)
     for table in OPERATIONAL_TABLES:
         assert_same_rows(json_dump.read_dump(output, table), source.read(table))
 
-    alert = json.loads(text_of(output / "oltp" / "alert_log").split("\n")[0])
+    alert = json.loads(text_of(current_edition(output) / "oltp" / "alert_log").split("\n")[0])
     assert list(alert) == ALERT_LOG.stored_columns
     assert (alert["created_at"], alert["change_id"]) == ("2024-03-10T02:30:00.000000Z", None)
     manifest = tuples(json_dump.read_manifest(output))
@@ -51,7 +62,7 @@ def test_csv_quotes_only_what_needs_it(spark, output):
     hospital = hospital_of(spark, {"patient": [(key, "75+", "F", None, city) for key, city in enumerate(cities)]})
     for _ in range(2):
         csv_cells.write_cells(hospital.read, [PATIENT], output)
-    written = text_of(output / "cells")
+    written = text_of(current_edition(output))
     assert written.startswith("database,table,row_number,column,value\n")
     for number, city in enumerate((city or "" for city in cities), start=1):
         value = '"' + city.replace('"', '""') + '"' if set(city) & set(',"\r\n') else city
@@ -83,8 +94,8 @@ def test_rows_with_unfit_cells_are_quarantined(output, store):
         for column, value in zip(MEDICINE.columns, (key, "", "", cost), strict=True)
     ]
     records += ["oltp,medicine,7,unit_cost,2.00", "oltp,medicine,8,medicine_id,8"]
-    folder = Path(output.path, "cells")
-    folder.mkdir(parents=True)
+    folder = Path(output.path)
+    folder.mkdir()
     (folder / "download.csv").write_text("\n".join(["database,table,row_number,column,value", *reversed(records)]))
 
     with store.transaction() as transaction:

@@ -41,11 +41,12 @@ class Folder:
         files.mkdirs(path)
         files.deleteOnExit(path)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the files matching a glob pattern."""
+    def last_match(self, pattern: str) -> str | None:
+        """The relative path that sorts last among those matching a glob pattern."""
         files, path = (self / pattern)._open()
         found = files.globStatus(path)
-        return found[-1].getPath().getName() if found else None
+        depth = pattern.count("/") + 1
+        return "/".join(found[-1].getPath().toString().split("/")[-depth:]) if found else None
 
     def read_text(self, name: str) -> str:
         files, path = (self / name)._open()

@@ -56,7 +56,7 @@ class Snapshot:
         self.spark = root.spark
         self._root = root
         self._versions = root / "_versions"
-        latest = self._versions.last_name("[0-9]*.json")
+        latest = self._versions.last_match("[0-9]*.json")
         listing = json.loads(self._versions.read_text(latest)) if latest else {}
         self.version: int = listing.get("version", 0)
         self.last_reset: int = listing.get("last_reset", 0)
