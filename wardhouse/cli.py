@@ -6,6 +6,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,13 @@ STREAMS = {
 }
 
 
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
+
+
 def _ward_choice(text: str) -> int | Members:
     return Members(text) if text in {choice.value for choice in Members} else int(text)
 
@@ -51,9 +59,9 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder to write under"},
     "--export": {"required": True, "help": "folder that export-csv wrote under"},
     "--save": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
-    "--from": {"dest": "start", "type": parse_day, "help": "first day, YYYY-MM-DD"},
-    "--to": {"dest": "end", "type": parse_day, "help": "last day, YYYY-MM-DD"},
-    "--as-of": {"required": True, "type": parse_day, "help": "the day to measure staleness on"},
+    "--from": {"dest": "start", "type": _day, "help": "first day, YYYY-MM-DD"},
+    "--to": {"dest": "end", "type": _day, "help": "last day, YYYY-MM-DD"},
+    "--as-of": {"required": True, "type": _day, "help": "the day to measure staleness on"},
     "--disease": {"default": Members.ALL, "help": "disease code"},
     "--doctor": {"type": int, "default": Members.ALL, "help": "doctor id"},
     "--ward": {"type": _ward_choice, "default": Members.ALL, "help": "ward id, or 'unassigned'"},
@@ -268,6 +276,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, by default from the process's arguments and in a session of its own."""
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardhouse").setLevel(logging.INFO)

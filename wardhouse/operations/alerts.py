@@ -87,6 +87,7 @@ def newest_first() -> list[Column]:
 
 
 def newest(log: DataFrame, count: int = 10) -> DataFrame:
+    """The last ``count`` alerts of a log. Among alerts of one instant the higher id is newer."""
     return log.orderBy(newest_first()).limit(count)
 
 

@@ -75,6 +75,7 @@ def board_is_current(snapshot: Snapshot) -> bool:
 
 
 def recount_board(transaction: Transaction) -> None:
+    """Count the bed board afresh from all stored stays."""
     transaction.replace(BED_BOARD, occupancy(transaction.read(WARD), transaction.read(BED_ALLOCATION)))
 
 

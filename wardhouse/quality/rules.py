@@ -19,6 +19,7 @@ Rule = Callable[[Field], Column | None]
 
 
 def is_missing(field: Field) -> Column | None:
+    """Only null is missing; empty text is a value."""
     return None if field.nullable else F.col(field.name).isNull()
 
 
@@ -64,10 +65,12 @@ def _violations(
 
 
 def missing_values(read: Reader, tables: Sequence[Table]) -> DataFrame:
+    """One row per null in a required column."""
     return _violations(read, tables, is_missing, lambda field: [])
 
 
 def values_outside_domain(read: Reader, tables: Sequence[Table]) -> DataFrame:
+    """One row per value off its list or below its minimum, with that value."""
     def describe(field: Field) -> list[Column]:
         return [F.col(field.name).cast("string").alias("bad_value")]
 
@@ -75,6 +78,7 @@ def values_outside_domain(read: Reader, tables: Sequence[Table]) -> DataFrame:
 
 
 def overlong_text(read: Reader, tables: Sequence[Table]) -> DataFrame:
+    """One row per text above its limit, with both lengths."""
     def describe(field: Field) -> list[Column]:
         return [F.length(field.name).alias("actual_length"), F.lit(field.max_length).alias("max_length")]
 

@@ -13,6 +13,8 @@ _publishing = threading.Lock()
 
 @dataclass(frozen=True)
 class Folder:
+    """A path on a Hadoop file system. ``folder / name`` is a path inside it."""
+
     spark: SparkSession
     path: str
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.schema import Table
 
 SETTINGS_PREFIX = "spark.wardhouse.jdbc."
 _ROWS_PER_TRIP = "10000"
-_BUCKETS_PER_CONNECTION = 8
+_PROBES_PER_CONNECTION = 4
+
+# The lowest and the highest id of a run of ids.
+Stretch = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class Database:
         rows.select(*table.columns).write.jdbc(self.options["url"], table.name, "errorifexists", self._properties)
 
     def read(self, table: Table) -> DataFrame:
-        """A table with its declared schema, read in ranges of its numeric id that hold about equally many rows.
+        """A table with its declared schema, read in ranges of its numeric id over several connections.
 
         The ranges adjoin and the outer ones are open, so every row is read once wherever the ids lie.
         """
@@ -74,32 +77,40 @@ class Database:
         return dialect.quoteIdentifier(spelled.get(table.id, table.id))
 
     def _even_cuts(self, table: Table, key: str) -> list[int]:
-        """The ids at which to cut, from a histogram that the database computes.
-
-        Equal widths between the lowest and the highest id would leave one task with nearly everything
-        when ids come in clumps, so any bucket with more than one connection's share is looked into again.
-        """
+        """The ids at which to cut, so that each connection gets an equal share of the stretches that hold ids."""
         connections = int(self._properties["numPartitions"])
+        stretches = self._stretches(table, key, connections)
+        share = sum(map(_width, stretches)) // connections + 1
+        cuts, passed = [], 0
+        for low, high in stretches:
+            cuts += range(low + (len(cuts) + 1) * share - passed, high + 1, share)
+            passed += _width((low, high))
+        return cuts
 
-        def histogram(bucket: str, where: str) -> list[Row]:
-            ids = f"SELECT {key} AS id, {bucket} AS bucket FROM {table.name} WHERE {where}"
-            counts = f"SELECT MIN(id) AS lowest, MAX(id) AS highest, COUNT(*) AS ids FROM ({ids}) t GROUP BY bucket"
-            return sorted(self._load(f"({counts}) h").collect())
+    def _stretches(self, table: Table, key: str, connections: int) -> list[Stretch]:
+        """Where the ids lie, leaving out the wide gaps that would give one connection nearly all rows.
 
-        def refined(lowest: int, highest: int, ids: int, share: float) -> Iterator[tuple[int, int]]:
-            if ids <= share or lowest == highest:
-                yield lowest, ids
-                return
-            width = (highest - lowest) // (connections * _BUCKETS_PER_CONNECTION) + 1
-            middle = (lowest + highest + 1) // 2
-            for bucket in histogram(f"FLOOR(({key} - ({middle})) / {width})", f"{key} BETWEEN {lowest} AND {highest}"):
-                yield from refined(*map(int, bucket), share)
+        The widest stretch is halved and both halves shrink to their real ends, until none is much
+        wider than a connection's share. The database answers each such probe from the key's index.
+        """
 
-        cuts, passed = [], 0
-        for lowest, highest, total in histogram("0", f"{key} IS NOT NULL"):
-            share = int(total) / connections
-            for start, ids in refined(int(lowest), int(highest), int(total), share):
-                if passed >= share * (len(cuts) + 1):
-                    cuts.append(start)
-                passed += ids
-        return cuts
+        def probe(*ends: tuple[str, str]) -> list[int]:
+            asked = " UNION ALL ".join(f"SELECT {end}({key}) AS id FROM {table.name} {where}" for end, where in ends)
+            return sorted(int(found) for (found,) in self._load(f"({asked}) probed").collect() if found is not None)
+
+        extent = probe(("MIN", ""), ("MAX", ""))
+        stretches = [tuple(extent)] if extent else []
+        while stretches and len(stretches) < connections * _PROBES_PER_CONNECTION:
+            low, high = widest = max(stretches, key=_width)
+            if low == high or _width(widest) * connections <= 3 * sum(map(_width, stretches)):
+                break
+            middle = (low + high) // 2
+            below, above = probe(("MAX", f"WHERE {key} <= {middle}"), ("MIN", f"WHERE {key} > {middle}"))
+            stretches.remove(widest)
+            stretches += [(low, below), (above, high)]
+        return sorted(stretches)
+
+
+def _width(stretch: Stretch) -> int:
+    low, high = stretch
+    return high - low + 1

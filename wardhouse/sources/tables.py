@@ -23,6 +23,7 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A delivered table with its declared schema. No file is opened until the rows are needed."""
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 

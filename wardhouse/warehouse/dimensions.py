@@ -50,6 +50,7 @@ def calendar_days(spark: SparkSession, calendar: Period = CALENDAR) -> DataFrame
 
 
 def outcome_labels(spark: SparkSession) -> DataFrame:
+    """The outcome dimension. No fact points at it, since a fact sums cases of several outcomes."""
     labels = ({"outcome_sk": key, "outcome_label": label} for key, label in enumerate(OUTCOME_STATUSES, start=1))
     return literal_rows(spark, labels, DIM_OUTCOME.ddl)
 

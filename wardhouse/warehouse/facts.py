@@ -171,6 +171,7 @@ def case_groups(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame:
 
 
 def skipped_groups(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame:
+    """The groups that a load leaves out. An unknown ward is no reason for that."""
     return case_groups(hospital, calendar).where(F.col("reason").isNotNull())
 
 
@@ -196,6 +197,8 @@ def audit_load(hospital: Hospital, snapshot: Snapshot, calendar: Period = CALEND
 
 @dataclass(frozen=True)
 class LoadReport:
+    """The facts that a refresh stored, the groups it skipped, and a few labelled facts."""
+
     loaded: int
     skipped: int
     sample: list[Row]
