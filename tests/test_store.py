@@ -58,7 +58,7 @@ def test_the_second_of_two_overlapping_jobs_fails(spark, store):
 
 
 def test_upserts_survive_folding_and_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MOST_PATCHES", 3)
+    monkeypatch.setattr(store_module, "FOLD_AT", 3)
     with store.transaction() as transaction:
         transaction.append(WARD, wards(spark, (1, 10), (2, 20), (3, 30)))
     wanted = {1: 10, 2: 20, 3: 30}
@@ -73,6 +73,21 @@ def test_upserts_survive_folding_and_compaction(spark, store, monkeypatch):
     assert len({path.rsplit("/", 1)[0] for path in store.read(WARD).inputFiles()}) == 1
 
 
+def test_appends_are_folded_without_touching_older_files(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLD_AT", 2)
+    keys = ("20200101 + id % 2 * 10000 AS date_id", "1 AS disease_sk", "1 AS doctor_sk")
+    facts = spark.range(1, 7).selectExpr("id AS fact_id", *keys)
+    with store.transaction() as transaction:
+        transaction.replace(FACT_TREATMENT, facts.where("fact_id = 1"))
+        first_files = set(transaction.read(FACT_TREATMENT).inputFiles())
+        for fact_id in range(2, 7):
+            transaction.append(FACT_TREATMENT, facts.where(F.col("fact_id") == fact_id))
+    stored = store.read(FACT_TREATMENT)
+    assert in_order(stored.select("fact_id", "fact_year")) == [(key, 2020 + key % 2) for key in range(1, 7)]
+    assert first_files < set(stored.inputFiles())
+    assert len({path.split("/fact_year")[0] for path in stored.inputFiles()}) == 4
+
+
 def test_ids_continue_after_attached_appended_and_upserted_rows(spark, store, small_dir):
     with store.transaction() as transaction:
         assert transaction.next_id(WARD) == 1

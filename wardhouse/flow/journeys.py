@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from wardhouse.functions.hospital import is_open, stay_length
-from wardhouse.functions.numbers import or_zero
+from wardhouse.functions.numbers import or_zero, percent
 from wardhouse.operators.frames import match
 from wardhouse.operators.spans import VALID_FROM, VALID_UNTIL, busy_keys, join_spans
+from wardhouse.sources.tables import Hospital
 
 # An admission within this many days of the last stay continues the same course of care.
 READMISSION_DAYS = 30
@@ -43,8 +44,8 @@ def latest_stay(visits: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def next_stay(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
-    """Each completed stay with the patient's next admission. One on the day of discharge is a transfer."""
+def _with_next_admission(rows: DataFrame, day: str, stays: DataFrame, busy: list[int]) -> DataFrame:
+    """Add the patient's first stay admitted after ``day``, and the ``gap_days`` until then."""
     spans = (
         stays.groupBy("patient_id", "admit_date")
         .agg(F.min("allocation_id").alias("next_allocation_id"))
@@ -56,15 +57,30 @@ def next_stay(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFram
             F.col("admit_date").alias(VALID_UNTIL),
         )
     )
-    gap = F.datediff("next_admit_date", "discharge_date")
+    return join_spans(rows, spans, "patient_id", day, busy).withColumn("gap_days", F.datediff("next_admit_date", day))
+
+
+def next_stay(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
+    """Each completed stay with the patient's next admission. One on the day of discharge is a transfer."""
     completed = stays.where(stay_length() >= 0)
-    return join_spans(completed, spans, "patient_id", "discharge_date", busy_keys("patient_id", stays)).select(
+    return _with_next_admission(completed, "discharge_date", stays, busy_keys("patient_id", stays)).select(
         "allocation_id",
         "patient_id",
         "discharge_date",
         "next_allocation_id",
-        gap.alias("gap_days"),
-        F.coalesce(gap <= within_days, F.lit(False)).alias("readmitted"),
+        "gap_days",
+        F.coalesce(F.col("gap_days") <= within_days, F.lit(False)).alias("readmitted"),
+    )
+
+
+def returns_by_status(hospital: Hospital, within_days: int = READMISSION_DAYS) -> DataFrame:
+    """Per recorded outcome status, how many visits were followed by a new stay within ``within_days``."""
+    recorded = hospital.visit.join(hospital.outcome, "visit_id")
+    return (
+        _with_next_admission(recorded, "visit_date", hospital.bed_allocation, busy_keys("patient_id", hospital.visit))
+        .groupBy("status")
+        .agg(F.count("*").alias("visits"), F.count_if(F.col("gap_days") <= within_days).alias("admitted_later"))
+        .withColumn("admitted_later_pct", percent(F.col("admitted_later"), F.col("visits")))
     )
 
 

@@ -25,6 +25,11 @@ def readmissions_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame
     return journeys.next_stay(Hospital.from_folder(spark, data_dir).bed_allocation)
 
 
+def readmission_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each recorded status is followed by a stay within 30 days, to test the readmission reports."""
+    return journeys.returns_by_status(Hospital.from_folder(spark, data_dir))
+
+
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's transfers and readmissions chained into episodes of care."""
     return journeys.episodes(Hospital.from_folder(spark, data_dir).bed_allocation)

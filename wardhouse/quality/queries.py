@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.functions.dates import AS_OF
-from wardhouse.quality import health, rules, suspects
+from wardhouse.quality import deliveries, health, rules, suspects
 from wardhouse.schema import DELIVERED_TABLES, INPUT_TABLES
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.facts import Star, scratch_warehouse
@@ -82,9 +82,19 @@ def overdue_open_stays(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def double_entered_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescriptions entered more than once, and the cost they add."""
     hospital = Hospital.from_folder(spark, data_dir)
-    return suspects.double_entries(hospital.treatment, hospital.medicine)
+    return suspects.repeated_prescriptions(hospital.treatment, hospital.medicine)
+
+
+def double_entered_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and stays entered more than once, which inflate the warehouse's cases."""
+    return suspects.repeated_encounters(Hospital.from_folder(spark, data_dir))
 
 
 def dosage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dosages that are not positive or far above their medicine's median."""
     return suspects.implausible_dosages(Hospital.from_folder(spark, data_dir).treatment)
+
+
+def feed_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's stay changes and admission requests arrived twice or late, and how late."""
+    return deliveries.lateness(Hospital.from_folder(spark, data_dir).read)

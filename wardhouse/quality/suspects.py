@@ -18,7 +18,7 @@ from wardhouse.functions.hospital import (
 from wardhouse.operators.frames import lookup_table, match, stack
 from wardhouse.operators.median import exact_median
 from wardhouse.operators.ordered import Timeline, sum_of
-from wardhouse.schema import BED_ALLOCATION, OUTCOME, VISIT, Table
+from wardhouse.schema import BED_ALLOCATION, OUTCOME, TREATMENT, VISIT, Table
 from wardhouse.sources.tables import Hospital
 
 # A dosage of more than this many times its medicine's median is implausible.
@@ -88,23 +88,45 @@ def overdue_stays(stays: DataFrame, as_of: date, limit: int = LONG_STAY_DAYS) ->
     )
 
 
-def double_entries(treatments: DataFrame, medicines: DataFrame) -> DataFrame:
-    """Prescriptions that repeat an earlier one under a new id, with the cost that each adds."""
-    content = ["visit_id", "medicine_id", "dosage_mg", "duration_days"]
+def double_entries(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows that equal an earlier one in all but their id, each with the lowest such ``original_id``."""
+    content = table.columns[1:]
     originals = (
-        treatments.groupBy(*content)
-        .agg(F.min("treatment_id").alias("original_treatment_id"), F.count("*").alias("entries"))
+        rows.groupBy(*content)
+        .agg(F.min(table.id).alias("original_id"), F.count("*").alias("entries"))
         .where(F.col("entries") > 1)
+        .drop("entries")
     )
+    return match(rows, originals, content).where(F.col(table.id) > F.col("original_id"))
+
+
+def repeated_prescriptions(treatments: DataFrame, medicines: DataFrame) -> DataFrame:
+    """Prescriptions entered again under a new id, with the cost that each adds."""
     return (
-        match(treatments, originals, content)
-        .where(F.col("treatment_id") > F.col("original_treatment_id"))
+        double_entries(treatments, TREATMENT)
         .join(medicines, "medicine_id", "left")
-        .withColumn("excess_cost", prescription_cost().cast("decimal(28,4)"))
-        .select("treatment_id", "original_treatment_id", "visit_id", "medicine_id", "excess_cost")
+        .select(
+            "treatment_id",
+            F.col("original_id").alias("original_treatment_id"),
+            "visit_id",
+            "medicine_id",
+            prescription_cost().cast("decimal(28,4)").alias("excess_cost"),
+        )
+    )
+
+
+def repeated_encounters(hospital: Hospital) -> DataFrame:
+    """Visits and stays entered again under a new id. A doubled stay adds cases to every later visit."""
+    return stack(
+        double_entries(hospital.read(table), table).select(*_origin(table), "original_id", "patient_id")
+        for table in (VISIT, BED_ALLOCATION)
     )
 
 
+def _origin(table: Table) -> list[Column]:
+    return [F.lit(table.name).alias("table_name"), F.col(table.id).alias("row_id")]
+
+
 def implausible_dosages(treatments: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Dosages that are not positive, or more than ``factor`` times their medicine's median positive dosage."""
     dosage = F.col("dosage_mg")
@@ -127,13 +149,8 @@ def impossible_dates(hospital: Hospital) -> DataFrame:
     """
 
     def issues(rows: DataFrame, table: Table, issue: str, days: Column) -> DataFrame:
-        return rows.where(days > 0).select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.id).alias("row_id"),
-            "patient_id",
-            F.lit(issue).alias("issue"),
-            days.alias("days"),
-        )
+        faulty = rows.where(days > 0)
+        return faulty.select(*_origin(table), "patient_id", F.lit(issue).alias("issue"), days.alias("days"))
 
     outcomes = hospital.outcome.join(hospital.visit, "visit_id")
     deaths = outcomes.where(is_deceased()).groupBy("patient_id").agg(F.min("outcome_date").alias("died"))

@@ -24,8 +24,8 @@ from wardhouse.session import scratch_folder
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.tables import conform, table_path
 
-# Upserts pile up as patches; this many are folded into one.
-MOST_PATCHES = 32
+# Streams append and upsert all day. Whenever this many of either have piled up they are folded into one.
+FOLD_AT = 32
 
 
 class WriteConflict(RuntimeError):
@@ -39,6 +39,7 @@ class _Files:
     attached: str | None = None
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    appends: int = 0
     upserts: int = 0
     version: int = 0
     highest_id: int = 0
@@ -86,9 +87,7 @@ class Snapshot:
             return rows if only is None else rows.join(only, only.columns, "semi")
 
         files = self._files_of(table)
-        # Partition folders can only be discovered under one root at a time.
-        groups = [[folder] for folder in files.folders] if table.partition_by else [files.folders]
-        parts = [self._scan(table.stored_ddl, folders) for folders in groups if folders]
+        parts = [self._folders(table, files.folders)] if files.folders else []
         if files.attached:
             parts.append(conform(self._scan(table.ddl, [files.attached]), table))
         parts = [wanted(stack(parts))] if parts else []
@@ -109,6 +108,11 @@ class Snapshot:
         paths = (place if ":" in place else (self._root / place).path for place in places)
         return self.spark.read.schema(ddl).parquet(*paths, **options)
 
+    def _folders(self, table: Table, folders: list[str]) -> DataFrame:
+        # Partition folders can only be discovered under one root at a time.
+        groups = [[folder] for folder in folders] if table.partition_by else [folders]
+        return stack(self._scan(table.stored_ddl, group) for group in groups)
+
     def _patches(self, table: Table) -> DataFrame:
         return self._scan(f"{table.stored_ddl}, _deleted boolean, _upsert bigint", self._files_of(table).patches)
 
@@ -120,6 +124,12 @@ class Snapshot:
         return patches.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def _tidied(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows arranged for evenly sized, sorted files."""
+    order = table.partition_by + (table.sort_by or table.primary_key)
+    return rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*order)
+
+
 class Transaction(Snapshot):
     """Writes that become visible together. The transaction itself reads its own writes."""
 
@@ -145,8 +155,12 @@ class Transaction(Snapshot):
         self._changing(table).folders.append(folder)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        folder = self._write(table, conform(rows, table), *table.partition_by)
-        self._changing(table).folders.append(folder)
+        files = self._changing(table)
+        files.folders.append(self._write(table, conform(rows, table), *table.partition_by))
+        files.appends += 1
+        if files.appends % FOLD_AT == 0:
+            recent = _tidied(table, self._folders(table, files.folders[-FOLD_AT:]))
+            files.folders[-FOLD_AT:] = [self._write(table, recent, *table.partition_by)]
 
     def append_routed(self, rows: DataFrame, route: Column, tables: Mapping[str, Table]) -> None:
         """Append each row to the table that its ``route`` names, computing the rows only once.
@@ -166,14 +180,13 @@ class Transaction(Snapshot):
         deleted = F.lit(False) if delete_where is None else delete_where
         marked = rows.withColumns({"_deleted": deleted, "_upsert": F.lit(files.upserts).cast("bigint")})
         files.patches.append(self._write(table, conform(marked, table, "_deleted", "_upsert")))
-        if len(files.patches) >= MOST_PATCHES:
+        if len(files.patches) >= FOLD_AT:
             files.patches = [self._write(table, self._newest(table, self._patches(table)))]
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that lies in several places as evenly sized files, with its patches applied."""
         if len(self._files_of(table).places) > 1:
-            rows = self.read(table).hint("rebalance", *table.partition_by)
-            self.replace(table, rows.sortWithinPartitions(*table.partition_by, *table.sort_by or table.primary_key))
+            self.replace(table, _tidied(table, self.read(table)))
 
     def next_id(self, table: Table) -> int:
         """The lowest positive id above all in a table. Only files that are new since the last call are read."""
