@@ -105,6 +105,11 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert found == dict.fromkeys(chain, 100) | dict.fromkeys(range(-30, 0), -30) | dict.fromkeys((1, 2, 3), 1)
 
 
+def test_a_chain_that_takes_many_passes_still_ends(spark):
+    components = connected_components(spark.range(20000).selectExpr("id AS src", "id + 1 AS dst"))
+    assert tuples(components.groupBy("component").count()) == [(0, 20001)]
+
+
 def limit_of_the_walk(nodes: list[int], edges: list[tuple[int, int, int]]) -> dict[int, float]:
     """The exact scores, by solving the walk's balance equations."""
     weights = np.zeros((len(nodes), len(nodes)))

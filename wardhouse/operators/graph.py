@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import sums
 from wardhouse.operators.frames import match, stack
-from wardhouse.session import checkpoint
+from wardhouse.session import written
 
 _STEPS_PER_CHECK = 6
 
@@ -20,9 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     halve with each pass, and no node's neighbours are ever gathered into a list.
     """
     links = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    links = checkpoint(links.where("high <> low").distinct())
+    links = written(links.where("high <> low").distinct())
     while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = written(_small_star(_large_star(links)))
     return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 
@@ -60,7 +60,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
-    moves = checkpoint(match(edges, outflow, ["src"]).select("src", "dst", share.alias("share")))
+    moves = written(match(edges, outflow, ["src"]).select("src", "dst", share.alias("share")))
     supplied = nodes.select("node", F.lit(1.0).alias("mass"))
 
     def arrivals(masses: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         for _ in range(_STEPS_PER_CHECK - 1):
             masses = arrivals(masses).groupBy("node").agg(*sums("mass"))
         last_step = stack([arrivals(masses), masses.withColumnRenamed("mass", "was")])
-        state = checkpoint(last_step.groupBy("node").agg(*sums("mass", "was")))
+        state = written(last_step.groupBy("node").agg(*sums("mass", "was")))
         least, most, mean, total = state.agg(F.min(supply), F.max(supply), F.avg(supply), F.sum("was")).first()
         if total is None or most <= least * (1 + tolerance):
             return state.select("node", (F.col("was") / total).alias("score"))

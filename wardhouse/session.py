@@ -86,6 +86,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose real size Spark then knows.
+
+    A checkpoint inherits the estimated size of its plan. A loop that joins its result to itself
+    would square that estimate with every pass, until planning takes longer than the work.
+    """
+    path = (scratch_folder(rows.sparkSession) / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:

@@ -46,7 +46,10 @@ class Database:
         return {"fetchsize": _ROWS_PER_TRIP, "batchsize": _ROWS_PER_TRIP, "numPartitions": connections, **self.options}
 
     def insert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the database's table of that name, which is made if need be."""
+        """Add rows to the database's table of that name, which is made if need be.
+
+        Each task commits on its own, so only a primary key there can keep a retried task from doubling rows.
+        """
         rows.select(*table.columns).write.jdbc(self.options["url"], table.name, "append", self._properties)
 
     def create(self, table: Table, rows: DataFrame) -> None:
