@@ -59,12 +59,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole, by way of a hidden draft. Fails if the name is taken."""
         files, target = (self / name)._open()
         _, draft = (self / f".draft-{uuid.uuid4().hex}")._open()
         stream = files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         # HDFS refuses to rename onto a file. Local disk would, so threads take turns to look first.
