@@ -36,15 +36,22 @@ def first_words(text: Column, count: Column) -> Column:
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0) -> Weights:
     """Weigh each source by its name."""
-    chosen = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-    weight = F.coalesce(*chosen, F.lit(float(default)))
-    return lambda sources: sources.withColumn("weight", weight)
+
+    def weighted(sources: DataFrame) -> DataFrame:
+        chosen = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*chosen, F.lit(float(default))))
+
+    return weighted
 
 
 def cycling_weights(weights: Sequence[float]) -> Weights:
     """Deal out ``weights`` again and again to the sources in code point order, with null last."""
-    weight = F.lit([float(weight) for weight in weights])[F.col("weight") % len(weights)]
-    return lambda sources: number_rows(sources, [F.asc_nulls_last("source")], "weight", 0).withColumn("weight", weight)
+
+    def weighted(sources: DataFrame) -> DataFrame:
+        turns = number_rows(sources, [F.asc_nulls_last("source")], "turn", start=0)
+        return turns.withColumn("weight", F.lit(list(map(float, weights)))[F.col("turn") % len(weights)]).drop("turn")
+
+    return weighted
 
 
 @dataclass(frozen=True)
