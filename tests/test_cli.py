@@ -44,7 +44,6 @@ def test_feeds_reach_the_alerts_the_beds_and_the_facts_and_a_rebuild_starts_over
     run(store, "refresh")
     run(store, "apply-changes", "--input", delivery)
     run(store, "admit", "--input", delivery)
-    run(store, "compact")
     run(store, "audit")
     decisions = store.read(schema.ADMISSION_DECISION).select("request_id", "decision")
     assert in_order(decisions) == [(1, "admitted"), (2, "ward_full")]
@@ -67,13 +66,16 @@ def test_a_rebuild_that_fails_midway_leaves_the_store_as_it_was(built, tmp_path)
     assert (built.snapshot().version, built.read(schema.OUTCOME).count()) == (1, 5)
 
 
-def test_publishing_again_replaces_only_that_period(built, output):
+def test_publishing_again_replaces_only_that_period(built, output, capsys):
     for bounds in (["--from", "2022-03-01"], ["--to", "2022-01-31"], ["--from", "2022-03-01"]):
         run(built, "publish", "--output", output.path, *bounds)
     late, early = (Path(current_edition(output / period).path) for period in ("2022-03-01_open", "open_2022-01-31"))
     assert {path.name for path in late.iterdir() if path.is_dir()} == set(BUSINESS_REPORTS)
     assert pq.read_table(late / "cost_trend")["month_num"].to_pylist() == [3, 4]
     assert pq.read_table(early / "cost_trend")["month_num"].to_pylist() == [1]
+    capsys.readouterr()
+    run(built, "unused", "--outputs", output.path)
+    assert capsys.readouterr().out.split() == [str(edition) for edition in late.parent.iterdir() if edition != late]
 
 
 def test_dashboard_panels_follow_the_filters_while_the_options_do_not(built, output):

@@ -66,7 +66,7 @@ def test_a_report_reads_only_what_it_needs_and_forces_no_broadcast(spark, plan_o
 def test_a_period_prunes_the_stored_facts(spark, plan_of, small_dir):
     star = Star.stored(scratch_warehouse(Hospital.from_folder(spark, small_dir)))
     plan = plan_of(star.within(Period.parse("2023-02-15")).facts)
-    assert re.search(r"PartitionFilters: \[[^]]*fact_year#\d+ >= 2023", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*month_id#\d+ >= 202302", plan)
     assert "GreaterThanOrEqual(date_id,20230215)" in plan
 
 

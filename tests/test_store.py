@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tests import hospitals
 from tests.comparing import in_order, tuples
 from tests.hospitals import frame
-from wardhouse.schema import BED_ALLOCATION, FACT_TREATMENT, PATIENT, WARD
+from wardhouse.schema import BED_ALLOCATION, DIAGNOSIS, FACT_TREATMENT, IDS_PER_RANGE, PATIENT, WARD
 from wardhouse.session import shared_folder
 from wardhouse.sources import store as store_module
-from wardhouse.sources.store import WriteConflict
 from wardhouse.sources.tables import SchemaMismatch, conform, read_verified, table_path
 
 
@@ -50,32 +49,42 @@ def test_a_snapshot_outlives_later_writes(spark, store):
 
 
 def test_the_second_of_two_overlapping_jobs_fails(spark, store):
-    with pytest.raises(WriteConflict), store.transaction() as slow:
+    with pytest.raises(FileExistsError), store.transaction() as slow:
         slow.append(WARD, wards(spark, (1, 10)))
         with store.transaction() as quick:
             quick.append(WARD, wards(spark, (2, 20)))
     assert capacities(store) == [(2, 20)]
 
 
-def test_upserts_survive_folding_and_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_AT", 3)
+def test_upserts_insert_replace_and_delete_and_leave_nothing_behind(spark, store):
     with store.transaction() as transaction:
         transaction.append(WARD, wards(spark, (1, 10), (2, 20), (3, 30)))
     wanted = {1: 10, 2: 20, 3: 30}
-    for patch in ({1: 11, 4: 40}, {2: 0, 4: 41}, {1: 0}, {1: 12, 4: 0}):
+    for changes in ({1: 11, 4: 40}, {2: 0, 4: 41}, {1: 0}, {1: 12, 4: 0}):
         with store.transaction() as transaction:
-            transaction.upsert(WARD, wards(spark, *patch.items()), delete_where=F.col("capacity") == 0)
-        wanted = {key: value for key, value in (wanted | patch).items() if value}
+            transaction.upsert(WARD, wards(spark, *changes.items()), delete_where=F.col("capacity") == 0)
+        wanted = {key: value for key, value in (wanted | changes).items() if value}
         assert capacities(store) == sorted(wanted.items())
+    assert spark.read.parquet(*store.read(WARD).inputFiles()).count() == 2
+    assert len(store.snapshot().unused_folders()) == 4
+
+
+def test_an_upsert_rewrites_only_its_partitions_even_when_a_row_moves(spark, store):
+    def entries(*placed: tuple[int, int]):
+        return frame(spark, DIAGNOSIS, [(key, id_range * IDS_PER_RANGE, "A", "Mild") for key, id_range in placed])
+
     with store.transaction() as transaction:
-        transaction.compact(WARD)
-    assert capacities(store) == [(1, 12), (3, 30)]
-    assert len({path.rsplit("/", 1)[0] for path in store.read(WARD).inputFiles()}) == 1
+        transaction.replace(DIAGNOSIS, entries((1, 0), (2, 1), (3, 2), (4, 2)))
+        before = set(transaction.read(DIAGNOSIS).inputFiles())
+        transaction.upsert(DIAGNOSIS, entries((3, 0)), key=["entry_id"])
+    assert in_order(store.read(DIAGNOSIS)) == in_order(entries((1, 0), (2, 1), (3, 0), (4, 2)))
+    (rewritten,) = before - set(store.read(DIAGNOSIS).inputFiles())
+    assert "visit_id_range=2" in rewritten
 
 
-def test_appends_are_folded_without_touching_older_files(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_AT", 2)
-    keys = ("20200101 + id % 2 * 10000 AS date_id", "1 AS disease_sk", "1 AS doctor_sk")
+def test_a_partition_of_many_appends_is_gathered_without_touching_the_others(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_FOLDERS", 3)
+    keys = ("if(id = 1, 20200101, 20210101) AS date_id", "1 AS disease_sk", "1 AS doctor_sk")
     facts = spark.range(1, 7).selectExpr("id AS fact_id", *keys)
     with store.transaction() as transaction:
         transaction.replace(FACT_TREATMENT, facts.where("fact_id = 1"))
@@ -83,9 +92,8 @@ def test_appends_are_folded_without_touching_older_files(spark, store, monkeypat
         for fact_id in range(2, 7):
             transaction.append(FACT_TREATMENT, facts.where(F.col("fact_id") == fact_id))
     stored = store.read(FACT_TREATMENT)
-    assert in_order(stored.select("fact_id", "fact_year")) == [(key, 2020 + key % 2) for key in range(1, 7)]
-    assert first_files < set(stored.inputFiles())
-    assert len({path.split("/fact_year")[0] for path in stored.inputFiles()}) == 4
+    assert in_order(stored.select("fact_id", "month_id")) == [(1, 202001), *((key, 202101) for key in range(2, 7))]
+    assert first_files < set(stored.inputFiles()) and len(stored.inputFiles()) == 2
 
 
 def test_ids_continue_after_attached_appended_and_upserted_rows(spark, store, small_dir):
@@ -102,8 +110,8 @@ def test_ids_continue_after_attached_appended_and_upserted_rows(spark, store, sm
 
 def test_omitted_columns_take_their_defaults_and_explicit_nulls_stay(spark):
     partial = spark.sql("SELECT 1 fact_id, 20220101 date_id, 1 disease_sk, 1 doctor_sk, NULL recovered_cases")
-    stored = conform(partial, FACT_TREATMENT).select("total_cases", "recovered_cases", "outcome_sk", "fact_year")
-    assert tuples(stored) == [(0, None, None, 2022)]
+    stored = conform(partial, FACT_TREATMENT).select("total_cases", "recovered_cases", "outcome_sk", "month_id")
+    assert tuples(stored) == [(0, None, None, 202201)]
     stays = conform(frame(spark, BED_ALLOCATION, hospitals.SMALL["bed_allocation"]), BED_ALLOCATION)
     assert tuples(stays.select("days_stayed")) == [(15,), (14,), (None,)]
     with pytest.raises(SchemaMismatch, match="date_id"):

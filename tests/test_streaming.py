@@ -109,6 +109,8 @@ def test_weekly_demand(run_with_stops, live, expected):
 def test_outcome_coverage(run_with_stops, live, expected):
     run_with_stops(counts.track_outcomes, shuffled, schema.VISIT, schema.OUTCOME)
     assert_same_rows(live.read(schema.OUTCOME_COVERAGE), expected("stream_visit_outcomes"))
+    unmatched = {row[0] for row in TABLES["visit"]} ^ {row[1] for row in TABLES["outcome"]}
+    assert live.spark.read.parquet(*live.read(schema.UNMATCHED_ROW).inputFiles()).count() == len(unmatched)
 
 
 def test_streamed_facts_equal_a_load_and_can_be_corrected_later(run_with_stops, live, expected):
@@ -140,21 +142,3 @@ def test_two_streams_share_a_store_and_the_board_catches_up(spark, live, output)
     assert live.read(schema.ADMISSION_DECISION).count() == len(set(TABLES["admission_request"]))
     counted = occupancy(live.read(schema.WARD), live.read(schema.BED_ALLOCATION))
     assert_same_rows(live.read(schema.BED_BOARD), counted.select(*schema.BED_BOARD.columns))
-
-
-def test_a_batch_that_is_overtaken_is_applied_again(spark, live, output):
-    attempts = []
-
-    def apply(transaction: Transaction, batch) -> None:
-        attempts.append(transaction.version)
-        transaction.append(schema.WARD, batch)
-        if len(attempts) == 1:
-            with live.transaction() as rival:
-                rival.truncate(schema.WARD)
-
-    inbox = Inbox(output)
-    wards = frame(spark, schema.WARD, hospitals.SMALL["ward"])
-    inbox.deliver(schema.WARD, wards)
-    Sink(live).start("wards", inbox.stream(schema.WARD), apply).awaitTermination()
-    assert attempts == [1, 2]
-    assert_same_rows(live.read(schema.WARD), wards)

@@ -21,6 +21,7 @@ from wardhouse.plans import publish, rebuild
 from wardhouse.plans.stay_changes import process_changes
 from wardhouse.quality import health, rules
 from wardhouse.session import build_session
+from wardhouse.sources.editions import superseded_editions
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.jdbc import Database
 from wardhouse.sources.store import Snapshot, Store
@@ -69,7 +70,8 @@ OPTIONS = {
     "--search": {"default": "", "help": "text to look for, in any case"},
     "--every": {"help": "interval such as '1 minute'; without it the stream catches up and ends"},
     "tables": {"nargs": "+", "choices": [table.name for table in schema.OPERATIONAL_TABLES], "metavar": "TABLE"},
-    "stream": {"choices": STREAMS},
+    "streams": {"nargs": "+", "choices": STREAMS},
+    "--outputs": {"nargs": "*", "default": [], "help": "folders that reports or exports were written under"},
     "query": {"choices": QUERIES, "metavar": "QUERY"},
     "statement": {"help": "Spark SQL over views such as oltp_visit and dw_fact_treatment"},
 }
@@ -157,12 +159,13 @@ def _admit(spark: SparkSession, given: Namespace) -> DataFrame:
     return store.read(schema.ADMISSION_DECISION).groupBy("decision").count()
 
 
-@_command("stream", "stream", "--input", "--store", "--every")
+@_command("stream", "streams", "--input", "--store", "--every")
 def _stream(spark: SparkSession, given: Namespace) -> None:
-    """Apply the files that arrive in the input folder, resuming where the stream last stopped."""
-    job, feeds = STREAMS[given.stream]
-    inbox = Inbox(Folder(spark, given.input))
-    job(Sink(_existing(spark, given), given.every), *map(inbox.stream, feeds)).awaitTermination()
+    """Apply the files that arrive in the input folder, resuming where each stream last stopped."""
+    sink, inbox = Sink(_existing(spark, given), given.every), Inbox(Folder(spark, given.input))
+    running = [job(sink, *map(inbox.stream, feeds)) for job, feeds in map(STREAMS.get, dict.fromkeys(given.streams))]
+    while running:
+        running = [stream for stream in running if not stream.awaitTermination(1)]
 
 
 @_command("publish", "--store", "--output", "--from", "--to")
@@ -243,12 +246,12 @@ def _import_csv(spark: SparkSession, given: Namespace) -> DataFrame:
     return store.read(schema.UNREADABLE_ROW)
 
 
-@_command("compact", "--store")
-def _compact(spark: SparkSession, given: Namespace) -> None:
-    """Rewrite the tables that appends and upserts have spread over many files."""
-    with _existing(spark, given).transaction() as transaction:
-        for table in schema.DATABASE_TABLES + schema.JOB_TABLES:
-            transaction.compact(table)
+@_command("unused", "--store", "--outputs")
+def _unused(spark: SparkSession, given: Namespace) -> None:
+    """Print the store's folders and the output editions that are no longer in use. Nothing is removed."""
+    editions = (edition for output in given.outputs for edition in superseded_editions(Folder(spark, output)))
+    for folder in (*_snapshot(spark, given).unused_folders(), *editions):
+        print(folder)
 
 
 @_command("sql", "statement", "--store", "--save")

@@ -48,8 +48,9 @@ class Period:
         """Whether a yyyyMMdd column lies in the period."""
         return _between(key, *(bound and int(f"{bound:%Y%m%d}") for bound in (self.start, self.end)))
 
-    def touches_year(self, year: str) -> Column:
-        return _between(year, *(bound and bound.year for bound in (self.start, self.end)))
+    def touches_month(self, key: str) -> Column:
+        """Whether a yyyyMM column has a day in the period."""
+        return _between(key, *(bound and int(f"{bound:%Y%m}") for bound in (self.start, self.end)))
 
 
 def _between(column: str, low: date | int | None, high: date | int | None) -> Column:

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.hospital import is_open
-from wardhouse.operations.stays import occupancy
-from wardhouse.operators.frames import keys_of, match, stack
+from wardhouse.operations.stays import board_is_current, occupancy, take_beds
+from wardhouse.operators.frames import match, stack
 from wardhouse.operators.ordered import Timeline, max_of, min_of, number_rows, sum_of
 from wardhouse.quality.gate import ACCEPTED, vet_rows
-from wardhouse.schema import ADMISSION_DECISION, ADMISSION_REQUEST, BED_ALLOCATION, PATIENT, VISIT
+from wardhouse.schema import ADMISSION_DECISION, ADMISSION_REQUEST, BED_ALLOCATION, BED_BOARD, PATIENT, VISIT
 from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.store import Transaction
 from wardhouse.sources.tables import Hospital
@@ -38,13 +38,16 @@ def _decision(has_room: Column) -> Column:
     return F.when(F.col("valid") == 0, "invalid").when(has_room, "admitted").otherwise("ward_full")
 
 
-def decide(requests: DataFrame, hospital: Hospital, order: Sequence[str] = BY_TIME) -> DataFrame:
+def decide(
+    requests: DataFrame, hospital: Hospital, order: Sequence[str] = BY_TIME, board: DataFrame | None = None
+) -> DataFrame:
     """Add a ``decision`` to each request: a ward admits valid ones in ``order`` until it is full.
 
-    Nobody is discharged meanwhile. Every admission takes a bed, even of a patient who has one.
+    Nobody is discharged meanwhile. Every admission takes a bed, even of a patient who has one. Free beds
+    are read from the bed ``board``, or without one counted from the stays.
     """
     queue = Timeline.of(_screened(requests, hospital), ["ward_id"], order).before(ahead=sum_of(F.col("valid")))
-    wards = occupancy(hospital.ward, hospital.bed_allocation)
+    wards = occupancy(hospital.ward, hospital.bed_allocation) if board is None else board
     has_room = F.col("ahead") < F.col("free_beds")
     return match(queue.rows, wards, ["ward_id"], "left").select(
         *ADMISSION_REQUEST.columns, _decision(has_room).alias("decision")
@@ -52,13 +55,17 @@ def decide(requests: DataFrame, hospital: Hospital, order: Sequence[str] = BY_TI
 
 
 def admit(transaction: Transaction, requests: DataFrame, order: Sequence[str] = BY_TIME) -> None:
-    """Decide the requests that the store has not seen, and give each admission a visit and an open stay."""
+    """Decide the requests that the store has not seen, and give each admission a visit and an open stay.
+
+    A bed board that is current is used and kept so, and the stays are then not read at all.
+    """
+    board = transaction.read(BED_BOARD) if board_is_current(transaction) else None
 
     def decide_new() -> DataFrame:
-        decided = transaction.read(ADMISSION_DECISION, only=keys_of(requests, "request_id"))
-        patients = transaction.read(PATIENT, only=keys_of(requests, "patient_id"))
+        decided = transaction.read(ADMISSION_DECISION, only=requests.select("request_id"))
+        patients = transaction.read(PATIENT, only=requests.select("patient_id"))
         hospital = Hospital(transaction.read).replacing(patient=patients)
-        return checkpoint(decide(requests.join(decided, "request_id", "anti"), hospital, order))
+        return checkpoint(decide(requests.join(decided, "request_id", "anti"), hospital, order, board))
 
     next_ids = [partial(transaction.next_id, table) for table in (VISIT, BED_ALLOCATION)]
     decisions, first_visit, first_stay = run_together(transaction.spark, [decide_new, *next_ids])
@@ -72,14 +79,14 @@ def admit(transaction: Transaction, requests: DataFrame, order: Sequence[str] =
             "discharge_date": F.lit(None).cast("date"),
         }
     )
-    run_together(
-        transaction.spark,
-        [
-            partial(transaction.append, VISIT, admissions),
-            partial(transaction.append, BED_ALLOCATION, admissions),
-            partial(transaction.append, ADMISSION_DECISION, stack([admissions, decisions.where(~is_admitted)])),
-        ],
-    )
+    writes = [
+        partial(transaction.append, VISIT, admissions),
+        partial(transaction.append, BED_ALLOCATION, admissions),
+        partial(transaction.append, ADMISSION_DECISION, stack([admissions, decisions.where(~is_admitted)])),
+    ]
+    if board is not None:
+        writes.append(partial(take_beds, transaction, admissions))
+    run_together(transaction.spark, writes)
 
 
 def decide_with_discharges(requests: DataFrame, changes: DataFrame, hospital: Hospital) -> DataFrame:

@@ -11,7 +11,7 @@ from wardhouse.functions.dates import utc_literal
 from wardhouse.functions.hospital import LONG_STAY_DAYS, stay_length
 from wardhouse.functions.numbers import band, or_zero
 from wardhouse.functions.text import mentions, or_else, zero_padded
-from wardhouse.operators.frames import keys_of, match, stack
+from wardhouse.operators.frames import match, stack
 from wardhouse.operators.ordered import Timeline, max_of, number_rows
 from wardhouse.schema import ALERT_LOG, BED_ALLOCATION
 from wardhouse.session import checkpoint
@@ -77,7 +77,7 @@ def log_alerts(transaction: Transaction, alerts: DataFrame, now: datetime | None
     new = alerts.withColumns({name: value for name, value in omitted.items() if name not in alerts.columns})
     if not transaction.is_blank(ALERT_LOG):
         new = checkpoint(new)
-        logged = transaction.read(ALERT_LOG, only=keys_of(new, "allocation_id"))
+        logged = transaction.read(ALERT_LOG, only=new.select("allocation_id"))
         new = match(new, logged.select(*origin), origin, "anti")
     transaction.append(ALERT_LOG, number_rows(new, order, "alert_id", transaction.next_id(ALERT_LOG)))
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.hospital import is_open
-from wardhouse.operators.frames import keys_of, stack
+from wardhouse.functions.numbers import or_zero
+from wardhouse.operators.frames import stack
 from wardhouse.schema import BED_ALLOCATION, BED_BOARD, WARD
 from wardhouse.session import checkpoint
 from wardhouse.sources.store import Snapshot, Transaction
@@ -34,7 +35,7 @@ def stays_after(stays: DataFrame, changes: DataFrame) -> DataFrame:
 
 def changed_stays(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
     """The stored stays that ``changes`` are about."""
-    return snapshot.read(BED_ALLOCATION, only=keys_of(changes, "allocation_id"))
+    return snapshot.read(BED_ALLOCATION, only=changes.select("allocation_id"))
 
 
 def merge_changes(transaction: Transaction, changes: DataFrame, stays: DataFrame) -> DataFrame:
@@ -79,9 +80,24 @@ def recount_board(transaction: Transaction) -> None:
     transaction.replace(BED_BOARD, occupancy(transaction.read(WARD), transaction.read(BED_ALLOCATION)))
 
 
+def catch_up_board(transaction: Transaction) -> None:
+    """Recount the bed board if some job has changed wards or stays without moving it."""
+    if not board_is_current(transaction):
+        recount_board(transaction)
+
+
 def move_beds(transaction: Transaction, updates: DataFrame) -> None:
-    """Move the bed board by the difference between ``old`` and ``new`` stays, writing only wards that change."""
-    sides = stack(updates.select(f"{side}.*", F.lit(beds).alias("beds")) for side, beds in (("old", -1), ("new", 1)))
-    moved = sides.where(is_open()).groupBy("ward_id").agg(F.sum("beds").alias("beds")).where("beds <> 0")
-    board = transaction.read(BED_BOARD).join(moved, "ward_id").withColumn("open_stays", F.expr("open_stays + beds"))
-    transaction.upsert(BED_BOARD, with_free_beds(board))
+    """Move the bed board by the difference between ``old`` and ``new`` stays."""
+    sides = (updates.select(f"{side}.*", F.lit(beds).alias("beds")) for side, beds in (("old", -1), ("new", 1)))
+    _shift_board(transaction, stack(sides))
+
+
+def take_beds(transaction: Transaction, new_stays: DataFrame) -> None:
+    """Count newly stored stays into the bed board."""
+    _shift_board(transaction, new_stays.withColumn("beds", F.lit(1)))
+
+
+def _shift_board(transaction: Transaction, stays: DataFrame) -> None:
+    moved = stays.where(is_open()).groupBy("ward_id").agg(F.sum("beds").alias("beds"))
+    board = transaction.read(BED_BOARD).join(moved, "ward_id", "left")
+    transaction.replace(BED_BOARD, with_free_beds(board.withColumn("open_stays", F.col("open_stays") + or_zero("beds"))))

@@ -16,6 +16,9 @@ INPATIENT_TYPES = ("IPD", "Emergency")
 SEVERITIES = ("Mild", "Moderate", "Severe")
 OUTCOME_STATUSES = ("Recovered", "Improved", "Readmitted", "Deceased")
 
+# What a batch reads or rewrites of a stored table for one id: the range of ids around it.
+IDS_PER_RANGE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Field:
@@ -31,6 +34,20 @@ class Field:
     default: str | None = None
 
 
+@dataclass(frozen=True)
+class Partition:
+    """One level of a stored table's folders: the number that ``sql`` computes from ``column``."""
+
+    name: str
+    column: str
+    sql: str
+
+
+def _id_ranges(column: str, folders: int = 4096) -> Partition:
+    """Ids that were issued together share a folder. The ranges wrap around, which bounds the folders for any ids."""
+    return Partition(f"{column}_range", column, f"pmod(coalesce({column}, 0) div {IDS_PER_RANGE}, {folders})")
+
+
 @dataclass(frozen=True)
 class Table:
     """One table.
@@ -38,6 +55,7 @@ class Table:
     ``fields`` are the columns as delivered; the first identifies a row and is what child tables
     point at. ``derived`` are further columns that only the stored copy has. ``composite_key``
     replaces the first column as primary key. A ``feed`` may deliver the same row more than once.
+    The ``partitions`` follow the columns by which streams look rows up.
     """
 
     database: str
@@ -46,8 +64,7 @@ class Table:
     derived: tuple[Field, ...] = ()
     composite_key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    partitions: tuple[Partition, ...] = ()
     feed: bool = False
 
     @property
@@ -111,6 +128,7 @@ PATIENT = Table(
         Field("blood_group", "string", nullable=True, max_length=5),
         Field("city", "string", nullable=True, max_length=50),
     ),
+    partitions=(_id_ranges("patient_id"),),
 )
 DOCTOR = Table(
     "oltp",
@@ -162,6 +180,7 @@ VISIT = Table(
         Field("visit_date", "date"),
         Field("visit_type", "string", max_length=20, allowed=VISIT_TYPES),
     ),
+    partitions=(_id_ranges("visit_id"),),
 )
 DIAGNOSIS = Table(
     "oltp",
@@ -173,6 +192,7 @@ DIAGNOSIS = Table(
         Field("severity", "string", max_length=20, allowed=SEVERITIES),
     ),
     composite_key=("visit_id", "disease_code"),
+    partitions=(_id_ranges("visit_id"),),
     feed=True,
 )
 TREATMENT = Table(
@@ -185,6 +205,7 @@ TREATMENT = Table(
         Field("dosage_mg", "decimal(8,2)"),
         Field("duration_days", "int", minimum=1),
     ),
+    partitions=(_id_ranges("visit_id"),),
 )
 BED_ALLOCATION = Table(
     "oltp",
@@ -201,6 +222,7 @@ BED_ALLOCATION = Table(
         Field("last_change_id", "bigint", nullable=True),
         Field("last_changed_at", "timestamp_ntz", nullable=True),
     ),
+    partitions=(_id_ranges("allocation_id", 128), _id_ranges("patient_id", 32)),
 )
 OUTCOME = Table(
     "oltp",
@@ -212,6 +234,7 @@ OUTCOME = Table(
         Field("outcome_date", "date"),
     ),
     unique=("visit_id",),
+    partitions=(_id_ranges("visit_id"),),
 )
 ALERT_LOG = Table(
     "oltp",
@@ -226,6 +249,7 @@ ALERT_LOG = Table(
     ),
     # The stay and change that raised an alert; they keep it from being logged twice.
     derived=(Field("allocation_id", "bigint", nullable=True), Field("change_id", "bigint", nullable=True)),
+    partitions=(_id_ranges("allocation_id"),),
 )
 
 STAY_CHANGE = Table(
@@ -332,10 +356,9 @@ FACT_TREATMENT = Table(
         Field("timed_cases", "bigint", default="0"),
         Field("priced_cases", "bigint", default="0"),
         Field("total_cost", "decimal(38,4)", nullable=True),
-        Field("fact_year", "int", default="date_id div 10000"),
+        Field("month_id", "int", default="date_id div 100"),
     ),
-    partition_by=("fact_year",),
-    sort_by=("date_id",),
+    partitions=(Partition("month_id", "date_id", "int(date_id div 100)"),),
 )
 
 # What the jobs keep beside the two databases.
@@ -349,6 +372,7 @@ ADMISSION_DECISION = Table(
         Field("admit_date", "date", nullable=True),
         Field("visit_id", "bigint", nullable=True),
     ),
+    partitions=(_id_ranges("request_id"),),
 )
 BED_BOARD = Table(
     "ops",
@@ -371,6 +395,7 @@ WEEKLY_DEMAND = Table(
         Field("emergency_requests", "bigint"),
     ),
     composite_key=("ward_id", "window_start"),
+    partitions=(Partition("month_id", "window_start", "year(window_start) * 100 + month(window_start)"),),
 )
 OUTCOME_COVERAGE = Table(
     "ops",
@@ -389,6 +414,7 @@ UNMATCHED_ROW = Table(
         Field("status", "string", nullable=True),
         Field("outcome_date", "date", nullable=True),
     ),
+    partitions=(_id_ranges("visit_id"),),
 )
 UNREADABLE_ROW = Table(
     "quarantine",
@@ -402,6 +428,5 @@ OPERATIONAL_TABLES = (*INPUT_TABLES, ALERT_LOG)
 DIMENSION_TABLES = (DIM_DATE, DIM_DISEASE, DIM_DOCTOR, DIM_WARD, DIM_OUTCOME)
 WAREHOUSE_TABLES = (*DIMENSION_TABLES, FACT_TREATMENT)
 DATABASE_TABLES = OPERATIONAL_TABLES + WAREHOUSE_TABLES
-JOB_TABLES = (ADMISSION_DECISION, BED_BOARD, WEEKLY_DEMAND, OUTCOME_COVERAGE, UNMATCHED_ROW, UNREADABLE_ROW)
 
 TABLES_BY_NAME = {table.name: table for table in DELIVERED_TABLES + DATABASE_TABLES}

@@ -31,3 +31,11 @@ def current_edition(output: Folder) -> Folder:
     """The newest complete edition under ``output``. A folder without editions, such as a download, is its own."""
     marker = output.last_match(f"edition-*/{COMPLETE}")
     return output / marker.split("/")[0] if marker else output
+
+
+def superseded_editions(output: Folder) -> list[str]:
+    """The editions in ``output``, or one folder down, that are older than the current one beside them."""
+    editions = [output / name for pattern in ("edition-*", "*/edition-*") for name in output.matches(pattern)]
+    homes = {edition.path: edition.path.rpartition("/")[0] for edition in editions}
+    current = {home: current_edition(Folder(output.spark, home)).path for home in set(homes.values())}
+    return [edition for edition, home in homes.items() if edition < current[home]]

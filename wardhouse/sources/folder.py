@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 _publishing = threading.Lock()
 
 
+def _tail(status, pattern: str) -> str:
+    """As many of the last names in a found file's path as the pattern has."""
+    return "/".join(status.getPath().toString().split("/")[-pattern.count("/") - 1 :])
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on a Hadoop file system. ``folder / name`` is a path inside it."""
@@ -43,12 +48,18 @@ class Folder:
         files.mkdirs(path)
         files.deleteOnExit(path)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, in order."""
+        return [_tail(found, pattern) for found in self._glob(pattern)]
+
     def last_match(self, pattern: str) -> str | None:
-        """The relative path that sorts last among those matching a glob pattern."""
+        """The last of the ``matches``, without fetching the others."""
+        found = self._glob(pattern)
+        return _tail(found[-1], pattern) if found else None
+
+    def _glob(self, pattern: str):
         files, path = (self / pattern)._open()
-        found = files.globStatus(path)
-        depth = pattern.count("/") + 1
-        return "/".join(found[-1].getPath().toString().split("/")[-depth:]) if found else None
+        return files.globStatus(path) or []
 
     def read_text(self, name: str) -> str:
         files, path = (self / name)._open()

@@ -1,67 +1,65 @@
-"""A folder of Parquet tables that changes all at once or not at all.
+"""A folder of partitioned Parquet tables in which a job writes new folders and then switches over to them.
 
 Overwriting Parquet in place shows readers half a table, and a job that stops between two writes
-leaves an admission with a visit but no bed. So every write goes to a new folder, and a job ends by
-publishing one small numbered file that lists the folders of each table. A job that stops earlier
-has changed nothing and is simply run again. Of two jobs that started from the same version, the
-second to publish fails. Nothing is ever removed.
+leaves an admission with a visit but no bed. So a job ends by publishing one small numbered file that
+lists the folders of each table; if it stops earlier it has changed nothing and is simply run again.
+One application writes to a store at a time, and its jobs take turns. Nothing is ever removed.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.operators.frames import stack
+from wardhouse.operators.frames import keys_of, stack
 from wardhouse.schema import DATABASE_TABLES, INPUT_TABLES, Table
 from wardhouse.session import scratch_folder
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.tables import conform, table_path
 
-# Streams append and upsert all day. Whenever this many of either have piled up they are folded into one.
-FOLD_AT = 32
+# A stream appends all day. A partition that has come to lie in this many folders is rewritten as one.
+MOST_FOLDERS = 32
 
-
-class WriteConflict(RuntimeError):
-    """Another job published first. Nothing was changed, and running again is safe."""
+_turns: dict[str, threading.RLock] = {}
+_listing = threading.Lock()
 
 
 @dataclass
 class _Files:
-    """Where one table's rows lie, when that last changed, and the highest id in the ``measured`` places."""
+    """Where a table's rows lie, the version that last changed that, and its highest id when last ``measured``."""
 
     attached: str | None = None
     folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    appends: int = 0
-    upserts: int = 0
     version: int = 0
     highest_id: int = 0
-    measured: list[str] = field(default_factory=list)
+    measured: int = 0
+
 
-    @property
-    def places(self) -> list[str]:
-        return [place for place in (self.attached, *self.folders, *self.patches) if place]
+def _numbers(folder: str, names: Sequence[str]) -> tuple[int, ...]:
+    """The values in a path such as ``oltp/visit/write=3-f00d/visit_id_range=7/route=kept``."""
+    return tuple(int(re.search(rf"/{name}=(-?\d+)", folder)[1]) for name in names)
 
 
 class Snapshot:
     """The store as it stood at one version. Later jobs do not change what it reads."""
 
     def __init__(self, root: Folder) -> None:
-        self.spark = root.spark
-        self._root = root
-        self._versions = root / "_versions"
-        latest = self._versions.last_match("[0-9]*.json")
-        listing = json.loads(self._versions.read_text(latest)) if latest else {}
+        self.spark, self._root = root.spark, root
+        latest = root.last_match("_versions/[0-9]*.json")
+        listing = json.loads(root.read_text(latest)) if latest else {}
         self.version: int = listing.get("version", 0)
         self.last_reset: int = listing.get("last_reset", 0)
-        self.stream_positions: dict[str, int] = listing.get("stream_positions", {})
+        # The last batch that has been applied from each stream or delivery.
+        self.applied: dict[str, int] = listing.get("applied", {})
         self._files = {name: _Files(**files) for name, files in listing.get("tables", {}).items()}
 
     def tables(self) -> list[Table]:
@@ -69,65 +67,47 @@ class Snapshot:
         return [table for table in DATABASE_TABLES if table.full_name in self._files]
 
     def is_blank(self, table: Table) -> bool:
-        """Whether nothing was ever written to a table; known without reading it."""
-        return not self._files_of(table).places
+        """Whether a table has no files; known without reading it."""
+        return not (self._files_of(table).attached or self._files_of(table).folders)
 
     def last_written(self, table: Table) -> int:
-        """The version that last wrote to a table, or 0."""
         return self._files_of(table).version
 
-    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """A table's rows. A table that the store does not hold has none.
-
-        ``only`` keeps just the rows that match it. It applies before any patch does, so its columns
-        must be ones that no upsert changes.
-        """
+    def unused_folders(self) -> list[str]:
+        """The folders that this version does not list. They can be removed once no job is reading or writing them."""
+        used = {folder for files in self._files.values() for folder in files.folders}
+        found = (folder for depth in range(3) for folder in self._root.matches(f"*/*/write=*/{'*/' * depth}route=*"))
+        return sorted((self._root / folder).path for folder in found if folder not in used)
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "semi")
-
-        files = self._files_of(table)
-        parts = [self._folders(table, files.folders)] if files.folders else []
-        if files.attached:
-            parts.append(conform(self._scan(table.ddl, [files.attached]), table))
-        parts = [wanted(stack(parts))] if parts else []
-        if files.patches:
-            patches = wanted(self._patches(table))
-            parts = [part.join(patches, list(table.primary_key), "anti") for part in parts]
-            parts.append(self._newest(table, patches).where(~F.col("_deleted")))
-        if not parts:
-            nulls = (f"CAST(NULL AS {column.type}) AS `{column.name}`" for column in table.stored_fields)
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        return stack(parts).select(*table.stored_columns)
+    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or just those that match the columns of ``only``; other partitions are then not opened."""
+        if only is None or self.is_blank(table):
+            return self._rows(table, self._files_of(table).folders)
+        nearby = self._rows(table, self._folders_with(table, only))
+        return nearby.join(keys_of(only, *only.columns), only.columns, "semi").select(*nearby.columns)
 
     def _files_of(self, table: Table) -> _Files:
         return self._files.get(table.full_name, _Files())
 
-    def _scan(self, ddl: str, places: list[str], **options: bool) -> DataFrame:
-        """Read the store's own folders, named relative to its root, or attached ones, named with their scheme."""
-        paths = (place if ":" in place else (self._root / place).path for place in places)
-        return self.spark.read.schema(ddl).parquet(*paths, **options)
-
-    def _folders(self, table: Table, folders: list[str]) -> DataFrame:
-        # Partition folders can only be discovered under one root at a time.
-        groups = [[folder] for folder in folders] if table.partition_by else [folders]
-        return stack(self._scan(table.stored_ddl, group) for group in groups)
-
-    def _patches(self, table: Table) -> DataFrame:
-        return self._scan(f"{table.stored_ddl}, _deleted boolean, _upsert bigint", self._files_of(table).patches)
-
-    def _newest(self, table: Table, patches: DataFrame) -> DataFrame:
-        if len(self._files_of(table).patches) == 1:
-            return patches
-        # A key occurs at most once per patch, so these groups stay small.
-        newest_first = Window.partitionBy(*table.primary_key).orderBy(F.desc("_upsert"))
-        return patches.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-
-def _tidied(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows arranged for evenly sized, sorted files."""
-    order = table.partition_by + (table.sort_by or table.primary_key)
-    return rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*order)
+    def _folders_with(self, table: Table, keys: DataFrame) -> list[str]:
+        """The folders of the partitions in which rows with these keys can lie."""
+        folders = self._files_of(table).folders
+        told = {part.name: F.expr(part.sql) for part in table.partitions if part.column in keys.columns}
+        wanted = set(keys.select(*told.values()).distinct().collect()) if told and folders else {()}
+        return [folder for folder in folders if _numbers(folder, list(told)) in wanted]
+
+    def _rows(self, table: Table, folders: list[str], attached: bool = True) -> DataFrame:
+        """The rows in some of a table's folders, and in its attached files."""
+        parts = []
+        if folders:
+            home = (self._root / table.database / table.name).path
+            layout = {"basePath": home} if table.partitions else {"recursiveFileLookup": True}
+            paths = ((self._root / folder).path for folder in folders)
+            parts.append(self.spark.read.schema(table.stored_ddl).options(**layout).parquet(*paths))
+        if attached and (path := self._files_of(table).attached):
+            parts.append(self.spark.read.schema(table.ddl).parquet(path))
+        nothing = self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in table.stored_columns)).limit(0)
+        return stack(conform(part, table) for part in parts or [nothing])
 
 
 class Transaction(Snapshot):
@@ -135,97 +115,80 @@ class Transaction(Snapshot):
 
     def reset(self, tables: tuple[Table, ...]) -> None:
         """Forget everything the store holds and start again with these tables, empty. Streams start over too."""
-        self.last_reset = self.version + 1
-        self.stream_positions = {}
-        self._files = {}
-        for table in tables:
-            self.truncate(table)
+        self.last_reset, self.applied = self.version + 1, {}
+        self._files = {table.full_name: _Files(version=self.version + 1) for table in tables}
 
     def truncate(self, table: Table) -> None:
         self._files[table.full_name] = _Files(version=self.version + 1)
 
     def attach(self, table: Table, path: str) -> None:
-        """Let a table start from delivered files where they lie. They are never copied or changed."""
-        self.truncate(table)
-        self._changing(table).attached = Folder(self.spark, path).absolute()
+        """Let a table start from delivered files where they lie. They have no partitions and are never changed."""
+        self._files[table.full_name] = _Files(Folder(self.spark, path).absolute(), version=self.version + 1)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        folder = self._write(table, conform(rows, table), *table.partition_by)
-        self.truncate(table)
-        self._changing(table).folders.append(folder)
+    def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace a table's rows. If they are ``arranged`` for writing already, they are not shuffled again."""
+        folders = self._write(table, conform(rows, table), arranged=arranged)
+        self._files[table.full_name] = _Files(folders=folders, version=self.version + 1)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        files = self._changing(table)
-        files.folders.append(self._write(table, conform(rows, table), *table.partition_by))
-        files.appends += 1
-        if files.appends % FOLD_AT == 0:
-            recent = _tidied(table, self._folders(table, files.folders[-FOLD_AT:]))
-            files.folders[-FOLD_AT:] = [self._write(table, recent, *table.partition_by)]
-
-    def append_routed(self, rows: DataFrame, route: Column, tables: Mapping[str, Table]) -> None:
-        """Append each row to the table that its ``route`` names, computing the rows only once.
-
-        The rows must hold the stored columns of all those tables.
-        """
-        folder = self._write(next(iter(tables.values())), rows.withColumn("route", route), "route")
-        for name, table in tables.items():
-            files = self._changing(table)
-            if (self._root / folder / f"route={name}").exists():
-                files.folders.append(f"{folder}/route={name}")
-
-    def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert, replace or delete rows by primary key. Only these rows are written, as a patch."""
-        files = self._changing(table)
-        files.upserts += 1
-        deleted = F.lit(False) if delete_where is None else delete_where
-        marked = rows.withColumns({"_deleted": deleted, "_upsert": F.lit(files.upserts).cast("bigint")})
-        files.patches.append(self._write(table, conform(marked, table, "_deleted", "_upsert")))
-        if len(files.patches) >= FOLD_AT:
-            files.patches = [self._write(table, self._newest(table, self._patches(table)))]
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that lies in several places as evenly sized files, with its patches applied."""
-        if len(self._files_of(table).places) > 1:
-            self.replace(table, _tidied(table, self.read(table)))
+        self._switch(table, [], self._write(table, conform(rows, table)))
+
+    def append_or_divert(self, table: Table, rows: DataFrame, diverted: Column, other: Table) -> None:
+        """Append rows to ``table``, but the ``diverted`` ones to an unpartitioned ``other``, computing them only once."""
+        folders = self._write(table, rows, F.when(diverted, "diverted").otherwise("kept"))
+        for target, route in ((table, "kept"), (other, "diverted")):
+            self._switch(target, [], [folder for folder in folders if folder.endswith(route)])
+
+    def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None, key: Sequence[str] = ()) -> None:
+        """Insert, replace or delete rows by ``key``, by default the primary key, rewriting only their partitions."""
+        keys = rows.select(*(key or table.primary_key))
+        is_told = not table.partitions or any(part.column in keys.columns for part in table.partitions)
+        touched = self._folders_with(table, keys if is_told else self.read(table, only=keys))
+        others = self._rows(table, touched).join(keys, keys.columns, "anti")
+        staying = conform(rows if delete_where is None else rows.where(~delete_where), table)
+        written = self._write(table, stack([others, staying]))
+        self._files_of(table).attached = None
+        self._switch(table, touched, written)
 
     def next_id(self, table: Table) -> int:
-        """The lowest positive id above all in a table. Only files that are new since the last call are read."""
+        """The lowest positive id above all in a table. Only what was written since the last call is read."""
         files = self._files_of(table)
-        if unmeasured := sorted(set(files.places) - set(files.measured)):
-            ids = self._scan(f"`{table.id}` bigint", unmeasured, recursiveFileLookup=True)
-            files.highest_id = max(files.highest_id, ids.agg(F.max(table.id)).first()[0] or 0)
-            files.measured = files.places
+        recent = [folder for folder in files.folders if _numbers(folder, ["write"])[0] >= files.measured]
+        if recent or (files.attached and not files.measured):
+            highest = self._rows(table, recent, attached=not files.measured).agg(F.max(table.id)).first()[0]
+            files.highest_id, files.measured = max(files.highest_id, highest or 0), self.version + 1
         return files.highest_id + 1
 
     def commit(self) -> None:
-        listing = {
-            "version": self.version + 1,
-            "last_reset": self.last_reset,
-            "stream_positions": self.stream_positions,
-            "tables": {name: asdict(files) for name, files in sorted(self._files.items())},
-        }
-        try:
-            self._versions.publish_text(f"{self.version + 1:012d}.json", json.dumps(listing, indent=1))
-        except FileExistsError as taken:
-            raise WriteConflict(f"{self._root.path} has changed since version {self.version}") from taken
-
-    def _changing(self, table: Table) -> _Files:
-        files = self._files.setdefault(table.full_name, _Files())
-        files.version = self.version + 1
-        return files
+        tables = {name: asdict(files) for name, files in sorted(self._files.items())}
+        listing = {"version": self.version + 1, "last_reset": self.last_reset, "applied": self.applied, "tables": tables}
+        (self._root / "_versions").publish_text(f"{self.version + 1:012d}.json", json.dumps(listing, indent=1))
 
-    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{table.database}/{table.name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet((self._root / folder).path)
-        return folder
+    def _switch(self, table: Table, old: list[str], new: list[str]) -> None:
+        files = self._files.setdefault(table.full_name, _Files())
+        with _listing:
+            files.folders, files.version = sorted({*files.folders, *new} - set(old)), self.version + 1
+        partition_of = {folder: _numbers(folder, [part.name for part in table.partitions]) for folder in files.folders}
+        sizes = Counter(partition_of.values())
+        if scattered := [folder for folder, partition in partition_of.items() if sizes[partition] >= MOST_FOLDERS]:
+            self._switch(table, scattered, self._write(table, self._rows(table, scattered, attached=False)))
+
+    def _write(self, table: Table, rows: DataFrame, route: Column | None = None, arranged: bool = False) -> list[str]:
+        levels = {part.name: F.expr(part.sql) for part in table.partitions}
+        levels["route"] = F.lit("kept") if route is None else route
+        rows = rows.withColumns(levels)
+        if table.partitions and not arranged:
+            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, table.partitions[0].column)
+        folder = f"{table.database}/{table.name}/write={self.version + 1}-x{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*levels).parquet((self._root / folder).path)
+        return self._root.matches(f"{folder}/{'*/' * len(table.partitions)}route=*")
 
 
 class Store:
     """The operational database, the warehouse and the jobs' own tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = Folder(spark, root)
+        self.spark, self.root = spark, Folder(spark, root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -250,6 +213,7 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's writes if it ends without an error."""
-        transaction = Transaction(self.root)
-        yield transaction
-        transaction.commit()
+        with _turns.setdefault(self.root.absolute(), threading.RLock()):
+            transaction = Transaction(self.root)
+            yield transaction
+            transaction.commit()

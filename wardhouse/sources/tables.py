@@ -7,7 +7,6 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.operators.frames import keys_of
 from wardhouse.schema import TABLES_BY_NAME, Table
 
 Reader = Callable[[Table], DataFrame]
@@ -76,14 +75,3 @@ class Hospital:
     def replacing(self, **tables: DataFrame) -> Hospital:
         """The same hospital with some tables swapped."""
         return Hospital(lambda table: tables[table.name] if table.name in tables else self.read(table))
-
-    def narrowed_to(self, visits: DataFrame) -> Hospital:
-        """Only ``visits`` and the rows that bear on them, so that later shuffles carry no others."""
-        visit_ids, patient_ids = keys_of(visits, "visit_id"), keys_of(visits, "patient_id")
-        return self.replacing(
-            visit=visits,
-            diagnosis=self.diagnosis.join(visit_ids, "visit_id", "semi"),
-            treatment=self.treatment.join(visit_ids, "visit_id", "semi"),
-            outcome=self.outcome.join(visit_ids, "visit_id", "semi"),
-            bed_allocation=self.bed_allocation.join(patient_ids, "patient_id", "semi"),
-        )

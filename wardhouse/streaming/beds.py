@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.hospital import LONG_STAY_DAYS
-from wardhouse.operations import admissions, alerts
+from wardhouse.operations import admissions, alerts, stays
 from wardhouse.plans.stay_changes import Effects, process_changes
+from wardhouse.sources.store import Transaction
 from wardhouse.streaming.feeds import Sink
 
 
@@ -34,4 +35,9 @@ def follow_stays(sink: Sink, changes: DataFrame, effects: Effects = Effects.ALER
 
 def admit_on_arrival(sink: Sink, requests: DataFrame) -> StreamingQuery:
     """Decide requests for good in the order of their ids, against the beds that earlier ones left."""
-    return sink.start("admissions", requests, partial(admissions.admit, order=admissions.BY_ARRIVAL))
+
+    def admit(transaction: Transaction, batch: DataFrame) -> None:
+        stays.catch_up_board(transaction)
+        admissions.admit(transaction, batch, admissions.BY_ARRIVAL)
+
+    return sink.start("admissions", requests, admit)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardhouse.functions.dates import month_key, month_label
 from wardhouse.functions.hospital import is_readmitted, is_recovered
 from wardhouse.functions.numbers import sums
-from wardhouse.operators.frames import keys_of, stack
+from wardhouse.operators.frames import stack
 from wardhouse.schema import OUTCOME_COVERAGE, UNMATCHED_ROW, WEEKLY_DEMAND
 from wardhouse.session import checkpoint, overridden, run_together
 from wardhouse.sources.store import Transaction
@@ -31,7 +31,7 @@ def track_demand(sink: Sink, requests: DataFrame, state_partitions: int | None =
     """Count each ward's requests over a week that slides by the day. A late request corrects its weeks.
 
     The state never expires, so it is kept in RocksDB rather than on the heap. Every batch saves each
-    of its partitions, whose number is fixed at the first start and defaults to one per core.
+    of its partitions, whose number is fixed at the first start and defaults to the shuffle partitions.
     """
     weeks = (
         requests.where(F.col("ward_id").isNotNull())
@@ -43,14 +43,12 @@ def track_demand(sink: Sink, requests: DataFrame, state_partitions: int | None =
     )
 
     def store(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.upsert(WEEKLY_DEMAND, changed)
-
-    spark = requests.sparkSession
-    state = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
-    }
-    with overridden(spark, state):
+        transaction.upsert(WEEKLY_DEMAND, checkpoint(changed))
+
+    state = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if state_partitions:
+        state["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with overridden(requests.sparkSession, state):
         return sink.start("weekly_demand", weeks, store, mode="update")
 
 
@@ -65,7 +63,7 @@ def track_outcomes(sink: Sink, visits: DataFrame, outcomes: DataFrame) -> Stream
 
 
 def _match_outcomes(transaction: Transaction, arrivals: DataFrame) -> None:
-    waiting = transaction.read(UNMATCHED_ROW, only=keys_of(arrivals, "visit_id")).withColumn("waited", F.lit(True))
+    waiting = transaction.read(UNMATCHED_ROW, only=arrivals.select("visit_id")).withColumn("waited", F.lit(True))
     rows = stack([arrivals, waiting])
     visits = rows.dropna(subset=["visit_date"]).select("visit_id", "visit_date", "visits", "waited")
     outcomes = rows.dropna(subset=["outcome_date"]).selectExpr("visit_id", "status", "outcome_date", "waited AS early")

@@ -14,11 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardhouse.schema import Table
 from wardhouse.session import run_together, scratch_folder
 from wardhouse.sources.folder import Folder
-from wardhouse.sources.store import Store, Transaction, WriteConflict
+from wardhouse.sources.store import Store, Transaction
 from wardhouse.sources.tables import table_path
 
-_ATTEMPTS = 10
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -47,23 +45,16 @@ class Sink:
 
         The batch's number is published with its writes. When Spark offers a batch again because the
         job stopped before its checkpoint was updated, the store knows it and it is not applied twice.
-        A batch that another job overtakes is applied anew on top of that job's writes.
         """
 
         def apply_once(batch: DataFrame, number: int) -> None:
-            if number <= self.store.snapshot().stream_positions.get(name, -1):
+            if number <= self.store.snapshot().applied.get(name, -1):
                 # Stateful operators upstream still have to see the batch to save their state.
                 batch.write.format("noop").save(mode="append")
                 return
-            for attempts_left in reversed(range(_ATTEMPTS)):
-                try:
-                    with self.store.transaction() as transaction:
-                        apply(transaction, batch)
-                        transaction.stream_positions[name] = number
-                    return
-                except WriteConflict:
-                    if not attempts_left:
-                        raise
+            with self.store.transaction() as transaction:
+                apply(transaction, batch)
+                transaction.applied[name] = number
 
         progress = self.store.root / "_streams" / f"since-v{self.store.snapshot().last_reset}" / name
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

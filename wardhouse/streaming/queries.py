@@ -12,6 +12,7 @@ from wardhouse import schema
 from wardhouse.operations.alerts import CROSSING_COLUMNS, STAY_ALERT_COLUMNS
 from wardhouse.operations.stays import current_stays
 from wardhouse.plans.stay_changes import Effects
+from wardhouse.session import run_together
 from wardhouse.sources.store import Snapshot, Store
 from wardhouse.sources.tables import Hospital, read_table
 from wardhouse.streaming import beds, counts
@@ -20,22 +21,28 @@ from wardhouse.warehouse.dimensions import refresh_dimensions
 from wardhouse.warehouse.facts import Star
 
 
-def _caught_up(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *feeds: schema.Table
-) -> Snapshot:
+def _store_with(spark: SparkSession, data_dir: str, *looked_up: schema.Table) -> Store:
+    """A scratch store over the delivered tables, with those that batches look rows up in copied into partitions."""
     store = Store.scratch_over(spark, data_dir)
-    backfill({feed: read_table(spark, data_dir, feed) for feed in feeds}, partial(job, Sink(store)))
+    with store.transaction() as transaction:
+        run_together(spark, [partial(transaction.replace, table, transaction.read(table)) for table in looked_up])
+    return store
+
+
+def _caught_up(store: Store, data_dir: str, job: Callable[..., StreamingQuery], *feeds: schema.Table) -> Snapshot:
+    backfill({feed: read_table(store.spark, data_dir, feed) for feed in feeds}, partial(job, Sink(store)))
     return store.snapshot()
 
 
 def _stays_followed(spark: SparkSession, data_dir: str, effects: Effects) -> Snapshot:
-    return _caught_up(spark, data_dir, partial(beds.follow_stays, effects=effects), schema.STAY_CHANGE)
+    store = _store_with(spark, data_dir, schema.BED_ALLOCATION)
+    return _caught_up(store, data_dir, partial(beds.follow_stays, effects=effects), schema.STAY_CHANGE)
 
 
 def stream_long_stay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as the stays arrive."""
-    log = _caught_up(spark, data_dir, beds.alert_on_inserts, schema.BED_ALLOCATION).read(schema.ALERT_LOG)
-    return log.select(*STAY_ALERT_COLUMNS)
+    snapshot = _caught_up(Store.scratch(spark), data_dir, beds.alert_on_inserts, schema.BED_ALLOCATION)
+    return snapshot.read(schema.ALERT_LOG).select(*STAY_ALERT_COLUMNS)
 
 
 def stream_long_stay_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,25 +62,26 @@ def stream_ward_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions taken as the admission requests arrive."""
-    return _caught_up(spark, data_dir, beds.admit_on_arrival, schema.ADMISSION_REQUEST).read(schema.ADMISSION_DECISION)
+    store = _store_with(spark, data_dir, schema.PATIENT)
+    return _caught_up(store, data_dir, beds.admit_on_arrival, schema.ADMISSION_REQUEST).read(schema.ADMISSION_DECISION)
 
 
 def stream_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admission demand per ward over a sliding week."""
-    return _caught_up(spark, data_dir, counts.track_demand, schema.ADMISSION_REQUEST).read(schema.WEEKLY_DEMAND)
+    snapshot = _caught_up(Store.scratch(spark), data_dir, counts.track_demand, schema.ADMISSION_REQUEST)
+    return snapshot.read(schema.WEEKLY_DEMAND)
 
 
 def stream_visit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's outcome data is in, from visits and outcomes that arrive apart."""
-    snapshot = _caught_up(spark, data_dir, counts.track_outcomes, schema.VISIT, schema.OUTCOME)
+    snapshot = _caught_up(Store.scratch(spark), data_dir, counts.track_outcomes, schema.VISIT, schema.OUTCOME)
     return snapshot.read(schema.OUTCOME_COVERAGE)
 
 
 def stream_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts built up from an empty table as the visits arrive."""
-    store = Store.scratch_over(spark, data_dir)
+    store = _store_with(spark, data_dir, schema.DIAGNOSIS, schema.TREATMENT, schema.OUTCOME, schema.BED_ALLOCATION)
     with store.transaction() as transaction:
         transaction.truncate(schema.VISIT)
         refresh_dimensions(transaction, Hospital(transaction.read))
-    backfill({schema.VISIT: read_table(spark, data_dir, schema.VISIT)}, partial(counts.refresh_facts, Sink(store)))
-    return Star.stored(store.snapshot()).with_natural_keys()
+    return Star.stored(_caught_up(store, data_dir, counts.refresh_facts, schema.VISIT)).with_natural_keys()

@@ -74,7 +74,7 @@ class Star:
 
     @classmethod
     def stored(cls, snapshot: Snapshot) -> Star:
-        return cls(_with_month(snapshot.read(FACT_TREATMENT)), Dimensions.stored(snapshot))
+        return cls(snapshot.read(FACT_TREATMENT), Dimensions.stored(snapshot))
 
     @classmethod
     def derived(cls, hospital: Hospital, calendar: Period = CALENDAR) -> Star:
@@ -92,11 +92,8 @@ class Star:
         return cls(_with_month(keyed_cases(hospital, dimensions, calendar)), dimensions)
 
     def within(self, period: Period) -> Star:
-        """Only the facts of a period. Stored partitions of other years are not opened."""
-        facts = self.facts.where(period.covers_key("date_id"))
-        if "fact_year" in facts.columns:
-            facts = facts.where(period.touches_year("fact_year"))
-        return replace(self, facts=facts)
+        """Only the facts of a period. Stored partitions of other months are not opened."""
+        return replace(self, facts=self.facts.where(period.covers_key("date_id") & period.touches_month("month_id")))
 
     def with_natural_keys(self) -> DataFrame:
         keys = ("disease_code", "doctor_id", "ward_id")
@@ -123,20 +120,15 @@ class Star:
         return replace(self, facts=self.facts.limit(count)).labelled()
 
 
-def in_stored_order(facts: DataFrame) -> DataFrame:
-    """Facts are stored by year and sorted by day, so that a report on a period reads only its part."""
-    year = whole_quotient(F.col("date_id"), 10000).cast("int")
-    return facts.withColumn("fact_year", year).sortWithinPartitions("fact_year", *GRAIN)
-
-
 def refresh_warehouse(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> None:
     """Refresh the dimensions, then replace every fact.
 
     Fact ids are unique but have gaps: no report reads them, which makes a global sort not worth its cost.
     """
     refresh_dimensions(transaction, hospital, calendar)
-    facts = in_stored_order(build_facts(hospital, Dimensions.stored(transaction), calendar))
-    transaction.replace(FACT_TREATMENT, facts.withColumn("fact_id", F.monotonically_increasing_id() + 1))
+    facts = _with_month(build_facts(hospital, Dimensions.stored(transaction), calendar))
+    numbered = facts.sortWithinPartitions("month_id", *GRAIN).withColumn("fact_id", F.monotonically_increasing_id() + 1)
+    transaction.replace(FACT_TREATMENT, numbered, arranged=True)
 
 
 def scratch_warehouse(hospital: Hospital) -> Snapshot:

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import CALENDAR, Period, date_key, month_label
 from wardhouse.functions.numbers import or_zero
 from wardhouse.operations.stays import stays_after
-from wardhouse.operators.frames import keys_of, lookup_table, match, stack
+from wardhouse.operators.frames import lookup_table, match, stack
 from wardhouse.operators.ordered import number_rows
-from wardhouse.schema import FACT_TREATMENT, VISIT
+from wardhouse.schema import BED_ALLOCATION, DIAGNOSIS, FACT_TREATMENT, OUTCOME, TREATMENT, VISIT
 from wardhouse.session import checkpoint, run_together
-from wardhouse.sources.store import Transaction
+from wardhouse.sources.store import Snapshot, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.cases import CASE_TOTALS, with_means
 from wardhouse.warehouse.dimensions import Dimensions, stored_calendar
-from wardhouse.warehouse.facts import GRAIN, Star, build_facts, in_stored_order
+from wardhouse.warehouse.facts import GRAIN, Star, build_facts
 
 
 def correct_facts(transaction: Transaction, updates: DataFrame) -> None:
@@ -53,16 +53,24 @@ def add_visits(transaction: Transaction, visits: DataFrame) -> None:
     transaction.append(VISIT, visits)
 
 
+def _around(snapshot: Snapshot, visits: DataFrame) -> Hospital:
+    """Only ``visits`` and the stored rows that bear on them, read from their own partitions."""
+    links = {DIAGNOSIS: "visit_id", TREATMENT: "visit_id", OUTCOME: "visit_id", BED_ALLOCATION: "patient_id"}
+    lookups = [partial(snapshot.read, table, visits.select(key)) for table, key in links.items()]
+    found = dict(zip((table.name for table in links), run_together(snapshot.spark, lookups), strict=True))
+    return Hospital(snapshot.read).replacing(visit=visits, **found)
+
+
 def _beside_stored(transaction: Transaction, visits: DataFrame, how: str) -> DataFrame:
     """The facts of just ``visits``, joined to the id and ``stored`` totals of their days' and doctors' facts."""
     dimensions = Dimensions.stored(transaction)
 
     def computed() -> DataFrame:
-        return build_facts(Hospital(transaction.read).narrowed_to(visits), dimensions, stored_calendar(transaction))
+        return build_facts(_around(transaction, visits), dimensions, stored_calendar(transaction))
 
     def stored() -> DataFrame:
         days = visits.select(date_key("visit_date").alias("date_id"), "doctor_id").distinct()
-        keys = keys_of(days.join(dimensions.doctor, "doctor_id"), "date_id", "doctor_sk")
+        keys = days.join(dimensions.doctor, "doctor_id").select("date_id", "doctor_sk")
         facts = transaction.read(FACT_TREATMENT, only=keys)
         return facts.select(*GRAIN, "fact_id", F.struct(*CASE_TOTALS).alias("stored"))
 
@@ -73,15 +81,8 @@ def _store_totals(transaction: Transaction, groups: DataFrame) -> None:
     """Insert the groups that have no ``fact_id``, delete those left without cases and update the rest."""
     needed = groups.select("fact_id", *GRAIN, *CASE_TOTALS)
     facts = with_means(number_rows(needed, [], "spare_id", transaction.next_id(FACT_TREATMENT)))
-    is_new = F.col("fact_id").isNull()
-    inserted = in_stored_order(facts.where(is_new).withColumn("fact_id", F.col("spare_id")))
-    run_together(
-        transaction.spark,
-        [
-            partial(transaction.append, FACT_TREATMENT, inserted),
-            partial(transaction.upsert, FACT_TREATMENT, facts.where(~is_new), F.col("total_cases").isNull()),
-        ],
-    )
+    identified = facts.withColumn("fact_id", F.coalesce("fact_id", "spare_id"))
+    transaction.upsert(FACT_TREATMENT, identified, F.col("total_cases").isNull(), key=("date_id", "fact_id"))
 
 
 def restatements(hospital: Hospital, changes: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
