@@ -6,23 +6,23 @@ import hashlib
 import os
 import re
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wardhouse.llm.arrays import packed, unpacked
+from wardhouse.llm.arrays import offsets_of, packed, unpacked
 from wardhouse.llm.words import in_range, is_space
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # More text at a time than other jobs take, because its distinct words are what costs time.
 TEXT_BYTES = 1 << 22
-# About 80 MB in each Python worker.
-_MOST_REMEMBERED = 600_000
-_LONGEST_REMEMBERED = 32
-_PIECES_PER_CALL = 4096
+# About a million words with their ids, in each Python worker.
+_MEMORY_BYTES = 40 << 20
+_WORDS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -44,55 +44,66 @@ class Vocabulary:
         return _encoder(self).encode(texts)
 
 
-class _Encoder:
-    """A tokenizer with a memory of the ids of the words that it has met."""
+class _TextEncoder:
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _never_joins_words(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.large_string()).fill_null("").to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([string])[0].ids, np.uint32) for string in strings]
+        return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
+
+
+class _WordEncoder(_TextEncoder):
+    """Remembers the ids of the words that it has met, and hands the tokenizer only the new ones."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+        sizes |= {token_id: len(token.content.encode()) for token_id, token in tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = unpacked(texts)
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = packed(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(_as_list(pieces.dictionary)), pa.large_binary())
-        ids, piece_offsets = unpacked(encoded.take(pieces.indices), np.uint32)
-        return ids, piece_offsets[np.searchsorted(cuts, text_offsets)]
-
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MOST_REMEMBERED:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            places = new[start : start + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._encoded([pieces[place] for place in places]), strict=True):
-                found[place] = ids
-                if len(pieces[place]) <= _LONGEST_REMEMBERED:
-                    self._known[pieces[place]] = ids
-        return found
-
-    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
-        return _as_list(packed(np.array(encoding.ids, np.uint32), offsets))
-
-
-def _as_list(values: pa.Array) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+        words = packed(data, cuts).dictionary_encode()
+        ids, word_offsets = unpacked(self._ids_of(words.dictionary).take(words.indices), np.uint32)
+        return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        while self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            # The words that were met first are mostly the common ones.
+            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+        asked_as = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null()] = np.flatnonzero(asked_as.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encoded(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        return self._ids.take(places)
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        """Encode words as running text, broken wherever two would merge, and part the ids by the bytes they stand for."""
+        data, offsets = unpacked(words)
+        is_break = ~_word_ends(data)[offsets]
+        is_break[::_WORDS_PER_CALL] = True
+        ids, _ = super().encode(packed(data, offsets[is_break]))
+        return packed(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> _Encoder:
+def _encoder(vocabulary: Vocabulary) -> _TextEncoder:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(vocabulary.definition)
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _WordEncoder(tokenizer) if _never_joins_words(tokenizer) else _TextEncoder(tokenizer)
 
 
 def _never_joins_words(tokenizer: Tokenizer) -> bool:
@@ -106,6 +117,7 @@ def _never_joins_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and not any(
             token.lstrip or token.rstrip or token.single_word or re.search(r"[\s.,]", token.content)
             for token in tokenizer.get_added_tokens_decoder().values()

@@ -67,10 +67,6 @@ def _holding(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndar
     return passed.sum(axis=1), ranks - (counts * passed).sum(axis=1, dtype=np.int64)
 
 
-def _zeros_first(bits: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
-
-
 class WaveletMatrix:
     """A sequence of ``length`` unsigned integers in as many planes as the largest has bits."""
 
@@ -84,7 +80,7 @@ class WaveletMatrix:
         for shift in reversed(range(largest.bit_length())):
             bits = values & (1 << shift) != 0
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            values = values.take(_zeros_first(bits))
+            values = np.concatenate([values.compress(~bits), values.compress(bits)])
         return cls(planes, len(values))
 
     def values(self) -> np.ndarray:
@@ -92,7 +88,8 @@ class WaveletMatrix:
         values = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
             bits, unsorted = plane.bits(), np.empty_like(values)
-            unsorted[_zeros_first(bits)] = values
+            zeros, ones = np.flatnonzero(~bits), np.flatnonzero(bits)
+            unsorted[zeros], unsorted[ones] = values[: len(zeros)], values[len(zeros) :]
             values = unsorted | bits.astype(values.dtype) << shift
         return values.astype(np.uint32)
 
