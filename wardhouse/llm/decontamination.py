@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm.arrays import covered, distinct, is_among, offsets_of, ranges
 from wardhouse.llm.jaccard import Threshold
 from wardhouse.llm.simhash import HammingIndex, Votes
-from wardhouse.llm.tasks import Columns, map_texts, staged, without
+from wardhouse.llm.tasks import Columns, map_texts, staged, valid_text, without
 from wardhouse.llm.words import Words
 from wardhouse.operators.frames import literal_rows, match, stack
 from wardhouse.operators.ordered import Timeline, sum_of
@@ -81,13 +81,17 @@ class ItemIndex:
             self._by_length[length] = members, HammingIndex(fingerprints, search.radius, search.blocks)
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
-        """For each text and each item that it holds, the most similar window, and of those the first."""
+        """For each text and each item that it holds, the most similar window."""
         texts = _Weighted(batch["text"], self._span + 1)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for text, item, start, length in self._candidates(texts):
-            so_far = best.get((text, item), (0.0,))[0]
-            if so_far < 1 and (similarity := self._verified(texts, start, item, length)) > so_far:
-                best[text, item] = similarity, start, start + length
+        for text, item, found, length in self._candidates(texts):
+            # A better window may lie beside one that was found, with its fingerprint just outside the radius.
+            starts, first, last = [found], texts.words.offsets[text], texts.words.offsets[text + 1] - length
+            while starts and (so_far := best.get((text, item), (0.0,))[0]) < 1:
+                start = starts.pop()
+                if first <= start <= last and (similarity := self._verified(texts, start, item, length)) > so_far:
+                    best[text, item] = similarity, start, start + length
+                    starts += range(start - self._span, start + self._span + 1)
         owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
         similarities, starts, ends = np.array(list(best.values())).reshape(-1, 3).T
         starts, ends = texts.words.character_spans(starts.astype(np.int64), ends.astype(np.int64))
@@ -158,7 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
         chosen = items.where(F.col("block") == block).select("item_id", "text").toArrow()
         index = ItemIndex(*(column.combine_chunks() for column in chosen.columns), search)
         shared = docs.sparkSession.sparkContext.broadcast(index)
-        return map_texts(docs.select("doc_id", "text"), lambda batch: shared.value.leaks(batch), _LEAKS)
+        return map_texts(docs.select("doc_id", valid_text()), lambda batch: shared.value.leaks(batch), _LEAKS)
 
     blocks = items.agg(F.collect_set("block")).first()[0]
     return stack([literal_rows(docs.sparkSession, [], _LEAKS).limit(0), *map(leaks_of, blocks)])
@@ -170,7 +174,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     Rows with the same id, or with none, share their leaks.
     """
     leaks = F.sort_array(F.collect_set(F.struct("item_id", "start", "end", "similarity"))).alias("leaks")
-    found = find_leaks(docs, benchmark, search).groupBy("doc_id").agg(leaks)
+    found = staged(find_leaks(docs, benchmark, search)).groupBy("doc_id").agg(leaks)
     judged = match(docs.select("doc_id"), found, ["doc_id"], "left").withColumn("leaks", F.coalesce("leaks", F.array()))
     return judged.select(
         "doc_id",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import distinct
 from wardhouse.llm.cuckoo import CuckooFilter, FilterFull
-from wardhouse.llm.tasks import Columns, freeing_shuffles, map_partitions, staged
+from wardhouse.llm.tasks import Columns, map_partitions, sparing, staged
 from wardhouse.operators.frames import keys_of, literal_rows, match, stack
 from wardhouse.session import scratch_folder
 from wardhouse.sources.editions import current_edition, new_edition
@@ -151,7 +151,7 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
 def _write_content(content: DataFrame, folder: Folder) -> DataFrame:
     """Store rows by bucket and key. Rebalancing spreads a bucket with very many copies over several tasks."""
     ordered = content.hint("rebalance", "bucket").sortWithinPartitions("bucket", "key")
-    with freeing_shuffles(folder.spark):
+    with sparing(folder.spark):
         ordered.write.partitionBy("bucket").parquet(folder.path)
     return folder.spark.read.schema(_TABLES["content"]).parquet(folder.path)
 

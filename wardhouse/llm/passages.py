@@ -27,7 +27,17 @@ from pyspark.sql import functions as F
 from wardhouse.llm.arrays import is_among, mixed, odd_constants, offsets_of, packed, ranges, run_heads, unpacked
 from wardhouse.llm.compact_windows import agreeing, compact_windows, merged
 from wardhouse.llm.jaccard import Threshold
-from wardhouse.llm.tasks import Columns, among, map_batches, map_partitions, map_texts, staged, whole_groups, without
+from wardhouse.llm.tasks import (
+    Columns,
+    among,
+    map_batches,
+    map_partitions,
+    map_texts,
+    staged,
+    valid_text,
+    whole_groups,
+    without,
+)
 from wardhouse.llm.words import Words
 from wardhouse.operators.frames import match, stack
 
@@ -96,7 +106,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     spans = F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("passages")
     by_document, texts = staged(passages.groupBy("doc_id").agg(spans)), docs.select("doc_id", "text")
     ddl = f"doc_id long, text string, passages {_PASSAGES}, removed_words long"
-    changed = map_texts(among(texts, by_document).join(by_document, "doc_id"), _cut_out, ddl)
+    changed = map_texts(among(docs.select("doc_id", valid_text()), by_document).join(by_document, "doc_id"), _cut_out, ddl)
     return changed.union(without(texts, by_document).select("*", F.array().cast(_PASSAGES), F.lit(0)))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -13,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,12 @@ Columns = Mapping[str, object]
 # The arrays made from this much text fit the processor's cache.
 SLICE_BYTES = 1 << 19
 
+_SPARING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 @cache
 def ship_library(context: SparkContext) -> None:
@@ -67,6 +75,11 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: s
     return map_partitions(rows, lambda batches: map(work, slices(batches, column)), ddl)
 
 
+def valid_text() -> Column:
+    """The ``text`` column with any bytes that are not UTF-8 replaced, for work that has to decode it."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``size`` bytes, plus one value, in each piece."""
     for batch in batches:
@@ -90,14 +103,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield waiting
 
 
-def freeing_shuffles(spark: SparkSession):
-    """A block whose jobs give back their shuffle files as they end, not at some later garbage collection."""
-    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def sparing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs hand Python small batches, and free their shuffle files as soon as they end."""
+    return overridden(spark, _SPARING)
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles behind them."""
-    with freeing_shuffles(rows.sparkSession):
+    with sparing(rows.sparkSession):
         return written(rows)
 
 

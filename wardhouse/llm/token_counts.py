@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import or_zero, sums
-from wardhouse.llm.tasks import Columns, map_partitions, slices
+from wardhouse.llm.tasks import Columns, map_partitions, slices, valid_text
 from wardhouse.llm.tokenizing import TEXT_BYTES, Vocabulary
 from wardhouse.operators.frames import literal_rows, stack
 from wardhouse.sources.folder import Folder
@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         _, offsets = shared.value.encode(batch["text"])
         return {name: batch[name] for name in ("doc_id", "source", "lang", "n_bytes")} | {"n_tokens": np.diff(offsets)}
 
-    sized = docs.select("doc_id", "source", "lang", "text", or_zero(F.octet_length("text")).alias("n_bytes"))
+    sized = docs.select("doc_id", "source", "lang", valid_text(), or_zero(F.octet_length("text")).alias("n_bytes"))
     ddl = "doc_id long, source string, lang string, n_bytes long, n_tokens long"
     counts = map_partitions(sized, lambda batches: map(counted, slices(batches, "text", TEXT_BYTES)), ddl)
     return counts.withColumn("tokenizer_version", F.lit(vocabulary.version))

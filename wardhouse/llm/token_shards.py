@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import offsets_of, packed
-from wardhouse.llm.tasks import Columns, freeing_shuffles, map_partitions, slices
+from wardhouse.llm.tasks import Columns, map_partitions, slices, sparing, valid_text
 from wardhouse.llm.tokenizing import TEXT_BYTES, Vocabulary
 from wardhouse.llm.wavelet import WaveletMatrix
 from wardhouse.sources.editions import current_edition, new_edition
@@ -66,10 +66,10 @@ class TokenShards:
         def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             return _filled(_encoded(batches, shared.value, end_id), shard_tokens)
 
-        order = [F.col("doc_id"), F.xxhash64("text")]
-        ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+        texts, order = docs.select("doc_id", valid_text()), [F.col("doc_id"), F.xxhash64("text")]
+        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         built = map_partitions(ordered, shards, _SHARD).withColumn("part", F.spark_partition_id())
-        with new_edition(output) as edition, freeing_shuffles(docs.sparkSession):
+        with new_edition(output) as edition, sparing(docs.sparkSession):
             written = cls(edition)
             built.write.option("maxRecordsPerFile", 1).parquet((edition / "shards").path, compression="zstd")
             parts = written._files().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
