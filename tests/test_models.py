@@ -5,11 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.hospitals import SMALL, hospital_of
-from wardhouse.models import demand, risk, segments
+from wardhouse.models import demand, factors, risk, segments
 from wardhouse.models.queries import CUTOFF
 from wardhouse.sources.tables import Hospital
 
@@ -123,3 +124,18 @@ def test_models_cope_with_dirty_tables(spark, awkward_dir):
     assert all(0 <= row.predicted_days <= 60 for row in risk.expected_stay(awkward, CUTOFF).collect())
     for stays in (awkward.bed_allocation, awkward.bed_allocation.limit(0)):
         assert all(0 <= row.forecast < 10 for row in demand.forecast_admissions(awkward.ward, stays).collect())
+
+
+@pytest.mark.parametrize(("kind", "high"), [(factors.chance, 1), (factors.amount, 10)])
+def test_even_the_rarest_of_thousands_of_values_is_learned(spark, kind, high):
+    values = spark.range(5200).selectExpr("id AS value", f"double(id % 2 * {high}) AS label")
+    training = values.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("value") < 2, 200).otherwise(250))))
+    errors = factors.predict(training, values, ["value"], kind).selectExpr("max(abs(prediction - label))")
+    assert errors.first()[0] < 0.15 * high
+
+
+def test_segments_that_stay_empty_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MOST_STARTS", 2)
+    identical = spark.range(3).select(F.lit(1).alias("count"), array_to_vector(F.array(F.lit(0.0))).alias("features"))
+    with pytest.raises(RuntimeError, match="empty"):
+        segments._cluster(identical, 2)

@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.numbers import sums
 from wardhouse.schema import SEVERITIES, SEVERITY_TIERS
-from wardhouse.session import checkpoint
+from wardhouse.session import checkpoint, scratch_folder
 from wardhouse.sources.tables import Hospital
 
 CONDITION_FACTORS = ("disease_code", "severity_tier", "severity", "worst_tier", "worst_severity")
 
-# The model has an effect for this many of the commonest factor values; rarer ones count as average.
-_MOST_EFFECTS = 1000
+_EVERY_VALUE = 2**31 - 1
+_SOLVER = {"weightCol": "examples", "maxIter": 300, "tol": 1e-6}
 
 
 def visit_conditions(hospital: Hospital) -> DataFrame:
@@ -46,12 +47,12 @@ def _levels(factors: Sequence[str]) -> Column:
 
 def chance(examples: int) -> Estimator:
     """Logistic regression. The ridge penalty tames values with fewer than some hundred examples."""
-    return GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=100 / examples, tol=1e-3)
+    return LogisticRegression(regParam=10 / examples, standardization=False, **_SOLVER)
 
 
 def amount(examples: int) -> Estimator:
-    """Least squares. An amount says more than a yes or no, so a lighter penalty will do."""
-    return LinearRegression(solver="normal", weightCol="examples", regParam=10 / examples, standardization=False)
+    """Least squares. An amount says more than a yes or no, so some ten examples outweigh the same penalty."""
+    return LinearRegression(solver="l-bfgs", regParam=10 / examples, standardization=False, **_SOLVER)
 
 
 def predict(
@@ -61,19 +62,24 @@ def predict(
 
     ``kind`` is ``chance`` for a label that is 0 or 1 and ``amount`` for any other number. Equal
     examples are merged first, so the fit runs over combinations of factors, whose number stops
-    growing with the data. With nothing to learn from, the prediction is a constant.
+    growing with the data. Every value in ``training`` gets an effect, however many there are, and
+    one that it lacks counts as average. With nothing to learn from, the prediction is a constant.
     """
     cells = checkpoint(
-        training.groupBy(*factors)
-        .agg(F.avg("label").alias("label"), F.count("*").alias("examples"))
+        training.groupBy(*factors, "label")
+        .agg(F.count("*").alias("examples"))
         .select(_levels(factors).alias("levels"), "label", "examples")
     )
     examples, lowest, highest = cells.agg(F.sum("examples"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest or 0.0))
 
-    frequencies = cells.select(F.explode("levels").alias("level"), "examples").groupBy("level").agg(*sums("examples"))
-    vocabulary = [row.level for row in frequencies.orderBy(F.desc("examples"), "level").take(_MOST_EFFECTS)]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol="features")
+    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_EVERY_VALUE).fit(cells)
     model = kind(examples).fit(encoder.transform(cells))
-    return model.transform(encoder.transform(rows.withColumn("levels", _levels(factors))))
+    encoded = encoder.transform(rows.withColumn("levels", _levels(factors)))
+    if not isinstance(model, LogisticRegressionModel):
+        return model.transform(encoded)
+    # Saving drops the training summary, which holds the session and so cannot always be sent to executors.
+    path = (scratch_folder(rows.sparkSession) / "model").path
+    model.save(path)
+    return LogisticRegressionModel.load(path).transform(encoded).withColumn("prediction", vector_to_array("probability")[1])

@@ -61,5 +61,5 @@ def _cluster(points: DataFrame, clusters: int) -> KMeansModel:
         k_means = KMeans(k=clusters, weightCol="count", seed=start, initSteps=2 + start, maxIter=200)
         model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+            return model
+    raise RuntimeError(f"k-means left one of {clusters} segments empty in each of {_MOST_STARTS} starts")
