@@ -70,10 +70,14 @@ def _key_role(table: Table, field: Field) -> str:
 
 
 def list_columns(spark: SparkSession, read: Reader, tables: Sequence[Table]) -> DataFrame:
-    """Position and type of every column as it is read, beside its declared nullability and key role."""
+    """Position and type of every column as it is read, beside its declared nullability and key role.
+
+    A column that is not declared may be null and is no key.
+    """
     described = []
     for table, rows in zip(tables, run_together(spark, [partial(read, table) for table in tables]), strict=True):
-        declared = {field.name: field for field in table.stored_fields}
+        declared = {name: Field(name, kind, nullable=True) for name, kind in rows.dtypes}
+        declared |= {field.name: field for field in table.stored_fields}
         described += [
             {
                 "table_name": table.name,

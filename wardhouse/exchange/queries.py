@@ -11,7 +11,7 @@ from wardhouse.exchange import csv_cells, inventory, json_dump
 from wardhouse.plans.rebuild import scratch_databases
 from wardhouse.schema import INPUT_TABLES
 from wardhouse.session import scratch_folder
-from wardhouse.sources.tables import Hospital
+from wardhouse.sources.tables import read_as_delivered
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def inventory_search(spark: SparkSession, data_dir: str, text: str = " Ward ") -
 
 def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, position, type, nullability and key role of every operational column."""
-    return inventory.list_columns(spark, Hospital.from_folder(spark, data_dir, verify=True).read, INPUT_TABLES)
+    return inventory.list_columns(spark, partial(read_as_delivered, spark, data_dir), INPUT_TABLES)
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,10 +74,17 @@ def next_stay(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFram
 
 
 def returns_by_status(hospital: Hospital, within_days: int = READMISSION_DAYS) -> DataFrame:
-    """Per recorded outcome status, how many visits were followed by a new stay within ``within_days``."""
+    """Per outcome status, how many visits had a new stay within ``within_days`` after the outcome was recorded.
+
+    An admission on the day of the outcome is passed over, and so is a transfer: one on the day that
+    an earlier stay of the patient ends.
+    """
+    stays = hospital.bed_allocation
+    discharges = stays.where(stay_length() > 0).select("patient_id", F.col("discharge_date").alias("admit_date"))
+    new_stays = match(stays, discharges.distinct(), ["patient_id", "admit_date"], "anti")
     recorded = hospital.visit.join(hospital.outcome, "visit_id")
     return (
-        _with_next_admission(recorded, "visit_date", hospital.bed_allocation, busy_keys("patient_id", hospital.visit))
+        _with_next_admission(recorded, "outcome_date", new_stays, busy_keys("patient_id", hospital.visit))
         .groupBy("status")
         .agg(F.count("*").alias("visits"), F.count_if(F.col("gap_days") <= within_days).alias("admitted_later"))
         .withColumn("admitted_later_pct", percent(F.col("admitted_later"), F.col("visits")))

@@ -17,6 +17,8 @@ MAX_AGE_DAYS = 30
 # The types that a relational copy of the fact table gives its measures. The stored ones are wider.
 NARROW_TYPES = {
     "total_cases": "int",
+    "recovered_cases": "int",
+    "readmitted_cases": "int",
     "avg_recovery_days": "decimal(6,2)",
     "avg_treatment_cost": "decimal(10,2)",
     "total_bed_days": "int",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import CALENDAR, Period, month_key, month_label, year_and_month
 from wardhouse.functions.hospital import prescription_cost
 from wardhouse.functions.numbers import or_zero, rounded_ratio, sums
+from wardhouse.operators.frames import stack
 from wardhouse.reports.measures import weighted_cost
+from wardhouse.session import checkpoint
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.cases import diseases_per_visit, treatment_costs
 from wardhouse.warehouse.facts import Star
@@ -53,7 +55,7 @@ def rising_medicines(hospital: Hospital, period: Period = CALENDAR, count: int =
     money = "decimal(28,4)"
     visits = hospital.visit.where(period.covers("visit_date")).withColumn("month", F.trunc("visit_date", "month"))
     # Dosages are summed first, so the price is looked up once per medicine and month.
-    spend = (
+    spend = checkpoint(
         hospital.treatment.groupBy("visit_id", "medicine_id")
         .agg(*sums("dosage_mg"))
         .join(visits, "visit_id")
@@ -62,13 +64,15 @@ def rising_medicines(hospital: Hospital, period: Period = CALENDAR, count: int =
         .join(hospital.medicine, "medicine_id")
         .withColumn("spend", prescription_cost().cast(money))
     )
-    history = Window.partitionBy("medicine_id").orderBy("month")
-    follows_directly = F.lag("month").over(history) == F.add_months("month", -1)
+    # A month without prescriptions has spend 0, which is a rise after a negative month.
+    as_previous = spend.withColumn("month", F.add_months("month", 1)).withColumnRenamed("spend", "previous_spend")
     biggest_first = Window.partitionBy("month").orderBy(F.desc("increase"), "medicine_id")
     return (
-        spend.withColumn("previous_spend", or_zero(F.when(follows_directly, F.lag("spend").over(history))))
+        stack([spend, as_previous])
+        .groupBy("medicine_id", "month", "medicine_name")
+        .agg(*(or_zero(F.max(name)).alias(name) for name in ("spend", "previous_spend")))
         .withColumn("increase", (F.col("spend") - F.col("previous_spend")).cast(money))
-        .where((F.col("increase") > 0) & (F.col("month") > period.start))
+        .where((F.col("increase") > 0) & (F.col("month") > period.start) & period.covers("month"))
         .withColumn("position", F.row_number().over(biggest_first))
         .where(F.col("position") <= count)
         .withColumn("month_label", month_label(month_key("month")))

@@ -4,9 +4,11 @@ WITH spending AS (
            sum(dosage_mg * unit_cost)::DECIMAL(28, 4) AS spend
     FROM treatment JOIN visit USING (visit_id) JOIN medicine USING (medicine_id) GROUP BY ALL
 ), compared AS (
-    SELECT now.*, coalesce(was.spend, 0) AS previous_spend, (now.spend - previous_spend)::DECIMAL(28, 4) AS increase
+    SELECT first_day, medicine_id, medicine_name, coalesce(now.spend, 0) AS spend,
+           coalesce(was.spend, 0) AS previous_spend, (coalesce(now.spend, 0) - previous_spend)::DECIMAL(28, 4) AS increase
     FROM spending now
-    LEFT JOIN spending was ON was.medicine_id = now.medicine_id AND was.first_day = now.first_day - INTERVAL 1 MONTH
+    FULL JOIN (SELECT * REPLACE (first_day + INTERVAL 1 MONTH AS first_day) FROM spending) was
+        USING (first_day, medicine_id, medicine_name)
 )
 SELECT strftime(first_day, '%Y-%m') AS month_label,
        (row_number() OVER (PARTITION BY first_day ORDER BY increase DESC, medicine_id))::INT AS position,

@@ -26,12 +26,17 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
+def read_as_delivered(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A delivered table with the columns that its files have, in their order and types."""
+    return spark.read.parquet(table_path(data_dir, table))
+
+
 def read_verified(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table after comparing its files' schema with the declared one.
 
     Loads use this, because Parquet would hand them a missing column as nulls.
     """
-    found = dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
+    found = dict(read_as_delivered(spark, data_dir, table).dtypes)
     faults = [
         f"{field.name} should be {field.type} but is {found.get(field.name, 'missing')}"
         for field in table.fields
