@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import or_zero, sums
@@ -11,32 +11,49 @@ from wardhouse.operators.graph import connected_components, page_rank
 from wardhouse.operators.ordered import Timeline, max_of
 from wardhouse.session import checkpoint
 
+# A patient's day is paired in blocks of about this many of the wards that were left.
+_EXITS_PER_BLOCK = 16
+
+
+def _moves(wards: DataFrame, stays: DataFrame) -> DataFrame:
+    """Each ``day`` on which a patient enters a ward or is ``out`` of it. A ward with one patient can have no link."""
+    shared = stays.groupBy("ward_id").agg((F.min("patient_id") < F.max("patient_id")).alias("shared")).where("shared")
+    known = match(stays, shared.join(wards, "ward_id", "semi"), ["ward_id"], "semi")
+    days = F.posexplode(F.array("admit_date", "discharge_date")).alias("out", "day")
+    return known.select("patient_id", "ward_id", days).dropna().distinct()
+
+
+def transfers(moves: DataFrame) -> DataFrame:
+    """Each ward that a patient ``left`` with each ward ``entered`` that day. A busy day is spread over many tasks."""
+    blocks = F.ceil(F.sum("out") / _EXITS_PER_BLOCK).alias("blocks")
+    days = moves.groupBy("patient_id", "day").agg(blocks, F.min("out").alias("only_out"))
+    sized = checkpoint(match(moves, days.where("blocks > 0 AND only_out = 0"), ["patient_id", "day"]))
+    keys, tasks = ["patient_id", "day", "block"], int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(out: int, name: str, block: Column) -> DataFrame:
+        rows = sized.where(F.col("out") == out).withColumn("block", block)
+        return rows.select(*keys, F.col("ward_id").alias(name)).repartition(tasks, *keys)
+
+    exits = side(1, "left", F.pmod(F.xxhash64("ward_id"), "blocks"))
+    return exits.join(side(0, "entered", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))), keys)
+
 
 def transfer_links(wards: DataFrame, stays: DataFrame) -> DataFrame:
     """The pairs of wards, ``src`` below ``dst``, between which at least two patients were transferred.
 
     A transfer leaves one ward on the day it enters another. A placeholder id that stands for many
-    people leaves and enters many wards a day, which would pair them all. The patient with most such
+    people leaves and enters many wards a day, which pairs them all. The patient with most such
     pairs is therefore never expanded. That loses nothing, since a link needs a second patient:
     the pairs of the others are simply looked up in that patient's days.
     """
-    known = stays.join(wards, "ward_id", "semi")
-    moves = checkpoint(
-        known.select("patient_id", "ward_id", F.posexplode(F.array("admit_date", "discharge_date")).alias("out", "day"))
-        .dropna()
-        .distinct()
-    )
+    moves = checkpoint(_moves(wards, stays))
     pairs_of_day = (F.sum("out") * F.sum(1 - F.col("out"))).alias("pairs")
     pairs = moves.groupBy("patient_id", "day").agg(pairs_of_day).where("pairs > 0")
     heaviest = pairs.groupBy("patient_id").agg(*sums("pairs")).agg(F.max_by("patient_id", "pairs")).first()[0]
     is_heaviest = F.col("patient_id") == heaviest
 
-    exits, entries = (
-        moves.where(~is_heaviest & (F.col("out") == out)).select("patient_id", "day", F.col("ward_id").alias(name))
-        for out, name in ((1, "left"), (0, "entered"))
-    )
     candidates = (
-        exits.join(entries, ["patient_id", "day"])
+        transfers(moves.where(~is_heaviest))
         .where(F.col("left") != F.col("entered"))
         .groupBy(F.least("left", "entered").alias("src"), F.greatest("left", "entered").alias("dst"))
         .agg((F.min("patient_id") != F.max("patient_id")).alias("shared"))
