@@ -12,6 +12,7 @@ from wardhouse.catalog import QUERIES
 from wardhouse.functions.dates import Period
 from wardhouse.operators.frames import match
 from wardhouse.sources.tables import Hospital
+from wardhouse.warehouse import facts
 from wardhouse.warehouse.facts import Star, scratch_warehouse
 
 
@@ -70,6 +71,26 @@ def test_a_period_prunes_the_stored_facts(spark, plan_of, small_dir):
     assert "GreaterThanOrEqual(date_id,20230215)" in plan
 
 
+def test_the_cube_reads_only_its_period_and_one_shuffle_serves_facts_and_cells(spark, plan_of, small_dir):
+    plan = plan_of(QUERIES["analytics_cube"](spark, small_dir, "2023-03-01", "2023-03-31"))
+    for pushed in ("GreaterThanOrEqual(visit_date,2023-03-01)", "(visit_date,2023-03-31)", "(admit_date,2023-03-31)"):
+        assert pushed in plan
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*disease_sk", plan)) == 1
+    assert "disease_name" not in plan.split("Exchange rangepartitioning")[1].split("BroadcastExchange")[0]
+
+
+def test_a_load_scans_the_diagnoses_once_for_its_facts_and_its_counts(spark, plan_of, store, small_dir, monkeypatch):
+    def store_and_note(transaction, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        store_facts(transaction, rows)
+
+    plans, store_facts = [], facts._store_facts
+    monkeypatch.setattr(facts, "_store_facts", store_and_note)
+    monkeypatch.delattr(facts, "case_groups")
+    assert facts.load_warehouse(store, Hospital.from_folder(spark, small_dir)).skipped == 1
+    assert [plan.count("diagnosis.parquet") for plan in plans] == [1]
+
+
 def test_joining_totals_back_lets_a_hot_key_be_split(spark, plan_of):
     rows = spark.range(0, 60000, 1, 8).withColumn("key", F.when(F.col("id") % 20 == 0, F.col("id")).otherwise(-1))
     joined = match(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum(F.col("id") + F.col("count")))

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import assert_same_rows, in_order, run_sql, tuples
 from tests.hospitals import SMALL, frame
+from wardhouse.dashboard.queries import analytics_cube
 from wardhouse.operators import frames
 from wardhouse.plans.stay_changes import Effects, process_changes
 from wardhouse.quality import health, rules
@@ -62,6 +63,15 @@ def test_a_second_load_reports_the_same_and_leaves_the_same_rows(spark, small_di
         assert_same_rows(store.read(table), first.read(table))
 
 
+def test_a_reload_skips_a_doctor_who_is_gone_and_accounts_for_every_group(spark, small_dir):
+    store = loaded_store(spark, small_dir)
+    hospital = Hospital(store.snapshot().read)
+    report = load_warehouse(store, hospital.replacing(doctor=hospital.doctor.where("doctor_id <> 1")))
+    assert (report.aggregated, report.loaded, report.skipped) == (7, 3, 4)
+    assert in_order(Star.stored(store.snapshot()).with_natural_keys().select("doctor_id")) == [(2,)] * 3
+    assert store.read(DIM_DOCTOR).count() == 3
+
+
 def test_the_audit_fails_when_the_stored_facts_are_not_the_hospitals(warehouse):
     hospital = Hospital(warehouse.read)
     assert tuples(audit_load(hospital, warehouse)) == [(9, 7, 6, 1, 8, 1)]
@@ -113,7 +123,7 @@ def test_corrections_touch_only_the_affected_facts_and_only_once(spark, small_di
     assert runs == [wanted, wanted]
 
 
-@pytest.mark.parametrize("query", [refresh_facts_incrementally, stream_admissions, dosage_outliers])
+@pytest.mark.parametrize("query", [refresh_facts_incrementally, stream_admissions, dosage_outliers, analytics_cube])
 def test_sides_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", 0)
     assert_same_rows(query(spark, awkward_dir), run_sql(sql_for(query.__name__), awkward_dir))

@@ -18,6 +18,7 @@ from wardhouse.warehouse.facts import Star
 # The measures of a cell that add up. Spend weighs the cell's mean of means by its cases, so costs
 # on the dashboard need not agree with those of the reports, which weigh each fact.
 ADDITIVE = (*CASE_COUNTS, "total_bed_days", "spend")
+CELL = ("month_id", "doctor_sk", "ward_sk", "disease_sk")
 
 
 class Members(Enum):
@@ -74,7 +75,7 @@ class Cube:
         mean_cost = rounded_ratio(F.sum("avg_treatment_cost"), F.count("avg_treatment_cost"))
         cells = (
             star.within(period)
-            .facts.groupBy("month_id", "disease_sk", "doctor_sk", "ward_sk")
+            .facts.groupBy(*CELL)
             .agg(*sums(*CASE_COUNTS, "total_bed_days"), mean_cost.alias("avg_cost"))
             .withColumn("spend", or_zero("avg_cost") * F.col("total_cases"))
         )
@@ -88,11 +89,8 @@ class Cube:
     def rows(self) -> DataFrame:
         """The labelled cells in month order."""
         labels = ("disease_code", "disease_name", "doctor_id", "specialization", "ward_id", "ward_name", "capacity")
-        return (
-            self.dimensions.label(self.cells, *labels)
-            .orderBy("month_id", "doctor_sk", "ward_sk", "disease_sk")
-            .select(month_label().alias("month_label"), *labels, *CASE_COUNTS, "avg_cost", "total_bed_days")
-        )
+        labelled = self.dimensions.label_in_order(self.cells.drop("spend"), CELL, *labels)
+        return labelled.select(month_label().alias("month_label"), *labels, *CASE_COUNTS, "avg_cost", "total_bed_days")
 
     def sliced(self, chosen: Slice) -> Cube:
         return replace(self, cells=self.cells.where(chosen.matches(self.dimensions)))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.dashboard import panels
-from wardhouse.dashboard.cube import EVERYTHING, Cube, Members, Slice
+from wardhouse.dashboard.cube import CELL, EVERYTHING, Cube, Members, Slice
 from wardhouse.functions.dates import CALENDAR, Period
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.facts import Star
 
 
 def _cube(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> Cube:
-    return Cube.of(Star.derived(Hospital.from_folder(spark, data_dir)), period)
+    star = Star.derived(Hospital.from_folder(spark, data_dir), CALENDAR.overlap(period) or CALENDAR, together=CELL)
+    return Cube.of(star, period)
 
 
 def _counts(spark: SparkSession, data_dir: str) -> Cube:

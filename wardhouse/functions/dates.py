@@ -40,6 +40,11 @@ class Period:
     def label(self) -> str:
         return f"{self.start or 'open'}_{self.end or 'open'}"
 
+    def overlap(self, other: Period) -> Period | None:
+        """The days that this closed period shares with another, if any."""
+        start, end = max(self.start, other.start or self.start), min(self.end, other.end or self.end)
+        return Period(start, end) if start <= end else None
+
     def covers(self, day: str) -> Column:
         """Whether a date column lies in the period."""
         return _between(day, self.start, self.end)

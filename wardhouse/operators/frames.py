@@ -40,14 +40,14 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return joined.drop(*twins.values())
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     return rows.count() <= MOST_BROADCAST_ROWS
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once and, if they turn out to be few, broadcast them to whatever joins them."""
     computed = checkpoint(rows)
-    return F.broadcast(computed) if _is_small(computed) else computed
+    return F.broadcast(computed) if is_small(computed) else computed
 
 
 def keys_of(batch: DataFrame, *columns: Column | str) -> DataFrame:
@@ -57,7 +57,7 @@ def keys_of(batch: DataFrame, *columns: Column | str) -> DataFrame:
     is scanned and never shuffled. The keys of a large batch go through an ordinary shuffled join.
     """
     keys = batch.select(*columns)
-    return F.broadcast(keys) if _is_small(keys) else keys.distinct()
+    return F.broadcast(keys) if is_small(keys) else keys.distinct()
 
 
 def rows_where(cases: Iterable[tuple[Column, Column]]) -> Column:

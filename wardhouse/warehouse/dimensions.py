@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key, every_day
 from wardhouse.functions.numbers import band
-from wardhouse.operators.frames import literal_rows, stack
+from wardhouse.operators.frames import is_small, literal_rows, stack
 from wardhouse.operators.ordered import number_rows
 from wardhouse.schema import (
     DIM_DATE,
@@ -84,6 +85,22 @@ class Dimensions:
             hospital.ward.withColumn("ward_sk", F.col("ward_id")),
         )
 
+    def current(self, hospital: Hospital) -> Dimensions:
+        """Only the members that the hospital still has. A stored dimension also keeps the keys of those that are gone."""
+        return replace(
+            self,
+            disease=self.disease.join(hospital.disease, "disease_code", "semi"),
+            doctor=self.doctor.join(hospital.doctor, "doctor_id", "semi"),
+            ward=self.ward.join(hospital.ward, "ward_id", "semi"),
+        )
+
+    def label_in_order(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
+        """Like ``label``, sorted. Where the members are few enough to broadcast, only the bare keys are shuffled."""
+        if not is_small(stack(members.select() for members in vars(self).values())):
+            return self.label(rows, *columns).orderBy(*order)
+        broadcast = Dimensions(*map(F.broadcast, vars(self).values()))
+        return broadcast.label(rows.repartitionByRange(*order), *columns).sortWithinPartitions(*order)
+
     def label(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add dimension ``columns`` to keyed rows, joining only the dimensions that hold them."""
         keyed = {"date_id": self.date, "disease_sk": self.disease, "doctor_sk": self.doctor, "ward_sk": self.ward}

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key
 from wardhouse.functions.numbers import or_zero, sums, whole_quotient
 from wardhouse.schema import FACT_TREATMENT
-from wardhouse.session import run_together
 from wardhouse.sources.store import Snapshot, Store, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse import cases
@@ -32,15 +32,36 @@ MEASURES = (
 
 
 def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = CALENDAR) -> DataFrame:
-    """The weighted cases that the warehouse takes in, with the columns of ``GRAIN`` and ``CASE_TOTALS``.
+    """The weighted cases that the warehouse takes in, with ``month_id``, ``GRAIN`` and ``CASE_TOTALS``.
 
     Keys are resolved on the three narrow inputs, before stays multiply the rows. Cases of an unknown
     disease or doctor or outside the calendar drop out; an unknown ward only leaves its key null.
     """
-    visits = hospital.visit.where(calendar.covers("visit_date")).join(
-        dimensions.doctor.select("doctor_id", "doctor_sk"), "doctor_id"
+    hospital = hospital.replacing(
+        visit=hospital.visit.where(calendar.covers("visit_date")),
+        bed_allocation=hospital.bed_allocation.where(Period(end=calendar.end).covers("admit_date")),
     )
-    diseases = cases.diseases_per_visit(hospital.diagnosis, dimensions.disease, "disease_sk")
+    visits = hospital.visit.join(dimensions.doctor.select("doctor_id", "doctor_sk"), "doctor_id")
+    return _weighted(hospital, dimensions, visits, cases.diseases_per_visit(hospital.diagnosis, dimensions.disease, "disease_sk"))
+
+
+def _every_case(hospital: Hospital, dimensions: Dimensions) -> DataFrame:
+    """Like ``keyed_cases`` for stored dimensions, leaving nothing out.
+
+    An unknown disease or doctor gets a hash of its own as a negative key, which no member has.
+    """
+
+    def keyed(rows: DataFrame, members: DataFrame, natural_key: str, key: str) -> DataFrame:
+        stand_in = F.xxhash64(natural_key).bitwiseOR(-(2**63))
+        return rows.join(members.select(natural_key, key), natural_key, "left").withColumn(key, F.coalesce(key, stand_in))
+
+    entered = keyed(hospital.diagnosis.dropna(subset=["disease_code"]), dimensions.disease, "disease_code", "disease_sk")
+    # Unknown codes stay in rows of their own, since nothing bounds how many of them one visit has.
+    diseases = entered.groupBy("visit_id", F.least("disease_sk", F.lit(0))).agg(F.collect_set("disease_sk").alias("diseases"))
+    return _weighted(hospital, dimensions, keyed(hospital.visit, dimensions.doctor, "doctor_id", "doctor_sk"), diseases)
+
+
+def _weighted(hospital: Hospital, dimensions: Dimensions, visits: DataFrame, diseases: DataFrame) -> DataFrame:
     stays = hospital.bed_allocation.join(dimensions.ward.select("ward_id", "ward_sk"), "ward_id", "left")
     weighted = cases.with_stay_totals(
         cases.with_results(visits, hospital).join(diseases, "visit_id"),
@@ -49,17 +70,17 @@ def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = C
         cases.busy_patients(hospital),
     )
     keyed = weighted.withColumn("date_id", date_key("visit_date")).withColumn("disease_sk", F.explode("diseases"))
-    return cases.with_case_totals(keyed).select(*GRAIN, *cases.CASE_TOTALS)
+    month = whole_quotient(F.col("date_id"), 100).cast("int").alias("month_id")
+    return cases.with_case_totals(keyed).select(month, *GRAIN, *cases.CASE_TOTALS)
 
 
-def build_facts(hospital: Hospital, dimensions: Dimensions, calendar: Period = CALENDAR) -> DataFrame:
-    """All facts, still without ids."""
-    totals = keyed_cases(hospital, dimensions, calendar).groupBy(*GRAIN).agg(*sums(*cases.CASE_TOTALS))
-    return cases.with_means(totals)
+def _summed(keyed: DataFrame) -> DataFrame:
+    return cases.with_means(keyed.groupBy("month_id", *GRAIN).agg(*sums(*cases.CASE_TOTALS)))
 
 
-def _with_month(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("month_id", whole_quotient(F.col("date_id"), 100).cast("int"))
+def build_facts(hospital: Hospital, dimensions: Dimensions, calendar: Period = CALENDAR) -> DataFrame:
+    """All facts, still without ids."""
+    return _summed(keyed_cases(hospital, dimensions, calendar))
 
 
 @dataclass(frozen=True)
@@ -77,10 +98,13 @@ class Star:
         return cls(snapshot.read(FACT_TREATMENT), Dimensions.stored(snapshot))
 
     @classmethod
-    def derived(cls, hospital: Hospital, calendar: Period = CALENDAR) -> Star:
-        """The star computed on the fly, for one question to data that has no warehouse yet."""
-        dimensions = Dimensions.derived(hospital, calendar)
-        return cls(_with_month(build_facts(hospital, dimensions, calendar)), dimensions)
+    def derived(cls, hospital: Hospital, calendar: Period = CALENDAR, together: Sequence[str] = ()) -> Star:
+        """The star computed on the fly, for one question to data that has no warehouse yet.
+
+        Facts that agree in the columns ``together`` are made in one task, so summing them needs no further shuffle.
+        """
+        star = cls.of_cases(hospital, calendar)
+        return replace(star, facts=_summed(star.facts.repartition(*together) if together else star.facts))
 
     @classmethod
     def of_cases(cls, hospital: Hospital, calendar: Period = CALENDAR) -> Star:
@@ -89,7 +113,7 @@ class Star:
         A report that only adds up cases and bed-days gets the same sums and saves the largest shuffle.
         """
         dimensions = Dimensions.derived(hospital, calendar)
-        return cls(_with_month(keyed_cases(hospital, dimensions, calendar)), dimensions)
+        return cls(keyed_cases(hospital, dimensions, calendar), dimensions)
 
     def within(self, period: Period) -> Star:
         """Only the facts of a period. Stored partitions of other months are not opened."""
@@ -120,17 +144,21 @@ class Star:
         return replace(self, facts=self.facts.limit(count)).labelled()
 
 
-def refresh_warehouse(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> None:
-    """Refresh the dimensions, then replace every fact.
+def _store_facts(transaction: Transaction, facts: DataFrame) -> None:
+    """Replace every fact. They are stored by month and sorted by day, so a report on a period reads only its part.
 
     Fact ids are unique but have gaps: no report reads them, which makes a global sort not worth its cost.
     """
-    refresh_dimensions(transaction, hospital, calendar)
-    facts = _with_month(build_facts(hospital, Dimensions.stored(transaction), calendar))
     numbered = facts.sortWithinPartitions("month_id", *GRAIN).withColumn("fact_id", F.monotonically_increasing_id() + 1)
     transaction.replace(FACT_TREATMENT, numbered, arranged=True)
 
 
+def refresh_warehouse(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> None:
+    """Refresh the dimensions, then replace every fact."""
+    refresh_dimensions(transaction, hospital, calendar)
+    _store_facts(transaction, build_facts(hospital, Dimensions.stored(transaction).current(hospital), calendar))
+
+
 def scratch_warehouse(hospital: Hospital) -> Snapshot:
     """Load the dimensions and facts of a hospital into a store that lasts for this run."""
     store = Store.scratch(hospital.visit.sparkSession)
@@ -189,26 +217,30 @@ def audit_load(hospital: Hospital, snapshot: Snapshot, calendar: Period = CALEND
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The facts that a refresh stored, the groups it skipped, and a few labelled facts."""
+    """The groups that a refresh formed, the facts it stored, the groups it skipped, and a few labelled facts."""
 
+    aggregated: int
     loaded: int
     skipped: int
     sample: list[Row]
 
 
+def refresh_and_report(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> LoadReport:
+    """Like ``refresh_warehouse``, but the same pass also forms and counts the groups that are skipped. Logs the report."""
+    refresh_dimensions(transaction, hospital, calendar)
+    groups = _summed(_every_case(hospital, Dimensions.stored(transaction).current(hospital)))
+    is_loaded, seen = (F.least("disease_sk", "doctor_sk") > 0) & calendar.covers_key("date_id"), Observation()
+    counts = F.count("*").alias("aggregated"), F.count_if(is_loaded).alias("loaded"), F.count_if(~is_loaded).alias("skipped")
+    _store_facts(transaction, groups.observe(seen, *counts).where(is_loaded))
+
+    report = LoadReport(**seen.get, sample=Star.stored(transaction).preview().collect())
+    log.info("groups: %d, loaded as facts: %d, skipped: %d", report.aggregated, report.loaded, report.skipped)
+    for row in report.sample:
+        log.info("sample fact: %s", row.asDict())
+    return report
+
+
 def load_warehouse(store: Store, hospital: Hospital, calendar: Period = CALENDAR) -> LoadReport:
-    """The periodic refresh. Logs and returns how many facts it stored and skipped, with five to look at."""
+    """The periodic refresh, as a job of its own."""
     with store.transaction() as transaction:
-        _, skipped = run_together(
-            store.spark,
-            [
-                lambda: refresh_warehouse(transaction, hospital, calendar),
-                lambda: skipped_groups(hospital, calendar).count(),
-            ],
-        )
-    star = Star.stored(store.snapshot())
-    loaded, sample = run_together(store.spark, [star.facts.count, star.preview().collect])
-    log.info("facts loaded: %d, groups skipped: %d", loaded, skipped)
-    for row in sample:
-        log.info("sample fact: %s", row.asDict())
-    return LoadReport(loaded, skipped, sample)
+        return refresh_and_report(transaction, hospital, calendar)

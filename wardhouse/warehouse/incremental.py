@@ -66,7 +66,8 @@ def _beside_stored(transaction: Transaction, visits: DataFrame, how: str) -> Dat
     dimensions = Dimensions.stored(transaction)
 
     def computed() -> DataFrame:
-        return build_facts(_around(transaction, visits), dimensions, stored_calendar(transaction))
+        hospital = _around(transaction, visits)
+        return build_facts(hospital, dimensions.current(hospital), stored_calendar(transaction))
 
     def stored() -> DataFrame:
         days = visits.select(date_key("visit_date").alias("date_id"), "doctor_id").distinct()
