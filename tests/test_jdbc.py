@@ -5,14 +5,14 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.hospitals import SMALL, frame
 from wardhouse.plans.publish import copy_warehouse
 from wardhouse.plans.rebuild import extract
-from wardhouse.schema import DISEASE, TREATMENT, VISIT, WARD, WAREHOUSE_TABLES
+from wardhouse.schema import DIM_OUTCOME, DISEASE, FACT_TREATMENT, TREATMENT, VISIT, WARD, WAREHOUSE_TABLES
 from wardhouse.sources.jdbc import SETTINGS_PREFIX, Database
 from wardhouse.sources.tables import Hospital, read_table
 from wardhouse.warehouse.facts import scratch_warehouse
@@ -59,10 +59,21 @@ def test_the_address_must_be_set_and_a_password_is_never_shown(spark):
     assert "not-a-secret" not in repr(Database(spark, {"url": "jdbc:none", "password": "not-a-secret"}))
 
 
-def test_the_warehouse_is_copied_once(spark, database, small_dir):
-    warehouse = scratch_warehouse(Hospital.from_folder(spark, small_dir))
-    copy_warehouse(warehouse, database)
-    with pytest.raises(AnalysisException, match="already exists"):
-        copy_warehouse(warehouse, database)
+def test_a_copy_of_the_warehouse_replaces_the_last_even_if_that_stopped_midway(spark, database, small_dir, awkward_dir):
+    def read_or_stop(table):
+        if table == DIM_OUTCOME:
+            raise InterruptedError
+        return earlier.read(table)
+
+    earlier, warehouse = (scratch_warehouse(Hospital.from_folder(spark, folder)) for folder in (small_dir, awkward_dir))
+    with pytest.raises(InterruptedError):
+        database.refill(WAREHOUSE_TABLES, read_or_stop)
+    for snapshot in (earlier, warehouse, warehouse):
+        copy_warehouse(snapshot, database)
     for table in WAREHOUSE_TABLES:
         assert_same_rows(database.read(table), warehouse.read(table).select(*table.columns))
+
+    fact = warehouse.read(FACT_TREATMENT).limit(1)
+    for changes, complaint in (({}, "duplicate key"), ({"fact_id": F.lit(-1), "ward_sk": F.lit(-1)}, "foreign key")):
+        with pytest.raises(Py4JJavaError, match=complaint):
+            database.insert(FACT_TREATMENT, fact.withColumns(changes))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.schema import Table
+from wardhouse.sources.tables import Reader
 
 SETTINGS_PREFIX = "spark.wardhouse.jdbc."
 _ROWS_PER_TRIP = "10000"
@@ -37,7 +39,7 @@ class Database:
             if name.startswith(SETTINGS_PREFIX)
         }
         if "url" not in options:
-            raise LookupError(f"set {SETTINGS_PREFIX}url to the address of the source database")
+            raise LookupError(f"set {SETTINGS_PREFIX}url to the address of the database")
         return cls(spark, options)
 
     @property
@@ -52,9 +54,28 @@ class Database:
         """
         rows.select(*table.columns).write.jdbc(self.options["url"], table.name, "append", self._properties)
 
-    def create(self, table: Table, rows: DataFrame) -> None:
-        """Make a table of these rows. One that exists already is an error and stays untouched."""
-        rows.select(*table.columns).write.jdbc(self.options["url"], table.name, "errorifexists", self._properties)
+    def refill(self, tables: Sequence[Table], read: Reader) -> None:
+        """Make ``tables``, given parents first, hold exactly the rows that ``read`` gives, and verify their counts.
+
+        A missing table is created with its keys. All are emptied in one transaction and then filled by
+        many, so readers see a partial load meanwhile; a run that stopped is completed by the next.
+        """
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
+            for table in tables:
+                if not self._jdbc.JdbcUtils.tableExists(connection, self._options_for(table.name)):
+                    statement.executeUpdate(self._definition(table))
+            connection.setAutoCommit(False)
+            try:
+                for table in reversed(tables):
+                    statement.executeUpdate(f"DELETE FROM {table.name}")
+                connection.commit()
+            finally:
+                connection.rollback()
+        for table in tables:
+            self.insert(table, rows := read(table))
+            ((found,),) = self._load(f"(SELECT COUNT(*) AS n FROM {table.name}) counted").collect()
+            if found != (wanted := rows.count()):
+                raise RuntimeError(f"the database's {table.name} holds {found} rows instead of {wanted}")
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema, read in ranges of its numeric id over several connections.
@@ -73,11 +94,41 @@ class Database:
         properties = {**self._properties, **options}
         return self.spark.read.jdbc(self.options["url"], source, predicates=ranges, properties=properties)
 
+    @property
+    def _jdbc(self):
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    @property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+    def _options_for(self, name: str):
+        return self._jdbc.JdbcOptionsInWrite(self.options["url"], name, self.spark._jvm.PythonUtils.toScalaMap(self._properties))
+
+    def _connect(self):
+        """A connection made just as Spark's tasks make theirs."""
+        return self._dialect.createConnectionFactory(self._options_for("any")).apply(-1)
+
+    def _definition(self, table: Table) -> str:
+        """The statement that creates a table with its keys, in this database's types for unbounded text and exact numbers."""
+        dialect, types = self._dialect, self.spark._jvm.org.apache.spark.sql.types.DataType
+        quoted = dialect.quoteIdentifier
+
+        def column(name: str, kind: str, nullable: bool) -> str:
+            spelled = self._jdbc.JdbcUtils.getJdbcType(types.fromDDL(kind), dialect).databaseTypeDefinition()
+            return f"{quoted(name)} {spelled}{'' if nullable else ' NOT NULL'}"
+
+        parts = [
+            *(column(each.name, each.type, each.nullable) for each in table.fields),
+            f"PRIMARY KEY ({', '.join(map(quoted, table.primary_key))})",
+            *(f"FOREIGN KEY ({quoted(key.name)}) REFERENCES {key.parent.name} ({quoted(key.parent.id)})" for key in table.foreign_keys),
+        ]
+        return f"CREATE TABLE {table.name} ({', '.join(parts)})"
+
     def _quoted_id(self, table: Table) -> str:
         """The id column as this database spells and quotes it."""
         spelled = {column.lower(): column for column in self._load(table.name).columns}
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        return dialect.quoteIdentifier(spelled.get(table.id, table.id))
+        return self._dialect.quoteIdentifier(spelled.get(table.id, table.id))
 
     def _even_cuts(self, table: Table, key: str) -> list[int]:
         """The ids at which to cut, so that each connection gets an equal share of the stretches that hold ids."""
