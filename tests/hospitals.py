@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -49,13 +50,26 @@ def hospital_of(spark: SparkSession, tables: Tables) -> Hospital:
 
 
 def write(folder: Path, tables: Tables) -> str:
-    """Write all twelve tables, the omitted ones empty, and return the folder."""
+    """Write every table that can be delivered, the omitted ones empty, and return the folder."""
     folder.mkdir(exist_ok=True)
-    for table in schema.DELIVERED_TABLES:
+    for table in (*schema.DELIVERED_TABLES, *schema.LATER_TABLES):
         pq.write_table(arrow_table(table, tables.get(table.name, [])), table_path(str(folder), table))
     return str(folder)
 
 
+def as_later_delivery(tables: Tables) -> Tables:
+    """Rows of the operational tables as the lines of a later delivery."""
+
+    def line(carrier: Table, table: Table, row: tuple) -> tuple:
+        return next(numbers), table.name, *map(dict(zip(table.columns, row, strict=True)).get, carrier.columns[2:])
+
+    numbers = itertools.count(1)
+    return {
+        carrier.name: [line(carrier, table, row) for table in carried for row in tables.get(table.name, [])]
+        for carrier, carried in schema.LATER_TABLES.items()
+    }
+
+
 # Small enough to work out every figure by hand.
 SMALL = {
     "patient": [(1, "30-44", "F", "A+", "Eastbank"), (2, "75+", "M", None, None), (3, "0-14", "O", "O-", "")],

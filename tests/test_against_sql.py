@@ -20,6 +20,8 @@ SAME_AS = {
 }
 # These are tested against brute force or held-out rows instead.
 WITHOUT_SQL = {
+    "load_later_delivery",
+    "refresh_after_delivery",
     "admissions_with_discharges",
     "surge_routing_plan",
     "doctor_referral_rank",

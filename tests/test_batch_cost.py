@@ -39,6 +39,7 @@ def row_of(table: schema.Table, id_range: int, serial: int) -> tuple:
     ("job", "feeds", "stored", "opened"),
     [
         (beds.alert_on_inserts, [schema.BED_ALLOCATION], [], {"alert_log"}),
+        (beds.take_in, [schema.BED_ALLOCATION], [schema.PATIENT], {"alert_log", "bed_allocation", "patient"}),
         (beds.follow_stays, [schema.STAY_CHANGE], [schema.BED_ALLOCATION], {"alert_log", "bed_allocation"}),
         (beds.admit_on_arrival, [schema.ADMISSION_REQUEST], [schema.PATIENT, schema.BED_ALLOCATION], {"patient", "admission_decision"}),
         (counts.track_outcomes, [schema.VISIT, schema.OUTCOME], [], {"unmatched_visit_or_outcome"}),

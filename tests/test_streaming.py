@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.hospitals import frame
 from wardhouse import schema
 from wardhouse.operations.alerts import CROSSING_COLUMNS, STAY_ALERT_COLUMNS
-from wardhouse.operations.stays import current_stays, occupancy
+from wardhouse.operations.stays import current_stays, occupancy, ward_totals
 from wardhouse.plans.stay_changes import Effects, process_changes
 from wardhouse.sources.store import Store, Transaction
 from wardhouse.sources.tables import Hospital
@@ -78,6 +78,28 @@ def test_alerts_on_inserts(run_with_stops, live, expected):
     assert_same_rows(live.read(schema.ALERT_LOG).select(*STAY_ALERT_COLUMNS), expected("long_stay_alerts"))
 
 
+def test_stays_are_stored_alerted_on_and_given_beds(run_with_stops, live, expected):
+    with live.transaction() as transaction:
+        transaction.truncate(schema.BED_ALLOCATION)
+    run_with_stops(beds.take_in, by_id_with_late_repeats, schema.BED_ALLOCATION)
+    assert_same_rows(ward_totals(live.snapshot()), expected("stream_stay_intake"))
+    stored, refused = (live.read(table).count() for table in (schema.BED_ALLOCATION, schema.BED_ALLOCATION.quarantine))
+    assert refused > 0 and stored + refused == len(TABLES["bed_allocation"])
+
+
+def test_a_streamed_open_stay_takes_the_bed_that_a_request_then_lacks(spark, small_dir, output):
+    inbox, sink = Inbox(output), Sink(Store.scratch_over(spark, small_dir))
+    requests = [(key, "2024-02-02 08:00:00", 2, 3, 1, "IPD") for key in (1, 2)]
+    for job, feed, rows in (
+        (beds.take_in, schema.BED_ALLOCATION, [(9, 2, 1, "2024-02-01", None)]),
+        (beds.admit_on_arrival, schema.ADMISSION_REQUEST, requests),
+    ):
+        inbox.deliver(feed, frame(spark, feed, rows))
+        job(sink, inbox.stream(feed)).awaitTermination()
+    decisions = sink.store.read(schema.ADMISSION_DECISION).select("request_id", "decision")
+    assert dict(decisions.collect()) == {1: "admitted", 2: "ward_full"}
+
+
 def test_alerts_on_changes(run_with_stops, live, expected):
     run_with_stops(beds.follow_stays, by_id_with_late_repeats, schema.STAY_CHANGE)
     log = live.read(schema.ALERT_LOG)

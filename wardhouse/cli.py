@@ -34,7 +34,7 @@ from wardhouse.warehouse.dimensions import stored_calendar
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 STREAMS = {
-    "new-stays": (beds.alert_on_inserts, [schema.BED_ALLOCATION]),
+    "new-stays": (beds.take_in, [schema.BED_ALLOCATION]),
     "stay-changes": (beds.follow_stays, [schema.STAY_CHANGE]),
     "admissions": (beds.admit_on_arrival, [schema.ADMISSION_REQUEST]),
     "demand": (counts.track_demand, [schema.ADMISSION_REQUEST]),
@@ -121,6 +121,19 @@ def _load(spark: SparkSession, given: Namespace) -> DataFrame:
     return rebuild.load_delivery(Store(spark, given.store), given.input)
 
 
+@_command("correct", "--input", "--store")
+def _correct(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Apply a later delivery of new and corrected rows to the operational tables, and count its verdicts."""
+    verdicts = rebuild.load_corrections(_existing(spark, given), given.input)
+    return verdicts.groupBy("table_name", "verdict").count().orderBy("table_name", "verdict")
+
+
+@_command("catch-up", "--input", "--store")
+def _catch_up(spark: SparkSession, given: Namespace) -> None:
+    """Apply a later delivery and bring the warehouse up to date with it, in one step."""
+    rebuild.catch_up(_existing(spark, given), given.input)
+
+
 @_command("extract", "tables", "--store")
 def _extract(spark: SparkSession, given: Namespace) -> None:
     """Copy tables from the database named in the spark.wardhouse.jdbc.* settings."""
@@ -233,7 +246,7 @@ def _export_csv(spark: SparkSession, given: Namespace) -> None:
 
 @_command("export-jdbc", "--store")
 def _export_jdbc(spark: SparkSession, given: Namespace) -> None:
-    """Copy the warehouse into new tables of the database named in the spark.wardhouse.jdbc.* settings."""
+    """Empty and refill the warehouse's tables in the database named in the spark.wardhouse.jdbc.* settings."""
     publish.copy_warehouse(_snapshot(spark, given), Database.from_settings(spark))
 
 

@@ -41,6 +41,12 @@ def long_stays(stays: DataFrame, limit: int = LONG_STAY_DAYS) -> DataFrame:
     return _with_message(long).select(*STAY_ALERT_COLUMNS)
 
 
+def lengthened(stays: DataFrame, limit: int = LONG_STAY_DAYS) -> DataFrame:
+    """One alert per stay longer than ``limit`` days whose ``stored`` version was not, or that had none."""
+    was_long = F.datediff("stored.discharge_date", "stored.admit_date") > limit
+    return long_stays(stays.where(~was_long.eqNullSafe(True)), limit)
+
+
 def crossings(
     changes: DataFrame, stays: DataFrame, limit: int = LONG_STAY_DAYS, as_they_arrive: bool = False
 ) -> DataFrame:

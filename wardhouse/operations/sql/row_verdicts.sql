@@ -35,7 +35,7 @@ WITH faults AS (
     FROM checked
 )
 SELECT table_name, row_key,
-       if(table_name = 'diagnosis' AND standing = 'accepted' AND row_number() OVER same_parents > 1,
+       if(table_name IN ('diagnosis', 'outcome') AND standing = 'accepted' AND row_number() OVER same_parents > 1,
           'duplicate', standing) AS verdict
 FROM linked
 WINDOW same_parents AS (PARTITION BY table_name, parents, standing ORDER BY TRY_CAST(row_key AS BIGINT))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.hospital import is_open
-from wardhouse.functions.numbers import or_zero
+from wardhouse.functions.numbers import or_zero, sums
 from wardhouse.operators.frames import stack
-from wardhouse.schema import BED_ALLOCATION, BED_BOARD, WARD
+from wardhouse.schema import ALERT_LOG, BED_ALLOCATION, BED_BOARD, WARD
 from wardhouse.session import checkpoint
 from wardhouse.sources.store import Snapshot, Transaction
 
@@ -70,6 +70,15 @@ def occupancy(wards: DataFrame, stays: DataFrame) -> DataFrame:
     return with_free_beds(wards.join(taken, "ward_id", "left").fillna({"open_stays": 0}))
 
 
+def ward_totals(snapshot: Snapshot) -> DataFrame:
+    """The stored bed board, with each ward's stored stays, their bed-days and its logged alerts."""
+    stays = snapshot.read(BED_ALLOCATION).select("ward_id", F.lit(1).alias("stored_stays"), F.col("days_stayed").alias("bed_days"))
+    alerts = snapshot.read(ALERT_LOG).select("ward_id", F.lit(1).alias("alerts"))
+    totals = stack([stays, alerts]).groupBy("ward_id").agg(*sums("stored_stays", "bed_days", "alerts"))
+    board = snapshot.read(BED_BOARD).join(totals, "ward_id", "left").fillna(0)
+    return board.select("ward_id", "capacity", "stored_stays", "open_stays", "bed_days", "alerts", "free_beds", "is_full")
+
+
 def board_is_current(snapshot: Snapshot) -> bool:
     """Whether the stored bed board has seen the latest write to the wards and the stays."""
     return snapshot.last_written(BED_BOARD) >= max(1, *map(snapshot.last_written, (WARD, BED_ALLOCATION)))

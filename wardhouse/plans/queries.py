@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.exchange.inventory import row_counts
 from wardhouse.functions.dates import AS_OF, Period
+from wardhouse.operations.loading import load_hospital
 from wardhouse.plans.publish import DashboardView, publish_panels, publish_reports
-from wardhouse.plans.rebuild import rebuild, scratch_databases
+from wardhouse.plans.rebuild import catch_up, load_corrections, rebuild, scratch_databases
 from wardhouse.session import scratch_folder
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Hospital
-from wardhouse.warehouse.facts import scratch_warehouse
+from wardhouse.warehouse.facts import Star, scratch_warehouse
 
 
 def rebuild_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,23 @@ def rebuild_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(snapshot, snapshot.tables())
 
 
+def load_later_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a second delivery into the filled store and say what became of each of its keys."""
+    store = Store.scratch(spark)
+    with store.transaction() as transaction:
+        load_hospital(transaction, Hospital.from_folder(spark, data_dir, verify=True))
+    return load_corrections(store, data_dir)
+
+
+def refresh_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both databases, take in a second delivery, and return the facts with their current descriptions."""
+    store = Store.scratch(spark)
+    rebuild(store, data_dir)
+    catch_up(store, data_dir)
+    descriptions = ("disease_name", "specialization", "experience_band", "ward_name", "capacity")
+    return Star.stored(store.snapshot()).with_natural_keys(*descriptions)
+
+
 def publish_period_reports(
     spark: SparkSession, data_dir: str, start: str | None = "2023-02-15", end: str | None = "2023-11-14"
 ) -> DataFrame:

@@ -111,7 +111,7 @@ class Table:
     @property
     def quarantine(self) -> Table:
         """Where refused rows of this table are kept, each with the reason."""
-        return Table("quarantine", self.name, (*self.fields, Field("verdict", "string")))
+        return Table("quarantine", self.name, (*self.fields, Field("verdict", "string")), partitions=self.partitions)
 
 
 def _ddl(fields: tuple[Field, ...]) -> str:
@@ -281,6 +281,21 @@ ADMISSION_REQUEST = Table(
     feed=True,
 )
 
+
+def _lines(name: str, *carried: Table) -> tuple[Table, tuple[Table, ...]]:
+    """A table whose lines each carry a row of one of several others, in the columns of that row's own names."""
+    columns = {field.name: Field(field.name, field.type, nullable=True) for table in carried for field in table.fields}
+    return Table("feeds", name, (Field("line_id", "bigint"), Field("table_name", "string"), *columns.values())), carried
+
+
+# The two tables of a later delivery, and whose rows each one carries.
+LATER_TABLES = dict(
+    [
+        _lines("later_catalog", DISEASE, MEDICINE),
+        _lines("later_record", PATIENT, DOCTOR, WARD, VISIT, DIAGNOSIS, TREATMENT, BED_ALLOCATION, OUTCOME),
+    ]
+)
+
 DIM_DATE = Table(
     "dw",
     "dim_date",
@@ -416,6 +431,19 @@ UNMATCHED_ROW = Table(
     ),
     partitions=(_id_ranges("visit_id"),),
 )
+DELIVERY_VERDICT = Table(
+    "ops",
+    "delivery_verdict",
+    (
+        Field("delivery_id", "bigint"),
+        Field("table_name", "string"),
+        Field("row_key", "string"),
+        Field("verdict", "string"),
+        Field("retried", "boolean"),
+    ),
+    composite_key=("delivery_id", "table_name", "row_key"),
+    partitions=(_id_ranges("delivery_id"),),
+)
 UNREADABLE_ROW = Table(
     "quarantine",
     "csv_row",

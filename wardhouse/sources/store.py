@@ -101,7 +101,8 @@ class Snapshot:
         parts = []
         if folders:
             home = (self._root / table.database / table.name).path
-            layout = {"basePath": home} if table.partitions else {"recursiveFileLookup": True}
+            has_column_in_path = any(part.name in table.stored_columns for part in table.partitions)
+            layout = {"basePath": home} if has_column_in_path else {"recursiveFileLookup": True}
             paths = ((self._root / folder).path for folder in folders)
             parts.append(self.spark.read.schema(table.stored_ddl).options(**layout).parquet(*paths))
         if attached and (path := self._files_of(table).attached):
@@ -134,7 +135,7 @@ class Transaction(Snapshot):
         self._switch(table, [], self._write(table, conform(rows, table)))
 
     def append_or_divert(self, table: Table, rows: DataFrame, diverted: Column, other: Table) -> None:
-        """Append rows to ``table``, but the ``diverted`` ones to an unpartitioned ``other``, computing them only once."""
+        """Append rows to ``table``, but the ``diverted`` ones to an ``other`` with the same partitions or none."""
         folders = self._write(table, rows, F.when(diverted, "diverted").otherwise("kept"))
         for target, route in ((table, "kept"), (other, "diverted")):
             self._switch(target, [], [folder for folder in folders if folder.endswith(route)])

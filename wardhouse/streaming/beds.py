@@ -15,15 +15,21 @@ from pyspark.sql.streaming import StreamingQuery
 from wardhouse.functions.hospital import LONG_STAY_DAYS
 from wardhouse.operations import admissions, alerts, stays
 from wardhouse.plans.stay_changes import Effects, process_changes
+from wardhouse.plans.stay_intake import take_in_stays
 from wardhouse.sources.store import Transaction
 from wardhouse.streaming.feeds import Sink
 
 
 def alert_on_inserts(sink: Sink, new_stays: DataFrame, limit: int = LONG_STAY_DAYS) -> StreamingQuery:
-    """Log an alert for each arriving stay that is already longer than ``limit`` days."""
+    """Log an alert for each arriving stay that is already longer than ``limit`` days, without storing the stay."""
     return sink.start("long_stay_alerts", alerts.long_stays(new_stays, limit), alerts.log_alerts)
 
 
+def take_in(sink: Sink, new_stays: DataFrame) -> StreamingQuery:
+    """Store each arriving stay of a known patient and ward, alert if it is long and give it a bed if it is open."""
+    return sink.start("stay_intake", new_stays, take_in_stays)
+
+
 def follow_stays(sink: Sink, changes: DataFrame, effects: Effects = Effects.ALERTS | Effects.BOARD) -> StreamingQuery:
     """Keep the stored stays current, and with them whatever ``effects`` names.
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse import schema
 from wardhouse.operations.alerts import CROSSING_COLUMNS, STAY_ALERT_COLUMNS
-from wardhouse.operations.stays import current_stays
+from wardhouse.operations.stays import current_stays, ward_totals
 from wardhouse.plans.stay_changes import Effects
 from wardhouse.session import run_together
 from wardhouse.sources.store import Snapshot, Store
@@ -45,6 +45,14 @@ def stream_long_stay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read(schema.ALERT_LOG).select(*STAY_ALERT_COLUMNS)
 
 
+def stream_stay_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ward's stored stays, alerts and free beds once all stays have arrived in an empty store."""
+    store = _store_with(spark, data_dir, schema.PATIENT)
+    with store.transaction() as transaction:
+        transaction.truncate(schema.BED_ALLOCATION)
+    return ward_totals(_caught_up(store, data_dir, beds.take_in, schema.BED_ALLOCATION))
+
+
 def stream_long_stay_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as arriving changes take stays over 14 days."""
     return _stays_followed(spark, data_dir, Effects.ALERTS).read(schema.ALERT_LOG).select(*CROSSING_COLUMNS)

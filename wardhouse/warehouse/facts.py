@@ -119,8 +119,8 @@ class Star:
         """Only the facts of a period. Stored partitions of other months are not opened."""
         return replace(self, facts=self.facts.where(period.covers_key("date_id") & period.touches_month("month_id")))
 
-    def with_natural_keys(self) -> DataFrame:
-        keys = ("disease_code", "doctor_id", "ward_id")
+    def with_natural_keys(self, *descriptions: str) -> DataFrame:
+        keys = ("disease_code", "doctor_id", "ward_id", *descriptions)
         return self.dimensions.label(self.facts, *keys).select("date_id", *keys, *MEASURES)
 
     def labelled(self) -> DataFrame:
