@@ -70,5 +70,6 @@ def test_reformatted_items_odd_items_and_odd_rows(spark):
     assert counted((row.doc_id, row.n_items) for row in judged) == counted((key, int(key in (1, 2, 3))) for key, _ in dirty + clean)
     (leak,) = next(row.leaks for row in judged if row.doc_id == 1)
     assert (dirty[0][1][leak.start : leak.end], leak.similarity) == (quoted, 1)
-    assert counted(without_leaks(docs, items)) == counted(documents(spark, clean))
+    with_namesakes = docs.union(documents(spark, [(4, question), (None, question)]))
+    assert counted(without_leaks(with_namesakes, items)) == counted(documents(spark, clean))
     assert without_leaks(docs, benchmark(spark, [])).count() == without_leaks(docs, items.where("item_id > 1")).count() == docs.count()

@@ -11,16 +11,18 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import covered, distinct, is_among, offsets_of, ranges
 from wardhouse.llm.jaccard import Threshold
 from wardhouse.llm.simhash import HammingIndex, Votes
-from wardhouse.llm.tasks import Columns, map_texts, staged, valid_text, without
+from wardhouse.llm.tasks import Columns, map_texts, staged, valid_text, where_text
 from wardhouse.llm.words import Words
 from wardhouse.operators.frames import literal_rows, match, stack
 from wardhouse.operators.ordered import Timeline, sum_of
@@ -81,9 +83,23 @@ class ItemIndex:
             self._by_length[length] = members, HammingIndex(fingerprints, search.radius, search.blocks)
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
-        """For each text and each item that it holds, the most similar window."""
+        """For each row and each item that its text holds, the most similar window."""
         texts = _Weighted(batch["text"], self._span + 1)
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        best = self._best_windows(texts)
+        owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
+        similarities, starts, ends = np.array(list(best.values())).reshape(-1, 3).T
+        starts, ends = texts.words.character_spans(starts.astype(np.int64), ends.astype(np.int64))
+        ids = {"doc_id": batch["doc_id"].take(owners), "item_id": self._ids.take(items)}
+        return ids | {"start": starts, "end": ends, "similarity": similarities}
+
+    def is_clean(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text holds none of the items."""
+        holders = [text for text, _ in self._best_windows(_Weighted(texts, self._span + 1))]
+        return np.isin(np.arange(len(texts)), holders, invert=True)
+
+    def _best_windows(self, texts: _Weighted) -> dict[tuple[int, int], tuple[float, int, int]]:
+        """The similarity, start and end of the best verified window, by text and item."""
+        best = {}
         for text, item, found, length in self._candidates(texts):
             # A better window may lie beside one that was found, with its fingerprint just outside the radius.
             starts, first, last = [found], texts.words.offsets[text], texts.words.offsets[text + 1] - length
@@ -92,11 +108,7 @@ class ItemIndex:
                 if first <= start <= last and (similarity := self._verified(texts, start, item, length)) > so_far:
                     best[text, item] = similarity, start, start + length
                     starts += range(start - self._span, start + self._span + 1)
-        owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
-        similarities, starts, ends = np.array(list(best.values())).reshape(-1, 3).T
-        starts, ends = texts.words.character_spans(starts.astype(np.int64), ends.astype(np.int64))
-        ids = {"doc_id": batch["doc_id"].take(owners), "item_id": self._ids.take(items)}
-        return ids | {"start": starts, "end": ends, "similarity": similarities}
+        return best
 
     def _candidates(self, texts: _Weighted) -> Iterator[tuple[int, int, int, int]]:
         """The text, item, start and length of each window whose fingerprint is near that of an item.
@@ -144,6 +156,18 @@ def _positions(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return ranges(starts, ends - starts)
 
 
+def _indexes(benchmark: DataFrame, search: Search) -> Iterator[Broadcast[ItemIndex]]:
+    """The distinct items in blocks of at most ``pass_bytes`` plus one item, each indexed and broadcast."""
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).where("text IS NOT NULL").distinct()
+    in_one_line = Timeline.of(items.withColumn("block", F.lit(0)), ["block"], ["item_id", "text"])
+    placed = in_one_line.before(earlier=sum_of(F.octet_length("text"))).rows
+    items = staged(placed.withColumn("block", F.floor(F.col("earlier") / search.pass_bytes)))
+    for block in items.agg(F.collect_set("block")).first()[0]:
+        chosen = items.where(F.col("block") == block).select("item_id", "text").toArrow()
+        index = ItemIndex(*(column.combine_chunks() for column in chosen.columns), search)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """A row for each ``doc_id`` and ``item_id`` that it holds, with ``start``, ``end`` and ``similarity``.
 
@@ -153,19 +177,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     A null text holds nothing. An item with fewer than ``shingle_words`` words, or a null one, is no
     evidence and matches nothing. A repeated item counts once, and a repeated document each time.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
-    in_one_row = Timeline.of(items.withColumn("block", F.lit(0)), ["block"], ["item_id", "text"])
-    placed = in_one_row.before(earlier=sum_of(F.octet_length("text"))).rows
-    items = staged(placed.withColumn("block", F.floor(F.col("earlier") / search.pass_bytes)))
 
-    def leaks_of(block: int) -> DataFrame:
-        chosen = items.where(F.col("block") == block).select("item_id", "text").toArrow()
-        index = ItemIndex(*(column.combine_chunks() for column in chosen.columns), search)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        return map_texts(docs.select("doc_id", valid_text()), lambda batch: shared.value.leaks(batch), _LEAKS)
+    def leaks_of(index: Broadcast[ItemIndex]) -> DataFrame:
+        return map_texts(docs.select("doc_id", valid_text()), lambda batch: index.value.leaks(batch), _LEAKS)
 
-    blocks = items.agg(F.collect_set("block")).first()[0]
-    return stack([literal_rows(docs.sparkSession, [], _LEAKS).limit(0), *map(leaks_of, blocks)])
+    return stack([literal_rows(docs.sparkSession, [], _LEAKS).limit(0), *map(leaks_of, _indexes(benchmark, search))])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -186,5 +202,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are not ``contaminated``."""
-    return without(docs, staged(find_leaks(docs, benchmark, search)))
+    """Each row of ``docs``, unchanged, in whose own text ``find_leaks`` finds nothing."""
+
+    def cleaned(rows: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
+        return where_text(rows, lambda texts: index.value.is_clean(texts))
+
+    return reduce(cleaned, _indexes(benchmark, search), docs)

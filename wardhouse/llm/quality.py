@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import listed, run_heads, unpacked
-from wardhouse.llm.tasks import Columns, map_batches, map_texts, staged, without
+from wardhouse.llm.tasks import Columns, among, map_batches, map_texts, sparing, staged, where_text
 from wardhouse.llm.words import Words, in_range, is_space
+from wardhouse.operators.frames import is_small
 
 STATISTICS = (
     "words",
@@ -187,5 +188,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_rejects(docs: DataFrame, labels: DataFrame, pass_score: float = PASS_SCORE) -> DataFrame:
-    """The rows of ``docs``, unchanged, less those that share a ``doc_id`` with a text scoring under ``pass_score``."""
-    return without(docs, staged(score_documents(docs, labels).where(F.col("score") < pass_score)))
+    """Fit on the labelled documents and keep, unchanged, each row whose text reaches ``pass_score``.
+
+    The texts are measured a second time, which is cheaper than shuffling them to meet their scores.
+    """
+    with sparing(docs.sparkSession):
+        model = fit(measure(among(docs, labels) if is_small(labels) else docs), labels)
+    return where_text(docs, lambda texts: model.scores(text_statistics(texts)) >= pass_score)

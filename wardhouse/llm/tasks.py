@@ -75,6 +75,17 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: s
     return map_partitions(rows, lambda batches: map(work, slices(batches, column)), ddl)
 
 
+def where_text(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows, unchanged, whose ``text`` ``keeps`` approves. Only texts go to Python, and none is shuffled."""
+    ship_library(docs.sparkSession.sparkContext)
+
+    def approved(texts: pa.Array) -> pa.Array:
+        verdicts = (keeps(piece["text"]) for piece in slices([pa.record_batch({"text": texts})], "text"))
+        return pa.array(np.concatenate(list(verdicts)))
+
+    return docs.where(F.arrow_udf(approved, "boolean")(valid_text()))
+
+
 def valid_text() -> Column:
     """The ``text`` column with any bytes that are not UTF-8 replaced, for work that has to decode it."""
     return F.make_valid_utf8("text").alias("text")
@@ -115,15 +126,18 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``chosen``. Texts are shuffled only if the ids are many."""
+    """The rows of ``docs`` whose ``doc_id`` is in ``chosen``.
+
+    Texts are shuffled only if the ids are too many to broadcast and the table is not bucketed by id.
+    """
     return _by_id(docs, chosen, "semi")
 
 
 def without(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``among`` leaves out. In both, a null id equals a null id."""
+    """The rows of ``docs`` that ``among`` leaves out."""
     return _by_id(docs, chosen, "anti")
 
 
 def _by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     ids = keys_of(chosen, chosen["doc_id"].alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), how)
+    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], how)
