@@ -58,7 +58,9 @@ def spelled(text: str | list[str] | None) -> str | None:
 
 
 def words_of(text: str | list[str] | None) -> list[str]:
-    return re.findall(r"[^\x20\x09-\x0d]+", (spelled(text) or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    return re.findall(
+        r"[^\x20\x09-\x0d]+", (spelled(text) or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+    )
 
 
 def shingles_of(words: list[str], size: int) -> list[tuple[str, ...]]:
@@ -66,7 +68,9 @@ def shingles_of(words: list[str], size: int) -> list[tuple[str, ...]]:
 
 
 def sample(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def counted(rows: DataFrame | Iterable[tuple]) -> Counter:

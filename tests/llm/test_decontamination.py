@@ -29,7 +29,9 @@ def by_every_window(rows: list[tuple], items: list[tuple]) -> dict[tuple, float]
         for item_id, item in bags:
             if not item.keys().isdisjoint(tokens):
                 windows = map(Counter, shingles_of(tokens, item.total()))
-                if (best := max((weight(window & item) / weight(window | item) for window in windows), default=0)) >= 0.8:
+                if (
+                    best := max((weight(window & item) / weight(window | item) for window in windows), default=0)
+                ) >= 0.8:
                     found[doc_id, item_id] = best
     return found
 
@@ -45,31 +47,48 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius, bloc
 
 
 def test_the_sample_equals_a_comparison_of_every_window(spark, larger_sample_dir):
-    wanted = by_every_window(sample(larger_sample_dir, "documents", "doc_id", "text"), sample(larger_sample_dir, "benchmark", "item_id", "text"))
+    wanted = by_every_window(
+        sample(larger_sample_dir, "documents", "doc_id", "text"),
+        sample(larger_sample_dir, "benchmark", "item_id", "text"),
+    )
     judged = benchmark_contamination(spark, larger_sample_dir).collect()
-    assert wanted and {(row.doc_id, leak.item_id): leak.similarity for row in judged for leak in row.leaks} == pytest.approx(wanted)
+    assert wanted and {
+        (row.doc_id, leak.item_id): leak.similarity for row in judged for leak in row.leaks
+    } == pytest.approx(wanted)
     assert all(row.contaminated == bool(row.leaks) for row in judged)
 
 
 def test_edited_and_shortened_items_are_found_in_several_passes(cramped):
     items = [(key, prose(("item", key), 5 + 9 * key)) for key in range(12)]
-    passages = [variant for _, words in items for variant in (words, words[2:], words[:-6], edited(words, [len(words) // 2]), words[::-1])]
+    passages = [
+        variant
+        for _, words in items
+        for variant in (words, words[2:], words[:-6], edited(words, [len(words) // 2]), words[::-1])
+    ]
     rows = [(key, prose(key, key % 9) + passage + prose(-key, 10)) for key, passage in enumerate(passages)]
     leaks = find_leaks(documents(cramped, rows), benchmark(cramped, items), Search(pass_bytes=2000)).collect()
-    assert {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == pytest.approx(by_every_window(rows, items))
+    assert {
+        (leak.doc_id, leak.item_id): leak.similarity for leak in leaks
+    } == pytest.approx(by_every_window(rows, items))
 
 
 def test_reformatted_items_odd_items_and_odd_rows(spark):
     question = "Which of the rivers is the longest, and where does it rise?"
     quoted = "WHICH of the\nrivers is the longest — and where does it rise"
-    items = benchmark(spark, [(1, question), (1, question), (2, None), (3, ""), (4, "where does it"), (None, prose("unnamed", 9))])
+    items = benchmark(
+        spark, [(1, question), (1, question), (2, None), (3, ""), (4, "where does it"), (None, prose("unnamed", 9))]
+    )
     dirty = [(1, f"Déjà \U0001d4b1: “{quoted}”"), (2, [*prose("long", 120_000), question]), (3, prose("unnamed", 9))]
     clean = [(4, "Which of the rivers is the"), (5, "longest, and where does it rise?"), *odd_rows()]
     docs = documents(spark, dirty + clean).coalesce(1)
     judged = contamination(docs, items).collect()
-    assert counted((row.doc_id, row.n_items) for row in judged) == counted((key, int(key in (1, 2, 3))) for key, _ in dirty + clean)
+    assert counted((row.doc_id, row.n_items) for row in judged) == counted(
+        (key, int(key in (1, 2, 3))) for key, _ in dirty + clean
+    )
     (leak,) = next(row.leaks for row in judged if row.doc_id == 1)
     assert (dirty[0][1][leak.start : leak.end], leak.similarity) == (quoted, 1)
     with_namesakes = docs.union(documents(spark, [(4, question), (None, question)]))
     assert counted(without_leaks(with_namesakes, items)) == counted(documents(spark, clean))
-    assert without_leaks(docs, benchmark(spark, [])).count() == without_leaks(docs, items.where("item_id > 1")).count() == docs.count()
+    assert without_leaks(docs, benchmark(spark, [])).count() == without_leaks(
+        docs, items.where("item_id > 1")
+    ).count() == docs.count()

@@ -52,7 +52,13 @@ def test_the_sample_equals_a_comparison_of_texts(spark, larger_sample_dir):
 
 
 def test_odd_rows_and_a_mass_of_copies(cramped):
-    rows = [*odd_rows(), *((key, "copy") for key in range(8800, 9400) if key // 10 != 900), (1, "Copy"), (2, "copy "), (None, "copy")]
+    rows = [
+        *odd_rows(),
+        *((key, "copy") for key in range(8800, 9400) if key // 10 != 900),
+        (1, "Copy"),
+        (2, "copy "),
+        (None, "copy"),
+    ]
     assert counted(exact_duplicates(documents(cramped, rows)).drop("text")) == counted(by_comparing_texts(rows))
 
 
@@ -72,7 +78,9 @@ def test_an_index_grows_forgets_and_sees_through_a_false_hit(spark, output):
     leaving = [(12, "text 0"), (7, "text 7"), (7, "text 7"), (99, "text 8"), (98, "never there")]
     grown.delete(documents(spark, leaving)).save(output)
     shrunk = DigestIndex.load(output)
-    assert filter_of(shrunk).may_hold(keys_of(["text 0", "text 7", "text 8", impostor])).tolist() == [True, False, True, True]
+    assert filter_of(shrunk).may_hold(
+        keys_of(["text 0", "text 7", "text 8", impostor])
+    ).tolist() == [True, False, True, True]
 
     third = [(30, "text 7"), (-1, "text 0")]
     live = [row for row in first + second + third if row not in leaving]

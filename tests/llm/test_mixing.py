@@ -26,7 +26,9 @@ def targets_by_resharing(sizes: Counter) -> dict:
 
 
 def check_plan(plan: list, rows: list[tuple]) -> None:
-    assert counted((row.doc_id, row["size"], row.source) for row in plan) == counted((key, len(words_of(text)), source) for key, text, source in rows)
+    assert counted((row.doc_id, row["size"], row.source) for row in plan) == counted(
+        (key, len(words_of(text)), source) for key, text, source in rows
+    )
     sizes, taken = Counter(), Counter()
     for row in plan:
         sizes[row.source] += row["size"]
@@ -48,7 +50,10 @@ def lopsided() -> list[tuple]:
 
 
 def test_the_sample_meets_every_budget(spark, larger_sample_dir):
-    check_plan(source_mix(spark, larger_sample_dir).collect(), sample(larger_sample_dir, "documents", "doc_id", "text", "source"))
+    check_plan(
+        source_mix(spark, larger_sample_dir).collect(),
+        sample(larger_sample_dir, "documents", "doc_id", "text", "source"),
+    )
 
 
 def test_the_mix_is_its_plan_and_does_not_depend_on_the_order_of_rows(cramped):
@@ -71,7 +76,9 @@ def test_the_mix_is_its_plan_and_does_not_depend_on_the_order_of_rows(cramped):
 def test_a_seed_changes_the_choice_and_an_unnamed_source_gives_nothing(spark):
     docs = documents(spark, [(key, "two words", "named" if key < 50 else "other") for key in range(100)])
     mix = Mix(named_weights({"named": 1}), total=0.25)
-    first, second = ({row.doc_id for row in each.plan(docs).where("taken > 0").collect()} for each in (mix, replace(mix, seed=1)))
+    first, second = (
+        {row.doc_id for row in each.plan(docs).where("taken > 0").collect()} for each in (mix, replace(mix, seed=1))
+    )
     assert len(first) == len(second) == 25 and first != second and max(first | second) < 50
 
 

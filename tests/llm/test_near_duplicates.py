@@ -52,7 +52,9 @@ def test_the_threshold_is_exact_links_chain_and_odd_rows_have_a_result(spark):
     ]
     found = near_duplicates(documents(spark, rows)).collect()
     assert counted(found) == counted(by_all_pairs(rows, 5, 80))
-    assert {row.doc_id: row.component_id for row in found if not row.kept} == {2: 1, 31: 30} | dict.fromkeys(range(16, 21), 15)
+    assert {
+        row.doc_id: row.component_id for row in found if not row.kept
+    } == {2: 1, 31: 30} | dict.fromkeys(range(16, 21), 15)
 
 
 def test_no_link_is_lost_in_a_crowd(cramped, monkeypatch):
@@ -68,7 +70,9 @@ def test_no_link_is_lost_in_a_crowd(cramped, monkeypatch):
 
 
 def test_documents_that_only_share_boilerplate_are_never_paired(spark):
-    sets = spark.range(300).selectExpr("id AS doc_id", "concat(sequence(-100L, -1L), sequence(id * 20, id * 20 + 14)) AS shingles")
+    sets = spark.range(300).selectExpr(
+        "id AS doc_id", "concat(sequence(-100L, -1L), sequence(id * 20, id * 20 + 14)) AS shingles"
+    )
     entries = jaccard.prefixes(sets, Threshold.of(0.8)).selectExpr("*", "doc_id AS component")
     assert entries.count() > 0 and jaccard.remaining_pairs(entries, Threshold.of(0.8)).isEmpty()
 
@@ -78,8 +82,13 @@ def test_a_sparse_region_is_one_leaf_and_a_crowded_one_is_followed_down(spark):
     rows = [(key, np.array([0, *map(int, path)], np.uint16).tobytes()) for key, path in enumerate(paths)]
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
-    entries = Forest(1, min_depth=1, max_depth=3, leaf_size=3).neighbours(session.createDataFrame(rows, "doc_id long, labels binary"))
-    found = {row.doc_id: (row.region is not None, dict(zip(row.neighbours, row.depths, strict=True))) for row in entries.collect()}
+    entries = Forest(1, min_depth=1, max_depth=3, leaf_size=3).neighbours(
+        session.createDataFrame(rows, "doc_id long, labels binary")
+    )
+    found = {
+        row.doc_id: (row.region is not None, dict(zip(row.neighbours, row.depths, strict=True)))
+        for row in entries.collect()
+    }
     assert found == {
         0: (True, {}),
         1: (False, {2: 1, 3: 1}),
@@ -95,7 +104,9 @@ def test_a_sparse_region_is_one_leaf_and_a_crowded_one_is_followed_down(spark):
 
 def test_min_hashes_agree_as_often_as_sets_overlap():
     members = np.random.default_rng(0).integers(2**64, size=(200, 100), dtype=np.uint64)
-    first, second = (Forest(10).labels(part.ravel(), np.arange(201) * 90) for part in (members[:, :90], members[:, 10:]))
+    first, second = (
+        Forest(10).labels(part.ravel(), np.arange(201) * 90) for part in (members[:, :90], members[:, 10:])
+    )
     agree = first[:, :, 1:] == second[:, :, 1:]
     assert agree.mean() == pytest.approx(0.8, abs=0.01)
     assert agree[:, :, :5].all(axis=2).mean() == pytest.approx(0.8**5, abs=0.03)

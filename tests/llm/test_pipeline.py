@@ -32,26 +32,52 @@ def stage_results(spark, docs, data_dir: str) -> list[list]:
 
 
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, larger_sample_dir, encode):
-    good, distinct, clean, mixed, encoded = stage_results(spark, queries.read(spark, larger_sample_dir, "documents"), larger_sample_dir)
+    good, distinct, clean, mixed, encoded = stage_results(
+        spark, queries.read(spark, larger_sample_dir, "documents"), larger_sample_dir
+    )
 
     kept = {row.doc_id for row in good}
-    verdicts = Counter((label, doc_id in kept) for doc_id, label in sample(larger_sample_dir, "labels", "doc_id", "quality"))
+    verdicts = Counter(
+        (label, doc_id in kept) for doc_id, label in sample(larger_sample_dir, "labels", "doc_id", "quality")
+    )
     assert verdicts[1, True] > 50 * verdicts[1, False] and verdicts[0, False] > 10 * verdicts[0, True]
 
     firsts = {group[2] for group in by_all_pairs([row[:2] for row in good], 5, 80)}
     assert len(distinct) < len(good) and counted(distinct) == counted(row for row in good if row.doc_id in firsts)
 
-    leaks = dict(by_every_window([row[:2] for row in distinct], sample(larger_sample_dir, "benchmark", "item_id", "text")).keys())
+    leaks = dict(
+        by_every_window([row[:2] for row in distinct], sample(larger_sample_dir, "benchmark", "item_id", "text")).keys()
+    )
     assert leaks and counted(clean) == counted(row for row in distinct if row.doc_id not in leaks)
 
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (clean, mixed))
-    assert after == pytest.approx(1.5 * before, abs=10) and {row.doc_id for row in mixed} <= {row.doc_id for row in clean}
+    assert after == pytest.approx(1.5 * before, abs=10) and {row.doc_id for row in mixed} <= {
+        row.doc_id for row in clean
+    }
 
-    assert counted((row.doc_id, row.n_tokens) for row in encoded) == counted((row.doc_id, len(encode(row.text)) + 1) for row in mixed)
+    assert counted((row.doc_id, row.n_tokens) for row in encoded) == counted(
+        (row.doc_id, len(encode(row.text)) + 1) for row in mixed
+    )
     encoded.sort(key=lambda row: (row.doc_id, row.start))
     assert [row.start for row in encoded] == list(accumulate((row.n_tokens for row in encoded[:-1]), initial=0))
 
 
+def test_a_build_that_stopped_goes_on_and_keeps_the_shards_of_a_whole_run(spark, sample_dir, output, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def stopping_at(*names: str) -> list[tuple]:
+        return [(name, stop if name in names else stage) for name, stage in stages]
+
+    stages, wanted = corpus_pipeline.STAGES, counted(corpus_pipeline.run(spark, sample_dir))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping_at("decontamination"))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(sample_dir, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping_at("quality", "near_duplicates"))
+    kept = corpus_pipeline.build(sample_dir, output).documents()
+    assert counted(kept.selectExpr("doc_id", "start", "n_tokens", "crc32(ids)")) == wanted
+
+
 def test_odd_rows_and_extra_columns_pass_every_stage(spark, empty_corpus):
     sizes = [len(rows) for rows in stage_results(spark, documents(spark, odd_rows()), empty_corpus)]
     assert sizes[:3] == [9, 8, 8] and 5 < sizes[3] == sizes[4] <= 10

@@ -28,7 +28,9 @@ def test_scores_equal_the_textbook_posterior_with_shrunk_covariances():
     everything, own = np.vstack(classes), [np.cov(points.T, bias=True) for points in classes]
     weights = []
     for points, covariance in zip(classes, own, strict=True):
-        shrunk = 0.9 * (0.7 * covariance + 0.3 * (0.4 * own[0] + 0.6 * own[1])) + 0.1 * np.diag(everything.var(0) + 1e-4)
+        shrunk = 0.9 * (
+            0.7 * covariance + 0.3 * (0.4 * own[0] + 0.6 * own[1])
+        ) + 0.1 * np.diag(everything.var(0) + 1e-4)
         gaps = everything - points.mean(0)
         distances = np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(shrunk), gaps)
         weights.append((len(points) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(shrunk)))
@@ -49,7 +51,9 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, larger_sample_di
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        assert np.mean(
+            [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        ) > 0.9
 
     held_out = {row.doc_id for row in scored if row.held_out}
     flipped = {"doc_id": list(labels), "quality": [label ^ (doc_id in held_out) for doc_id, label in labels.items()]}
@@ -61,7 +65,9 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, larger_sample_di
 
 def test_junk_goes_and_odd_rows_are_scored(spark):
     rows = [(key, prose(key, 60 + key) if key % 3 else [f"{word}$$$" for word in prose(key, 80)]) for key in range(90)]
-    labels = spark.createDataFrame([*((key, int(key % 3 > 0)) for key in range(60)), (1, 1), (70, None), (None, 0)], LABELS)
+    labels = spark.createDataFrame(
+        [*((key, int(key % 3 > 0)) for key in range(60)), (1, 1), (70, None), (None, 0)], LABELS
+    )
     docs = documents(spark, rows)
     assert counted(without_rejects(docs, labels)) == counted(docs.where("doc_id % 3 > 0"))
 
@@ -72,5 +78,7 @@ def test_junk_goes_and_odd_rows_are_scored(spark):
 
 @pytest.mark.parametrize(("labels", "prior"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, prior):
-    scores = score_documents(documents(spark, [(1, "a b"), (2, None), (3, "###")]), spark.createDataFrame(labels, LABELS))
+    scores = score_documents(
+        documents(spark, [(1, "a b"), (2, None), (3, "###")]), spark.createDataFrame(labels, LABELS)
+    )
     assert [row.score for row in scores.collect()] == pytest.approx([prior] * 3)

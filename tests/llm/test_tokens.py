@@ -23,7 +23,15 @@ from wardhouse.llm.tokenizing import Vocabulary
 from wardhouse.llm.wavelet import WaveletMatrix
 from wardhouse.sources.folder import Folder
 
-PIECES = [*"aB7é.,'\n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u205f\u3000\U0001d4b1", " ", "  ", "the", "'s", "...", "<|endoftext|>"]
+PIECES = [
+    *"aB7é.,'\n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u205f\u3000\U0001d4b1",
+    " ",
+    "  ",
+    "the",
+    "'s",
+    "...",
+    "<|endoftext|>",
+]
 
 
 @settings(deadline=None, max_examples=400)
@@ -41,7 +49,9 @@ def test_a_tokenizer_that_rewrites_its_input_gets_whole_texts():
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [encoding.ids for encoding in wanted]
 
 
-@pytest.mark.parametrize(("length", "largest"), [(1, 0), (511, 1), (512, 5), (1024, 300), (3001, 50_256), (700, 2**32 - 1)])
+@pytest.mark.parametrize(
+    ("length", "largest"), [(1, 0), (511, 1), (512, 5), (1024, 300), (3001, 50_256), (700, 2**32 - 1)]
+)
 def test_a_wavelet_matrix_answers_like_the_plain_array(length, largest):
     chance = np.random.default_rng(length)
     values = chance.choice(np.append(chance.integers(largest + 1, size=9), largest), length)
@@ -76,7 +86,11 @@ def test_shards_of_odd_rows_can_be_read_indexed_counted_and_searched(cramped, tm
     tokens = [(doc_id, *placed) for doc_id, text in in_order for placed in enumerate([*encode(text), 70_000])]
     tokens = [(position, *token) for position, token in enumerate(tokens)]
     read = sorted(shards.documents().collect(), key=lambda row: row.start)
-    assert [(row.start + offset, row.doc_id, offset, token) for row in read for offset, token in enumerate(np.frombuffer(row.ids, "<u4").tolist())] == tokens
+    assert [
+        (row.start + offset, row.doc_id, offset, token)
+        for row in read
+        for offset, token in enumerate(np.frombuffer(row.ids, "<u4").tolist())
+    ] == tokens
 
     start = read[40].start + 3
     assert counted(shards.tokens_between(start, start + 6000)) == counted(tokens[start : start + 6000])
@@ -104,7 +118,12 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, output, vocabulary,
         return len(rows), sum(len(encode(row[1])) for row in rows), sum(len((row[1] or "").encode()) for row in rows)
 
     version = vocabulary.version
-    wanted = {(None, None, version): odd, ("web", "en", version): [web], ("web", "de", version): [moved], ("web", "en", "next"): [web]}
+    wanted = {
+        (None, None, version): odd,
+        ("web", "en", version): [web],
+        ("web", "de", version): [moved],
+        ("web", "en", "next"): [web],
+    }
     assert counted(totals.read()) == counted((*key, *total(rows)) for key, rows in wanted.items())
     rollups = counted(totals.rollups())
     assert rollups["web", None, version, "source", *total([web, moved])] == 1
@@ -126,5 +145,7 @@ def test_a_commit_that_stops_midway_counts_once_when_it_is_run_again(spark, outp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "publish_text", publish_or_die)
         totals.commit("second", change)
-    assert [totals.commit(batch_id, change) for batch_id in ("first", "second", "second", "first")] == [False, True, False, False]
+    assert [
+        totals.commit(batch_id, change) for batch_id in ("first", "second", "second", "first")
+    ] == [False, True, False, False]
     assert counted(totals.read()) == counted([("web", "en", "v", 2, 10, 0)])

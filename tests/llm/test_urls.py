@@ -41,9 +41,13 @@ def test_rules_come_first_and_the_longest_wins(spark):
         "example.net/": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    listed = pages(spark, ["http://example.org/fr/listed", "http://example.org/listed", "http://example.org/listed/", None, ""])
+    listed = pages(
+        spark, ["http://example.org/fr/listed", "http://example.org/listed", "http://example.org/listed/", None, ""]
+    )
     judged = judge_urls(pages(spark, wanted).union(pages(spark, wanted)), BlockList.of(listed), RULES)
-    assert counted(judged.drop("canonical_url", "listed")) == counted([(key, *row) for key, row in enumerate(wanted.values())] * 2)
+    assert counted(judged.drop("canonical_url", "listed")) == counted(
+        [(key, *row) for key, row in enumerate(wanted.values())] * 2
+    )
 
 
 def test_the_filter_has_few_false_hits_and_no_misses_whether_or_not_it_is_broadcast(cramped, monkeypatch):
@@ -61,7 +65,9 @@ def test_the_filter_has_few_false_hits_and_no_misses_whether_or_not_it_is_broadc
 def test_the_exact_join_removes_every_false_hit_of_an_overfull_filter(spark):
     everything = pages(spark, [f"http://example.com/{key}" for key in range(3000)])
     judged = judge_urls(everything, BlockList.of(everything.where("page_id < 1000"), bits_per_url=1))
-    assert counted(judged.select("page_id", "verdict")) == counted((key, BLOCK if key < 1000 else ALLOW) for key in range(3000))
+    assert counted(judged.select("page_id", "verdict")) == counted(
+        (key, BLOCK if key < 1000 else ALLOW) for key in range(3000)
+    )
 
 
 def test_no_pages_and_no_list(spark):

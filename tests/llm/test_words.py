@@ -44,7 +44,9 @@ def test_covered_stretches_equal_a_count_at_every_place(intervals, times):
 
 
 def test_recut_batches_lose_no_row_and_split_no_group():
-    rows = pa.record_batch({"key": [1, 1, 1, 1, 1, 2, 3, 3], "text": ["abc", None, "", "x" * 50, "de", "f", "ghij", "k"]})
+    rows = pa.record_batch(
+        {"key": [1, 1, 1, 1, 1, 2, 3, 3], "text": ["abc", None, "", "x" * 50, "de", "f", "ghij", "k"]}
+    )
     assert pa.concat_batches(list(slices([rows], "text", 4))) == rows
     recut = whole_groups((rows.slice(start, 2) for start in range(0, 8, 2)), "key")
     assert [batch["key"].to_pylist() for batch in recut] == [[1] * 5, [2], [3, 3]]

@@ -32,7 +32,8 @@ def compact_windows(
         lefts, rights = subtrees.T
         least = np.minimum.reduceat(ranks[: rights[-1] + 1], subtrees.ravel())[::2]
         centres = lefts - places[lefts] + least.astype(np.uint32) * np.uint32(_UNSCRAMBLE)
-        windows.append(np.stack([centres, np.maximum(lefts, centres - width + 1), np.minimum(centres, rights - width) + 1]))
+        firsts, lasts = np.maximum(lefts, centres - width + 1), np.minimum(centres, rights - width)
+        windows.append(np.stack([centres, firsts, lasts + 1]))
         subtrees = np.column_stack([lefts, centres, centres + 1, rights]).reshape(-1, 2)
     return np.hstack(windows)
 

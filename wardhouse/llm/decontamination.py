@@ -58,7 +58,8 @@ class _Weighted:
 
 def _bag(shingles: np.ndarray, weights: np.ndarray, start: int, count: int) -> Counter[int]:
     bag: Counter[int] = Counter()
-    for shingle, weight in zip(*(values[start : start + count].tolist() for values in (shingles, weights)), strict=True):
+    stretch = slice(start, start + count)
+    for shingle, weight in zip(shingles[stretch].tolist(), weights[stretch].tolist(), strict=True):
         bag[shingle] += weight
     return bag
 

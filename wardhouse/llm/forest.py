@@ -52,10 +52,11 @@ class Forest:
         cut a region of any size into ordinary pieces, so one at the edge of a piece is named too.
         """
         width = 2 * (1 + self.max_depth)
-        trees = F.transform(F.sequence(F.lit(0), F.lit(self.trees - 1)), lambda t: F.substring("labels", t * width + 1, width))
+        trees = F.array(*(F.substring("labels", tree * width + 1, width) for tree in range(self.trees)))
         entries = labelled.select(F.explode(trees).alias("label"), "doc_id")
         ordered = entries.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-        return map_batches(ordered, self._beside, "doc_id long, region long, neighbours array<long>, depths array<long>")
+        ddl = "doc_id long, region long, neighbours array<long>, depths array<long>"
+        return map_batches(ordered, self._beside, ddl)
 
     def _beside(self, batch: pa.RecordBatch) -> Columns:
         ids, size = batch["doc_id"].to_numpy(), batch.num_rows

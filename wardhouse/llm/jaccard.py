@@ -40,24 +40,27 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFr
     """The ``src``-``dst`` pairs whose whole sets of ``shingles`` reach the threshold."""
     for end in ("src", "dst"):
         pairs = match(pairs, sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set")), [end])
-    sizes = (F.size(members).cast("long") for members in (F.array_intersect("src_set", "dst_set"), "src_set", "dst_set"))
-    return pairs.where(threshold.is_reached(*sizes)).select("src", "dst")
+    compared = F.array_intersect("src_set", "dst_set"), "src_set", "dst_set"
+    return pairs.where(threshold.is_reached(*map(_size, compared))).select("src", "dst")
 
 
 def prefixes(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each ``shingle`` that may be the first that a ``doc_id`` shares with a similar set, with ``size`` and ``left``."""
-    members = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    """Each ``shingle`` that may be the first that a ``doc_id`` shares with a similar set.
+
+    ``size`` is that of the whole set, and ``left`` counts its shingles from this one on.
+    """
+    members = sets.select("doc_id", _size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = members.groupBy("shingle").count().where("count > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared")
     ordered = match(members, shared, ["shingle"]).groupBy("doc_id", "size").agg(rarest_first)
     needed = F.expr(f"({threshold.part} * size + {threshold.whole - 1}) div {threshold.whole}")
     prefix = F.slice("shared", 1, F.greatest(F.lit(0), F.size("shared") - needed + 1).cast("int"))
-    placed = ordered.select("doc_id", "size", F.size("shared").alias("left"), F.posexplode(prefix).alias("at", "shingle"))
-    return placed.select("shingle", "doc_id", "size", (F.col("left") - F.col("at")).cast("long").alias("left"))
+    placed = ordered.select("doc_id", "size", _size("shared").alias("n"), F.posexplode(prefix).alias("at", "shingle"))
+    return placed.select("shingle", "doc_id", "size", (F.col("n") - F.col("at")).alias("left"))
 
 
 def pairs_with_hubs(entries: DataFrame, threshold: Threshold) -> DataFrame:
-    """Pair each of the ``prefixes``, given with its ``component``, with the entry of its shingle that fits most others."""
+    """Pair each of the ``prefixes``, given with its ``component``, with its shingle's best-fitting entry."""
     return _open_pairs(match(entries, _hubs(entries, threshold), ["shingle"]), threshold)
 
 
@@ -75,6 +78,10 @@ def remaining_pairs(entries: DataFrame, threshold: Threshold) -> DataFrame:
     return _open_pairs(seeking.join(sought, ["shingle", "block"]), threshold)
 
 
+def _size(members: Column | str) -> Column:
+    return F.size(members).cast("long")
+
+
 def _entry() -> Column:
     return F.struct("doc_id", "size", "left", "component")
 

@@ -86,7 +86,8 @@ class Mix:
         cut = F.max(F.when(F.col("extra") > 0, F.struct("place", "left", "size"))).alias("cut")
         cuts = lookup_table(self._placed(docs).groupBy("source", "epochs").agg(cut))
         worded = docs.where(F.col("text").rlike(f"[^{_SPACE}]"))
-        rows = match(worded.select(F.struct("*").alias("row"), "source", self._place().alias("place")), cuts, ["source"])
+        placed = worded.select(F.struct("*").alias("row"), "source", self._place().alias("place"))
+        rows = match(placed, cuts, ["source"])
 
         def copies(count: Column) -> Column:
             return F.inline(F.array_repeat("row", count.cast("int")))
@@ -108,7 +109,8 @@ class Mix:
         """Each row with its source's whole ``epochs`` and the ``extra`` words that it gives beyond them."""
         sizes = written(docs.select("source", self._place().alias("place"), word_count(F.col("text")).alias("size")))
         sources = written(self.weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
-        budgets = sources.withColumn("target", self._target(sources)).withColumn("budget", F.round("target").cast("long"))
+        budgets = sources.withColumn("target", self._target(sources))
+        budgets = budgets.withColumn("budget", F.round("target").cast("long"))
         budgets = budgets.withColumn("epochs", F.expr("budget div greatest(source_size, 1)"))
         ordered = Timeline.of(sizes, ["source"], ["place.key", "place.doc_id"]).before(earlier=sum_of(F.col("size")))
         left = F.col("budget") - F.col("epochs") * F.col("source_size") - F.col("earlier")

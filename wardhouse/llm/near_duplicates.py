@@ -124,7 +124,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Each linked ``doc_id`` with its ``component``. Tasks first shrink their own links to stars, which saves passes."""
+    """Each linked ``doc_id`` with its ``component``. Tasks first shrink their own links to stars, to save passes."""
     tasks = max(1, math.ceil(links.count() / _LINKS_PER_TASK))
     stars = map_partitions(links.repartition(tasks), _stars, "src long, dst long")
     return staged(connected_components(stars).toDF("doc_id", "component"))

@@ -52,7 +52,9 @@ ENCODINGS = (
     Encoding("base64url", "[A-Za-z0-9_-]+", (ascii_uppercase, ascii_lowercase, digits + "-_")),
     Encoding("base64 of both kinds", "[A-Za-z0-9+/_-]+", (ascii_uppercase, ascii_lowercase, digits + "+/-_")),
 )
-TESTS = ("p_symbols", "p_kinds", "p_runs", "p_serial")
+# Each test's normal score, and on how many sides it can be too far out.
+_SIDES = {"symbols": 1, "kinds": 1, "runs": 2, "serial": 2}
+TESTS = tuple(f"p_{score}" for score in _SIDES)
 
 # The coefficients of formula 26.2.17 in Abramowitz and Stegun's handbook, for the tail of the normal distribution.
 _TAIL_SCALE = 0.2316419
@@ -86,12 +88,20 @@ def with_p_values(rows: DataFrame) -> DataFrame:
     runs = (alike - (n - 1) * two) / F.sqrt((n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two**2))
 
     middle, pairs = (k - 1) / 2, F.length(token) - 1
-    products = F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda a, b: (a - middle) * (b - middle))
+    neighbours = F.slice(values, 1, pairs), F.slice(values, 2, pairs)
+    products = F.zip_with(*neighbours, lambda first, second: (first - middle) * (second - middle))
     serial = _total(products) / F.sqrt(n - 1) / ((k**2 - 1) / 12)
 
-    scores = (_as_normal(by_symbol, k - 1), _as_normal(by_kind, F.size(code["shares"]) - 1), F.abs(runs), F.abs(serial))
-    scored = decoded.select(*rows.columns, code["name"].alias("encoding"), *(score.alias(test) for score, test in zip(scores, TESTS, strict=True)))
-    tested = scored.withColumns({test: sides * _above(F.col(test)) for test, sides in zip(TESTS, (1, 1, 2, 2), strict=True)})
+    scored = decoded.select(
+        *rows.columns,
+        code["name"].alias("encoding"),
+        _as_normal(by_symbol, k - 1).alias("symbols"),
+        _as_normal(by_kind, F.size(code["shares"]) - 1).alias("kinds"),
+        F.abs(runs).alias("runs"),
+        F.abs(serial).alias("serial"),
+    )
+    tails = {f"p_{score}": sides * _above(F.col(score)) for score, sides in _SIDES.items()}
+    tested = scored.withColumns(tails).drop(*_SIDES)
     return tested.withColumn("p_value", F.least(F.lit(1.0), len(TESTS) * F.least(*TESTS)))
 
 

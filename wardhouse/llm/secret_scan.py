@@ -73,9 +73,9 @@ def find_secrets(
     tested = written(with_p_values(unexplained).withColumn("length", F.length("token")).drop("token"))
     secrets = stack([spans.where(is_known).drop("token"), passing(tested, false_discovery)])
 
-    kinds = F.lit([*(shape.kind for shape in shapes), RANDOM])
-    ordered = F.sort_array(F.collect_list(F.struct("start", "shape", "end")))
-    named = F.transform(ordered, lambda s: F.struct(kinds[s["shape"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    kind = F.lit([*(shape.kind for shape in shapes), RANDOM])[F.col("shape")]
+    secret = F.struct(kind.alias("kind"), "start", "end").alias("secret")
+    named = F.sort_array(F.collect_list(F.struct("start", "shape", secret)))["secret"]
     found = match(texts.drop("text"), secrets.groupBy(*_DOCUMENT).agg(named.alias("secrets")), _DOCUMENT, "left")
     return found.select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
@@ -86,7 +86,8 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     def step(state: Column, secret: Column) -> Column:
         kept = F.substring(text, (state["done"] + 1).cast("int"), (secret["start"] - state["done"]).cast("int"))
         more = F.when(secret["start"] >= state["done"], F.concat(kept, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(state["text"], more).alias("text"), F.greatest(state["done"], secret["end"]).alias("done"))
+        done = F.greatest(state["done"], secret["end"])
+        return F.struct(F.concat(state["text"], more).alias("text"), done.alias("done"))
 
     def finish(state: Column) -> Column:
         return F.concat(state["text"], F.substr(text, (state["done"] + 1).cast("int")))
@@ -97,8 +98,12 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 def _spans(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """Each document's tokens of each ``shape``. Only the matches are shuffled, to add up their places."""
     by_shape = F.posexplode(F.array(*(shape.matches(F.col("text")) for shape in shapes))).alias("shape", "matches")
-    matches = texts.select(*_DOCUMENT, by_shape).select(*_DOCUMENT, "shape", F.posexplode("matches").alias("turn", "it"))
-    matches = matches.select(*_DOCUMENT, "shape", "turn", "it.*").distinct()
+    matches = (
+        texts.select(*_DOCUMENT, by_shape)
+        .select(*_DOCUMENT, "shape", F.posexplode("matches").alias("turn", "match"))
+        .select(*_DOCUMENT, "shape", "turn", "match.*")
+        .distinct()
+    )
     placed = matches.withColumn("end", F.sum("advance").over(Window.partitionBy(*_DOCUMENT, "shape").orderBy("turn")))
     long_enough = placed.where(F.length("token") >= F.lit([shape.min_length for shape in shapes])[F.col("shape")])
     return long_enough.select(*_DOCUMENT, "shape", (F.col("end") - F.length("token")).alias("start"), "end", "token")

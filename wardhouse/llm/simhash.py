@@ -1,4 +1,4 @@
-"""SimHash fingerprints (Charikar, 2002) and multi-index search by Hamming distance (Norouzi, Punjani and Fleet, 2012)."""
+"""SimHash fingerprints (Charikar, 2002) and multi-index search by Hamming distance (Norouzi et al., 2012)."""
 
 from __future__ import annotations
 

@@ -56,8 +56,8 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
-    amounts = (F.lit(1), or_zero(F.col("n_tokens")), or_zero(F.col("n_bytes")))
-    return counts.select(*KEYS, *((sign * a).cast("long").alias(name) for name, a in zip(MEASURES, amounts, strict=True)))
+    amounts = ((sign * or_zero(name)).cast("long").alias(name) for name in MEASURES)
+    return counts.withColumn("n_documents", F.lit(1)).select(*KEYS, *amounts)
 
 
 @dataclass(frozen=True)

@@ -84,7 +84,7 @@ class BlockList:
 
 
 def judge_urls(pages: DataFrame, block_list: BlockList, rules: Sequence[Rule] = ()) -> DataFrame:
-    """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and whether it is ``listed``.
+    """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed``.
 
     The longest rule that fits decides, and of equally long ones the first. Without one a listed URL is
     blocked and any other allowed. A null URL, or one without ``://``, has an empty host and path and

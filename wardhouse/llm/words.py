@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardhouse.llm.arrays import GOLDEN, distinct, mixed, offsets_of, ranges, unpacked
+from wardhouse.llm.arrays import GOLDEN, distinct, mixed, ranges, unpacked
 
 
 def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
