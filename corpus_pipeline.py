@@ -2,18 +2,27 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and
 the benchmark. All but the last return the columns of ``docs``.
+
+    spark-submit corpus_pipeline.py --input CORPUS --output FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.decontamination import without_leaks
 from wardhouse.llm.near_duplicates import without_near_duplicates
 from wardhouse.llm.quality import without_rejects
-from wardhouse.llm.queries import TRAINING_MIX, read, shard_digests, training_labels
-from wardhouse.llm.tasks import staged
+from wardhouse.llm.queries import END_ID, TRAINING_MIX, read, shard_digests, training_labels
+from wardhouse.llm.tasks import sparing, staged
+from wardhouse.llm.token_shards import TokenShards
+from wardhouse.llm.tokenizing import Vocabulary
+from wardhouse.session import build_session
+from wardhouse.sources.editions import current_edition, new_edition
+from wardhouse.sources.folder import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +65,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(sf_dir: str, output: Folder) -> TokenShards:
+    """Like ``run``, but keep each stage's documents and the shards in a folder of its name under ``output``.
+
+    Stages that are complete there are not run again, so a build that stopped goes on where it was.
+    """
+    spark = output.spark
+    docs, (*text_stages, (last_name, _)) = read(spark, sf_dir, "documents"), STAGES
+    for name, stage in text_stages:
+        if not _is_complete(output / name):
+            with new_edition(output / name) as edition, sparing(spark):
+                stage(spark, docs, sf_dir).write.parquet(edition.path)
+        docs = spark.read.parquet(current_edition(output / name).path)
+    if not _is_complete(output / last_name):
+        TokenShards.write(docs, output / last_name, Vocabulary.from_file(), END_ID)
+    return TokenShards.open(output / last_name)
+
+
+def _is_complete(stage_output: Folder) -> bool:
+    return current_edition(stage_output) != stage_output
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, mix and encode a corpus.")
+    parser.add_argument("--input", required=True, help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a build to be continued")
+    given = parser.parse_args()
+    build(given.input, Folder(build_session(), given.output))
