@@ -41,7 +41,12 @@ def row_of(table: schema.Table, id_range: int, serial: int) -> tuple:
         (beds.alert_on_inserts, [schema.BED_ALLOCATION], [], {"alert_log"}),
         (beds.take_in, [schema.BED_ALLOCATION], [schema.PATIENT], {"alert_log", "bed_allocation", "patient"}),
         (beds.follow_stays, [schema.STAY_CHANGE], [schema.BED_ALLOCATION], {"alert_log", "bed_allocation"}),
-        (beds.admit_on_arrival, [schema.ADMISSION_REQUEST], [schema.PATIENT, schema.BED_ALLOCATION], {"patient", "admission_decision"}),
+        (
+            beds.admit_on_arrival,
+            [schema.ADMISSION_REQUEST],
+            [schema.PATIENT, schema.BED_ALLOCATION],
+            {"patient", "admission_decision"},
+        ),
         (counts.track_outcomes, [schema.VISIT, schema.OUTCOME], [], {"unmatched_visit_or_outcome"}),
         (
             counts.refresh_facts,
@@ -56,7 +61,9 @@ def test_a_small_batch_opens_only_its_own_partitions(spark, store, output, monke
     contents = {table: SMALL[table.name] for table in masters}
     contents |= {table: [row_of(table, each, serial) for each in RANGES for serial in range(13)] for table in stored}
     with store.transaction() as transaction:
-        run_together(spark, [partial(transaction.replace, table, frame(spark, table, rows)) for table, rows in contents.items()])
+        run_together(
+            spark, [partial(transaction.replace, table, frame(spark, table, rows)) for table, rows in contents.items()]
+        )
         if job is counts.refresh_facts:
             refresh_dimensions(transaction, Hospital(transaction.read))
 

@@ -34,7 +34,9 @@ def stays(*rows: tuple) -> list[tuple]:
 @pytest.fixture
 def answer(spark, tmp_path):
     """A query's rows on the small hospital with some tables replaced."""
-    return lambda name, *options, **tables: in_order(QUERIES[name](spark, hospitals.write(tmp_path, SMALL | tables), *options))
+    return lambda name, *options, **tables: in_order(
+        QUERIES[name](spark, hospitals.write(tmp_path, SMALL | tables), *options)
+    )
 
 
 def test_a_rise_from_negative_spend_to_none_drives_costs(answer):
@@ -49,7 +51,9 @@ def test_a_rise_from_negative_spend_to_none_drives_costs(answer):
 def test_a_status_is_followed_by_a_stay_only_after_its_outcome_and_not_by_transfer(answer):
     visits = [(key, key, 1, day(0), "IPD") for key in range(1, 7)]
     outcomes = [(key, key, "Readmitted" if key <= 2 else "Recovered", day(10)) for key in range(1, 7)]
-    later = stays((1, 1, 11, 11), (2, 1, 40, None), (3, 1, 41, 42), (4, 1, 5, 6), (5, 1, 10, 12), (6, 1, 0, 15), (6, 2, 15, 20))
+    later = stays(
+        (1, 1, 11, 11), (2, 1, 40, None), (3, 1, 41, 42), (4, 1, 5, 6), (5, 1, 10, 12), (6, 1, 0, 15), (6, 2, 15, 20)
+    )
     assert answer("readmission_status_check", visit=visits, outcome=outcomes, bed_allocation=later) == [
         ("Readmitted", 2, 2, 100.0),
         ("Recovered", 4, 0, 0.0),
@@ -92,7 +96,10 @@ def test_a_readmission_comes_one_to_thirty_days_after_discharge(answer):
 
 def test_an_episode_breaks_after_thirty_days_from_the_latest_end(answer):
     rows = stays((1, 1, 0, 50), (1, 2, 3, 4), (1, 1, 80, None), (1, 1, 111, 100))
-    assert answer("care_episodes", bed_allocation=rows) == [(1, 1, day(0), day(80), 3, 2, 51), (1, 2, day(111), day(111), 1, 1, 0)]
+    assert answer("care_episodes", bed_allocation=rows) == [
+        (1, 1, day(0), day(80), 3, 2, 51),
+        (1, 2, day(111), day(111), 1, 1, 0),
+    ]
 
 
 def test_a_visit_takes_the_latest_stay_and_is_in_bed_through_its_discharge(answer):
@@ -107,33 +114,65 @@ def test_a_visit_takes_the_latest_stay_and_is_in_bed_through_its_discharge(answe
 
 
 def test_the_census_frees_a_bed_on_the_day_of_discharge(answer):
-    rows = stays((1, 1, -9, 1), (1, 1, 1, 1), (2, 1, 2, 0), (2, 1, 2, None), (3, 1, 2, 3), (3, 1, 2, 3), (3, 99, 0, None))
+    rows = stays(
+        (1, 1, -9, 1), (1, 1, 1, 1), (2, 1, 2, 0), (2, 1, 2, None), (3, 1, 2, 3), (3, 1, 2, 3), (3, 99, 0, None)
+    )
     census = answer("ward_daily_census", bed_allocation=rows, ward=[(1, "North", "Acute", 2), (2, "Shut", "Acute", 0)])
-    assert census[:4] == [(1, day(0), 1, 0, 1, 50.0), (1, day(1), 0, 1, 2, 0.0), (1, day(2), 3, 4, 0, 150.0), (1, day(3), 1, 0, 2, 50.0)]
+    assert census[:4] == [
+        (1, day(0), 1, 0, 1, 50.0),
+        (1, day(1), 0, 1, 2, 0.0),
+        (1, day(2), 3, 4, 0, 150.0),
+        (1, day(3), 1, 0, 2, 50.0),
+    ]
     assert (len(census), census[-1]) == (1460, (2, day(729), 0, 0, 0, None))
 
 
 def test_two_patients_in_either_direction_link_two_wards(answer):
     moves = [(1, 1, 2), (2, 2, 1), (3, 2, 3), (4, 2, 3), (5, 3, 4), (5, 4, 3), (6, 4, 99), (7, 4, 99)]
-    rows = stays(*(stay for at, (who, left, entered) in enumerate(moves) for stay in ((who, left, 9 * at, 9 * at + 1), (who, entered, 9 * at + 1, None))))
+    rows = stays(
+        *(
+            stay
+            for at, (who, left, entered) in enumerate(moves)
+            for stay in ((who, left, 9 * at, 9 * at + 1), (who, entered, 9 * at + 1, None))
+        )
+    )
     wards = [(key, "Name", "Acute", 10**key) for key in range(1, 5)]
-    assert answer("ward_transfer_networks", bed_allocation=rows, ward=wards) == [(1, 1, 3, 1110), (2, 1, 3, 1110), (3, 1, 3, 1110), (4, 4, 1, 10_000)]
+    assert answer("ward_transfer_networks", bed_allocation=rows, ward=wards) == [
+        (1, 1, 3, 1110),
+        (2, 1, 3, 1110),
+        (3, 1, 3, 1110),
+        (4, 4, 1, 10_000),
+    ]
 
 
 def test_three_placeholder_patients_give_exact_links_and_share_their_pairs_among_tasks(spark):
     visited = {1: range(0, 300), 2: range(60, 330), 3: range(120, 360)}
-    moves = [(patient, ward + 1000 * leg, leg, 1 + leg) for patient, wards in visited.items() for ward in wards for leg in (0, 1)]
-    wards, rows = frame(spark, WARD, [(key, "Name", "Acute", 1) for key in range(1400)]), frame(spark, BED_ALLOCATION, stays(*moves))
+    moves = [
+        (patient, ward + 1000 * leg, leg, 1 + leg)
+        for patient, wards in visited.items()
+        for ward in wards
+        for leg in (0, 1)
+    ]
+    wards, rows = frame(spark, WARD, [(key, "Name", "Acute", 1) for key in range(1400)]), frame(
+        spark, BED_ALLOCATION, stays(*moves)
+    )
     wanted = {(src, dst + 1000) for both in (range(60, 300), range(120, 330)) for src, dst in product(both, both)}
     assert in_order(networks.transfer_links(wards, rows)) == sorted(wanted)
 
     per_task = networks.transfers(networks._moves(wards, rows)).groupBy("patient_id", F.spark_partition_id()).count()
     shares = per_task.groupBy("patient_id").agg(F.max("count") / F.sum("count"), F.sum("count"))
-    assert [(patient, share < 0.7, pairs) for patient, share, pairs in in_order(shares)] == [(1, True, 240**2), (2, True, 270**2), (3, True, 210**2)]
+    assert [(patient, share < 0.7, pairs) for patient, share, pairs in in_order(shares)] == [
+        (1, True, 240**2),
+        (2, True, 270**2),
+        (3, True, 210**2),
+    ]
 
 
 def test_hand_overs_follow_dates_and_pass_over_unknown_doctors(answer):
-    visits = [(key, 1, doctor, day(when), "OPD") for key, (doctor, when) in enumerate([(1, 9), (1, 0), (1, 1), (99, 2), (2, 3)])]
+    visits = [
+        (key, 1, doctor, day(when), "OPD")
+        for key, (doctor, when) in enumerate([(1, 9), (1, 0), (1, 1), (99, 2), (2, 3)])
+    ]
     ranks = answer("doctor_referral_rank", visit=visits)
     assert [row[:3] for row in ranks] == [(1, 1, 1), (2, 1, 1), (3, 0, 0)]
     assert [row[3] for row in ranks] == pytest.approx([20 / 43, 20 / 43, 3 / 43], rel=0.01)
@@ -151,17 +190,32 @@ def test_a_visit_counts_once_in_each_category_of_its_diseases(answer):
 
 
 def test_lift_compares_shared_visits_with_chance(answer):
-    diagnoses = [*SMALL["diagnosis"], (8, 3, "B", None), (9, 3, "B", "Mild"), (10, 7, "?", "Mild"), (11, 99, "A", "Mild")]
+    diagnoses = [
+        *SMALL["diagnosis"],
+        (8, 3, "B", None),
+        (9, 3, "B", "Mild"),
+        (10, 7, "?", "Mild"),
+        (11, 99, "A", "Mild"),
+    ]
     assert answer("comorbidity_pairs", diagnosis=diagnoses) == [("A", "B", 2, 1, 2 * 6 / (5 * 3))]
 
 
 def test_a_transfer_is_no_overlap_but_a_double_entry_is(answer):
     rows = stays((1, 1, 0, 5), (1, 2, 5, 9), (1, 2, 5, 9), (2, 1, 0, None), (2, 1, 1, 1), (2, 2, 1, 0))
-    assert answer("overlapping_stays", bed_allocation=rows) == [(3, 1, 2, day(5), 1, 0), (5, 2, 1, day(1), 1, 1), (6, 2, 2, day(1), 1, 1)]
+    assert answer("overlapping_stays", bed_allocation=rows) == [
+        (3, 1, 2, day(5), 1, 0),
+        (5, 2, 1, day(1), 1, 1),
+        (6, 2, 2, day(1), 1, 1),
+    ]
 
 
 def test_only_exactly_spelled_inpatient_visits_are_owed_a_stay(answer):
-    visits = [(1, 1, 1, day(0), "IPD"), (2, 1, 1, day(0), "Emergency"), (3, 2, 1, day(0), "ipd"), (4, 3, 1, day(0), "IPD")]
+    visits = [
+        (1, 1, 1, day(0), "IPD"),
+        (2, 1, 1, day(0), "Emergency"),
+        (3, 2, 1, day(0), "ipd"),
+        (4, 3, 1, day(0), "IPD"),
+    ]
     rows = stays((1, 1, 0, 1), (2, 1, 0, None), (3, 1, 0, None))
     assert answer("inpatient_stay_reconciliation", visit=visits, bed_allocation=rows) == [
         (1, day(0), 2, 1, "visit_without_stay"),
@@ -171,18 +225,35 @@ def test_only_exactly_spelled_inpatient_visits_are_owed_a_stay(answer):
 
 def test_an_open_stay_is_overdue_from_its_fifteenth_day(answer):
     rows = stays((1, 1, 6, None), (1, 1, 5, None), (2, 1, 5, None), (2, 2, 5, 6), (3, 1, 0, 19))
-    assert answer("overdue_open_stays", day(20), bed_allocation=rows) == [(2, 1, 1, day(5), 15, True), (3, 2, 1, day(5), 15, False)]
+    assert answer("overdue_open_stays", day(20), bed_allocation=rows) == [
+        (2, 1, 1, day(5), 15, True),
+        (3, 2, 1, day(5), 15, False),
+    ]
 
 
 def test_copies_of_a_prescription_point_at_the_lowest_id(answer):
-    rows = [(5, 1, 1, "3", 2), (2, 1, 1, "3", 2), (9, 1, 1, "3", 2), (3, 1, 1, "3", 1), (6, 1, 99, "3", 2), (7, 1, 99, "3", 2)]
-    assert answer("double_entered_treatments", treatment=rows) == [(5, 2, 1, 1, 6), (7, 6, 1, 99, None), (9, 2, 1, 1, 6)]
+    rows = [
+        (5, 1, 1, "3", 2),
+        (2, 1, 1, "3", 2),
+        (9, 1, 1, "3", 2),
+        (3, 1, 1, "3", 1),
+        (6, 1, 99, "3", 2),
+        (7, 1, 99, "3", 2),
+    ]
+    assert answer("double_entered_treatments", treatment=rows) == [
+        (5, 2, 1, 1, 6),
+        (7, 6, 1, 99, None),
+        (9, 2, 1, 1, 6),
+    ]
 
 
 def test_open_stays_can_be_double_entries_too(answer):
     visits = [(4, 1, 1, day(0), "OPD"), (3, 1, 1, day(0), "OPD"), (5, 1, 1, day(0), "opd")]
     rows = stays((2, 1, 0, None), (2, 1, 0, None), (2, 1, 0, 1))
-    assert answer("double_entered_encounters", visit=visits, bed_allocation=rows) == [("bed_allocation", 2, 1, 2), ("visit", 4, 3, 1)]
+    assert answer("double_entered_encounters", visit=visits, bed_allocation=rows) == [
+        ("bed_allocation", 2, 1, 2),
+        ("visit", 4, 3, 1),
+    ]
 
 
 def test_a_dosage_of_just_five_medians_is_plausible(answer):
@@ -197,7 +268,9 @@ def test_a_dosage_of_just_five_medians_is_plausible(answer):
 def test_events_on_one_day_are_in_order(answer):
     visits = [(key, 1, 1, day(key), "OPD") for key in (1, 2, 3, 5)]
     outcomes = [(7, 1, "Improved", day(0)), (8, 2, "Deceased", day(3)), (9, 5, "Deceased", day(5))]
-    assert answer("check_event_order", visit=visits, outcome=outcomes, bed_allocation=stays((2, 1, 4, 4), (2, 1, 4, 1))) == [
+    assert answer(
+        "check_event_order", visit=visits, outcome=outcomes, bed_allocation=stays((2, 1, 4, 4), (2, 1, 4, 1))
+    ) == [
         ("bed_allocation", 2, 2, "discharge_before_admission", 3),
         ("outcome", 7, 1, "outcome_before_visit", 1),
         ("visit", 5, 1, "visit_after_death", 2),
@@ -206,7 +279,9 @@ def test_events_on_one_day_are_in_order(answer):
 
 def test_an_entry_is_late_only_behind_a_strictly_newer_one(answer):
     times = [(1, "02-02 00:00:30"), (2, "02-01 23:59:00"), (3, "02-02 00:00:30"), (3, "02-02 00:00:30")]
-    assert answer("feed_delivery_quality", admission_request=[(key, f"2024-{at}", 1, 1, 1, "IPD") for key, at in times]) == [
+    assert answer(
+        "feed_delivery_quality", admission_request=[(key, f"2024-{at}", 1, 1, 1, "IPD") for key, at in times]
+    ) == [
         ("admission_request", date(2024, 2, 1), 1, 0, 1, 90),
         ("admission_request", date(2024, 2, 2), 2, 1, 0, 0),
     ]
@@ -228,4 +303,6 @@ def test_the_header_the_overview_and_the_panels_of_the_small_hospital(answer):
     assert answer("fact_meta") == [(date(2022, 4, 1), 6)]
     assert answer("overview", Slice(disease_code="B")) == [(2, 1, 0, 50.0, 0.0, pytest.approx((225 + 0.13) / 2), 0)]
     sizes = dict(answer("publish_dashboard"))
-    assert [sizes[panel] for panel in ("trend", "diseases", "doctors", "wards", "kpis", "directory")] == [3, 2, 2, 3, 4, 1]
+    assert [
+        sizes[panel] for panel in ("trend", "diseases", "doctors", "wards", "kpis", "directory")
+    ] == [3, 2, 2, 3, 4, 1]

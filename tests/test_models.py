@@ -129,7 +129,9 @@ def test_models_cope_with_dirty_tables(spark, awkward_dir):
 @pytest.mark.parametrize(("kind", "high"), [(factors.chance, 1), (factors.amount, 10)])
 def test_even_the_rarest_of_thousands_of_values_is_learned(spark, kind, high):
     values = spark.range(5200).selectExpr("id AS value", f"double(id % 2 * {high}) AS label")
-    training = values.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("value") < 2, 200).otherwise(250))))
+    training = values.withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.when(F.col("value") < 2, 200).otherwise(250)))
+    )
     errors = factors.predict(training, values, ["value"], kind).selectExpr("max(abs(prediction - label))")
     assert errors.first()[0] < 0.15 * high
 

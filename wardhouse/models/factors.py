@@ -82,4 +82,5 @@ def predict(
     # Saving drops the training summary, which holds the session and so cannot always be sent to executors.
     path = (scratch_folder(rows.sparkSession) / "model").path
     model.save(path)
-    return LogisticRegressionModel.load(path).transform(encoded).withColumn("prediction", vector_to_array("probability")[1])
+    scored = LogisticRegressionModel.load(path).transform(encoded)
+    return scored.withColumn("prediction", vector_to_array("probability")[1])

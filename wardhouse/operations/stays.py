@@ -72,11 +72,13 @@ def occupancy(wards: DataFrame, stays: DataFrame) -> DataFrame:
 
 def ward_totals(snapshot: Snapshot) -> DataFrame:
     """The stored bed board, with each ward's stored stays, their bed-days and its logged alerts."""
-    stays = snapshot.read(BED_ALLOCATION).select("ward_id", F.lit(1).alias("stored_stays"), F.col("days_stayed").alias("bed_days"))
-    alerts = snapshot.read(ALERT_LOG).select("ward_id", F.lit(1).alias("alerts"))
+    stays = snapshot.read(BED_ALLOCATION).selectExpr("ward_id", "1 AS stored_stays", "days_stayed AS bed_days")
+    alerts = snapshot.read(ALERT_LOG).selectExpr("ward_id", "1 AS alerts")
     totals = stack([stays, alerts]).groupBy("ward_id").agg(*sums("stored_stays", "bed_days", "alerts"))
     board = snapshot.read(BED_BOARD).join(totals, "ward_id", "left").fillna(0)
-    return board.select("ward_id", "capacity", "stored_stays", "open_stays", "bed_days", "alerts", "free_beds", "is_full")
+    return board.select(
+        "ward_id", "capacity", "stored_stays", "open_stays", "bed_days", "alerts", "free_beds", "is_full"
+    )
 
 
 def board_is_current(snapshot: Snapshot) -> bool:
@@ -109,4 +111,5 @@ def take_beds(transaction: Transaction, new_stays: DataFrame) -> None:
 def _shift_board(transaction: Transaction, stays: DataFrame) -> None:
     moved = stays.where(is_open()).groupBy("ward_id").agg(F.sum("beds").alias("beds"))
     board = transaction.read(BED_BOARD).join(moved, "ward_id", "left")
-    transaction.replace(BED_BOARD, with_free_beds(board.withColumn("open_stays", F.col("open_stays") + or_zero("beds"))))
+    shifted = board.withColumn("open_stays", F.col("open_stays") + or_zero("beds"))
+    transaction.replace(BED_BOARD, with_free_beds(shifted))

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.schema import Table
+from wardhouse.schema import Field, Table
 from wardhouse.sources.tables import Reader
 
 SETTINGS_PREFIX = "spark.wardhouse.jdbc."
@@ -103,26 +103,27 @@ class Database:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
 
     def _options_for(self, name: str):
-        return self._jdbc.JdbcOptionsInWrite(self.options["url"], name, self.spark._jvm.PythonUtils.toScalaMap(self._properties))
+        properties = self.spark._jvm.PythonUtils.toScalaMap(self._properties)
+        return self._jdbc.JdbcOptionsInWrite(self.options["url"], name, properties)
 
     def _connect(self):
         """A connection made just as Spark's tasks make theirs."""
         return self._dialect.createConnectionFactory(self._options_for("any")).apply(-1)
 
     def _definition(self, table: Table) -> str:
-        """The statement that creates a table with its keys, in this database's types for unbounded text and exact numbers."""
+        """The statement that creates a table with its keys, in the types that Spark uses for this database."""
         dialect, types = self._dialect, self.spark._jvm.org.apache.spark.sql.types.DataType
         quoted = dialect.quoteIdentifier
 
-        def column(name: str, kind: str, nullable: bool) -> str:
-            spelled = self._jdbc.JdbcUtils.getJdbcType(types.fromDDL(kind), dialect).databaseTypeDefinition()
-            return f"{quoted(name)} {spelled}{'' if nullable else ' NOT NULL'}"
+        def column(declared: Field) -> str:
+            kind = self._jdbc.JdbcUtils.getJdbcType(types.fromDDL(declared.type), dialect).databaseTypeDefinition()
+            return f"{quoted(declared.name)} {kind}{'' if declared.nullable else ' NOT NULL'}"
 
-        parts = [
-            *(column(each.name, each.type, each.nullable) for each in table.fields),
-            f"PRIMARY KEY ({', '.join(map(quoted, table.primary_key))})",
-            *(f"FOREIGN KEY ({quoted(key.name)}) REFERENCES {key.parent.name} ({quoted(key.parent.id)})" for key in table.foreign_keys),
-        ]
+        def reference(key: Field) -> str:
+            return f"FOREIGN KEY ({quoted(key.name)}) REFERENCES {key.parent.name} ({quoted(key.parent.id)})"
+
+        primary_key = f"PRIMARY KEY ({', '.join(map(quoted, table.primary_key))})"
+        parts = [*map(column, table.fields), primary_key, *map(reference, table.foreign_keys)]
         return f"CREATE TABLE {table.name} ({', '.join(parts)})"
 
     def _quoted_id(self, table: Table) -> str:

@@ -140,7 +140,9 @@ class Transaction(Snapshot):
         for target, route in ((table, "kept"), (other, "diverted")):
             self._switch(target, [], [folder for folder in folders if folder.endswith(route)])
 
-    def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None, key: Sequence[str] = ()) -> None:
+    def upsert(
+        self, table: Table, rows: DataFrame, delete_where: Column | None = None, key: Sequence[str] = ()
+    ) -> None:
         """Insert, replace or delete rows by ``key``, by default the primary key, rewriting only their partitions."""
         keys = rows.select(*(key or table.primary_key))
         is_told = not table.partitions or any(part.column in keys.columns for part in table.partitions)
@@ -162,7 +164,12 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         tables = {name: asdict(files) for name, files in sorted(self._files.items())}
-        listing = {"version": self.version + 1, "last_reset": self.last_reset, "applied": self.applied, "tables": tables}
+        listing = {
+            "version": self.version + 1,
+            "last_reset": self.last_reset,
+            "applied": self.applied,
+            "tables": tables,
+        }
         (self._root / "_versions").publish_text(f"{self.version + 1:012d}.json", json.dumps(listing, indent=1))
 
     def _switch(self, table: Table, old: list[str], new: list[str]) -> None:

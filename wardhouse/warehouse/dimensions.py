@@ -86,7 +86,7 @@ class Dimensions:
         )
 
     def current(self, hospital: Hospital) -> Dimensions:
-        """Only the members that the hospital still has. A stored dimension also keeps the keys of those that are gone."""
+        """Only the members that the hospital still has. A stored dimension also keeps those that are gone."""
         return replace(
             self,
             disease=self.disease.join(hospital.disease, "disease_code", "semi"),

@@ -42,7 +42,8 @@ def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = C
         bed_allocation=hospital.bed_allocation.where(Period(end=calendar.end).covers("admit_date")),
     )
     visits = hospital.visit.join(dimensions.doctor.select("doctor_id", "doctor_sk"), "doctor_id")
-    return _weighted(hospital, dimensions, visits, cases.diseases_per_visit(hospital.diagnosis, dimensions.disease, "disease_sk"))
+    diseases = cases.diseases_per_visit(hospital.diagnosis, dimensions.disease, "disease_sk")
+    return _weighted(hospital, dimensions, visits, diseases)
 
 
 def _every_case(hospital: Hospital, dimensions: Dimensions) -> DataFrame:
@@ -52,12 +53,15 @@ def _every_case(hospital: Hospital, dimensions: Dimensions) -> DataFrame:
     """
 
     def keyed(rows: DataFrame, members: DataFrame, natural_key: str, key: str) -> DataFrame:
-        stand_in = F.xxhash64(natural_key).bitwiseOR(-(2**63))
-        return rows.join(members.select(natural_key, key), natural_key, "left").withColumn(key, F.coalesce(key, stand_in))
+        looked_up = rows.join(members.select(natural_key, key), natural_key, "left")
+        return looked_up.withColumn(key, F.coalesce(key, F.xxhash64(natural_key).bitwiseOR(-(2**63))))
 
-    entered = keyed(hospital.diagnosis.dropna(subset=["disease_code"]), dimensions.disease, "disease_code", "disease_sk")
     # Unknown codes stay in rows of their own, since nothing bounds how many of them one visit has.
-    diseases = entered.groupBy("visit_id", F.least("disease_sk", F.lit(0))).agg(F.collect_set("disease_sk").alias("diseases"))
+    diseases = (
+        keyed(hospital.diagnosis.dropna(subset=["disease_code"]), dimensions.disease, "disease_code", "disease_sk")
+        .groupBy("visit_id", F.least("disease_sk", F.lit(0)))
+        .agg(F.collect_set("disease_sk").alias("diseases"))
+    )
     return _weighted(hospital, dimensions, keyed(hospital.visit, dimensions.doctor, "doctor_id", "doctor_sk"), diseases)
 
 
@@ -226,12 +230,12 @@ class LoadReport:
 
 
 def refresh_and_report(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> LoadReport:
-    """Like ``refresh_warehouse``, but the same pass also forms and counts the groups that are skipped. Logs the report."""
+    """Like ``refresh_warehouse``, but the same pass also forms and counts the skipped groups. Logs the report."""
     refresh_dimensions(transaction, hospital, calendar)
     groups = _summed(_every_case(hospital, Dimensions.stored(transaction).current(hospital)))
     is_loaded, seen = (F.least("disease_sk", "doctor_sk") > 0) & calendar.covers_key("date_id"), Observation()
-    counts = F.count("*").alias("aggregated"), F.count_if(is_loaded).alias("loaded"), F.count_if(~is_loaded).alias("skipped")
-    _store_facts(transaction, groups.observe(seen, *counts).where(is_loaded))
+    counts = F.count_if(is_loaded).alias("loaded"), F.count_if(~is_loaded).alias("skipped")
+    _store_facts(transaction, groups.observe(seen, F.count("*").alias("aggregated"), *counts).where(is_loaded))
 
     report = LoadReport(**seen.get, sample=Star.stored(transaction).preview().collect())
     log.info("groups: %d, loaded as facts: %d, skipped: %d", report.aggregated, report.loaded, report.skipped)
