@@ -22,48 +22,53 @@ RANGES = (1, 2, 3)
 
 def row_of(table: schema.Table, id_range: int, serial: int) -> tuple:
     """A row whose ids all lie in one range, dated in the month of that number."""
-    patient, key, day = id_range * IDS_PER_RANGE, id_range * IDS_PER_RANGE + serial, f"2022-{id_range:02d}-01"
+    first, key, day = id_range * IDS_PER_RANGE, id_range * IDS_PER_RANGE + serial, f"2022-{id_range:02d}-01"
     return {
         schema.PATIENT: (key, "30-44", "F", None, None),
-        schema.VISIT: (key, patient, 1, day, "IPD"),
+        schema.DOCTOR: (key, "Airway", 5, None),
+        schema.WARD: (key, "North", "Acute", 99),
+        schema.VISIT: (key, first, first, day, "IPD"),
         schema.DIAGNOSIS: (key, key, "A", "Mild"),
         schema.TREATMENT: (key, key, 1, "10", 5),
         schema.OUTCOME: (key, key + 1, "Recovered", day),
-        schema.BED_ALLOCATION: (key, patient, 1, day, "2022-06-01" if serial < 10 else None),
-        schema.STAY_CHANGE: (key, "2024-02-01 10:00:00", "update", key + 10, patient, 1, day, "2022-06-01"),
-        schema.ADMISSION_REQUEST: (key, f"{day} 08:00:00", patient, 1, 2, "IPD"),
+        schema.BED_ALLOCATION: (key, first, first, day, "2022-06-01" if serial < 10 else None),
+        schema.STAY_CHANGE: (key, "2024-02-01 10:00:00", "update", key + 10, first, first, day, "2022-06-01"),
+        schema.ADMISSION_REQUEST: (key, f"{day} 08:00:00", first, first, first, "IPD"),
     }[table]
 
 
 @pytest.mark.parametrize(
     ("job", "feeds", "stored", "opened"),
     [
-        (beds.alert_on_inserts, [schema.BED_ALLOCATION], [], {"alert_log"}),
-        (beds.take_in, [schema.BED_ALLOCATION], [schema.PATIENT], {"alert_log", "bed_allocation", "patient"}),
-        (beds.follow_stays, [schema.STAY_CHANGE], [schema.BED_ALLOCATION], {"alert_log", "bed_allocation"}),
+        (beds.alert_on_inserts, "bed_allocation", "", "alert_log"),
+        (beds.take_in, "bed_allocation", "patient ward", "patient ward bed_allocation alert_log"),
+        (beds.follow_stays, "stay_change", "ward bed_allocation", "bed_allocation alert_log bed_board"),
         (
             beds.admit_on_arrival,
-            [schema.ADMISSION_REQUEST],
-            [schema.PATIENT, schema.BED_ALLOCATION],
-            {"patient", "admission_decision"},
+            "admission_request",
+            "patient doctor ward bed_allocation",
+            "patient doctor ward admission_decision bed_board",
         ),
-        (counts.track_outcomes, [schema.VISIT, schema.OUTCOME], [], {"unmatched_visit_or_outcome"}),
+        (counts.track_outcomes, "visit outcome", "", "unmatched_visit_or_outcome"),
         (
             counts.refresh_facts,
-            [schema.VISIT],
-            [schema.DIAGNOSIS, schema.TREATMENT, schema.OUTCOME, schema.BED_ALLOCATION],
-            {"diagnosis", "treatment", "outcome", "bed_allocation", "fact_treatment"},
+            "visit",
+            "doctor ward diagnosis treatment outcome bed_allocation",
+            "doctor ward diagnosis treatment outcome bed_allocation dim_doctor dim_ward fact_treatment",
         ),
     ],
 )
 def test_a_small_batch_opens_only_its_own_partitions(spark, store, output, monkeypatch, job, feeds, stored, opened):
-    masters = (schema.DOCTOR, schema.DISEASE, schema.MEDICINE, schema.WARD)
-    contents = {table: SMALL[table.name] for table in masters}
-    contents |= {table: [row_of(table, each, serial) for each in RANGES for serial in range(13)] for table in stored}
+    def fill(table: schema.Table) -> None:
+        if table.partitions:
+            rows = [row_of(table, each, serial) for each in RANGES for serial in range(13)]
+        else:
+            rows = SMALL[table.name]
+        transaction.replace(table, frame(spark, table, rows))
+
+    feeds, stored = ([schema.TABLES_BY_NAME[name] for name in names.split()] for names in (feeds, stored))
     with store.transaction() as transaction:
-        run_together(
-            spark, [partial(transaction.replace, table, frame(spark, table, rows)) for table, rows in contents.items()]
-        )
+        run_together(spark, [partial(fill, table) for table in (schema.DISEASE, schema.MEDICINE, *stored)])
         if job is counts.refresh_facts:
             refresh_dimensions(transaction, Hospital(transaction.read))
 
@@ -79,10 +84,13 @@ def test_a_small_batch_opens_only_its_own_partitions(spark, store, output, monke
 
     apply_batch(RANGES, 0)
     apply_batch((2,), 1)
-    paths, read = [], DataFrameReader.parquet
+    paths, read, version = [], DataFrameReader.parquet, store.snapshot().version
     monkeypatch.setattr(DataFrameReader, "parquet", read_and_note)
     apply_batch((2,), 2)
 
-    partitions = re.findall(r"/(\w+)/write=[^/]+/\w+=(\d+)", " ".join(paths))
-    assert {table for table, _ in partitions} == opened
+    found = re.findall(r"/(\w+)/write=(\d+)[^/]+/\w+=(\d+)", " ".join(paths))
+    # To continue their ids, admissions also read the visits and stays that the batch before has added.
+    just_added = {(table, str(version)) for table in ("visit", "bed_allocation") if job is beds.admit_on_arrival}
+    partitions = {(table, number) for table, written, number in found if (table, written) not in just_added}
+    assert {table for table, _ in partitions} == set(opened.split())
     assert {number for _, number in partitions} <= {"2", "202202"}

@@ -153,9 +153,8 @@ def test_three_placeholder_patients_give_exact_links_and_share_their_pairs_among
         for ward in wards
         for leg in (0, 1)
     ]
-    wards, rows = frame(spark, WARD, [(key, "Name", "Acute", 1) for key in range(1400)]), frame(
-        spark, BED_ALLOCATION, stays(*moves)
-    )
+    wards = frame(spark, WARD, [(key, "Name", "Acute", 1) for key in range(1400)])
+    rows = frame(spark, BED_ALLOCATION, stays(*moves))
     wanted = {(src, dst + 1000) for both in (range(60, 300), range(120, 330)) for src, dst in product(both, both)}
     assert in_order(networks.transfer_links(wards, rows)) == sorted(wanted)
 

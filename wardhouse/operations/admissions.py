@@ -17,7 +17,16 @@ from wardhouse.operations.stays import board_is_current, occupancy, take_beds
 from wardhouse.operators.frames import match, stack
 from wardhouse.operators.ordered import Timeline, max_of, min_of, number_rows, sum_of
 from wardhouse.quality.gate import ACCEPTED, vet_rows
-from wardhouse.schema import ADMISSION_DECISION, ADMISSION_REQUEST, BED_ALLOCATION, BED_BOARD, PATIENT, VISIT
+from wardhouse.schema import (
+    ADMISSION_DECISION,
+    ADMISSION_REQUEST,
+    BED_ALLOCATION,
+    BED_BOARD,
+    DOCTOR,
+    PATIENT,
+    VISIT,
+    WARD,
+)
 from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.store import Transaction
 from wardhouse.sources.tables import Hospital
@@ -59,13 +68,14 @@ def admit(transaction: Transaction, requests: DataFrame, order: Sequence[str] =
 
     A bed board that is current is used and kept so, and the stays are then not read at all.
     """
-    board = transaction.read(BED_BOARD) if board_is_current(transaction) else None
+    has_board = board_is_current(transaction)
 
     def decide_new() -> DataFrame:
-        decided = transaction.read(ADMISSION_DECISION, only=requests.select("request_id"))
-        patients = transaction.read(PATIENT, only=requests.select("patient_id"))
-        hospital = Hospital(transaction.read).replacing(patient=patients)
-        return checkpoint(decide(requests.join(decided, "request_id", "anti"), hospital, order, board))
+        named = (ADMISSION_DECISION, PATIENT, DOCTOR, WARD, BED_BOARD)
+        found = transaction.look_up(requests, {table: table.id for table in named})
+        new = requests.join(found[ADMISSION_DECISION.name], "request_id", "anti")
+        board = found[BED_BOARD.name] if has_board else None
+        return checkpoint(decide(new, Hospital(transaction.read).replacing(**found), order, board))
 
     next_ids = [partial(transaction.next_id, table) for table in (VISIT, BED_ALLOCATION)]
     decisions, first_visit, first_stay = run_together(transaction.spark, [decide_new, *next_ids])
@@ -80,11 +90,11 @@ def admit(transaction: Transaction, requests: DataFrame, order: Sequence[str] =
         }
     )
     writes = [
-        partial(transaction.append, VISIT, admissions),
+        partial(transaction.append, VISIT, admissions, arranged=True),
         partial(transaction.append, BED_ALLOCATION, admissions),
         partial(transaction.append, ADMISSION_DECISION, stack([admissions, decisions.where(~is_admitted)])),
     ]
-    if board is not None:
+    if has_board:
         writes.append(partial(take_beds, transaction, admissions))
     run_together(transaction.spark, writes)
 

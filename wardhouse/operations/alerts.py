@@ -85,7 +85,8 @@ def log_alerts(transaction: Transaction, alerts: DataFrame, now: datetime | None
         new = checkpoint(new)
         logged = transaction.read(ALERT_LOG, only=new.select("allocation_id"))
         new = match(new, logged.select(*origin), origin, "anti")
-    transaction.append(ALERT_LOG, number_rows(new, order, "alert_id", transaction.next_id(ALERT_LOG)))
+    numbered = number_rows(new, order, "alert_id", transaction.next_id(ALERT_LOG))
+    transaction.append(ALERT_LOG, numbered, arranged=order == ["allocation_id"])
 
 
 def newest_first() -> list[Column]:

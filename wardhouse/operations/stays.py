@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.hospital import is_open
-from wardhouse.functions.numbers import or_zero, sums
+from wardhouse.functions.numbers import sums
 from wardhouse.operators.frames import stack
 from wardhouse.schema import ALERT_LOG, BED_ALLOCATION, BED_BOARD, WARD
 from wardhouse.session import checkpoint
@@ -109,7 +109,6 @@ def take_beds(transaction: Transaction, new_stays: DataFrame) -> None:
 
 
 def _shift_board(transaction: Transaction, stays: DataFrame) -> None:
-    moved = stays.where(is_open()).groupBy("ward_id").agg(F.sum("beds").alias("beds"))
-    board = transaction.read(BED_BOARD).join(moved, "ward_id", "left")
-    shifted = board.withColumn("open_stays", F.col("open_stays") + or_zero("beds"))
-    transaction.replace(BED_BOARD, with_free_beds(shifted))
+    moved = checkpoint(stays.where(is_open()).groupBy("ward_id").agg(*sums("beds")).where("beds <> 0"))
+    board = transaction.read(BED_BOARD, only=moved.select("ward_id")).join(moved, "ward_id")
+    transaction.upsert(BED_BOARD, with_free_beds(board.withColumn("open_stays", F.expr("open_stays + beds"))))

@@ -139,6 +139,7 @@ DOCTOR = Table(
         Field("experience_years", "int", minimum=0),
         Field("department", "string", nullable=True, max_length=60),
     ),
+    partitions=(_id_ranges("doctor_id"),),
 )
 DISEASE = Table(
     "oltp",
@@ -169,6 +170,7 @@ WARD = Table(
         Field("ward_type", "string", max_length=40),
         Field("capacity", "int", minimum=1),
     ),
+    partitions=(_id_ranges("ward_id"),),
 )
 VISIT = Table(
     "oltp",
@@ -333,6 +335,7 @@ DIM_DOCTOR = Table(
         Field("department", "string", nullable=True),
     ),
     unique=("doctor_id",),
+    partitions=(_id_ranges("doctor_id"),),
 )
 DIM_WARD = Table(
     "dw",
@@ -345,6 +348,7 @@ DIM_WARD = Table(
         Field("capacity", "int", nullable=True),
     ),
     unique=("ward_id",),
+    partitions=(_id_ranges("ward_id"),),
 )
 DIM_OUTCOME = Table("dw", "dim_outcome", (Field("outcome_sk", "bigint"), Field("outcome_label", "string")))
 FACT_TREATMENT = Table(
@@ -399,6 +403,7 @@ BED_BOARD = Table(
         Field("free_beds", "bigint"),
         Field("is_full", "boolean"),
     ),
+    partitions=(_id_ranges("ward_id"),),
 )
 WEEKLY_DEMAND = Table(
     "ops",

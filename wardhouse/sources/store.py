@@ -13,16 +13,17 @@ import re
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.operators.frames import keys_of, stack
 from wardhouse.schema import DATABASE_TABLES, INPUT_TABLES, Table
-from wardhouse.session import scratch_folder
+from wardhouse.session import run_together, scratch_folder
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.tables import conform, table_path
 
@@ -86,6 +87,11 @@ class Snapshot:
         nearby = self._rows(table, self._folders_with(table, only))
         return nearby.join(keys_of(only, *only.columns), only.columns, "semi").select(*nearby.columns)
 
+    def look_up(self, batch: DataFrame, keys: Mapping[Table, str]) -> dict[str, DataFrame]:
+        """By table name, the rows of several tables that match one column of a batch each."""
+        found = run_together(self.spark, [partial(self.read, table, batch.select(key)) for table, key in keys.items()])
+        return {table.name: rows for table, rows in zip(keys, found, strict=True)}
+
     def _files_of(self, table: Table) -> _Files:
         return self._files.get(table.full_name, _Files())
 
@@ -131,8 +137,8 @@ class Transaction(Snapshot):
         folders = self._write(table, conform(rows, table), arranged=arranged)
         self._files[table.full_name] = _Files(folders=folders, version=self.version + 1)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._switch(table, [], self._write(table, conform(rows, table)))
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
+        self._switch(table, [], self._write(table, conform(rows, table), arranged=arranged))
 
     def append_or_divert(self, table: Table, rows: DataFrame, diverted: Column, other: Table) -> None:
         """Append rows to ``table``, but the ``diverted`` ones to an ``other`` with the same partitions or none."""

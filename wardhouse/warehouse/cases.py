@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from wardhouse.functions.hospital import is_readmitted, is_recovered, prescripti
 from wardhouse.functions.numbers import or_zero, rounded_ratio
 from wardhouse.operators.frames import stack
 from wardhouse.operators.spans import VALID_FROM, VALID_UNTIL, busy_keys, join_spans
+from wardhouse.session import run_together
 from wardhouse.sources.tables import Hospital
 
 # The largest amount that a decimal(10,2) money column can hold.
@@ -87,18 +89,19 @@ def with_results(visits: DataFrame, hospital: Hospital) -> DataFrame:
     return with_status(visits, hospital).join(treatment_costs(hospital), "visit_id", "left")
 
 
-def busy_patients(hospital: Hospital) -> list[int]:
-    """The patients, such as a walk-in placeholder, whose visits or stays are too many for one task."""
-    return busy_keys("patient_id", hospital.visit, hospital.bed_allocation)
-
-
-def with_stay_totals(visits: DataFrame, stays: DataFrame, wards: Sequence[str], busy: Sequence[int]) -> DataFrame:
+def with_stay_totals(visits: DataFrame, stays: DataFrame, wards: Sequence[str], hospital: Hospital) -> DataFrame:
     """Repeat visits once per ward of earlier stays, each row standing for ``cases`` cases of a disease.
 
     Pairing visits with stays would grow with their product. Stays are instead summed per patient,
     ward and day and accumulated over the days, and a visit picks up the one running total per ward
     that holds on its date. ``wards`` names the columns of ``stays`` that identify the ward.
+
+    The ``hospital`` that both come from tells which patients, such as a walk-in placeholder, have too
+    many visits or stays for one task. If none has that many stays, one shuffle serves sums and totals.
     """
+    sketches = [partial(busy_keys, "patient_id", rows) for rows in (hospital.visit, hospital.bed_allocation)]
+    many_visits, many_stays = run_together(visits.sparkSession, sketches)
+    stays, busy = stays if many_stays else stays.repartition("patient_id"), {*many_visits, *many_stays}
     days = Window.partitionBy("patient_id", *wards).orderBy("admit_date")
     so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     history = (

@@ -126,7 +126,7 @@ def merge_dimension(transaction: Transaction, table: Table, members: DataFrame)
     (natural_key,) = table.unique
     if transaction.is_blank(table):
         merged = number_rows(members, [natural_key], table.id).withColumn("action", F.lit("inserted"))
-        transaction.append(table, merged)
+        transaction.append(table, merged, arranged=True)
         return merged
 
     description = F.struct(*table.columns[1:])
@@ -135,7 +135,7 @@ def merge_dimension(transaction: Transaction, table: Table, members: DataFrame)
     known = members.join(stored, natural_key).withColumn("action", action).drop("stored")
     new = number_rows(members.join(stored, natural_key, "anti"), [natural_key], table.id, transaction.next_id(table))
     merged = stack([known, new.withColumn("action", F.lit("inserted"))])
-    transaction.upsert(table, merged.where(F.col("action") != "unchanged"))
+    transaction.upsert(table, merged.where(F.col("action") != "unchanged"), key=table.unique)
     return merged
 
 

@@ -71,7 +71,7 @@ def _weighted(hospital: Hospital, dimensions: Dimensions, visits: DataFrame, dis
         cases.with_results(visits, hospital).join(diseases, "visit_id"),
         stays.withColumnRenamed("ward_id", "stay_ward_id"),
         ["stay_ward_id", "ward_sk"],
-        cases.busy_patients(hospital),
+        hospital,
     )
     keyed = weighted.withColumn("date_id", date_key("visit_date")).withColumn("disease_sk", F.explode("diseases"))
     month = whole_quotient(F.col("date_id"), 100).cast("int").alias("month_id")
@@ -187,7 +187,7 @@ def case_groups(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame:
     )
     grain = ("visit_date", "disease_code", "doctor_id", "ward_id")
     return (
-        cases.with_stay_totals(diagnosed, hospital.bed_allocation, ["ward_id"], cases.busy_patients(hospital))
+        cases.with_stay_totals(diagnosed, hospital.bed_allocation, ["ward_id"], hospital)
         .groupBy(*grain, "reason")
         .agg(F.sum("cases").alias("total_cases"))
         .select(*grain, "total_cases", "reason")

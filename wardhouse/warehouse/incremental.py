@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,18 @@ from wardhouse.functions.numbers import or_zero
 from wardhouse.operations.stays import stays_after
 from wardhouse.operators.frames import lookup_table, match, stack
 from wardhouse.operators.ordered import number_rows
-from wardhouse.schema import BED_ALLOCATION, DIAGNOSIS, FACT_TREATMENT, OUTCOME, TREATMENT, VISIT
+from wardhouse.schema import (
+    BED_ALLOCATION,
+    DIAGNOSIS,
+    DIM_DOCTOR,
+    DIM_WARD,
+    DOCTOR,
+    FACT_TREATMENT,
+    OUTCOME,
+    TREATMENT,
+    VISIT,
+    WARD,
+)
 from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.store import Snapshot, Transaction
 from wardhouse.sources.tables import Hospital
@@ -54,19 +63,20 @@ def add_visits(transaction: Transaction, visits: DataFrame) -> None:
 
 
 def _around(snapshot: Snapshot, visits: DataFrame) -> Hospital:
-    """Only ``visits`` and the stored rows that bear on them, read from their own partitions."""
-    links = {DIAGNOSIS: "visit_id", TREATMENT: "visit_id", OUTCOME: "visit_id", BED_ALLOCATION: "patient_id"}
-    lookups = [partial(snapshot.read, table, visits.select(key)) for table, key in links.items()]
-    found = dict(zip((table.name for table in links), run_together(snapshot.spark, lookups), strict=True))
+    """Only ``visits`` and the stored rows and members that bear on them, read from their own partitions."""
+    links = dict.fromkeys((DIAGNOSIS, TREATMENT, OUTCOME), "visit_id")
+    links |= {BED_ALLOCATION: "patient_id", DOCTOR: "doctor_id", DIM_DOCTOR: "doctor_id"}
+    found = snapshot.look_up(visits, links)
+    found |= snapshot.look_up(found[BED_ALLOCATION.name], {WARD: "ward_id", DIM_WARD: "ward_id"})
     return Hospital(snapshot.read).replacing(visit=visits, **found)
 
 
 def _beside_stored(transaction: Transaction, visits: DataFrame, how: str) -> DataFrame:
     """The facts of just ``visits``, joined to the id and ``stored`` totals of their days' and doctors' facts."""
-    dimensions = Dimensions.stored(transaction)
+    hospital = _around(transaction, visits)
+    dimensions = Dimensions(hospital.dim_date, hospital.dim_disease, hospital.dim_doctor, hospital.dim_ward)
 
     def computed() -> DataFrame:
-        hospital = _around(transaction, visits)
         return build_facts(hospital, dimensions.current(hospital), stored_calendar(transaction))
 
     def stored() -> DataFrame:
