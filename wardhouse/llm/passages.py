@@ -43,6 +43,8 @@ from wardhouse.operators.frames import match, stack
 
 # Tokens travel in tiles of this many starts, so that a comparison never carries a whole document.
 _TILE = 128
+# Tokens are only compared within a stretch of a tile, where half of a hash tells them apart.
+_TOKEN = np.dtype(np.uint32)
 _COMPARED_AT_ONCE = 2048
 _PASSAGES = "array<struct<start long, end long, source_id long>>"
 
@@ -208,28 +210,32 @@ def _tiles(texts: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame
         owners, tiles = batch["tiles"].value_parent_indices().to_numpy(), batch["tiles"].flatten().to_numpy()
         starts = words.offsets[owners] + tiles * _TILE
         sizes = np.clip(words.offsets[owners + 1] - matching.shingle_words + 1 - starts, 0, _TILE + matching.width - 1)
-        content = packed(words.shingles(matching.shingle_words)[ranges(starts, sizes)], offsets_of(sizes))
+        content = packed(words.shingles(matching.shingle_words)[ranges(starts, sizes)].astype(_TOKEN), offsets_of(sizes))
         return {"doc_id": batch["doc_id"].take(owners), "tile": tiles, "content": content}
 
     by_document = staged(wanted.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles")))
     return map_texts(among(texts, by_document).join(by_document, "doc_id"), cut, "doc_id long, tile long, content binary")
 
 
+def _some_tokens(tokens: str, first: Column, count: Column) -> Column:
+    return F.substring(tokens, (_TOKEN.itemsize * first + 1).cast("int"), (_TOKEN.itemsize * count).cast("int"))
+
+
 def _with_tokens(
     stretches: DataFrame, tiles: DataFrame, keys: list[str], first: Column, matching: Matching, name: str
 ) -> DataFrame:
     size = F.col("end") - F.col("first") + matching.width - 1
-    tokens = F.substring("content", (8 * (first % _TILE) + 1).cast("int"), (8 * size).cast("int"))
+    tokens = _some_tokens("content", first % _TILE, size)
     return stretches.join(tiles.toDF(*keys, "content"), keys).withColumn(name, tokens).drop("content")
 
 
 def _verified(batch: pa.RecordBatch, matching: Matching) -> Columns:
     """The spans, in words, of the subsequences of ``tokens`` that are similar to their counterparts."""
-    (mine, my_offsets), (theirs, offsets) = (unpacked(batch[name], np.uint64) for name in ("tokens", "source_tokens"))
+    (mine, my_offsets), (theirs, offsets) = (unpacked(batch[name], _TOKEN) for name in ("tokens", "source_tokens"))
     sizes, width = np.minimum(np.diff(my_offsets), np.diff(offsets)), matching.width
-    # Adding its row's number to each token keeps the rows apart in one sort.
+    # Each token is tagged with its row, which keeps the rows apart in one lookup.
     rows = np.repeat(np.arange(batch.num_rows), sizes)
-    mine, theirs = (t[ranges(o[:-1], sizes)] + rows.view(np.uint64) for t, o in ((mine, my_offsets), (theirs, offsets)))
+    mine, theirs = mine[ranges(my_offsets[:-1], sizes)] | rows << 32, theirs[ranges(offsets[:-1], sizes)] | rows << 32
     offsets, is_common = offsets_of(sizes), mine == theirs
     starts, equal = ranges(offsets[:-1], np.maximum(sizes - width + 1, 0)), offsets_of(is_common)
     is_similar = equal[starts + width] - equal[starts] == width
@@ -278,7 +284,7 @@ def _hidden_repeats(zones: DataFrame, passages: DataFrame, tiles: DataFrame, mat
     holders = match(zones.where("NOT is_late"), contested, ["minhash"], "semi")
     holders = _with_tokens(holders, tiles, ["doc_id", "tile"], F.col("first"), matching, "tokens")
     steps = F.sequence(F.lit(0), (F.col("end") - F.col("first") - 1).cast("int"))
-    contents = F.transform(steps, lambda step: F.xxhash64(F.substring("tokens", 8 * step + 1, 8 * matching.width)))
+    contents = F.transform(steps, lambda step: F.xxhash64(_some_tokens("tokens", step, F.lit(matching.width))))
     each = holders.select("doc_id", "minhash", "first", F.posexplode(contents).alias("step", "content"))
     earliest = each.groupBy("minhash", "content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     repeats = match(each, earliest.where("source_id < last"), ["minhash", "content"]).where("source_id < doc_id")
