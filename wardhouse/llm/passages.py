@@ -24,7 +24,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.llm.arrays import is_among, mixed, odd_constants, offsets_of, packed, ranges, run_heads, unpacked
+from wardhouse.llm.arrays import (
+    GOLDEN,
+    distinct,
+    is_among,
+    mixed,
+    odd_constants,
+    offsets_of,
+    packed,
+    ranges,
+    run_heads,
+    unpacked,
+)
 from wardhouse.llm.compact_windows import agreeing, compact_windows, merged
 from wardhouse.llm.jaccard import Threshold
 from wardhouse.llm.tasks import (
@@ -97,7 +108,7 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     verify = partial(_verified, matching=matching)
     spans = map_texts(pairs, verify, "doc_id long, start long, end long, source_id long", "tokens")
     passages = staged(_joined(spans, matching))
-    return _joined(stack([passages, _hidden_repeats(zones, passages, tiles, matching)]), matching)
+    return staged(_joined(stack([passages, _hidden_repeats(zones, passages, tiles, matching)]), matching))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -240,10 +251,8 @@ def _verified(batch: pa.RecordBatch, matching: Matching) -> Columns:
     starts, equal = ranges(offsets[:-1], np.maximum(sizes - width + 1, 0)), offsets_of(is_common)
     is_similar = equal[starts + width] - equal[starts] == width
 
-    is_common[~is_common] = is_among(mine[~is_common], np.sort(theirs))
-    lacking = np.flatnonzero(~is_common)
-    lacking = np.sort(lacking[np.unique(mine[lacking], return_index=True)[1]])
-    at_most = width - (np.searchsorted(lacking, starts + width) - np.searchsorted(lacking, starts))
+    lacking = _surely_lacking(mine, theirs)
+    at_most = width - (lacking[starts + width] - lacking[starts])
     threshold = Threshold.of(matching.similarity)
     doubtful = np.flatnonzero(~is_similar & threshold.is_reached(at_most, width, at_most))
     for some in (doubtful[at : at + _COMPARED_AT_ONCE] for at in range(0, len(doubtful), _COMPARED_AT_ONCE)):
@@ -251,8 +260,12 @@ def _verified(batch: pa.RecordBatch, matching: Matching) -> Columns:
         size, other_size, union = map(_set_sizes, (ours, others, np.hstack([ours, others])))
         is_similar[some] = threshold.is_reached(size + other_size - union, size, other_size)
 
-    starts, common = starts[is_similar], np.flatnonzero(is_common)
+    starts = starts[is_similar]
     rows, first, end = merged(rows[starts], starts, starts + width)
+    inside = ranges(first, end - first)
+    moved, their_rows = inside[~is_common[inside]], distinct(rows)
+    is_common[moved] = is_among(mine[moved], np.sort(theirs[ranges(offsets[their_rows], sizes[their_rows])]))
+    common = np.flatnonzero(is_common)
     origins = batch["first"].to_numpy()[rows] - offsets[rows]
     return {
         "doc_id": batch["doc_id"].take(rows),
@@ -262,6 +275,16 @@ def _verified(batch: pa.RecordBatch, matching: Matching) -> Columns:
     }
 
 
+def _surely_lacking(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """A running count of distinct tokens that ``theirs`` lacks. Tokens that share a slot can only make it too low."""
+    bits = len(mine).bit_length() + 3
+    my_slots, their_slots = ((tokens.view(np.uint64) * GOLDEN >> 64 - bits).view(np.int64) for tokens in (mine, theirs))
+    holders, places = np.empty(1 << bits, np.int32), np.arange(len(mine), dtype=np.int32)
+    holders[my_slots] = places
+    holders[their_slots] = -1
+    return offsets_of(holders[my_slots] == places)
+
+
 def _set_sizes(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
 
