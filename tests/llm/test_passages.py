@@ -32,7 +32,10 @@ def test_every_subsequence_lies_in_exactly_one_window_which_holds_its_minimum(te
     windows = compact_windows(values << 32, ranges(0 * counts, counts), offsets[:-1], offsets[1:], width)
     centres = sorted((start, centre) for centre, first, end in windows.T for start in range(first, end))
     assert [start for start, _ in centres] == ranges(offsets[:-1], np.maximum(counts - width + 1, 0)).tolist()
-    assert all(0 <= centre - start < width and values[centre] == values[start : start + width].min() for start, centre in centres)
+    assert all(
+        0 <= centre - start < width and values[centre] == values[start : start + width].min()
+        for start, centre in centres
+    )
 
 
 def test_passages_worked_out_by_hand(spark):
@@ -56,10 +59,19 @@ def test_passages_worked_out_by_hand(spark):
     ]
     docs = documents(spark, rows)
     passages = repeated_passages(docs).cache()
-    assert sorted(map(tuple, passages.collect())) == [(2, 30, 80, 1), (4, 30, 230, 1), (5, 30, 171, 1), (7, 0, 400, 1), (10, 30, 85, 9)]
+    assert sorted(map(tuple, passages.collect())) == [
+        (2, 30, 80, 1),
+        (4, 30, 230, 1),
+        (5, 30, 171, 1),
+        (7, 0, 400, 1),
+        (10, 30, 85, 9),
+    ]
 
     removed = {2: 50, 4: 200, 5: 141, 10: 55}
-    wanted = [(key, spelled(framed(key, [""])[1]), removed[key]) if key in removed else (key, spelled(text), 0) for key, text in rows]
+    wanted = [
+        (key, spelled(framed(key, [""])[1]), removed[key]) if key in removed else (key, spelled(text), 0)
+        for key, text in rows
+    ]
     wanted[6] = (7, "", 400)
     assert counted(remove_passages(docs, passages).drop("passages")) == counted(wanted)
 
@@ -71,7 +83,9 @@ def test_no_crowd_of_earlier_look_alikes_hides_a_verbatim_repeat(cramped):
     carriers = [prose(("carrier", key), key % 7) + notice for key in range(100)]
     rows = list(enumerate(decoys + mixtures + carriers))
     found = defaultdict(set)
-    for doc_id, start, end, _ in repeated_passages(documents(cramped, rows), Matching(similarity=1, sources=1)).collect():
+    for doc_id, start, end, _ in repeated_passages(
+        documents(cramped, rows), Matching(similarity=1, sources=1)
+    ).collect():
         found[doc_id].update(range(start, end))
     assert found == repeated_words(rows, 50)
 
@@ -81,9 +95,15 @@ def test_the_sample_loses_every_repeat_and_next_to_nothing_else(spark, larger_sa
     texts, verbatim, familiar = dict(rows), repeated_words(rows, 50), repeated_words(rows, 5)
     cleaned = deduplicated_passages(spark, larger_sample_dir).collect()
     assert sorted(row.doc_id for row in cleaned) == sorted(texts) and verbatim
+    sources = {span.source_id for row in cleaned for span in row.passages}
     for row in cleaned:
+        assert row.shares_passage == (row.has_repeats or row.doc_id in sources)
         text = texts[row.doc_id]
-        removed = {word for span in row.passages for word in range(len(words_of(text[: span.start])), len(words_of(text[: span.end])))}
+        removed = {
+            word
+            for span in row.passages
+            for word in range(len(words_of(text[: span.start])), len(words_of(text[: span.end])))
+        }
         assert removed >= verbatim[row.doc_id] and len(removed - familiar[row.doc_id]) <= 0.05 * len(removed)
         assert words_of(row.text) == [word for place, word in enumerate(words_of(text)) if place not in removed]
         assert (row.has_repeats, row.removed_words) == (bool(removed), len(removed))

@@ -11,6 +11,7 @@ from wardhouse.llm.mixing import Mix, cycling_weights
 from wardhouse.llm.near_duplicates import near_duplicates
 from wardhouse.llm.token_shards import TokenShards
 from wardhouse.llm.tokenizing import Vocabulary
+from wardhouse.operators.frames import lookup_table
 from wardhouse.session import scratch_folder
 
 END_ID = 2
@@ -60,10 +61,21 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that an earlier document has."""
+    """Every document without the passages of 50 words or more that an earlier document has.
+
+    ``shares_passage`` also holds for the earlier document, which keeps its text.
+    """
     docs = read(spark, data_dir, "documents")
-    cleaned = passages.remove_passages(docs, passages.repeated_passages(docs))
-    return cleaned.select("doc_id", (F.col("removed_words") > 0).alias("has_repeats"), "removed_words", "passages", "text")
+    found = passages.repeated_passages(docs)
+    sources = lookup_table(found.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source")).distinct())
+    return passages.remove_passages(docs, found).join(sources, "doc_id", "left").selectExpr(
+        "doc_id",
+        "removed_words > 0 AS has_repeats",
+        "removed_words > 0 OR is_source IS NOT NULL AS shares_passage",
+        "removed_words",
+        "passages",
+        "text",
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
