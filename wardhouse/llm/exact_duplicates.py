@@ -68,7 +68,7 @@ class DigestIndex:
     def insert(self, docs: DataFrame) -> DigestIndex:
         """Add the rows of ``docs``. A filter that overflows is rebuilt, twice as large, from its stored keys."""
         arrivals = _write_content(self._digested(docs), scratch_folder(docs.sparkSession) / "content")
-        keys = staged(self._looked_up(arrivals.groupBy("bucket", "key").agg(F.count("*").alias("copies"))))
+        keys = self._looked_up(arrivals.groupBy("bucket", "key").agg(F.count("*").alias("copies")))
         grown = replace(
             self,
             content=stack([self.content, arrivals]),
@@ -101,7 +101,7 @@ class DigestIndex:
         alone = self.content.join(repeats, "key", "anti").withColumns(
             {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
         )
-        suspects = self.content.join(repeats, "key", "semi")
+        suspects = staged(self.content.join(repeats, "key", "semi"))
         equal = suspects.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
         judged = stack([alone, match(suspects, equal, ["key", "text"])])
@@ -123,11 +123,14 @@ class DigestIndex:
                     hits = CuckooFilter(stored.as_py()).may_hold(key) if stored.is_valid else np.zeros(len(key), bool)
                     yield {"bucket": np.full(len(key), bucket.as_py()), "key": key, "copies": copies, "is_hit": hits}
 
-        asked = keys.groupBy("bucket").agg(F.collect_list(F.struct("key", "copies"))).join(self.filters, "bucket", "left")
-        probed = staged(map_partitions(asked, probe, "bucket int, key long, copies long, is_hit boolean"))
+        if self.filters.isEmpty():
+            return staged(keys.withColumn("is_live", F.lit(False)))
+        asked = keys.groupBy("bucket").agg(F.collect_list(F.struct("key", "copies")))
+        ddl = "bucket int, key long, copies long, is_hit boolean"
+        probed = staged(map_partitions(asked.join(self.filters, "bucket", "left"), probe, ddl))
         hits = probed.where("is_hit")
         live = self._content_in(hits).join(keys_of(hits, "key"), "key", "semi").select("key").distinct()
-        verified = hits.join(live.withColumn("is_live", F.lit(True)), "key", "left")
+        verified = staged(hits.join(live.withColumn("is_live", F.lit(True)), "key", "left"))
         return stack([probed.where("NOT is_hit"), verified]).fillna({"is_live": False})
 
     def _content_in(self, rows: DataFrame) -> DataFrame:
@@ -149,8 +152,8 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
 
 
 def _write_content(content: DataFrame, folder: Folder) -> DataFrame:
-    """Store rows by bucket and key. Rebalancing spreads a bucket with very many copies over several tasks."""
-    ordered = content.hint("rebalance", "bucket").sortWithinPartitions("bucket", "key")
+    """Store rows by bucket and key. Range partitions spread a key with very many copies over several tasks."""
+    ordered = content.repartitionByRange("bucket", "key", "doc_id").sortWithinPartitions("bucket", "key")
     with sparing(folder.spark):
         ordered.write.partitionBy("bucket").parquet(folder.path)
     return folder.spark.read.schema(_TABLES["content"]).parquet(folder.path)
