@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import CALENDAR, Period, month_key, year_and_month
 from wardhouse.functions.hospital import is_inpatient
 from wardhouse.sources.tables import Hospital
-from wardhouse.warehouse.cases import diseases_per_visit, with_stay_totals
+from wardhouse.warehouse.cases import BusyPatients, diseases_per_visit, with_stay_totals
 from wardhouse.warehouse.dimensions import calendar_days
 
 
@@ -25,7 +25,7 @@ def case_inflation(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame
         .withColumn("diagnoses", F.size("diseases"))
     )
     return (
-        with_stay_totals(visits, hospital.bed_allocation, wards=[], hospital=hospital)
+        with_stay_totals(visits, hospital.bed_allocation, wards=[], busy=BusyPatients.of(hospital))
         .groupBy(month_key("visit_date").alias("month_id"))
         .agg(
             F.sum(F.col("cases") * F.col("diagnoses")).alias("total_cases"),

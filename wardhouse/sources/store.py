@@ -190,7 +190,7 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, route: Column | None = None, arranged: bool = False) -> list[str]:
         levels = {part.name: F.expr(part.sql) for part in table.partitions}
         levels["route"] = F.lit("kept") if route is None else route
-        rows = rows.withColumns(levels)
+        rows = rows.withColumns({name: level for name, level in levels.items() if name not in rows.columns})
         if table.partitions and not arranged:
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, table.partitions[0].column)
         folder = f"{table.database}/{table.name}/write={self.version + 1}-x{uuid.uuid4().hex[:12]}"

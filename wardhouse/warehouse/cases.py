@@ -9,6 +9,7 @@ whose patient has had no stay makes one case per disease.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
 
@@ -89,19 +90,29 @@ def with_results(visits: DataFrame, hospital: Hospital) -> DataFrame:
     return with_status(visits, hospital).join(treatment_costs(hospital), "visit_id", "left")
 
 
-def with_stay_totals(visits: DataFrame, stays: DataFrame, wards: Sequence[str], hospital: Hospital) -> DataFrame:
+@dataclass(frozen=True)
+class BusyPatients:
+    """The patients, such as a walk-in placeholder, whose visits or whose stays are too many for one task."""
+
+    by_visits: list[int]
+    by_stays: list[int]
+
+    @classmethod
+    def of(cls, hospital: Hospital) -> BusyPatients:
+        sketches = [partial(busy_keys, "patient_id", rows) for rows in (hospital.visit, hospital.bed_allocation)]
+        return cls(*run_together(hospital.visit.sparkSession, sketches))
+
+
+def with_stay_totals(visits: DataFrame, stays: DataFrame, wards: Sequence[str], busy: BusyPatients) -> DataFrame:
     """Repeat visits once per ward of earlier stays, each row standing for ``cases`` cases of a disease.
 
     Pairing visits with stays would grow with their product. Stays are instead summed per patient,
     ward and day and accumulated over the days, and a visit picks up the one running total per ward
     that holds on its date. ``wards`` names the columns of ``stays`` that identify the ward.
-
-    The ``hospital`` that both come from tells which patients, such as a walk-in placeholder, have too
-    many visits or stays for one task. If none has that many stays, one shuffle serves sums and totals.
     """
-    sketches = [partial(busy_keys, "patient_id", rows) for rows in (hospital.visit, hospital.bed_allocation)]
-    many_visits, many_stays = run_together(visits.sparkSession, sketches)
-    stays, busy = stays if many_stays else stays.repartition("patient_id"), {*many_visits, *many_stays}
+    if not busy.by_stays:
+        # Nothing needs combining before the shuffle, so one shuffle can serve both the sums and the running totals.
+        stays = stays.repartition("patient_id")
     days = Window.partitionBy("patient_id", *wards).orderBy("admit_date")
     so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     history = (
@@ -115,7 +126,8 @@ def with_stay_totals(visits: DataFrame, stays: DataFrame, wards: Sequence[str],
             *(F.sum(name).over(so_far).alias(name) for name in ("cases", "timed", "days")),
         )
     )
-    return join_spans(visits, history, "patient_id", "visit_date", busy).fillna({"cases": 1, "timed": 0})
+    matched = join_spans(visits, history, "patient_id", "visit_date", busy.by_visits + busy.by_stays)
+    return matched.fillna({"cases": 1, "timed": 0})
 
 
 def with_case_totals(weighted: DataFrame) -> DataFrame:

@@ -147,19 +147,20 @@ def upsert_doctors(store: Store, doctors: DataFrame) -> DataFrame:
     return stored.select("doctor_id", "doctor_sk", "specialization", "experience_band", "department", "action")
 
 
-def refresh_dimensions(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> None:
-    """Bring all five dimensions up to date. Every source row becomes a member, valid or not."""
-    spark = transaction.spark
-    run_together(
+def refresh_dimensions(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> Dimensions:
+    """Bring all five dimensions up to date and return the current members. Every source row is one, valid or not."""
+    spark, days = transaction.spark, calendar_days(transaction.spark, calendar)
+    doctors, wards, diseases, *_ = run_together(
         spark,
         [
             partial(merge_dimension, transaction, DIM_DOCTOR, doctor_members(hospital.doctor)),
             partial(merge_dimension, transaction, DIM_WARD, hospital.ward),
             partial(merge_dimension, transaction, DIM_DISEASE, hospital.disease),
-            partial(transaction.replace, DIM_DATE, calendar_days(spark, calendar)),
+            partial(transaction.replace, DIM_DATE, days),
             partial(transaction.replace, DIM_OUTCOME, outcome_labels(spark)),
         ],
     )
+    return Dimensions(days, diseases, doctors, wards)
 
 
 def list_members(snapshot: Snapshot) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import CALENDAR, Period, date_key
 from wardhouse.functions.numbers import or_zero, sums, whole_quotient
 from wardhouse.schema import FACT_TREATMENT
+from wardhouse.session import run_together
 from wardhouse.sources.store import Snapshot, Store, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse import cases
+from wardhouse.warehouse.cases import BusyPatients
 from wardhouse.warehouse.dimensions import Dimensions, refresh_dimensions
 
 log = logging.getLogger(__name__)
@@ -43,10 +46,10 @@ def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = C
     )
     visits = hospital.visit.join(dimensions.doctor.select("doctor_id", "doctor_sk"), "doctor_id")
     diseases = cases.diseases_per_visit(hospital.diagnosis, dimensions.disease, "disease_sk")
-    return _weighted(hospital, dimensions, visits, diseases)
+    return _weighted(hospital, dimensions, visits, diseases, BusyPatients.of(hospital))
 
 
-def _every_case(hospital: Hospital, dimensions: Dimensions) -> DataFrame:
+def _every_case(hospital: Hospital, dimensions: Dimensions, busy: BusyPatients) -> DataFrame:
     """Like ``keyed_cases`` for stored dimensions, leaving nothing out.
 
     An unknown disease or doctor gets a hash of its own as a negative key, which no member has.
@@ -62,16 +65,19 @@ def _every_case(hospital: Hospital, dimensions: Dimensions) -> DataFrame:
         .groupBy("visit_id", F.least("disease_sk", F.lit(0)))
         .agg(F.collect_set("disease_sk").alias("diseases"))
     )
-    return _weighted(hospital, dimensions, keyed(hospital.visit, dimensions.doctor, "doctor_id", "doctor_sk"), diseases)
+    visits = keyed(hospital.visit, dimensions.doctor, "doctor_id", "doctor_sk")
+    return _weighted(hospital, dimensions, visits, diseases, busy)
 
 
-def _weighted(hospital: Hospital, dimensions: Dimensions, visits: DataFrame, diseases: DataFrame) -> DataFrame:
+def _weighted(
+    hospital: Hospital, dimensions: Dimensions, visits: DataFrame, diseases: DataFrame, busy: BusyPatients
+) -> DataFrame:
     stays = hospital.bed_allocation.join(dimensions.ward.select("ward_id", "ward_sk"), "ward_id", "left")
     weighted = cases.with_stay_totals(
         cases.with_results(visits, hospital).join(diseases, "visit_id"),
         stays.withColumnRenamed("ward_id", "stay_ward_id"),
         ["stay_ward_id", "ward_sk"],
-        hospital,
+        busy,
     )
     keyed = weighted.withColumn("date_id", date_key("visit_date")).withColumn("disease_sk", F.explode("diseases"))
     month = whole_quotient(F.col("date_id"), 100).cast("int").alias("month_id")
@@ -145,7 +151,7 @@ class Star:
 
     def preview(self, count: int = 5) -> DataFrame:
         """A few labelled facts, read without scanning the rest."""
-        return replace(self, facts=self.facts.limit(count)).labelled()
+        return replace(self, facts=self.facts.coalesce(1).limit(count)).labelled()
 
 
 def _store_facts(transaction: Transaction, facts: DataFrame) -> None:
@@ -159,8 +165,7 @@ def _store_facts(transaction: Transaction, facts: DataFrame) -> None:
 
 def refresh_warehouse(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> None:
     """Refresh the dimensions, then replace every fact."""
-    refresh_dimensions(transaction, hospital, calendar)
-    _store_facts(transaction, build_facts(hospital, Dimensions.stored(transaction).current(hospital), calendar))
+    _store_facts(transaction, build_facts(hospital, refresh_dimensions(transaction, hospital, calendar), calendar))
 
 
 def scratch_warehouse(hospital: Hospital) -> Snapshot:
@@ -187,7 +192,7 @@ def case_groups(hospital: Hospital, calendar: Period = CALENDAR) -> DataFrame:
     )
     grain = ("visit_date", "disease_code", "doctor_id", "ward_id")
     return (
-        cases.with_stay_totals(diagnosed, hospital.bed_allocation, ["ward_id"], hospital)
+        cases.with_stay_totals(diagnosed, hospital.bed_allocation, ["ward_id"], BusyPatients.of(hospital))
         .groupBy(*grain, "reason")
         .agg(F.sum("cases").alias("total_cases"))
         .select(*grain, "total_cases", "reason")
@@ -231,8 +236,8 @@ class LoadReport:
 
 def refresh_and_report(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> LoadReport:
     """Like ``refresh_warehouse``, but the same pass also forms and counts the skipped groups. Logs the report."""
-    refresh_dimensions(transaction, hospital, calendar)
-    groups = _summed(_every_case(hospital, Dimensions.stored(transaction).current(hospital)))
+    first_steps = [partial(refresh_dimensions, transaction, hospital, calendar), partial(BusyPatients.of, hospital)]
+    groups = _summed(_every_case(hospital, *run_together(transaction.spark, first_steps)))
     is_loaded, seen = (F.least("disease_sk", "doctor_sk") > 0) & calendar.covers_key("date_id"), Observation()
     counts = F.count_if(is_loaded).alias("loaded"), F.count_if(~is_loaded).alias("skipped")
     _store_facts(transaction, groups.observe(seen, F.count("*").alias("aggregated"), *counts).where(is_loaded))
