@@ -23,7 +23,8 @@ from wardhouse.llm.wavelet import WaveletMatrix
 from wardhouse.sources.editions import current_edition, new_edition
 from wardhouse.sources.folder import Folder
 
-SHARD_TOKENS = 1 << 20
+# A task needs about 25 bytes of memory for each token of a shard. Raise this where executors have more to spare.
+SHARD_TOKENS = 1 << 22
 
 _SHARD = "start_in_part long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, planes array<binary>"
 _LOOKUPS_AT_ONCE = 1 << 16
