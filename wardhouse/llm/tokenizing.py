@@ -61,11 +61,14 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
         sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
-        sizes |= {token_id: len(token.content.encode()) for token_id, token in tokenizer.get_added_tokens_decoder().items()}
+        for token_id, added in tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(added.content.encode())
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # The memory is copied as it grows, and Arrow would otherwise hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         data, text_offsets = unpacked(texts)
         is_cut = _word_ends(data)
         is_cut[text_offsets] = True
@@ -88,7 +91,7 @@ class _WordEncoder(_TextEncoder):
         return self._ids.take(places)
 
     def _encoded(self, words: pa.Array) -> pa.Array:
-        """Encode words as running text, broken wherever two would merge, and part the ids by the bytes they stand for."""
+        """Encode words as running text, broken wherever two would merge, and part the ids by their bytes."""
         data, offsets = unpacked(words)
         is_break = ~_word_ends(data)[offsets]
         is_break[::_WORDS_PER_CALL] = True
