@@ -20,27 +20,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.llm.arrays import (
-    GOLDEN,
-    distinct,
-    is_among,
-    mixed,
-    odd_constants,
-    offsets_of,
-    packed,
-    ranges,
-    run_heads,
-    unpacked,
-)
+from wardhouse.llm.alignments import similar_spans
+from wardhouse.llm.arrays import mixed, odd_constants, offsets_of, packed, ranges, run_heads, unpacked
 from wardhouse.llm.compact_windows import agreeing, compact_windows, merged
 from wardhouse.llm.jaccard import Threshold
 from wardhouse.llm.tasks import (
     Columns,
-    among,
     map_batches,
     map_partitions,
     map_texts,
@@ -50,13 +38,12 @@ from wardhouse.llm.tasks import (
     without,
 )
 from wardhouse.llm.words import Words
-from wardhouse.operators.frames import match, stack
+from wardhouse.operators.frames import is_small, match, stack
 
 # Tokens travel in tiles of this many starts, so that a comparison never carries a whole document.
 _TILE = 128
 # Tokens are only compared within a stretch of a tile, where half of a hash tells them apart.
 _TOKEN = np.dtype(np.uint32)
-_COMPARED_AT_ONCE = 2048
 _PASSAGES = "array<struct<start long, end long, source_id long>>"
 
 
@@ -116,11 +103,18 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     Any other text, null included, is returned as it is.
     """
-    spans = F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("passages")
-    by_document, texts = staged(passages.groupBy("doc_id").agg(spans)), docs.select("doc_id", "text")
+    spans = passages.select("doc_id", F.struct("start", "end", "source_id").alias("passages"))
     ddl = f"doc_id long, text string, passages {_PASSAGES}, removed_words long"
-    changed = map_texts(among(docs.select("doc_id", valid_text()), by_document).join(by_document, "doc_id"), _cut_out, ddl)
-    return changed.union(without(texts, by_document).select("*", F.array().cast(_PASSAGES), F.lit(0)))
+    changed = map_texts(_with_lists(docs.select("doc_id", valid_text()), spans), _cut_out, ddl)
+    return changed.union(without(docs, passages).select("doc_id", "text", F.array().cast(_PASSAGES), F.lit(0)))
+
+
+def _with_lists(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The texts that have ``items``, each with a sorted list of them. If they are few, no text is shuffled."""
+    (name,) = items.drop("doc_id").columns
+    items = staged(items.distinct())
+    lists = items.groupBy("doc_id").agg(F.sort_array(F.collect_list(name)).alias(name))
+    return texts.join(F.broadcast(lists) if is_small(items) else lists, "doc_id")
 
 
 def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -133,12 +127,13 @@ def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
         words, found = Words.between_spaces(batch["text"]), []
         tokens, starts = words.shingles(matching.shingle_words), words.offsets[:-1]
         places, ends = ranges(np.zeros_like(starts), words.counts), words.offsets[1:] - matching.shingle_words + 1
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), words.counts)
         for function, order in enumerate(odd_constants(matching.hashes)):
             hashes = tokens * order
             centres, firsts, stops = compact_windows(hashes, places, starts, ends, matching.width)
             # One number for the whole window halves the largest shuffle.
             window = places[centres] << 32 | function << 24 | (centres - firsts) << 12 | stops - firsts
-            found.append([mixed(hashes[centres]).view(np.int64), batch["doc_id"].to_numpy()[words.text_of(centres)], window])
+            found.append([mixed(hashes[centres]).view(np.int64), doc_ids[centres], window])
         return dict(zip(("minhash", "doc_id", "window"), np.hstack(found), strict=True))
 
     def keep_shared(batch: pa.RecordBatch) -> Columns:
@@ -148,8 +143,9 @@ def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
         leads = is_new_holder & (holders - holders[heads][groups] < matching.sources)
         kept = (np.bincount(groups, is_new_holder)[groups] > 1) | (groups == 0) | (groups == groups[-1])
         window = window[kept]
-        first = (window >> 32) - (window >> 12 & 0xFFF)
-        place = {"function": window >> 24 & 0xFF, "centre": window >> 32, "first": first, "end": first + (window & 0xFFF)}
+        centre = window >> 32
+        first = centre - (window >> 12 & 0xFFF)
+        place = {"function": window >> 24 & 0xFF, "centre": centre, "first": first, "end": first + (window & 0xFFF)}
         return {"minhash": minhashes[kept], "doc_id": ids[kept], **place, "leads": leads[kept]}
 
     every = map_texts(texts, windows, "minhash long, doc_id long, window long")
@@ -171,20 +167,29 @@ def _candidates(shared: DataFrame, matching: Matching) -> DataFrame:
     )
     is_earlier = (F.col("minhash") == F.col("source_hash")) & (F.col("source_id") < F.col("doc_id"))
     met = shared.join(staged(sources), is_earlier, "left").selectExpr(
-        "doc_id", "function", "first", "end", "source_id", "source_centre - centre AS shift", "turn",
+        "doc_id",
+        "function",
+        "first",
+        "end",
+        "source_id",
+        "source_centre - centre AS shift",
+        "turn",
         "if(function = 0, minhash, 0) AS minhash",
     )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "doc_id"):
-            yield from _interval_joins(*(column.to_numpy() for column in batch.columns), matching)
+            yield from _interval_joins(batch, matching)
 
     ordered = met.fillna(0).repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
     ddl = "doc_id long, first long, end long, source_id long, shift int, minhash long, is_late boolean"
     return map_partitions(ordered, join, ddl)
 
 
-def _interval_joins(ids, functions, firsts, ends, sources, shifts, turns, minhashes, matching: Matching) -> Iterator[Columns]:
+def _interval_joins(batch: pa.RecordBatch, matching: Matching) -> Iterator[Columns]:
+    """A window comes once for each earlier source, whose ``turn`` counts from 1, or once with turn 0 if it has none."""
+    ids, functions, firsts, ends, sources, shifts, turns, minhashes = (column.to_numpy() for column in batch.columns)
+
     def where_agreed(rows: np.ndarray, times: int, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
         groups = np.cumsum(run_heads(*(key[rows] for key in keys)))
         met, *stretch = agreeing(groups, firsts[rows], ends[rows], times)
@@ -201,14 +206,15 @@ def _interval_joins(ids, functions, firsts, ends, sources, shifts, turns, minhas
         stretch = np.stack(where_agreed(np.flatnonzero(windows), matching.hashes, ids))
         rows, first, end = stretch[:, functions[stretch[0]] == 0]
         nothing = pa.nulls(len(rows))
-        zone = {"source_id": nothing, "shift": nothing, "minhash": minhashes[rows], "is_late": np.full(len(rows), is_late)}
+        zone = {"source_id": nothing, "shift": nothing, "minhash": minhashes[rows], "is_late": [is_late] * len(rows)}
         yield {"doc_id": ids[rows], "first": first, "end": end, **zone}
 
 
 def _by_tile(stretches: DataFrame, tile: str, shift: Column) -> DataFrame:
     """Cut stretches so that each, moved by ``shift``, lies in one ``tile``. What falls before the text goes."""
     first, last = F.greatest(F.col("first") + shift, F.lit(0)), F.col("end") + shift - 1
-    tiled = stretches.where(first <= last).withColumn(tile, F.explode(F.sequence(F.floor(first / _TILE), F.floor(last / _TILE))))
+    tiles = F.sequence(F.floor(first / _TILE), F.floor(last / _TILE))
+    tiled = stretches.where(first <= last).withColumn(tile, F.explode(tiles))
     origin = F.col(tile) * _TILE - shift
     return tiled.withColumns({"first": F.greatest("first", origin), "end": F.least("end", origin + _TILE)})
 
@@ -221,11 +227,10 @@ def _tiles(texts: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame
         owners, tiles = batch["tiles"].value_parent_indices().to_numpy(), batch["tiles"].flatten().to_numpy()
         starts = words.offsets[owners] + tiles * _TILE
         sizes = np.clip(words.offsets[owners + 1] - matching.shingle_words + 1 - starts, 0, _TILE + matching.width - 1)
-        content = packed(words.shingles(matching.shingle_words)[ranges(starts, sizes)].astype(_TOKEN), offsets_of(sizes))
-        return {"doc_id": batch["doc_id"].take(owners), "tile": tiles, "content": content}
+        tokens = words.shingles(matching.shingle_words)[ranges(starts, sizes)].astype(_TOKEN)
+        return {"doc_id": batch["doc_id"].take(owners), "tile": tiles, "content": packed(tokens, offsets_of(sizes))}
 
-    by_document = staged(wanted.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles")))
-    return map_texts(among(texts, by_document).join(by_document, "doc_id"), cut, "doc_id long, tile long, content binary")
+    return map_texts(_with_lists(texts, wanted.toDF("doc_id", "tiles")), cut, "doc_id long, tile long, content binary")
 
 
 def _some_tokens(tokens: str, first: Column, count: Column) -> Column:
@@ -243,60 +248,30 @@ def _with_tokens(
 def _verified(batch: pa.RecordBatch, matching: Matching) -> Columns:
     """The spans, in words, of the subsequences of ``tokens`` that are similar to their counterparts."""
     (mine, my_offsets), (theirs, offsets) = (unpacked(batch[name], _TOKEN) for name in ("tokens", "source_tokens"))
-    sizes, width = np.minimum(np.diff(my_offsets), np.diff(offsets)), matching.width
-    # Each token is tagged with its row, which keeps the rows apart in one lookup.
-    rows = np.repeat(np.arange(batch.num_rows), sizes)
-    mine, theirs = mine[ranges(my_offsets[:-1], sizes)] | rows << 32, theirs[ranges(offsets[:-1], sizes)] | rows << 32
-    offsets, is_common = offsets_of(sizes), mine == theirs
-    starts, equal = ranges(offsets[:-1], np.maximum(sizes - width + 1, 0)), offsets_of(is_common)
-    is_similar = equal[starts + width] - equal[starts] == width
-
-    lacking = _surely_lacking(mine, theirs)
-    at_most = width - (lacking[starts + width] - lacking[starts])
-    threshold = Threshold.of(matching.similarity)
-    doubtful = np.flatnonzero(~is_similar & threshold.is_reached(at_most, width, at_most))
-    for some in (doubtful[at : at + _COMPARED_AT_ONCE] for at in range(0, len(doubtful), _COMPARED_AT_ONCE)):
-        ours, others = (sliding_window_view(tokens, width)[starts[some]] for tokens in (mine, theirs))
-        size, other_size, union = map(_set_sizes, (ours, others, np.hstack([ours, others])))
-        is_similar[some] = threshold.is_reached(size + other_size - union, size, other_size)
-
-    starts = starts[is_similar]
-    rows, first, end = merged(rows[starts], starts, starts + width)
-    inside = ranges(first, end - first)
-    moved, their_rows = inside[~is_common[inside]], distinct(rows)
-    is_common[moved] = is_among(mine[moved], np.sort(theirs[ranges(offsets[their_rows], sizes[their_rows])]))
-    common = np.flatnonzero(is_common)
-    origins = batch["first"].to_numpy()[rows] - offsets[rows]
+    sizes = np.minimum(np.diff(my_offsets), np.diff(offsets))
+    aligned = mine[ranges(my_offsets[:-1], sizes)], theirs[ranges(offsets[:-1], sizes)]
+    rows, first, end = similar_spans(*aligned, sizes, matching.width, Threshold.of(matching.similarity))
+    origins = batch["first"].to_numpy()[rows]
     return {
         "doc_id": batch["doc_id"].take(rows),
-        "start": origins + common[np.searchsorted(common, first)],
-        "end": origins + common[np.searchsorted(common, end) - 1] + matching.shingle_words,
+        "start": origins + first,
+        "end": origins + end + matching.shingle_words - 1,
         "source_id": batch["source_id"].take(rows),
     }
 
 
-def _surely_lacking(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """A running count of distinct tokens that ``theirs`` lacks. Tokens that share a slot can only make it too low."""
-    bits = len(mine).bit_length() + 3
-    my_slots, their_slots = ((tokens.view(np.uint64) * GOLDEN >> 64 - bits).view(np.int64) for tokens in (mine, theirs))
-    holders, places = np.empty(1 << bits, np.int32), np.arange(len(mine), dtype=np.int32)
-    holders[my_slots] = places
-    holders[their_slots] = -1
-    return offsets_of(holders[my_slots] == places)
-
-
-def _set_sizes(rows: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
-
-
 def _joined(spans: DataFrame, matching: Matching) -> DataFrame:
     """Join each document's overlapping spans into passages, and keep those that are long enough."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
-    passages = opening.withColumn("passage", F.sum("opens").over(in_order)).groupBy("doc_id", "passage")
-    passages = passages.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
-    return passages.where(F.col("end") - F.col("start") >= matching.min_words).drop("passage")
+    return (
+        spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
+        .withColumn("passage", F.sum("opens").over(in_order))
+        .groupBy("doc_id", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
+        .where(F.col("end") - F.col("start") >= matching.min_words)
+        .drop("passage")
+    )
 
 
 def _hidden_repeats(zones: DataFrame, passages: DataFrame, tiles: DataFrame, matching: Matching) -> DataFrame:
@@ -311,7 +286,8 @@ def _hidden_repeats(zones: DataFrame, passages: DataFrame, tiles: DataFrame, mat
     each = holders.select("doc_id", "minhash", "first", F.posexplode(contents).alias("step", "content"))
     earliest = each.groupBy("minhash", "content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     repeats = match(each, earliest.where("source_id < last"), ["minhash", "content"]).where("source_id < doc_id")
-    return repeats.selectExpr("doc_id", "first + step AS start", f"first + step + {matching.min_words} AS end", "source_id")
+    start = F.col("first") + F.col("step")
+    return repeats.select("doc_id", start.alias("start"), (start + matching.min_words).alias("end"), "source_id")
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:
