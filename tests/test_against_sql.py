@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from wardhouse.catalog import QUERIES
 from wardhouse.operators import spans
-from wardhouse.session import run_together
 from wardhouse.sql_text import sql_for
 
 # Streams that must end up where their batch counterpart does.
@@ -35,12 +35,23 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
-    def compare(data_dir: str) -> None:
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Each selected query's comparisons on three hospitals. They run ahead of their tests, to keep all cores busy."""
+
+    def compare(name: str, data_dir: str) -> None:
         assert_same_rows(QUERIES[name](spark, data_dir), run_sql(sql_for(SAME_AS.get(name, name)), data_dir))
 
-    run_together(spark, [partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)])
+    names = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    folders, pool = (sample_dir, awkward_dir, empty_dir), ThreadPoolExecutor(os.cpu_count())
+    yield {name: [pool.submit(compare, name, folder) for folder in folders] for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_query_matches_its_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))

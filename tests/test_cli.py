@@ -75,7 +75,8 @@ def test_publishing_again_replaces_only_that_period(built, output, capsys):
     assert pq.read_table(early / "cost_trend")["month_num"].to_pylist() == [1]
     capsys.readouterr()
     run(built, "unused", "--outputs", output.path)
-    assert capsys.readouterr().out.split() == [str(edition) for edition in late.parent.iterdir() if edition != late]
+    superseded = [str(edition) for edition in late.parent.iterdir() if edition != late]
+    assert len(superseded) == 1 and capsys.readouterr().out.split() == built.snapshot().unused_folders() + superseded
 
 
 def test_dashboard_panels_follow_the_filters_while_the_options_do_not(built, output):

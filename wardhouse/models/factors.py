@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ def chance(examples: int) -> Estimator:
 
 def amount(examples: int) -> Estimator:
     """Least squares. An amount says more than a yes or no, so some ten examples outweigh the same penalty."""
-    return LinearRegression(solver="l-bfgs", regParam=10 / examples, standardization=False, **_SOLVER)
+    return LinearRegression(solver="auto", regParam=10 / examples, standardization=False, **_SOLVER)
 
 
 def predict(
@@ -69,12 +69,16 @@ def predict(
         training.groupBy(*factors, "label")
         .agg(F.count("*").alias("examples"))
         .select(_levels(factors).alias("levels"), "label", "examples")
+        .repartition("levels")
+        .sortWithinPartitions("levels", "label")
     )
     examples, lowest, highest = cells.agg(F.sum("examples"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest or 0.0))
 
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_EVERY_VALUE).fit(cells)
+    # The solver's steps magnify rounding, so values and examples are given to it in a fixed order.
+    values = sorted(CountVectorizer(inputCol="levels", vocabSize=_EVERY_VALUE).fit(cells).vocabulary)
+    encoder = CountVectorizerModel.from_vocabulary(values, inputCol="levels", outputCol="features")
     model = kind(examples).fit(encoder.transform(cells))
     encoded = encoder.transform(rows.withColumn("levels", _levels(factors)))
     if not isinstance(model, LogisticRegressionModel):
