@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import listed, run_heads, unpacked
-from wardhouse.llm.tasks import Columns, among, map_batches, map_texts, sparing, staged, where_text
+from wardhouse.llm.tasks import Columns, among, map_batches, map_texts, staged, where_text
 from wardhouse.llm.words import Words, in_range, is_space
 from wardhouse.operators.frames import is_small
 
@@ -192,6 +192,6 @@ def without_rejects(docs: DataFrame, labels: DataFrame, pass_score: float = PASS
 
     The texts are measured a second time, which is cheaper than shuffling them to meet their scores.
     """
-    with sparing(docs.sparkSession):
-        model = fit(measure(among(docs, labels) if is_small(labels) else docs), labels)
+    # Measuring and fitting in one stage would double each executor's Python workers for the rest of the application.
+    model = fit(staged(measure(among(docs, labels) if is_small(labels) else docs)), labels)
     return where_text(docs, lambda texts: model.scores(text_statistics(texts)) >= pass_score)

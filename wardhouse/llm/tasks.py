@@ -28,8 +28,9 @@ Columns = Mapping[str, object]
 # The arrays made from this much text fit the processor's cache.
 SLICE_BYTES = 1 << 19
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPARING = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    _BATCH_BYTES: "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -61,6 +62,9 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, schema=schema)
+        # Workers outlive their tasks, and both allocators would keep what the largest task has ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, ddl)
 
@@ -76,8 +80,12 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: s
 
 
 def where_text(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """The rows, unchanged, whose ``text`` ``keeps`` approves. Only texts go to Python, and none is shuffled."""
+    """The rows, unchanged, whose ``text`` ``keeps`` approves. Only texts go to Python, and none is shuffled.
+
+    The caller runs the result outside any ``sparing`` block, so this leaves the session with small Arrow batches.
+    """
     ship_library(docs.sparkSession.sparkContext)
+    docs.sparkSession.conf.set(_BATCH_BYTES, _SPARING[_BATCH_BYTES])
 
     def approved(texts: pa.Array) -> pa.Array:
         verdicts = (keeps(piece["text"]) for piece in slices([pa.record_batch({"text": texts})], "text"))
