@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from tests.llm.corpora import counted, documents, edited, odd_rows, prose, sample, shingles_of, spelled, words_of
 from wardhouse.llm.arrays import offsets_of, ranges
 from wardhouse.llm.compact_windows import compact_windows
+from wardhouse.llm.crowded_windows import CrowdSearch
+from wardhouse.llm.jaccard import Threshold
 from wardhouse.llm.passages import Matching, remove_passages, repeated_passages
 from wardhouse.llm.queries import deduplicated_passages
 
@@ -90,6 +92,59 @@ def test_no_crowd_of_earlier_look_alikes_hides_a_verbatim_repeat(cramped):
     assert found == repeated_words(rows, 50)
 
 
+def test_an_edited_repeat_is_traced_past_any_number_of_earlier_look_alikes(cramped):
+    source = prose("source", 200)
+    # Every shingle of the source has a dozen earlier holders or more, and the copies have no 50 words unchanged.
+    pieces = [source[max(start, 0) : start + 24] for start in range(-16, 200, 8)] * 6
+    decoys = [prose(key, 50) + piece + prose(-key - 1, 50) for key, piece in enumerate(pieces)]
+    reworded = edited(source, range(30, 200, 45))
+    lengthened = prose("before", 9) + source[:40] + ["inserted"] + source[40:85] + prose("after", 9)
+    rows = [*enumerate(decoys), (1000, source), (1001, reworded), (1001, reworded), (1002, lengthened)]
+    rows.append((1003, edited(source, range(0, 200, 12), "heavy")))
+    found = repeated_passages(documents(cramped, rows))
+    assert sorted(map(tuple, found.collect())) == [(1001, 0, 200, 1000), (1002, 9, 95, 1000)]
+
+
+def test_the_search_of_a_crowd_finds_what_comparing_with_every_holder_finds(cramped):
+    # So few words make every token common and repeat within a subsequence, and the search needs several waves.
+    chance, few, width, threshold = random.Random(1), prose("few", 14), 8, Threshold.of(0.7)
+    texts = [chance.choices(few, k=16) for _ in range(200)]
+    windows = [
+        (doc_id, few.index(words[centre]), centre, max(centre - width + 1, 0), min(centre, 8) + 1)
+        for doc_id, words in enumerate(texts)
+        for centre in (3, 11)
+    ]
+    centres = {(doc_id, centre) for doc_id, _, centre, _, _ in windows}
+
+    def spans_of(doc_id: int, first: int, end: int, source_id: int, shift: int) -> list[tuple]:
+        starts = range(max(first, -shift), min(end, 9 - shift))
+        sets = ((at, {*texts[doc_id][at:][:width]}, {*texts[source_id][at + shift :][:width]}) for at in starts)
+        return [(doc_id, at, at + width) for at, a, b in sets if threshold.is_reached(len(a & b), len(a), len(b))]
+
+    def explained(spans: list[tuple]) -> set[tuple]:
+        return centres & {(doc_id, word) for doc_id, start, end in spans for word in range(start, end)}
+
+    def as_table(spans: list[tuple]):
+        return cramped.createDataFrame(spans, "doc_id long, start long, end long")
+
+    def verify(pairs):
+        stretches = pairs.select("doc_id", "first", "end", "source_id", "shift").collect()
+        return as_table([span for stretch in stretches for span in spans_of(*stretch)])
+
+    wanted = [
+        span
+        for doc_id, minhash, centre, first, end in windows
+        for source_id, source_hash, source_centre, _, _ in windows
+        if source_id < doc_id and source_hash == minhash
+        for span in spans_of(doc_id, first, end, source_id, source_centre - centre)
+    ]
+    docs = documents(cramped, enumerate(texts)).select("doc_id", "text")
+    crowded = cramped.createDataFrame(windows, "doc_id long, minhash long, centre int, first long, end long")
+    waves = list(CrowdSearch(1, width, threshold).further_spans(docs, crowded, as_table([]), verify))
+    assert len(waves) > 1 and len(explained(wanted)) > 20
+    assert explained([span for wave in waves for span in wave.collect()]) >= explained(wanted)
+
+
 def test_the_sample_loses_every_repeat_and_next_to_nothing_else(spark, larger_sample_dir):
     rows = sample(larger_sample_dir, "documents", "doc_id", "text")
     texts, verbatim, familiar = dict(rows), repeated_words(rows, 50), repeated_words(rows, 5)

@@ -35,6 +35,10 @@ class Threshold:
         """Whether sets of these sizes with so much in common are similar. Takes numbers, arrays or columns."""
         return (self.part + self.whole) * common >= self.part * (size + other_size)
 
+    def largest_other(self, common, size):
+        """The size of the largest set that is similar to one of this size with so much in common."""
+        return (self.part + self.whole) * common // self.part - size
+
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``src``-``dst`` pairs whose whole sets of ``shingles`` reach the threshold."""

@@ -8,6 +8,7 @@ Tokens are word shingles, and a subsequence is as many tokens as the shortest pa
 4. Each of them is verified against its counterpart by the exact Jaccard similarity of their tokens.
 5. Where those earlier documents turn out to hold something else, all holders of the min-hash are
    told apart by their exact content, so that no crowd can hide a verbatim repeat.
+6. Windows that are still unexplained are searched for, with edits, among all the further holders.
 
 Stretches of subsequences run from the start ``first`` up to the start ``end``.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm.alignments import similar_spans
 from wardhouse.llm.arrays import mixed, odd_constants, offsets_of, packed, ranges, run_heads, unpacked
 from wardhouse.llm.compact_windows import agreeing, compact_windows, merged
+from wardhouse.llm.crowded_windows import CrowdSearch
 from wardhouse.llm.jaccard import Threshold
 from wardhouse.llm.tasks import (
     Columns,
@@ -35,10 +37,11 @@ from wardhouse.llm.tasks import (
     staged,
     valid_text,
     whole_groups,
+    with_lists,
     without,
 )
 from wardhouse.llm.words import Words
-from wardhouse.operators.frames import is_small, match, stack
+from wardhouse.operators.frames import match, stack
 
 # Tokens travel in tiles of this many starts, so that a comparison never carries a whole document.
 _TILE = 128
@@ -52,8 +55,9 @@ class Matching:
     """What counts as a repeat, and how hard to look for inexact ones.
 
     Verbatim repeats of ``min_words`` are always found. An inexact one is found if ``agreeing`` of the
-    ``hashes`` match, and its source is among the first ``sources`` holders of those hashes. The defaults
-    give a subsequence at just the ``similarity`` a chance of 99.8% of such a match.
+    ``hashes`` match, which by default a subsequence at just the ``similarity`` does with a chance of 99.8%.
+    The first ``sources`` holders of a hash are compared directly, and all others by an exact search. Each
+    way counts its own hashes, so a source that is early for some and late for others may need 3 (98.3%).
     """
 
     min_words: int = 50
@@ -83,19 +87,18 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     shared = staged(_shared_windows(texts, matching))
     stretches = staged(_candidates(shared, matching))
-    pairs, zones = stretches.where("source_id IS NOT NULL"), stretches.where("source_id IS NULL")
-    pairs = _by_tile(_by_tile(pairs, "tile", F.lit(0)), "source_tile", F.col("shift"))
-    zones = _by_tile(zones, "tile", F.lit(0))
-    wanted = stack([pairs, zones]).select("doc_id", "tile").union(pairs.select("source_id", "source_tile"))
-    tiles = staged(_tiles(texts, wanted, matching))
+    pairs, zones = stretches.where("source_id IS NOT NULL"), stretches.where("is_late IS NOT NULL")
+    crowded = stretches.where("centre IS NOT NULL").select("doc_id", "minhash", "centre", "first", "end")
+    pairs, zones = _by_both_tiles(pairs), _by_tile(zones, "tile", F.lit(0))
+    reach = crowded.selectExpr("doc_id", f"centre - {matching.width - 1} AS first", "centre + 1 AS end")
+    wanted = stack([pairs, zones, _by_tile(reach, "tile", F.lit(0))]).select("doc_id", "tile")
+    tiles = staged(_tiles(texts, wanted.union(pairs.select("source_id", "source_tile")), matching))
 
-    pairs = _with_tokens(pairs, tiles, ["doc_id", "tile"], F.col("first"), matching, "tokens")
-    source_first = F.col("first") + F.col("shift")
-    pairs = _with_tokens(pairs, tiles, ["source_id", "source_tile"], source_first, matching, "source_tokens")
-    verify = partial(_verified, matching=matching)
-    spans = map_texts(pairs, verify, "doc_id long, start long, end long, source_id long", "tokens")
-    passages = staged(_joined(spans, matching))
-    return staged(_joined(stack([passages, _hidden_repeats(zones, passages, tiles, matching)]), matching))
+    spans = staged(_joined(_compared(pairs, tiles, matching)))
+    spans = staged(_joined(stack([spans, _hidden_repeats(zones, spans, tiles, matching)])))
+    search = CrowdSearch(matching.shingle_words, matching.width, Threshold.of(matching.similarity))
+    further = search.further_spans(texts, crowded, spans, lambda more: _compared(_by_both_tiles(more), tiles, matching))
+    return staged(_joined(stack([spans, *further])).where(F.col("end") - F.col("start") >= matching.min_words))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -105,18 +108,10 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     spans = passages.select("doc_id", F.struct("start", "end", "source_id").alias("passages"))
     ddl = f"doc_id long, text string, passages {_PASSAGES}, removed_words long"
-    changed = map_texts(_with_lists(docs.select("doc_id", valid_text()), spans), _cut_out, ddl)
+    changed = map_texts(with_lists(docs.select("doc_id", valid_text()), spans), _cut_out, ddl)
     return changed.union(without(docs, passages).select("doc_id", "text", F.array().cast(_PASSAGES), F.lit(0)))
 
 
-def _with_lists(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The texts that have ``items``, each with a sorted list of them. If they are few, no text is shuffled."""
-    (name,) = items.drop("doc_id").columns
-    items = staged(items.distinct())
-    lists = items.groupBy("doc_id").agg(F.sort_array(F.collect_list(name)).alias(name))
-    return texts.join(F.broadcast(lists) if is_small(items) else lists, "doc_id")
-
-
 def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
     """The windows whose ``minhash`` may occur in another document, and which of them ``leads`` for its holder.
 
@@ -155,9 +150,10 @@ def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _candidates(shared: DataFrame, matching: Matching) -> DataFrame:
-    """Two kinds of stretches of each document, from the interval joins of its windows.
+    """Three kinds of stretches of each document, from the interval joins of its windows.
 
-    Those with a ``source_id`` are to be compared with that document, ``shift`` tokens further on. The
+    Those with a ``source_id`` are to be compared with that document, ``shift`` tokens further on. Those
+    with a ``centre`` are windows where enough hashes are crowded: the document is not among their sources. The
     others are the zones where every hash is shared, by ``minhash``; ``is_late`` if always with earlier documents.
     """
     by_holder = Window.partitionBy("minhash").orderBy("doc_id")
@@ -174,7 +170,8 @@ def _candidates(shared: DataFrame, matching: Matching) -> DataFrame:
         "source_id",
         "source_centre - centre AS shift",
         "turn",
-        "if(function = 0, minhash, 0) AS minhash",
+        f"if(function = 0 AND coalesce(turn, 1) = 1 OR turn = {matching.sources}, minhash, 0) AS minhash",
+        f"if(turn = {matching.sources}, centre, 0) AS centre",
     )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -182,13 +179,17 @@ def _candidates(shared: DataFrame, matching: Matching) -> DataFrame:
             yield from _interval_joins(batch, matching)
 
     ordered = met.fillna(0).repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
-    ddl = "doc_id long, first long, end long, source_id long, shift int, minhash long, is_late boolean"
+    ddl = "doc_id long, first long, end long, source_id long, shift int, minhash long, is_late boolean, centre int"
     return map_partitions(ordered, join, ddl)
 
 
 def _interval_joins(batch: pa.RecordBatch, matching: Matching) -> Iterator[Columns]:
     """A window comes once for each earlier source, whose ``turn`` counts from 1, or once with turn 0 if it has none."""
-    ids, functions, firsts, ends, sources, shifts, turns, minhashes = (column.to_numpy() for column in batch.columns)
+    ids, functions, firsts, ends, sources, shifts, turns, minhashes, centres = map(np.asarray, batch.columns)
+
+    def stretches(rows: np.ndarray, first: np.ndarray, end: np.ndarray, **given: np.ndarray) -> Columns:
+        blank = dict.fromkeys(("source_id", "shift", "minhash", "is_late", "centre"), pa.nulls(len(rows)))
+        return {"doc_id": ids[rows], "first": first, "end": end} | blank | given
 
     def where_agreed(rows: np.ndarray, times: int, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
         groups = np.cumsum(run_heads(*(key[rows] for key in keys)))
@@ -198,16 +199,16 @@ def _interval_joins(batch: pa.RecordBatch, matching: Matching) -> Iterator[Colum
     rows, first, end = where_agreed(np.flatnonzero(turns), matching.agreeing, ids, sources)
     heads = run_heads(ids[rows], sources[rows], shifts[rows])
     alignments, first, end = merged(np.cumsum(heads) - 1, first, end)
-    rows, nothing = rows[heads][alignments], pa.nulls(len(first))
-    pairing = {"source_id": sources[rows], "shift": shifts[rows], "minhash": nothing, "is_late": nothing}
-    yield {"doc_id": ids[rows], "first": first, "end": end, **pairing}
+    rows = rows[heads][alignments]
+    yield stretches(rows, first, end, source_id=sources[rows], shift=shifts[rows])
+
+    rows, first, end = where_agreed(np.flatnonzero(turns == matching.sources), matching.agreeing, ids)
+    yield stretches(rows, first, end, minhash=minhashes[rows], centre=centres[rows])
 
     for is_late, windows in ((False, turns <= 1), (True, turns == 1)):
         stretch = np.stack(where_agreed(np.flatnonzero(windows), matching.hashes, ids))
         rows, first, end = stretch[:, functions[stretch[0]] == 0]
-        nothing = pa.nulls(len(rows))
-        zone = {"source_id": nothing, "shift": nothing, "minhash": minhashes[rows], "is_late": [is_late] * len(rows)}
-        yield {"doc_id": ids[rows], "first": first, "end": end, **zone}
+        yield stretches(rows, first, end, minhash=minhashes[rows], is_late=np.full(len(rows), is_late))
 
 
 def _by_tile(stretches: DataFrame, tile: str, shift: Column) -> DataFrame:
@@ -219,6 +220,10 @@ def _by_tile(stretches: DataFrame, tile: str, shift: Column) -> DataFrame:
     return tiled.withColumns({"first": F.greatest("first", origin), "end": F.least("end", origin + _TILE)})
 
 
+def _by_both_tiles(pairs: DataFrame) -> DataFrame:
+    return _by_tile(_by_tile(pairs, "tile", F.lit(0)), "source_tile", F.col("shift"))
+
+
 def _tiles(texts: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
     """The ``content`` of each wanted ``doc_id`` and ``tile``: the tokens of all subsequences that start in it."""
 
@@ -230,7 +235,7 @@ def _tiles(texts: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame
         tokens = words.shingles(matching.shingle_words)[ranges(starts, sizes)].astype(_TOKEN)
         return {"doc_id": batch["doc_id"].take(owners), "tile": tiles, "content": packed(tokens, offsets_of(sizes))}
 
-    return map_texts(_with_lists(texts, wanted.toDF("doc_id", "tiles")), cut, "doc_id long, tile long, content binary")
+    return map_texts(with_lists(texts, wanted.toDF("doc_id", "tiles")), cut, "doc_id long, tile long, content binary")
 
 
 def _some_tokens(tokens: str, first: Column, count: Column) -> Column:
@@ -245,6 +250,16 @@ def _with_tokens(
     return stretches.join(tiles.toDF(*keys, "content"), keys).withColumn(name, tokens).drop("content")
 
 
+def _compared(pairs: DataFrame, tiles: DataFrame, matching: Matching) -> DataFrame:
+    """The spans in which stretches, cut by both tiles, are similar to their sources."""
+    pairs = _with_tokens(pairs, tiles, ["doc_id", "tile"], F.col("first"), matching, "tokens")
+    source_first = F.col("first") + F.col("shift")
+    pairs = _with_tokens(pairs, tiles, ["source_id", "source_tile"], source_first, matching, "source_tokens")
+    needed = pairs.select("doc_id", "first", "source_id", "tokens", "source_tokens")
+    verify = partial(_verified, matching=matching)
+    return map_texts(needed, verify, "doc_id long, start long, end long, source_id long", "tokens")
+
+
 def _verified(batch: pa.RecordBatch, matching: Matching) -> Columns:
     """The spans, in words, of the subsequences of ``tokens`` that are similar to their counterparts."""
     (mine, my_offsets), (theirs, offsets) = (unpacked(batch[name], _TOKEN) for name in ("tokens", "source_tokens"))
@@ -260,8 +275,8 @@ def _verified(batch: pa.RecordBatch, matching: Matching) -> Columns:
     }
 
 
-def _joined(spans: DataFrame, matching: Matching) -> DataFrame:
-    """Join each document's overlapping spans into passages, and keep those that are long enough."""
+def _joined(spans: DataFrame) -> DataFrame:
+    """Join each document's overlapping spans."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -269,7 +284,6 @@ def _joined(spans: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("passage", F.sum("opens").over(in_order))
         .groupBy("doc_id", "passage")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
-        .where(F.col("end") - F.col("start") >= matching.min_words)
         .drop("passage")
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import wardhouse
-from wardhouse.operators.frames import keys_of
+from wardhouse.operators.frames import is_small, keys_of
 from wardhouse.session import overridden, scratch_folder, written
 
 Columns = Mapping[str, object]
@@ -146,6 +146,14 @@ def without(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _by_id(docs, chosen, "anti")
 
 
+def with_lists(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The texts that have ``items``, each with a sorted list of them. If they are few, no text is shuffled."""
+    (name,) = items.drop("doc_id").columns
+    items = staged(items.distinct())
+    lists = items.groupBy("doc_id").agg(F.sort_array(F.collect_list(name)).alias(name))
+    return texts.join(F.broadcast(lists) if is_small(items) else lists, "doc_id")
+
+
 def _by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     ids = keys_of(chosen, chosen["doc_id"].alias("chosen_id"))
     return docs.join(ids, docs["doc_id"] == ids["chosen_id"], how)
