@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.alignments import similar_spans
-from wardhouse.llm.arrays import mixed, odd_constants, offsets_of, packed, ranges, run_heads, unpacked
+from wardhouse.llm.arrays import is_among, mixed, odd_constants, offsets_of, packed, ranges, run_heads, unpacked
 from wardhouse.llm.compact_windows import agreeing, compact_windows, merged
 from wardhouse.llm.crowded_windows import CrowdSearch
 from wardhouse.llm.jaccard import Threshold
@@ -47,6 +47,7 @@ from wardhouse.operators.frames import match, stack
 _TILE = 128
 # Tokens are only compared within a stretch of a tile, where half of a hash tells them apart.
 _TOKEN = np.dtype(np.uint32)
+_SAMPLED_PER_PARTITION = 10
 _PASSAGES = "array<struct<start long, end long, source_id long>>"
 
 
@@ -112,11 +113,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return changed.union(without(docs, passages).select("doc_id", "text", F.array().cast(_PASSAGES), F.lit(0)))
 
 
-def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The windows whose ``minhash`` may occur in another document, and which of them ``leads`` for its holder.
-
-    Range partitions cut the windows of a very common hash into ordinary pieces.
-    """
+def _windows(texts: DataFrame, matching: Matching, hot: np.ndarray) -> DataFrame:
+    """Every ``window`` of every text. Its ``minhash`` is even, unless it is one of the sorted ``hot`` ones."""
 
     def windows(batch: pa.RecordBatch) -> Columns:
         words, found = Words.between_spaces(batch["text"]), []
@@ -126,25 +124,48 @@ def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
         for function, order in enumerate(odd_constants(matching.hashes)):
             hashes = tokens * order
             centres, firsts, stops = compact_windows(hashes, places, starts, ends, matching.width)
+            minhashes = mixed(hashes[centres]).view(np.int64) & ~1
             # One number for the whole window halves the largest shuffle.
             window = places[centres] << 32 | function << 24 | (centres - firsts) << 12 | stops - firsts
-            found.append([mixed(hashes[centres]).view(np.int64), doc_ids[centres], window])
+            found.append([minhashes | is_among(minhashes, hot), doc_ids[centres], window])
         return dict(zip(("minhash", "doc_id", "window"), np.hstack(found), strict=True))
 
+    return map_texts(texts, windows, "minhash long, doc_id long, window long")
+
+
+def _hot_hashes(texts: DataFrame, matching: Matching) -> np.ndarray:
+    """The min-hashes that would fill over a quarter of a partition; there are fewer than four for each partition.
+
+    They are estimated from a sample, and decide only where windows are sorted, never what is found.
+    """
+    partitions, none = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), np.empty(0, np.int64)
+    share = min(1.0, _SAMPLED_PER_PARTITION * partitions / max(texts.count(), 1))
+    sampled = staged(_windows(texts.sample(share, seed=0), matching, none).select("minhash"))
+    hot = sampled.groupBy("minhash").count().where(F.col("count") * 4 * partitions > sampled.count())
+    return np.sort(np.array([row.minhash for row in hot.collect()], np.int64))
+
+
+def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The windows whose ``minhash`` may occur in another document, and which of them ``leads`` for its holder.
+
+    The windows of a hot hash are spread over all partitions by their documents.
+    """
+
     def keep_shared(batch: pa.RecordBatch) -> Columns:
         minhashes, ids, window = (column.to_numpy() for column in batch.columns)
         heads, is_new_holder = run_heads(minhashes), run_heads(minhashes, ids)
         groups, holders = np.cumsum(heads) - 1, np.cumsum(is_new_holder)
         leads = is_new_holder & (holders - holders[heads][groups] < matching.sources)
         kept = (np.bincount(groups, is_new_holder)[groups] > 1) | (groups == 0) | (groups == groups[-1])
+        kept |= minhashes & 1 == 1
         window = window[kept]
         centre = window >> 32
         first = centre - (window >> 12 & 0xFFF)
         place = {"function": window >> 24 & 0xFF, "centre": centre, "first": first, "end": first + (window & 0xFFF)}
         return {"minhash": minhashes[kept], "doc_id": ids[kept], **place, "leads": leads[kept]}
 
-    every = map_texts(texts, windows, "minhash long, doc_id long, window long")
-    ordered = every.repartitionByRange(*every.columns).sortWithinPartitions(*every.columns)
+    every = _windows(texts, matching, _hot_hashes(texts, matching))
+    ordered = every.repartition("minhash", F.expr("(minhash & 1) * doc_id")).sortWithinPartitions(*every.columns)
     ddl = "minhash long, doc_id long, function int, centre int, first int, end int, leads boolean"
     return map_batches(ordered, keep_shared, ddl)
 
@@ -295,9 +316,9 @@ def _hidden_repeats(zones: DataFrame, passages: DataFrame, tiles: DataFrame, mat
     contested = zones.where("is_late").join(found, is_explained, "anti").select("minhash").distinct()
     holders = match(zones.where("NOT is_late"), contested, ["minhash"], "semi")
     holders = _with_tokens(holders, tiles, ["doc_id", "tile"], F.col("first"), matching, "tokens")
-    steps = F.sequence(F.lit(0), (F.col("end") - F.col("first") - 1).cast("int"))
-    contents = F.transform(steps, lambda step: F.xxhash64(_some_tokens("tokens", step, F.lit(matching.width))))
-    each = holders.select("doc_id", "minhash", "first", F.posexplode(contents).alias("step", "content"))
+    steps = F.explode(F.sequence(F.lit(0), (F.col("end") - F.col("first") - 1).cast("int")))
+    content = F.xxhash64(_some_tokens("tokens", F.col("step"), F.lit(matching.width))).alias("content")
+    each = holders.withColumn("step", steps).select("doc_id", "minhash", "first", "step", content)
     earliest = each.groupBy("minhash", "content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     repeats = match(each, earliest.where("source_id < last"), ["minhash", "content"]).where("source_id < doc_id")
     start = F.col("first") + F.col("step")
