@@ -53,9 +53,11 @@ class CrowdSearch:
         met, wave_end = 0, _FIRST_WAVE
         while not probes.isEmpty():
             holders = tokens.where((F.col("turn") >= met) & (F.col("turn") < wave_end))
-            spans = staged(verify(self._pairs(probes, holders, sought)))
-            yield spans
-            probes = staged(self._unexplained(probes.where(F.col("count") > wave_end), spans))
+            pairs, probes = staged(self._pairs(probes, holders, sought)), probes.where(F.col("count") > wave_end)
+            if not pairs.isEmpty():
+                spans = staged(verify(pairs))
+                probes = staged(self._unexplained(probes, spans))
+                yield spans
             met, wave_end = wave_end, wave_end * _WAVE_GROWTH
 
     def _unexplained(self, windows: DataFrame, spans: DataFrame) -> DataFrame:
@@ -136,13 +138,15 @@ class CrowdSearch:
         sizes = F.explode(F.sequence("least_size", F.lit(self.width))).alias("size")
         holders = holders.join(keys_of(probes, "token"), "token", "semi")
         holders = holders.select("token", F.col("doc_id").alias("source_id"), sizes).distinct()
-        met = probes.join(holders, ["token", "size"]).where("source_id < doc_id")
+        # Neighbouring windows overlap and mostly agree on probes and shifts, so they ask and are compared as one.
+        probes = probes.withColumn("area", F.expr(f"centre div {self.width}"))
+        met = probes.select("doc_id", "area", "token", "size").distinct().join(holders, ["token", "size"])
+        met = met.where("source_id < doc_id").select("doc_id", "area", "source_id").distinct()
+        windows = met.join(probes.select("doc_id", "area", *_WINDOW).distinct(), ["doc_id", "area"])
         sources = sought.selectExpr("minhash", "doc_id AS source_id", "centre AS source_centre")
-        aligned = met.select("doc_id", "source_id", *_WINDOW).distinct().join(sources, ["minhash", "source_id"])
-        # The windows of one passage overlap and mostly agree on the shift, so neighbours are compared as one.
-        shift, nearby = F.expr("source_centre - centre AS shift"), F.expr(f"first div {self.width} AS nearby")
+        aligned = windows.join(sources, ["minhash", "source_id"]).withColumn("shift", F.expr("source_centre - centre"))
         extent = F.min("first").alias("first"), F.max("end").alias("end")
-        return aligned.groupBy("doc_id", "source_id", shift, nearby).agg(*extent).drop("nearby")
+        return aligned.groupBy("doc_id", "area", "source_id", "shift").agg(*extent).drop("area")
 
 
 def _counted(tokens: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ from wardhouse.llm.tasks import (
     without,
 )
 from wardhouse.llm.words import Words
-from wardhouse.operators.frames import match, stack
+from wardhouse.operators.frames import lookup_table, match, stack
 
 # Tokens travel in tiles of this many starts, so that a comparison never carries a whole document.
 _TILE = 128
@@ -98,7 +98,7 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     spans = staged(_joined(_compared(pairs, tiles, matching)))
     spans = staged(_joined(stack([spans, _hidden_repeats(zones, spans, tiles, matching)])))
     search = CrowdSearch(matching.shingle_words, matching.width, Threshold.of(matching.similarity))
-    further = search.further_spans(texts, crowded, spans, lambda more: _compared(_by_both_tiles(more), tiles, matching))
+    further = search.further_spans(texts, crowded, spans, partial(_compared_later, tiles=tiles, matching=matching))
     return staged(_joined(stack([spans, *further])).where(F.col("end") - F.col("start") >= matching.min_words))
 
 
@@ -281,6 +281,17 @@ def _compared(pairs: DataFrame, tiles: DataFrame, matching: Matching) -> DataFra
     return map_texts(needed, verify, "doc_id long, start long, end long, source_id long", "tokens")
 
 
+def _compared_later(stretches: DataFrame, tiles: DataFrame, matching: Matching) -> DataFrame:
+    pairs = _by_both_tiles(stretches)
+    wanted = pairs.select("doc_id", "tile").union(pairs.select("source_id", "source_tile"))
+    return _compared(pairs, _narrowed(tiles, wanted), matching)
+
+
+def _narrowed(tiles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Only the ``wanted`` tiles, so that a step which needs few of them does not shuffle them all."""
+    return tiles.join(lookup_table(wanted.select("doc_id", "tile").distinct()), ["doc_id", "tile"], "semi")
+
+
 def _verified(batch: pa.RecordBatch, matching: Matching) -> Columns:
     """The spans, in words, of the subsequences of ``tokens`` that are similar to their counterparts."""
     (mine, my_offsets), (theirs, offsets) = (unpacked(batch[name], _TOKEN) for name in ("tokens", "source_tokens"))
@@ -314,8 +325,8 @@ def _hidden_repeats(zones: DataFrame, passages: DataFrame, tiles: DataFrame, mat
     found = passages.selectExpr("doc_id AS holder", "start AS lowest", f"end - {matching.min_words - 1} AS highest")
     is_explained = F.expr("doc_id = holder AND first >= lowest AND end <= highest")
     contested = zones.where("is_late").join(found, is_explained, "anti").select("minhash").distinct()
-    holders = match(zones.where("NOT is_late"), contested, ["minhash"], "semi")
-    holders = _with_tokens(holders, tiles, ["doc_id", "tile"], F.col("first"), matching, "tokens")
+    holders = staged(match(zones.where("NOT is_late"), contested, ["minhash"], "semi"))
+    holders = _with_tokens(holders, _narrowed(tiles, holders), ["doc_id", "tile"], F.col("first"), matching, "tokens")
     steps = F.explode(F.sequence(F.lit(0), (F.col("end") - F.col("first") - 1).cast("int")))
     content = F.xxhash64(_some_tokens("tokens", F.col("step"), F.lit(matching.width))).alias("content")
     each = holders.withColumn("step", steps).select("doc_id", "minhash", "first", "step", content)
