@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +34,8 @@ TUNING = {
 }
 
 _changing_session = threading.RLock()
+# For each overridden setting of a session, its original value and then those of the open blocks.
+_values: dict[tuple[SparkSession, str], list[str]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,16 +46,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some settings for a moment. A stream started meanwhile keeps them; the session does not."""
+    """Change some settings for a while. A stream started meanwhile keeps them; the session does not.
+
+    Blocks in several threads do not wait for each other. The latest value holds until its own block ends.
+    """
     with _changing_session:
-        before = {name: spark.conf.get(name) for name in settings}
         for name, value in settings.items():
+            _values.setdefault((spark, name), [spark.conf.get(name)]).append(value)
             spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _changing_session:
+            for name, value in settings.items():
+                values = _values.pop((spark, name))
+                del values[-1 - values[::-1].index(value)]
+                spark.conf.set(name, values[-1])
+                if values[1:]:
+                    _values[spark, name] = values
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,26 +83,35 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _unused_name(spark: SparkSession) -> Folder:
+    return Folder(spark, shared_folder(spark)) / f"wardhouse-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder in the shared space that lasts as long as the application."""
-    folder = Folder(spark, shared_folder(spark)) / f"wardhouse-{uuid.uuid4().hex}"
+    folder = _unused_name(spark)
     folder.create_temporary()
     return folder
 
 
+def passing_folder(spark: SparkSession) -> AbstractContextManager[Folder]:
+    """A new folder in the shared space that lasts for one ``with`` block."""
+    return _unused_name(spark).for_a_while()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, whose real size Spark then knows.
 
     A checkpoint inherits the estimated size of its plan. A loop that joins its result to itself
     would square that estimate with every pass, until planning takes longer than the work.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+    path = ((within or scratch_folder(rows.sparkSession)) / f"rows-{uuid.uuid4().hex}").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -48,6 +50,16 @@ class Folder:
         files.mkdirs(path)
         files.deleteOnExit(path)
 
+    @contextmanager
+    def for_a_while(self) -> Iterator[Folder]:
+        """Make this folder, which must be new, and remove it again when the block ends."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            files, path = self._open()
+            files.delete(path, True)
+
     def matches(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in order."""
         return [_tail(found, pattern) for found in self._glob(pattern)]
