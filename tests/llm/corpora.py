@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns.
 CLASHING = ("size", "count", "score", "key", "digest", "place", "row", "cut", "chosen_id", "block", "token", "a.b")
+CLASHING += ("shard", "start", "content", "text_hash", "spans", "weight", "rank", "terms", "query")
 
 _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "lang": pa.string()})
 
@@ -53,6 +54,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame.withColumns({name: F.lit("clash") for name in CLASHING})
 
 
+def benchmark(spark: SparkSession, items: Iterable[tuple]) -> DataFrame:
+    """Rows of ``item_id`` and a ``text`` or its words, beside columns with clashing names."""
+    return documents(spark, items).withColumns({"item_id": F.col("doc_id"), "doc_id": F.lit("clash")})
+
+
 def spelled(text: str | list[str] | None) -> str | None:
     return " ".join(text) if isinstance(text, list) else text
 
@@ -63,6 +69,10 @@ def words_of(text: str | list[str] | None) -> list[str]:
     )
 
 
+def terms_of(text: str | list[str] | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", " ".join(words_of(text)))
+
+
 def shingles_of(words: list[str], size: int) -> list[tuple[str, ...]]:
     return list(zip(*(words[step:] for step in range(size)), strict=False))
 

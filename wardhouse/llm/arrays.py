@@ -22,6 +22,12 @@ def odd_constants(count: int) -> np.ndarray:
     return mixed(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
 
 
+def eights(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
+    """The eight bytes from each place, the very end included, as a number. Bytes beyond the end are zero."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, f"{byte_order}u8", padded, strides=(1,))
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

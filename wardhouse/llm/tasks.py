@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import cache
 from itertools import pairwise
@@ -22,11 +23,14 @@ from pyspark.sql.types import StructType
 import wardhouse
 from wardhouse.operators.frames import is_small, keys_of
 from wardhouse.session import overridden, scratch_folder, written
+from wardhouse.sources.buckets import write_bucketed
+from wardhouse.sources.folder import Folder
 
 Columns = Mapping[str, object]
 
 # The arrays made from this much text fit the processor's cache.
 SLICE_BYTES = 1 << 19
+_TASK_BYTES = 1 << 25
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPARING = {
@@ -62,13 +66,36 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, schema=schema)
-        # Workers outlive their tasks, and both allocators would keep what the largest task has ever needed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, ddl)
 
 
+def map_groups(sides: Sequence[DataFrame], keys: Sequence[str], work: Callable[..., Columns], ddl: str) -> DataFrame:
+    """Apply ``work`` to the rows of each key, as one Arrow table from each of one or two ``sides``.
+
+    A group is held in memory, so the keys must be ones whose groups have a bounded size.
+    """
+    ship_library(sides[0].sparkSession.sparkContext)
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def run(*tables: pa.Table) -> pa.Table:
+        result = pa.Table.from_pydict(work(*tables), schema=schema)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    first, *second = (side.groupBy(*keys) for side in sides)
+    if second:
+        return first.cogroup(*second).applyInArrow(lambda left, right: run(left, right), ddl)
+    return first.applyInArrow(lambda table: run(table), ddl)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and both allocators would keep what the largest task has ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
     """Apply ``work`` to each Arrow batch on its own."""
     return map_partitions(rows, lambda batches: map(work, batches), ddl)
@@ -127,10 +154,25 @@ def sparing(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, _SPARING)
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles behind them."""
+def staged(rows: DataFrame, within: Folder | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles behind them.
+
+    They last as long as the folder they are ``within``, by default until the application ends.
+    """
+    with sparing(rows.sparkSession):
+        return written(rows, within)
+
+
+def staged_in_buckets(rows: DataFrame, within: Folder, buckets: int, *keys: str) -> DataFrame:
+    """Like ``staged``, for wide rows that later steps return to by ``keys``: only the other side is then shuffled."""
     with sparing(rows.sparkSession):
-        return written(rows)
+        return write_bucketed(rows, within / f"buckets-{uuid.uuid4().hex}", buckets, keys)
+
+
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """Into how many tasks to cut so much text: enough to bound each, and to use all cores unless there is little."""
+    busy = min(spark.sparkContext.defaultParallelism, n_bytes // SLICE_BYTES + 1)
+    return max(busy, n_bytes // _TASK_BYTES + 1)
 
 
 def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardhouse.llm.arrays import GOLDEN, distinct, mixed, ranges, unpacked
+from wardhouse.llm.arrays import GOLDEN, distinct, eights, mixed, ranges, unpacked
 
 
 def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
@@ -21,6 +22,10 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | in_range(data, "\t", "\r")
 
 
+def _is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    return in_range(data, "a", "z") | in_range(data, "0", "9") | (data >= 0x80)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, end to end. Text ``i`` has the words ``offsets[i]:offsets[i + 1]``."""
@@ -29,7 +34,6 @@ class Words:
     text_offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    hashes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -38,11 +42,17 @@ class Words:
         data, text_offsets = unpacked(pc.ascii_lower(texts))
         return cls._of(data, text_offsets, ~is_space(data))
 
+    @classmethod
+    def alphanumeric(cls, texts: pa.Array) -> Words:
+        """Words are runs of ASCII letters, in lower case, of digits and of any characters beyond ASCII."""
+        data, text_offsets = unpacked(pc.ascii_lower(texts))
+        return cls._of(data, text_offsets, _is_alphanumeric(data))
+
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> Words:
         """Words are runs of letters and digits in lower case, so that quoting or reformatting changes nothing."""
         data, text_offsets = unpacked(pc.utf8_lower(texts))
-        inside = in_range(data, "a", "z") | in_range(data, "0", "9") | (data >= 0x80)
+        inside = _is_alphanumeric(data)
         # In UTF-8 the Latin-1 signs start with C2, and typographic quotes, dashes and spaces with E2 80.
         signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
         inside[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
@@ -54,7 +64,11 @@ class Words:
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[text_offsets] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-        return cls(data, text_offsets, starts, ends, _hashed(data, starts, ends), np.searchsorted(starts, text_offsets))
+        return cls(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return _hashed(self.data, self.starts, self.ends)
 
     @property
     def counts(self) -> np.ndarray:
@@ -94,8 +108,7 @@ class Words:
 
 def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of bytes: the sum of hashes of its eight-byte pieces and their places."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    eight_from = eights(data)
 
     def pieces(first: np.ndarray, end: np.ndarray) -> np.ndarray:
         left = (end - first).view(np.uint64)
