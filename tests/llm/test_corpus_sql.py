@@ -8,9 +8,12 @@ from wardhouse.llm import queries
 from wardhouse.sql_text import sql_for
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.near_duplicate_groups])
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicate_groups, queries.near_duplicate_groups, queries.ranked_search]
+)
 def test_query_matches_its_sql(spark, sample_dir, query):
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         wanted = database.sql(sql_for(query.__name__)).to_arrow_table()
     assert_same_rows(query(spark, sample_dir), wanted)

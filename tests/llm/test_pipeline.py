@@ -93,6 +93,9 @@ def test_odd_rows_and_extra_columns_pass_every_stage(spark, empty_corpus):
         queries.source_mix,
         queries.benchmark_contamination,
         queries.secret_spans,
+        queries.deduplicated_bytes,
+        queries.importance_sample,
+        queries.ranked_search,
     ],
 )
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, query):

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm import decontamination, passages, quality, secret_scan
+from wardhouse.llm import decontamination, passages, quality, repeated_bytes, secret_scan
 from wardhouse.llm.exact_duplicates import exact_duplicates
+from wardhouse.llm.importance import Resampling
+from wardhouse.llm.lexical_search import SearchIndex
 from wardhouse.llm.mixing import Mix, cycling_weights
 from wardhouse.llm.near_duplicates import near_duplicates
 from wardhouse.llm.token_shards import TokenShards
@@ -104,3 +106,27 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spelled(of_kinds(*kinds)), 256).alias("base_sha256"),
         spelled(F.col("secrets")).alias("spans"),
     )
+
+
+def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to strings of 50 bytes that an earlier one has too, and a digest of the rest."""
+    docs = read(spark, data_dir, "documents")
+    return repeated_bytes.remove_spans(docs, repeated_bytes.repeated_spans(docs)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the 5% drawn by that likeness."""
+    drawn = Resampling().draw(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.drop("n_words")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    index = SearchIndex.build(read(spark, data_dir, "documents"), scratch_folder(spark))
+    return index.search(read(spark, data_dir, "benchmark"))
