@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,8 +11,9 @@ from tests import hospitals
 from tests.comparing import in_order, tuples
 from tests.hospitals import frame
 from wardhouse.schema import BED_ALLOCATION, DIAGNOSIS, FACT_TREATMENT, IDS_PER_RANGE, PATIENT, WARD
-from wardhouse.session import shared_folder
+from wardhouse.session import overridden, passing_folder, shared_folder
 from wardhouse.sources import store as store_module
+from wardhouse.sources.folder import Folder
 from wardhouse.sources.tables import SchemaMismatch, conform, read_verified, table_path
 
 
@@ -130,3 +132,22 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_overridden_settings_hold_up_no_other_thread_and_return_in_any_order(spark):
+    name, was = "spark.sql.files.maxRecordsPerFile", spark.conf.getAll
+    first, second = overridden(spark, {name: "1"}), overridden(spark, {name: "2"})
+    with ThreadPoolExecutor(1) as other, first:
+        other.submit(second.__enter__).result(timeout=30)
+    assert spark.conf.get(name) == "2"
+    second.__exit__(None, None, None)
+    assert spark.conf.getAll == was
+
+
+def test_a_passing_folder_goes_with_its_block_and_is_never_one_that_exists(spark, tmp_path):
+    with passing_folder(spark) as folder:
+        folder.publish_text("note", "")
+    assert not folder.exists()
+    with pytest.raises(FileExistsError), Folder(spark, str(tmp_path)).for_a_while():
+        pass
+    assert tmp_path.exists()

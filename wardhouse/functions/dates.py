@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import re
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -45,6 +46,16 @@ class Period:
         start, end = max(self.start, other.start or self.start), min(self.end, other.end or self.end)
         return Period(start, end) if start <= end else None
 
+    def whole_months(self) -> Period:
+        """The period from the first day of its first month to the last day of its last."""
+        end = self.end and self.end.replace(day=calendar.monthrange(self.end.year, self.end.month)[1])
+        return Period(self.start and self.start.replace(day=1), end)
+
+    def has_month(self, key: int) -> bool:
+        """Whether the month yyyyMM has a day in the period."""
+        first, last = (int(f"{bound:%Y%m}") if bound else key for bound in (self.start, self.end))
+        return first <= key <= last
+
     def covers(self, day: str) -> Column:
         """Whether a date column lies in the period."""
         return _between(day, self.start, self.end)
@@ -98,6 +109,16 @@ def month_label(key: Column | None = None) -> Column:
     return F.date_format(month_start(key), "yyyy-MM")
 
 
+def month_number(key: Column) -> Column:
+    """A yyyyMM month as a count of months, to which others can be added."""
+    return (whole_quotient(key, 100) * 12 + key % 100 - 1).cast("int")
+
+
+def month_of_number(number: Column) -> Column:
+    """The yyyyMM month that ``month_number`` has counted."""
+    return (whole_quotient(number, 12) * 100 + number % 12 + 1).cast("int")
+
+
 def year_and_month() -> list[Column]:
     """``month_id`` as the columns ``year_num`` and ``month_num``."""
     return [F.year(month_start()).alias("year_num"), F.month(month_start()).alias("month_num")]

@@ -20,3 +20,8 @@ def zero_padded(value: Column, width: int) -> Column:
 def mentions(text: Column, wanted: str) -> Column:
     """Whether ``text`` contains ``wanted`` literally, in any case."""
     return F.lower(text).contains(F.lower(F.lit(wanted)))
+
+
+def sql_literal(text: str) -> str:
+    """A text as a constant of Spark SQL, for the clauses that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

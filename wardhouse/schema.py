@@ -48,6 +48,11 @@ def _id_ranges(column: str, folders: int = 4096) -> Partition:
     return Partition(f"{column}_range", column, f"pmod(coalesce({column}, 0) div {IDS_PER_RANGE}, {folders})")
 
 
+# The hospital numbers its stays in sequence, so their ranges need no bound and never grow with the table.
+_STAY_RANGES = Partition("allocation_id_range", "allocation_id", f"coalesce(allocation_id, 0) div {IDS_PER_RANGE}")
+_MONTHS = Partition("month_id", "month_id", "month_id")
+
+
 @dataclass(frozen=True)
 class Table:
     """One table.
@@ -224,7 +229,7 @@ BED_ALLOCATION = Table(
         Field("last_change_id", "bigint", nullable=True),
         Field("last_changed_at", "timestamp_ntz", nullable=True),
     ),
-    partitions=(_id_ranges("allocation_id", 128), _id_ranges("patient_id", 32)),
+    partitions=(_STAY_RANGES, _id_ranges("patient_id", 32)),
 )
 OUTCOME = Table(
     "oltp",
@@ -251,7 +256,7 @@ ALERT_LOG = Table(
     ),
     # The stay and change that raised an alert; they keep it from being logged twice.
     derived=(Field("allocation_id", "bigint", nullable=True), Field("change_id", "bigint", nullable=True)),
-    partitions=(_id_ranges("allocation_id"),),
+    partitions=(_STAY_RANGES,),
 )
 
 STAY_CHANGE = Table(
@@ -440,14 +445,60 @@ DELIVERY_VERDICT = Table(
     "ops",
     "delivery_verdict",
     (
-        Field("delivery_id", "bigint"),
+        Field("load_number", "int"),
         Field("table_name", "string"),
         Field("row_key", "string"),
         Field("verdict", "string"),
         Field("retried", "boolean"),
     ),
-    composite_key=("delivery_id", "table_name", "row_key"),
-    partitions=(_id_ranges("delivery_id"),),
+    composite_key=("load_number", "table_name", "row_key"),
+    partitions=(Partition("load_number", "load_number", "load_number"),),
+)
+STAY_STATE = Table(
+    "ops",
+    "stay_state",
+    (
+        *STAY_CHANGE.fields[3:],
+        Field("change_id", "bigint", nullable=True),
+        Field("changed_at", "timestamp_ntz", nullable=True),
+    ),
+    composite_key=("allocation_id", "change_id"),
+    partitions=(_STAY_RANGES,),
+)
+STAY_VERSION = Table(
+    "ops",
+    "stay_version",
+    (
+        Field("allocation_id", "bigint"),
+        Field("version", "int"),
+        *STAY_CHANGE.fields[4:],
+        BED_ALLOCATION.derived[0],
+        Field("change_id", "bigint", nullable=True),
+        Field("valid_from", "timestamp_ntz", nullable=True),
+        Field("valid_to", "timestamp_ntz", nullable=True),
+    ),
+    composite_key=("allocation_id", "version"),
+    partitions=(_STAY_RANGES,),
+)
+DOCTOR_PATIENTS = Table(
+    "ops",
+    "doctor_patients",
+    (Field("month_id", "int"), *(Field(name, "bigint") for name in ("doctor_id", "block", "bits", "visits"))),
+    composite_key=("month_id", "doctor_id", "block"),
+    partitions=(_MONTHS,),
+)
+DISEASE_COHORT = Table(
+    "ops",
+    "disease_cohort",
+    (
+        Field("month_id", "int"),
+        Field("disease_code", "string"),
+        Field("member", "string", allowed=("visit_id", "patient_id")),
+        Field("block", "bigint"),
+        Field("bits", "bigint"),
+    ),
+    composite_key=("month_id", "disease_code", "member", "block"),
+    partitions=(_MONTHS,),
 )
 UNREADABLE_ROW = Table(
     "quarantine",

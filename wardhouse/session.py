@@ -35,7 +35,7 @@ TUNING = {
 
 _changing_session = threading.RLock()
 # For each overridden setting of a session, its original value and then those of the open blocks.
-_values: dict[tuple[SparkSession, str], list[str]] = {}
+_values: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,7 +52,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     """
     with _changing_session:
         for name, value in settings.items():
-            _values.setdefault((spark, name), [spark.conf.get(name)]).append(value)
+            _values.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
             spark.conf.set(name, value)
     try:
         yield
@@ -61,11 +61,29 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             for name, value in settings.items():
                 values = _values.pop((spark, name))
                 del values[-1 - values[::-1].index(value)]
-                spark.conf.set(name, values[-1])
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])
                 if values[1:]:
                     _values[spark, name] = values
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session, its views included, with some settings changed. The session itself stays as it is."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a ``side_session``, so that the settings apply whenever a caller runs them."""
+    spark, name = rows.sparkSession, f"wardhouse_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        return side_session(spark, settings).table(name)
+    finally:
+        spark.catalog.dropTempView(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

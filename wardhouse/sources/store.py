@@ -13,7 +13,7 @@ import re
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -54,7 +54,7 @@ class Snapshot:
     """The store as it stood at one version. Later jobs do not change what it reads."""
 
     def __init__(self, root: Folder) -> None:
-        self.spark, self._root = root.spark, root
+        self.spark, self.root = root.spark, root
         latest = root.last_match("_versions/[0-9]*.json")
         listing = json.loads(root.read_text(latest)) if latest else {}
         self.version: int = listing.get("version", 0)
@@ -71,14 +71,23 @@ class Snapshot:
         """Whether a table has no files; known without reading it."""
         return not (self._files_of(table).attached or self._files_of(table).folders)
 
+    def is_attached(self, table: Table) -> bool:
+        return self._files_of(table).attached is not None
+
+    def locations(self, table: Table) -> dict[str, dict[str, int]]:
+        """The full paths at which a table's rows lie, each with the numbers of its partition."""
+        files, root, names = self._files_of(table), self.root.absolute(), [part.name for part in table.partitions]
+        found = {f"{root}/{folder}": dict(zip(names, _numbers(folder, names), strict=True)) for folder in files.folders}
+        return found | ({files.attached: {}} if files.attached else {})
+
     def last_written(self, table: Table) -> int:
         return self._files_of(table).version
 
     def unused_folders(self) -> list[str]:
         """The folders that this version does not list. They can be removed once no job is reading or writing them."""
         used = {folder for files in self._files.values() for folder in files.folders}
-        found = (folder for depth in range(3) for folder in self._root.matches(f"*/*/write=*/{'*/' * depth}route=*"))
-        return sorted((self._root / folder).path for folder in found if folder not in used)
+        found = (folder for depth in range(3) for folder in self.root.matches(f"*/*/write=*/{'*/' * depth}route=*"))
+        return sorted((self.root / folder).path for folder in found if folder not in used)
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """A table's rows, or just those that match the columns of ``only``; other partitions are then not opened."""
@@ -106,10 +115,10 @@ class Snapshot:
         """The rows in some of a table's folders, and in its attached files."""
         parts = []
         if folders:
-            home = (self._root / table.database / table.name).path
+            home = (self.root / table.database / table.name).path
             has_column_in_path = any(part.name in table.stored_columns for part in table.partitions)
             layout = {"basePath": home} if has_column_in_path else {"recursiveFileLookup": True}
-            paths = ((self._root / folder).path for folder in folders)
+            paths = ((self.root / folder).path for folder in folders)
             parts.append(self.spark.read.schema(table.stored_ddl).options(**layout).parquet(*paths))
         if attached and (path := self._files_of(table).attached):
             parts.append(self.spark.read.schema(table.ddl).parquet(path))
@@ -137,6 +146,12 @@ class Transaction(Snapshot):
         folders = self._write(table, conform(rows, table), arranged=arranged)
         self._files[table.full_name] = _Files(folders=folders, version=self.version + 1)
 
+    def replace_partitions(self, table: Table, rows: DataFrame, chosen: Callable[..., bool]) -> None:
+        """Put ``rows`` in the place of the partitions whose numbers are ``chosen``. The others are not opened."""
+        names = [part.name for part in table.partitions]
+        old = [folder for folder in self._files_of(table).folders if chosen(*_numbers(folder, names))]
+        self._switch(table, old, self._write(table, conform(rows, table)))
+
     def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         self._switch(table, [], self._write(table, conform(rows, table), arranged=arranged))
 
@@ -176,7 +191,7 @@ class Transaction(Snapshot):
             "applied": self.applied,
             "tables": tables,
         }
-        (self._root / "_versions").publish_text(f"{self.version + 1:012d}.json", json.dumps(listing, indent=1))
+        (self.root / "_versions").publish_text(f"{self.version + 1:012d}.json", json.dumps(listing, indent=1))
 
     def _switch(self, table: Table, old: list[str], new: list[str]) -> None:
         files = self._files.setdefault(table.full_name, _Files())
@@ -194,8 +209,8 @@ class Transaction(Snapshot):
         if table.partitions and not arranged:
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, table.partitions[0].column)
         folder = f"{table.database}/{table.name}/write={self.version + 1}-x{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*levels).parquet((self._root / folder).path)
-        return self._root.matches(f"{folder}/{'*/' * len(table.partitions)}route=*")
+        rows.write.partitionBy(*levels).parquet((self.root / folder).path)
+        return self.root.matches(f"{folder}/{'*/' * len(table.partitions)}route=*")
 
 
 class Store:
