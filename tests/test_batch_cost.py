@@ -10,10 +10,11 @@ from pyspark.sql import DataFrameReader
 
 from tests.hospitals import SMALL, frame
 from wardhouse import schema
+from wardhouse.plans.stay_changes import Effects, process_changes
 from wardhouse.schema import IDS_PER_RANGE
 from wardhouse.session import run_together
 from wardhouse.sources.tables import Hospital
-from wardhouse.streaming import beds, counts
+from wardhouse.streaming import beds, counts, crossings
 from wardhouse.streaming.feeds import Inbox, Sink
 from wardhouse.warehouse.dimensions import refresh_dimensions
 
@@ -43,6 +44,7 @@ def row_of(table: schema.Table, id_range: int, serial: int) -> tuple:
         (beds.alert_on_inserts, "bed_allocation", "", "alert_log"),
         (beds.take_in, "bed_allocation", "patient ward", "patient ward bed_allocation alert_log"),
         (beds.follow_stays, "stay_change", "ward bed_allocation", "bed_allocation alert_log bed_board"),
+        (crossings.alert_on_changes, "stay_change", "bed_allocation", "alert_log"),
         (
             beds.admit_on_arrival,
             "admission_request",
@@ -94,3 +96,37 @@ def test_a_small_batch_opens_only_its_own_partitions(spark, store, output, monke
     partitions = {(table, number) for table, written, number in found if (table, written) not in just_added}
     assert {table for table, _ in partitions} == set(opened.split())
     assert {number for _, number in partitions} <= {"2", "202202"}
+
+
+def test_a_batch_of_changes_touches_only_the_state_of_its_own_stays(spark, store, output):
+    def apply_batch(changes: list[tuple]):
+        rows = [(key, at, "update", stay, 1, 1, "2024-01-01", left) for key, at, stay, left in changes]
+        inbox.deliver(schema.STAY_CHANGE, frame(spark, schema.STAY_CHANGE, rows))
+        stream = crossings.alert_on_changes(Sink(store), inbox.stream(schema.STAY_CHANGE))
+        stream.awaitTermination()
+        (state,) = stream.lastProgress.stateOperators
+        return state.numRowsUpdated, state.numRowsTotal
+
+    inbox, long, short, noon = Inbox(output), "2024-01-31", "2024-01-03", "2024-02-01 12:00:00"
+    stays = [(key, 1, 1, "2024-01-01", long if key < 500 else None) for key in range(1000)]
+    with store.transaction() as transaction:
+        transaction.replace(schema.BED_ALLOCATION, frame(spark, schema.BED_ALLOCATION, stays))
+    assert apply_batch([(1, noon, 0, long), (2, noon, 1, short), (3, noon, 900, long)]) == (501, 501)
+
+    stale, again, lengthened = (4, "2024-02-01 11:59:59.5", 1, long), (3, noon, 900, long), (5, f"{noon}.25", 1, long)
+    wavering = [(key, noon, 901, long if key % 1000 == 0 else short) for key in range(10, 3000)]
+    assert apply_batch([stale, again, lengthened, *wavering]) == (3, 502)
+    assert sorted(row.change_id for row in store.read(schema.ALERT_LOG).collect()) == [3, 5, 1000, 2000]
+    assert store.snapshot().last_written(schema.BED_ALLOCATION) == 1
+
+
+def test_the_stays_rewritten_for_ten_changes_do_not_grow_with_the_store(spark, store):
+    rewritten, stays = [], schema.BED_ALLOCATION
+    for ranges in ([1], [1, 2, 1 + 2**7, 1 + 2**12, 1 + 2**16, 1 + 2**40]):
+        rows = [(each * IDS_PER_RANGE + key, *row_of(stays, 1, key)[1:]) for each in ranges for key in range(30)]
+        with store.transaction() as transaction:
+            transaction.replace(stays, frame(spark, stays, rows))
+            before, changes = transaction.locations(stays), [row_of(schema.STAY_CHANGE, 1, key) for key in range(10)]
+            process_changes(transaction, frame(spark, schema.STAY_CHANGE, changes), Effects.NONE)
+        rewritten.append(spark.read.parquet(*transaction.locations(stays).keys() - before.keys()).count())
+    assert rewritten == [30, 30]

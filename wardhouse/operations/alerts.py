@@ -56,14 +56,19 @@ def crossings(
     order they were made, or with ``as_they_arrive`` in order of their ids, where one that is older
     than what the stay already has is stale and ignored.
     """
+    starts = conform(stays, BED_ALLOCATION).withColumnsRenamed(
+        {"last_changed_at": "changed_at", "last_change_id": "change_id"}
+    )
+    return crossings_since(starts, changes, limit, as_they_arrive)
+
+
+def crossings_since(starts: DataFrame, changes: DataFrame, limit: int, as_they_arrive: bool) -> DataFrame:
+    """Like ``crossings``, from just each stay's ``days_stayed`` and latest ``changed_at`` and ``change_id``."""
     version = F.struct("changed_at", "change_id", "days_stayed")
     order = ["change_id"] if as_they_arrive else ["changed_at", "change_id"]
     timeline = Timeline.of(changes.distinct().withColumn("days_stayed", stay_length()), ["allocation_id"], order)
     long = timeline.before(earlier=max_of(version)).rows.where(F.col("days_stayed") > limit)
 
-    starts = conform(stays, BED_ALLOCATION).withColumnsRenamed(
-        {"last_changed_at": "changed_at", "last_change_id": "change_id"}
-    )
     old = F.greatest("earlier", "stored")
     was_short = old["days_stayed"].isNull() | (old["days_stayed"] <= limit)
     crossed = long.join(starts.select("allocation_id", version.alias("stored")), "allocation_id", "left").where(

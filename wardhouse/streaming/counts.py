@@ -16,23 +16,17 @@ from wardhouse.functions.hospital import is_readmitted, is_recovered
 from wardhouse.functions.numbers import sums
 from wardhouse.operators.frames import stack
 from wardhouse.schema import OUTCOME_COVERAGE, UNMATCHED_ROW, WEEKLY_DEMAND
-from wardhouse.session import checkpoint, overridden, run_together
+from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.store import Transaction
-from wardhouse.streaming.feeds import Sink
+from wardhouse.streaming.feeds import Sink, state_on_disk
 from wardhouse.warehouse.incremental import add_visits
 
 # An outcome recorded within this many days of its visit is on time.
 TIMELY_DAYS = 30
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def track_demand(sink: Sink, requests: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
-    """Count each ward's requests over a week that slides by the day. A late request corrects its weeks.
-
-    The state never expires, so it is kept in RocksDB rather than on the heap. Every batch saves each
-    of its partitions, whose number is fixed at the first start and defaults to the shuffle partitions.
-    """
+    """Count each ward's requests over a week that slides by the day. A late request corrects its weeks."""
     weeks = (
         requests.where(F.col("ward_id").isNotNull())
         .select("request_id", "requested_at", "ward_id", (F.col("visit_type") == "Emergency").alias("urgent"))
@@ -45,10 +39,7 @@ def track_demand(sink: Sink, requests: DataFrame, state_partitions: int | None =
     def store(transaction: Transaction, changed: DataFrame) -> None:
         transaction.upsert(WEEKLY_DEMAND, checkpoint(changed))
 
-    state = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
-    if state_partitions:
-        state["spark.sql.shuffle.partitions"] = str(state_partitions)
-    with overridden(requests.sparkSession, state):
+    with state_on_disk(requests.sparkSession, state_partitions):
         return sink.start("weekly_demand", weeks, store, mode="update")
 
 

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.schema import Table
-from wardhouse.session import run_together, scratch_folder
+from wardhouse.session import overridden, run_together, scratch_folder
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.store import Store, Transaction
 from wardhouse.sources.tables import table_path
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -38,6 +45,10 @@ class Sink:
     store: Store
     interval: str | None = None
 
+    def progress(self, name: str) -> Folder:
+        """Where a stream keeps its position and state. It starts over when the store is reset."""
+        return self.store.root / "_streams" / f"since-v{self.store.snapshot().last_reset}" / name
+
     def start(
         self, name: str, stream: DataFrame, apply: Callable[[Transaction, DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
@@ -56,10 +67,17 @@ class Sink:
                 apply(transaction, batch)
                 transaction.applied[name] = number
 
-        progress = self.store.root / "_streams" / f"since-v{self.store.snapshot().last_reset}" / name
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", progress.path)
-        return writer.foreachBatch(apply_once).start()
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(apply_once)
+        return writer.option("checkpointLocation", self.progress(name).path).start()
+
+
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> AbstractContextManager[None]:
+    """A block for starting streams whose state never expires. It lies in RocksDB, and a batch saves just its changes.
+
+    The number of state ``partitions`` is fixed at a stream's first start and defaults to the shuffle partitions.
+    """
+    return overridden(spark, _ROCKSDB | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}))
 
 
 def in_id_order(rows: DataFrame, table: Table, parts: int) -> list[DataFrame]:

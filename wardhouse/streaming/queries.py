@@ -15,7 +15,7 @@ from wardhouse.plans.stay_changes import Effects
 from wardhouse.session import run_together
 from wardhouse.sources.store import Snapshot, Store
 from wardhouse.sources.tables import Hospital, read_table
-from wardhouse.streaming import beds, counts
+from wardhouse.streaming import beds, counts, crossings
 from wardhouse.streaming.feeds import Sink, backfill
 from wardhouse.warehouse.dimensions import refresh_dimensions
 from wardhouse.warehouse.facts import Star
@@ -55,7 +55,9 @@ def stream_stay_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_long_stay_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as arriving changes take stays over 14 days."""
-    return _stays_followed(spark, data_dir, Effects.ALERTS).read(schema.ALERT_LOG).select(*CROSSING_COLUMNS)
+    store = Store.scratch_over(spark, data_dir)
+    snapshot = _caught_up(store, data_dir, crossings.alert_on_changes, schema.STAY_CHANGE)
+    return snapshot.read(schema.ALERT_LOG).select(*CROSSING_COLUMNS)
 
 
 def stream_stay_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
