@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests import hospitals
 from wardhouse.session import build_session
 from wardhouse.sources.folder import Folder
+from wardhouse.sources.jdbc import SETTINGS_PREFIX, Database
 from wardhouse.sources.store import Store
 
 
@@ -66,3 +68,15 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def output(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def database(spark):
+    """An empty Derby database, embedded in the tests' own JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    settings = {"url": f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", "numPartitions": "4"}
+    for name, value in settings.items():
+        spark.conf.set(SETTINGS_PREFIX + name, value)
+    yield Database.from_settings(spark)
+    for name in settings:
+        spark.conf.unset(SETTINGS_PREFIX + name)

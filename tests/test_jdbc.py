@@ -2,31 +2,24 @@
 
 from __future__ import annotations
 
-import uuid
-
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, in_order
 from tests.hospitals import SMALL, frame
 from wardhouse.plans.publish import copy_warehouse
 from wardhouse.plans.rebuild import extract
-from wardhouse.schema import DIM_OUTCOME, DISEASE, FACT_TREATMENT, TREATMENT, VISIT, WARD, WAREHOUSE_TABLES
-from wardhouse.sources.jdbc import SETTINGS_PREFIX, Database
+from wardhouse.schema import DIAGNOSIS, DIM_OUTCOME, DISEASE, FACT_TREATMENT, TREATMENT, VISIT, WARD, WAREHOUSE_TABLES
+from wardhouse.sources import jdbc
+from wardhouse.sources.jdbc import Database
 from wardhouse.sources.tables import Hospital, read_table
 from wardhouse.warehouse.facts import scratch_warehouse
 
 
-@pytest.fixture
-def database(spark):
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    settings = {"url": f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", "numPartitions": "4"}
-    for name, value in settings.items():
-        spark.conf.set(SETTINGS_PREFIX + name, value)
-    yield Database.from_settings(spark)
-    for name in settings:
-        spark.conf.unset(SETTINGS_PREFIX + name)
+def table_names(database: Database) -> set[str]:
+    listed = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') listed"
+    return {name.lower() for (name,) in database.spark.read.jdbc(database.options["url"], listed).collect()}
 
 
 def test_tables_come_back_exactly_and_replace_the_earlier_copy(spark, database, store, awkward_dir):
@@ -59,21 +52,71 @@ def test_the_address_must_be_set_and_a_password_is_never_shown(spark):
     assert "not-a-secret" not in repr(Database(spark, {"url": "jdbc:none", "password": "not-a-secret"}))
 
 
-def test_a_copy_of_the_warehouse_replaces_the_last_even_if_that_stopped_midway(spark, database, small_dir, awkward_dir):
+def test_replayed_partitions_and_repeated_writes_leave_each_row_once(spark, database, monkeypatch):
+    def send_and_replay(self, rows, staging: str) -> None:
+        for part in (rows, rows.where(F.spark_partition_id() == 1), rows):
+            send(self, part, staging)
+
+    send, entered = Database._send, SMALL["diagnosis"]
+    monkeypatch.setattr(Database, "_send", send_and_replay)
+    monkeypatch.setattr(jdbc, "ROWS_PER_TRANSACTION", 2)
+    assert database.insert(DIAGNOSIS, frame(spark, DIAGNOSIS, entered[:5])) == 5
+    assert database.insert(DIAGNOSIS, frame(spark, DIAGNOSIS, entered * 2)) == 2
+
+    regraded = [(*row[:3], "Moderate ") for row in entered[:3]]
+    assert database.update(DIAGNOSIS, frame(spark, DIAGNOSIS, [*regraded, (9, 9, "A", "Mild")])) == 3
+    assert [database.delete(DIAGNOSIS, frame(spark, DIAGNOSIS, entered[-2:])) for _ in range(2)] == [2, 0]
+    assert in_order(database.read(DIAGNOSIS)) == regraded + entered[3:-2]
+    assert table_names(database) == {"diagnosis"}
+
+
+def test_an_append_that_stopped_between_two_slices_is_completed(spark, database, monkeypatch):
+    def insert_or_stop(statements, staging: str, number: int) -> str:
+        if number:
+            raise InterruptedError
+        return insert(statements, staging, number)
+
+    insert, visits = jdbc.Statements.insert, frame(spark, VISIT, SMALL["visit"])
+    monkeypatch.setattr(jdbc, "ROWS_PER_TRANSACTION", 3)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(jdbc.Statements, "insert", insert_or_stop)
+        database.insert(VISIT, visits)
+    assert 0 < database.insert(VISIT, visits) < len(SMALL["visit"])
+    assert_same_rows(database.read(VISIT), visits)
+
+
+def test_a_copy_of_the_warehouse_replaces_the_last_only_when_it_is_whole(spark, database, small_dir, awkward_dir):
     def read_or_stop(table):
         if table == DIM_OUTCOME:
             raise InterruptedError
-        return earlier.read(table)
+        return warehouse.read(table)
+
+    def read_with_orphans(table):
+        rows = warehouse.read(table)
+        return rows.withColumn("ward_sk", F.lit(-1).cast("long")) if table == FACT_TREATMENT else rows
+
+    def assert_holds(snapshot) -> None:
+        for table in WAREHOUSE_TABLES:
+            assert_same_rows(database.read(table), snapshot.read(table).select(*table.columns))
 
     earlier, warehouse = (scratch_warehouse(Hospital.from_folder(spark, folder)) for folder in (small_dir, awkward_dir))
-    with pytest.raises(InterruptedError):
-        database.refill(WAREHOUSE_TABLES, read_or_stop)
-    for snapshot in (earlier, warehouse, warehouse):
-        copy_warehouse(snapshot, database)
-    for table in WAREHOUSE_TABLES:
-        assert_same_rows(database.read(table), warehouse.read(table).select(*table.columns))
-
-    fact = warehouse.read(FACT_TREATMENT).limit(1)
-    for changes, complaint in (({}, "duplicate key"), ({"fact_id": F.lit(-1), "ward_sk": F.lit(-1)}, "foreign key")):
-        with pytest.raises(Py4JJavaError, match=complaint):
-            database.insert(FACT_TREATMENT, fact.withColumns(changes))
+    copy_warehouse(earlier, database)
+    for read, failure in ((read_or_stop, InterruptedError), (read_with_orphans, RuntimeError)):
+        with pytest.raises(failure):
+            database.refill(WAREHOUSE_TABLES, read)
+    # This one fails in the swap itself, after the old facts were dropped: a view stands on the old wards.
+    database._run("CREATE VIEW report AS SELECT * FROM dim_ward")
+    with pytest.raises(Py4JJavaError, match="REPORT"):
+        copy_warehouse(warehouse, database)
+    assert_holds(earlier)
+
+    database._run("DROP VIEW report")
+    copy_warehouse(warehouse, database)
+    assert_holds(warehouse)
+
+    fact = warehouse.read(FACT_TREATMENT).limit(1).select(*FACT_TREATMENT.columns)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        fact.write.jdbc(database.options["url"], FACT_TREATMENT.name, "append")
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.insert(FACT_TREATMENT, fact.withColumns({"fact_id": F.lit(-1), "ward_sk": F.lit(-1)}))
+    assert table_names(database) == {table.name for table in WAREHOUSE_TABLES}

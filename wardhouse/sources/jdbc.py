@@ -1,17 +1,28 @@
-"""Reading and writing the tables of a relational database in parallel."""
+"""Reading and writing the tables of a relational database in parallel.
+
+A Spark task may run again after it has committed, so tasks never write to a real table. They fill a staging table,
+and the database merges that into the real one by key, in slices small enough for its log. Any part of a write can
+therefore be repeated, and leaves each row there once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardhouse.schema import Field, Table
+from wardhouse.schema import Table
+from wardhouse.session import checkpoint
+from wardhouse.sources.statements import ATTEMPT, SLICE, Statements
 from wardhouse.sources.tables import Reader
 
+ROWS_PER_TRANSACTION = 100_000
 SETTINGS_PREFIX = "spark.wardhouse.jdbc."
 _ROWS_PER_TRIP = "10000"
 _PROBES_PER_CONNECTION = 4
@@ -47,35 +58,47 @@ class Database:
         connections = str(self.spark.sparkContext.defaultParallelism)
         return {"fetchsize": _ROWS_PER_TRIP, "batchsize": _ROWS_PER_TRIP, "numPartitions": connections, **self.options}
 
-    def insert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the database's table of that name, which is made if need be.
+    def insert(self, table: Table, rows: DataFrame) -> int:
+        """Add the rows whose primary key the table lacks, and return their number. The table is made if need be.
 
-        Each task commits on its own, so only a primary key there can keep a retried task from doubling rows.
+        Of rows that share a key one is added. Keys compare as the database compares them.
         """
-        rows.select(*table.columns).write.jdbc(self.options["url"], table.name, "append", self._properties)
+        statements = self._statements(table)
+        if not self._has(table.name):
+            self._run(statements.create())
+        return self._merge(statements, rows.select(*table.columns), Statements.insert)
+
+    def update(self, table: Table, rows: DataFrame) -> int:
+        """Overwrite the table's rows that have the primary key of one of ``rows``, and return their number."""
+        return self._merge(self._statements(table), rows.select(*table.columns), Statements.update)
+
+    def delete(self, table: Table, rows: DataFrame) -> int:
+        """Remove the table's rows that have the primary key of one of ``rows``, and return their number."""
+        return self._merge(self._statements(table), rows.select(*table.primary_key), Statements.delete)
 
     def refill(self, tables: Sequence[Table], read: Reader) -> None:
-        """Make ``tables``, given parents first, hold exactly the rows that ``read`` gives, and verify their counts.
+        """Replace ``tables``, given parents first, by new ones with their keys and just the rows that ``read`` gives.
 
-        A missing table is created with its keys. All are emptied in one transaction and then filled by
-        many, so readers see a partial load meanwhile; a run that stopped is completed by the next.
+        All are loaded aside, and their counts and references are verified there, while readers go on with the old
+        ones. Then one transaction swaps them in. A run that fails has changed nothing, and the next clears away
+        what it left. Where the database commits each definition by itself, as MySQL does, the tables are missing for
+        a moment. Grants and indexes that were added to the old tables by hand go with them.
         """
-        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
-            for table in tables:
-                if not self._jdbc.JdbcUtils.tableExists(connection, self._options_for(table.name)):
-                    statement.executeUpdate(self._definition(table))
-            connection.setAutoCommit(False)
-            try:
-                for table in reversed(tables):
-                    statement.executeUpdate(f"DELETE FROM {table.name}")
-                connection.commit()
-            finally:
-                connection.rollback()
-        for table in tables:
-            self.insert(table, rows := read(table))
-            ((found,),) = self._load(f"(SELECT COUNT(*) AS n FROM {table.name}) counted").collect()
-            if found != (wanted := rows.count()):
-                raise RuntimeError(f"the database's {table.name} holds {found} rows instead of {wanted}")
+        aside = {table: f"wardhouse_next_{table.name}" for table in tables}
+        for table, name in aside.items():
+            statements, rows = self._statements(table, name), read(table).select(*table.columns)
+            self._run(*self._dropping([name]), statements.create())
+            self._merge(statements, rows, Statements.insert)
+            if (found := self._count(name)) != (wanted := rows.count()):
+                raise RuntimeError(f"the database's {table.name} would hold {found} rows instead of {wanted}")
+            for key in table.foreign_keys:
+                if lost := self._count(statements.orphans(key, aside.get(key.parent, key.parent.name))):
+                    raise RuntimeError(f"{lost} rows of {table.name} have a {key.name} that {key.parent.name} lacks")
+        self._run(
+            *self._dropping([table.name for table in reversed(tables)]),
+            *(self._renaming(name, table.name) for table, name in aside.items()),
+            *(self._statements(table).add_reference(key) for table in tables for key in table.foreign_keys),
+        )
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema, read in ranges of its numeric id over several connections.
@@ -110,21 +133,73 @@ class Database:
         """A connection made just as Spark's tasks make theirs."""
         return self._dialect.createConnectionFactory(self._options_for("any")).apply(-1)
 
-    def _definition(self, table: Table) -> str:
-        """The statement that creates a table with its keys, in the types that Spark uses for this database."""
+    def _statements(self, table: Table, name: str | None = None) -> Statements:
+        """Statements on a table, by default under its own name, in the types that Spark uses for this database."""
         dialect, types = self._dialect, self.spark._jvm.org.apache.spark.sql.types.DataType
-        quoted = dialect.quoteIdentifier
 
-        def column(declared: Field) -> str:
-            kind = self._jdbc.JdbcUtils.getJdbcType(types.fromDDL(declared.type), dialect).databaseTypeDefinition()
-            return f"{quoted(declared.name)} {kind}{'' if declared.nullable else ' NOT NULL'}"
+        def type_of(declared: str) -> str:
+            return self._jdbc.JdbcUtils.getJdbcType(types.fromDDL(declared), dialect).databaseTypeDefinition()
+
+        return Statements(table, name or table.name, cache(dialect.quoteIdentifier), cache(type_of))
 
-        def reference(key: Field) -> str:
-            return f"FOREIGN KEY ({quoted(key.name)}) REFERENCES {key.parent.name} ({quoted(key.parent.id)})"
+    def _run(self, *statements: str) -> int:
+        """Run statements in one transaction and return how many rows they changed."""
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                changed = sum(runner.executeUpdate(statement) for statement in statements)
+                connection.commit()
+                return changed
+            finally:
+                connection.rollback()
 
-        primary_key = f"PRIMARY KEY ({', '.join(map(quoted, table.primary_key))})"
-        parts = [*map(column, table.fields), primary_key, *map(reference, table.foreign_keys)]
-        return f"CREATE TABLE {table.name} ({', '.join(parts)})"
+    def _has(self, name: str) -> bool:
+        with closing(self._connect()) as connection:
+            return self._jdbc.JdbcUtils.tableExists(connection, self._options_for(name))
+
+    def _count(self, source: str) -> int:
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as runner:
+            answer = runner.executeQuery(f"SELECT COUNT(*) FROM {source}")
+            answer.next()
+            return answer.getLong(1)
+
+    def _dropping(self, names: Sequence[str]) -> list[str]:
+        return [f"DROP TABLE {name}" for name in names if self._has(name)]
+
+    def _renaming(self, *names: str) -> str:
+        """The dialect quotes both names, so they are given in the case that the database folds plain ones to."""
+        with closing(self._connect()) as connection:
+            fold = str.upper if connection.getMetaData().storesUpperCaseIdentifiers() else str
+        jvm = self.spark._jvm
+        no_schema = self.spark.sparkContext._gateway.new_array(jvm.String, 0)
+        identifier = jvm.org.apache.spark.sql.connector.catalog.Identifier
+        return self._dialect.renameTable(*(identifier.of(no_schema, fold(name)) for name in names))
+
+    def _merge(self, statements: Statements, rows: DataFrame, step: Callable[[Statements, str, int], str]) -> int:
+        """Stage rows in slices of consecutive keys, and run one ``step`` on each slice as a transaction of its own."""
+        if not (count := rows.count()):
+            return 0
+        key, busy = statements.table.primary_key, count // int(_ROWS_PER_TRIP) + 1
+        slices = max(-(-count // ROWS_PER_TRANSACTION), min(busy, int(self._properties["numPartitions"])))
+        ordered = rows.repartitionByRange(slices, *key).sortWithinPartitions(*key)
+        sliced = checkpoint(ordered.withColumn(SLICE.name, F.spark_partition_id()))
+        with self._staging(statements, rows.columns) as staging:
+            self._send(sliced, staging)
+            return sum(self._run(step(statements, staging, number)) for number in range(slices))
+
+    @contextmanager
+    def _staging(self, statements: Statements, columns: Sequence[str]) -> Iterator[str]:
+        name = f"wardhouse_stage_{uuid.uuid4().hex[:12]}"
+        self._run(statements.create_staging(name, columns))
+        try:
+            yield name
+        finally:
+            self._run(f"DROP TABLE {name}")
+
+    def _send(self, rows: DataFrame, staging: str) -> None:
+        # Spark's own random functions would give a repeated task the same numbers again.
+        attempt = F.xxhash64(F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        rows.withColumn(ATTEMPT.name, attempt).write.jdbc(self.options["url"], staging, "append", self._properties)
 
     def _quoted_id(self, table: Table) -> str:
         """The id column as this database spells and quotes it."""
