@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,23 +13,35 @@ from wardhouse.functions.numbers import or_zero, sums
 from wardhouse.operators.frames import literal_rows, stack
 from wardhouse.schema import Field, Table
 from wardhouse.session import run_together
+from wardhouse.sources.footers import count_rows, from_footers
 from wardhouse.sources.store import Snapshot
 from wardhouse.sources.tables import Reader
 
 
 def row_counts(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
-    """The exact number of rows in each of some stored tables."""
-    counts = [
-        snapshot.read(table).select(
-            F.lit(table.database).alias("database_name"),
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
+    """The exact number of rows in each of some stored tables, from the footers of their files."""
+    counts = zip(tables, count_rows(snapshot, tables), strict=True)
+    rows = ({"database_name": table.database, "table_name": table.name, "row_count": count} for table, count in counts)
+    return literal_rows(snapshot.spark, rows, "database_name string, table_name string, row_count bigint")
+
+
+def extents(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
+    """Each table's rows, its lowest and highest numeric id and the span of its first date, from the footers alone."""
+
+    def extent(table: Table) -> dict:
+        measured = {"id": table.fields[0], "date": next((each for each in table.fields if each.type == "date"), None)}
+        extremes = (
+            extreme(field.name).alias(f"{end}_{role}")
+            for role, field in measured.items()
+            if field and field.type != "string"
+            for end, extreme in (("first", F.min), ("last", F.max))
         )
-        for table in tables
-    ]
-    if not counts:
-        return literal_rows(snapshot.spark, [], "database_name string, table_name string, row_count bigint")
-    return stack(counts)
+        found = from_footers(snapshot, table, *extremes).fillna({"row_count": 0}).collect()[0].asDict()
+        dates = {name: str(value) for name, value in found.items() if isinstance(value, date)}
+        return {"table_name": table.name} | found | dates
+
+    ddl = "table_name string, row_count bigint, first_id bigint, last_id bigint, first_date date, last_date date"
+    return literal_rows(snapshot.spark, run_together(snapshot.spark, [partial(extent, table) for table in tables]), ddl)
 
 
 def list_tables(snapshot: Snapshot) -> DataFrame:

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.exchange import csv_cells, inventory, json_dump
-from wardhouse.plans.rebuild import scratch_databases
+from wardhouse.operations.loading import load_hospital
+from wardhouse.plans.rebuild import rebuild, scratch_databases
 from wardhouse.schema import INPUT_TABLES
-from wardhouse.session import scratch_folder
-from wardhouse.sources.tables import read_as_delivered
+from wardhouse.session import scratch_folder, written
+from wardhouse.sources.databases import Databases
+from wardhouse.sources.store import Store
+from wardhouse.sources.tables import Hospital, read_as_delivered
+from wardhouse.sources.visit_buckets import bucket_by_visit
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +33,23 @@ def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.list_columns(spark, partial(read_as_delivered, spark, data_dir), INPUT_TABLES)
 
 
+def table_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the operational tables, and tell each one's rows and the range of its ids and dates from file footers."""
+    store = Store.scratch(spark)
+    with store.transaction() as transaction:
+        load_hospital(transaction, Hospital.from_folder(spark, data_dir, verify=True))
+    return inventory.extents(store.snapshot(), INPUT_TABLES)
+
+
+def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both databases, register them in Spark's catalog, and list the 17 tables with their layout and rows."""
+    store = Store.scratch(spark)
+    rebuild(store, data_dir)
+    bucket_by_visit(store.snapshot())
+    with Databases.scratch(store) as databases:
+        return written(databases.describe())
+
+
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump both databases as JSON Lines and profile the operational tables as they read back."""
     dump = scratch_folder(spark)

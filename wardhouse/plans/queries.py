@@ -10,7 +10,7 @@ from wardhouse.exchange.inventory import row_counts
 from wardhouse.functions.dates import AS_OF, Period
 from wardhouse.operations.loading import load_hospital
 from wardhouse.plans.publish import DashboardView, publish_panels, publish_reports
-from wardhouse.plans.rebuild import catch_up, load_corrections, rebuild, scratch_databases
+from wardhouse.plans.rebuild import catch_up, load_corrections, offer_to_sql, rebuild, scratch_databases
 from wardhouse.session import scratch_folder
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Hospital
@@ -21,6 +21,7 @@ def rebuild_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both databases from the rows that keep the rules, and count the rows of all 17 tables."""
     store = Store.scratch(spark)
     rebuild(store, data_dir)
+    offer_to_sql(store, prefix="scratch_")
     snapshot = store.snapshot()
     return row_counts(snapshot, snapshot.tables())
 

@@ -1,12 +1,16 @@
-"""Parquet folders bucketed by a key, which Spark then joins and groups by that key without a shuffle."""
+"""Parquet folders bucketed by a key, which Spark then joins and groups by that key without a shuffle.
+
+Spark knows of buckets only through a table. The tables made here are external, so dropping them leaves the files.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.functions.text import sql_literal
 from wardhouse.sources.folder import Folder
 
 
@@ -16,9 +20,25 @@ def write_bucketed(rows: DataFrame, folder: Folder, buckets: int, keys: Sequence
     Each task writes a file for every bucket that it has rows of, so partition the rows by ``keys`` first
     unless a task holds only a few keys.
     """
-    spark, name = rows.sparkSession, f"wardhouse_{uuid.uuid4().hex}"
-    # Spark buckets only what it saves as a table. The table is external, so dropping it leaves its files.
+    name = f"wardhouse_{uuid.uuid4().hex}"
     rows.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name, "parquet", path=folder.absolute())
+    return _detached(rows.sparkSession, name)
+
+
+def read_bucketed(ddl: str, folder: Folder, buckets: int, keys: Sequence[str]) -> DataFrame:
+    """What ``write_bucketed`` has written with these buckets and keys, in any session."""
+    name = f"wardhouse_{uuid.uuid4().hex}"
+    folder.spark.sql(f"CREATE TABLE {name} ({ddl}) {bucketed_layout(folder, buckets, keys)}")
+    return _detached(folder.spark, name)
+
+
+def bucketed_layout(folder: Folder, buckets: int, keys: Sequence[str]) -> str:
+    """The clauses that declare a table over a bucketed folder."""
+    by, location = ", ".join(keys), sql_literal(folder.absolute())
+    return f"USING parquet CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION {location}"
+
+
+def _detached(spark: SparkSession, name: str) -> DataFrame:
     try:
         return spark.table(name)
     finally:

@@ -20,6 +20,7 @@ from wardhouse.functions.hospital import is_readmitted, is_recovered, prescripti
 from wardhouse.functions.numbers import or_zero, rounded_ratio
 from wardhouse.operators.frames import stack
 from wardhouse.operators.spans import VALID_FROM, VALID_UNTIL, busy_keys, join_spans
+from wardhouse.schema import SEVERITIES, VISIT
 from wardhouse.session import run_together
 from wardhouse.sources.tables import Hospital
 
@@ -90,6 +91,27 @@ def with_results(visits: DataFrame, hospital: Hospital) -> DataFrame:
     return with_status(visits, hospital).join(treatment_costs(hospital), "visit_id", "left")
 
 
+def visit_records(hospital: Hospital) -> DataFrame:
+    """Every visit once, with its known diseases and their worst severity, its outcome and its cost.
+
+    All three joins are by visit, so on tables that are bucketed by visit nothing is shuffled.
+    """
+    worst = F.max(F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))).cast("int")
+    diagnosed = (
+        hospital.diagnosis.join(hospital.disease, "disease_code", "semi")
+        .groupBy("visit_id")
+        .agg(F.sort_array(F.collect_set("disease_code")).alias("codes"), worst.alias("worst"))
+    )
+    return with_results(hospital.visit, hospital).join(diagnosed, "visit_id", "left").select(
+        *VISIT.columns,
+        or_zero(F.array_size("codes")).alias("diseases"),
+        F.array_join("codes", " ").alias("disease_codes"),
+        F.get(F.lit(list(SEVERITIES)), F.col("worst") - 1).alias("worst_severity"),
+        F.col("status").alias("outcome_status"),
+        "treatment_cost",
+    )
+
+
 @dataclass(frozen=True)
 class BusyPatients:
     """The patients, such as a walk-in placeholder, whose visits or whose stays are too many for one task."""
