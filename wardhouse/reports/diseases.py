@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import month_start, year_and_month
-from wardhouse.functions.numbers import sums
+from wardhouse.functions.numbers import rounded_percent, sums
+from wardhouse.operators.frames import stack
 from wardhouse.reports.measures import case_counts, outcome_rates, total_bed_days, total_spend
 from wardhouse.warehouse.facts import Star
 
@@ -79,3 +80,29 @@ def category_rollup(star: Star) -> DataFrame:
     )
     subtotals = [levels[:depth] + category for depth in range(len(levels) + 1) for category in (["category"], [])]
     return monthly.groupingSets(subtotals, *levels, "category").agg(*_resource_sums())
+
+
+def period_comparison(star: Star, days: Column, earlier_days: Column) -> DataFrame:
+    """Each disease code's cases, spend and readmission rate on some days of the calendar, beside those on others.
+
+    Both choices are conditions on the calendar, and only the stored months that they touch are read.
+    """
+    sides = {"": days, "earlier_": earlier_days}
+    totals = stack(
+        star.on(chosen)
+        .facts.groupBy("disease_sk")
+        .agg(*case_counts(), total_spend().alias("spend"))
+        .select(
+            "disease_sk",
+            F.col("total_cases").alias(f"{side}cases"),
+            F.col("spend").alias(f"{side}spend"),
+            outcome_rates()["readmission_rate_pct"].alias(f"{side}readmission_rate_pct"),
+        )
+        for side, chosen in sides.items()
+    )
+    figures = totals.columns[1:]
+    beside = totals.groupBy("disease_sk").agg(*(F.max(name).alias(name) for name in figures))
+    beside = beside.fillna(0, [name for name in figures if not name.endswith("_pct")])
+    change = rounded_percent(F.col("cases") - F.col("earlier_cases"), F.col("earlier_cases")).alias("cases_change_pct")
+    labels = ("disease_code", "disease_name")
+    return star.dimensions.label(beside, *labels).select(*labels, *figures, change).orderBy(F.desc("cases"), *labels)

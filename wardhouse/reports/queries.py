@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.reports import costs, diseases, doctors, volumes, wards
 from wardhouse.sources.tables import Hospital
-from wardhouse.warehouse.facts import Star
+from wardhouse.warehouse.calendar import days_labelled
+from wardhouse.warehouse.facts import Star, scratch_warehouse
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -80,3 +81,9 @@ def monthly_case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_visit_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient throughput for every day of the calendar, quiet days included."""
     return volumes.daily_visits(Hospital.from_folder(spark, data_dir).visit)
+
+
+def quarter_review(spark: SparkSession, data_dir: str, quarter: str = "2023-Q2", earlier: str = "2022-Q2") -> DataFrame:
+    """Each disease in one quarter against another, read from only those six months of a stored warehouse."""
+    star = Star.stored(scratch_warehouse(Hospital.from_folder(spark, data_dir)))
+    return diseases.period_comparison(star, days_labelled(quarter), days_labelled(earlier))

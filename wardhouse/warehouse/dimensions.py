@@ -117,6 +117,11 @@ def stored_calendar(snapshot: Snapshot) -> Period:
     return Period(*snapshot.read(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).first())
 
 
+def usual_calendar(snapshot: Snapshot) -> Period:
+    """The days that a refresh covers unless told otherwise: the stored ones, or at first the standard ones."""
+    return CALENDAR if snapshot.is_blank(DIM_DATE) else stored_calendar(snapshot)
+
+
 def merge_dimension(transaction: Transaction, table: Table, members: DataFrame) -> DataFrame:
     """Merge current ``members`` into a stored dimension and return each with its key and ``action``.
 

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from wardhouse.functions.dates import CALENDAR, Period, date_key
+from wardhouse.functions.dates import CALENDAR, Period, date_key, month_key
 from wardhouse.functions.numbers import or_zero, sums, whole_quotient
 from wardhouse.schema import FACT_TREATMENT
 from wardhouse.session import run_together
@@ -18,7 +18,7 @@ from wardhouse.sources.store import Snapshot, Store, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse import cases
 from wardhouse.warehouse.cases import BusyPatients
-from wardhouse.warehouse.dimensions import Dimensions, refresh_dimensions
+from wardhouse.warehouse.dimensions import Dimensions, refresh_dimensions, usual_calendar
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,8 @@ MEASURES = (
     "total_bed_days",
 )
 
+_PARTITIONS_PER_LANE = 6
+
 
 def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = CALENDAR) -> DataFrame:
     """The weighted cases that the warehouse takes in, with ``month_id``, ``GRAIN`` and ``CASE_TOTALS``.
@@ -44,12 +46,12 @@ def keyed_cases(hospital: Hospital, dimensions: Dimensions, calendar: Period = C
         visit=hospital.visit.where(calendar.covers("visit_date")),
         bed_allocation=hospital.bed_allocation.where(Period(end=calendar.end).covers("admit_date")),
     )
-    visits = hospital.visit.join(dimensions.doctor.select("doctor_id", "doctor_sk"), "doctor_id")
-    diseases = cases.diseases_per_visit(hospital.diagnosis, dimensions.disease, "disease_sk")
-    return _weighted(hospital, dimensions, visits, diseases, BusyPatients.of(hospital))
+    visits = _diagnosed(hospital, cases.diseases_per_visit(hospital.diagnosis, dimensions.disease, "disease_sk"))
+    visits = visits.join(dimensions.doctor.select("doctor_id", "doctor_sk"), "doctor_id")
+    return _weighted(hospital, dimensions, visits, BusyPatients.of(hospital))
 
 
-def _every_case(hospital: Hospital, dimensions: Dimensions, busy: BusyPatients) -> DataFrame:
+def every_case(hospital: Hospital, dimensions: Dimensions, busy: BusyPatients) -> DataFrame:
     """Like ``keyed_cases`` for stored dimensions, leaving nothing out.
 
     An unknown disease or doctor gets a hash of its own as a negative key, which no member has.
@@ -65,27 +67,41 @@ def _every_case(hospital: Hospital, dimensions: Dimensions, busy: BusyPatients)
         .groupBy("visit_id", F.least("disease_sk", F.lit(0)))
         .agg(F.collect_set("disease_sk").alias("diseases"))
     )
-    visits = keyed(hospital.visit, dimensions.doctor, "doctor_id", "doctor_sk")
-    return _weighted(hospital, dimensions, visits, diseases, busy)
+    visits = keyed(_diagnosed(hospital, diseases), dimensions.doctor, "doctor_id", "doctor_sk")
+    return _weighted(hospital, dimensions, visits, busy)
+
+
+def is_loadable(calendar: Period) -> Column:
+    """Whether a row of ``every_case`` has a known disease and doctor and a day in the calendar."""
+    return (F.least("disease_sk", "doctor_sk") > 0) & calendar.covers_key("date_id")
+
+
+def _diagnosed(hospital: Hospital, diseases: DataFrame) -> DataFrame:
+    """The joins by visit come first, while tables that are bucketed by visit still lie that way."""
+    return cases.with_results(hospital.visit, hospital).join(diseases, "visit_id")
 
 
-def _weighted(
-    hospital: Hospital, dimensions: Dimensions, visits: DataFrame, diseases: DataFrame, busy: BusyPatients
-) -> DataFrame:
+def _weighted(hospital: Hospital, dimensions: Dimensions, visits: DataFrame, busy: BusyPatients) -> DataFrame:
     stays = hospital.bed_allocation.join(dimensions.ward.select("ward_id", "ward_sk"), "ward_id", "left")
-    weighted = cases.with_stay_totals(
-        cases.with_results(visits, hospital).join(diseases, "visit_id"),
-        stays.withColumnRenamed("ward_id", "stay_ward_id"),
-        ["stay_ward_id", "ward_sk"],
-        busy,
-    )
+    stays = stays.withColumnRenamed("ward_id", "stay_ward_id")
+    weighted = cases.with_stay_totals(visits, stays, ["stay_ward_id", "ward_sk"], busy)
     keyed = weighted.withColumn("date_id", date_key("visit_date")).withColumn("disease_sk", F.explode("diseases"))
     month = whole_quotient(F.col("date_id"), 100).cast("int").alias("month_id")
     return cases.with_case_totals(keyed).select(month, *GRAIN, *cases.CASE_TOTALS)
 
 
-def _summed(keyed: DataFrame) -> DataFrame:
-    return cases.with_means(keyed.groupBy("month_id", *GRAIN).agg(*sums(*cases.CASE_TOTALS)))
+def _summed(keyed: DataFrame, *also_by: str) -> DataFrame:
+    return cases.with_means(keyed.groupBy("month_id", *GRAIN, *also_by).agg(*sums(*cases.CASE_TOTALS)))
+
+
+def summed_by_month(keyed: DataFrame) -> DataFrame:
+    """Sum cases so that a task makes the facts of only a few months, and so writes only a few files.
+
+    Each month is dealt out to a number of lanes that grows with the shuffle partitions.
+    """
+    lanes = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_LANE + 1
+    dealt = keyed.withColumn("lane", F.pmod(F.xxhash64(*GRAIN), F.lit(lanes))).repartition("month_id", "lane")
+    return _summed(dealt, "lane").drop("lane")
 
 
 def build_facts(hospital: Hospital, dimensions: Dimensions, calendar: Period = CALENDAR) -> DataFrame:
@@ -129,6 +145,15 @@ class Star:
         """Only the facts of a period. Stored partitions of other months are not opened."""
         return replace(self, facts=self.facts.where(period.covers_key("date_id") & period.touches_month("month_id")))
 
+    def on(self, days: Column) -> Star:
+        """Only the facts of the days whose calendar row meets a condition, such as ``quarter = 2``.
+
+        Joining on the month too lets Spark prune at run time: it opens only the stored months that have such a day.
+        The calendar has one row a day, so it can always be broadcast.
+        """
+        chosen = self.dimensions.date.where(days).select(month_key("full_date").alias("month_id"), "date_id")
+        return replace(self, facts=self.facts.join(F.broadcast(chosen), chosen.columns, "semi"))
+
     def with_natural_keys(self, *descriptions: str) -> DataFrame:
         keys = ("disease_code", "doctor_id", "ward_id", *descriptions)
         return self.dimensions.label(self.facts, *keys).select("date_id", *keys, *MEASURES)
@@ -154,18 +179,24 @@ class Star:
         return replace(self, facts=self.facts.coalesce(1).limit(count)).labelled()
 
 
-def _store_facts(transaction: Transaction, facts: DataFrame) -> None:
-    """Replace every fact. They are stored by month and sorted by day, so a report on a period reads only its part.
+def numbered(facts: DataFrame, first_id: int = 1) -> DataFrame:
+    """Facts in the order they are stored in, by month and day, so that a report on a period reads only its part.
 
-    Fact ids are unique but have gaps: no report reads them, which makes a global sort not worth its cost.
+    Their ids are unique but have gaps: no report reads them, which makes a global sort not worth its cost.
     """
-    numbered = facts.sortWithinPartitions("month_id", *GRAIN).withColumn("fact_id", F.monotonically_increasing_id() + 1)
-    transaction.replace(FACT_TREATMENT, numbered, arranged=True)
+    ordered = facts.sortWithinPartitions("month_id", *GRAIN)
+    return ordered.withColumn("fact_id", F.monotonically_increasing_id() + first_id)
+
+
+def _store_facts(transaction: Transaction, facts: DataFrame) -> None:
+    transaction.replace(FACT_TREATMENT, numbered(facts), arranged=True)
 
 
-def refresh_warehouse(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> None:
-    """Refresh the dimensions, then replace every fact."""
-    _store_facts(transaction, build_facts(hospital, refresh_dimensions(transaction, hospital, calendar), calendar))
+def refresh_warehouse(transaction: Transaction, hospital: Hospital, calendar: Period | None = None) -> None:
+    """Refresh the dimensions, then replace every fact. The calendar stays as it is unless one is given."""
+    calendar = calendar or usual_calendar(transaction)
+    dimensions = refresh_dimensions(transaction, hospital, calendar)
+    _store_facts(transaction, summed_by_month(keyed_cases(hospital, dimensions, calendar)))
 
 
 def scratch_warehouse(hospital: Hospital) -> Snapshot:
@@ -234,11 +265,12 @@ class LoadReport:
     sample: list[Row]
 
 
-def refresh_and_report(transaction: Transaction, hospital: Hospital, calendar: Period = CALENDAR) -> LoadReport:
+def refresh_and_report(transaction: Transaction, hospital: Hospital, calendar: Period | None = None) -> LoadReport:
     """Like ``refresh_warehouse``, but the same pass also forms and counts the skipped groups. Logs the report."""
+    calendar = calendar or usual_calendar(transaction)
     first_steps = [partial(refresh_dimensions, transaction, hospital, calendar), partial(BusyPatients.of, hospital)]
-    groups = _summed(_every_case(hospital, *run_together(transaction.spark, first_steps)))
-    is_loaded, seen = (F.least("disease_sk", "doctor_sk") > 0) & calendar.covers_key("date_id"), Observation()
+    groups = summed_by_month(every_case(hospital, *run_together(transaction.spark, first_steps)))
+    is_loaded, seen = is_loadable(calendar), Observation()
     counts = F.count_if(is_loaded).alias("loaded"), F.count_if(~is_loaded).alias("skipped")
     _store_facts(transaction, groups.observe(seen, F.count("*").alias("aggregated"), *counts).where(is_loaded))
 
@@ -249,7 +281,7 @@ def refresh_and_report(transaction: Transaction, hospital: Hospital, calendar: P
     return report
 
 
-def load_warehouse(store: Store, hospital: Hospital, calendar: Period = CALENDAR) -> LoadReport:
+def load_warehouse(store: Store, hospital: Hospital, calendar: Period | None = None) -> LoadReport:
     """The periodic refresh, as a job of its own."""
     with store.transaction() as transaction:
         return refresh_and_report(transaction, hospital, calendar)

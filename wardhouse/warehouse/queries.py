@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.functions.dates import Period
 from wardhouse.plans.stay_changes import Effects, process_changes
 from wardhouse.sources.store import Store
 from wardhouse.sources.tables import Hospital
+from wardhouse.sources.visit_buckets import bucket_by_visit, colocated
 from wardhouse.warehouse import cases, dimensions, facts, incremental
+from wardhouse.warehouse.calendar import extend_calendar
 from wardhouse.warehouse.facts import Star, scratch_warehouse
 
 
@@ -67,3 +70,21 @@ def fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published monthly ward figures that late corrections to stays have changed."""
     hospital = Hospital.from_folder(spark, data_dir)
     return incremental.restatements(hospital, hospital.stay_change)
+
+
+def extend_warehouse_calendar(
+    spark: SparkSession, data_dir: str, start: str = "2021-12-01", end: str = "2024-12-31"
+) -> DataFrame:
+    """Load the warehouse, widen its calendar, and return all facts, the backfilled ones included, with their days."""
+    store, hospital = Store.scratch(spark), Hospital.from_folder(spark, data_dir, verify=True)
+    with store.transaction() as transaction:
+        facts.refresh_warehouse(transaction, hospital)
+    extend_calendar(store, hospital, Period.parse(start, end))
+    return Star.stored(store.snapshot()).with_natural_keys("day_of_week", "quarter", "year_num")
+
+
+def visit_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket the four care tables by visit, and join each visit to its diagnoses, outcome and cost in place."""
+    snapshot = Store.scratch_over(spark, data_dir).snapshot()
+    bucket_by_visit(snapshot)
+    return cases.visit_records(colocated(snapshot))
