@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.clinical import estimates, outcomes
+from wardhouse.clinical import caseloads, cohorts, estimates, outcomes
+from wardhouse.functions.dates import Period
+from wardhouse.schema import VISIT
+from wardhouse.sources.store import Snapshot, Store
 from wardhouse.sources.tables import Hospital
 
+_YEARS = Period.parse("2022-01-01", "2022-12-31"), Period.parse("2023-01-01", "2023-12-31")
+
 
 def outcomes_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission, recovery and death per disease category, age group and gender."""
@@ -31,3 +36,30 @@ def approx_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated monthly median and tail of visit cost."""
     return estimates.cost_percentiles(Hospital.from_folder(spark, data_dir))
+
+
+def doctor_patient_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each doctor's exact patients by month and over a rolling year, with those who joined and lapsed."""
+    store = Store.scratch_over(spark, data_dir)
+    # The history is loaded at once, and then the newest months on their own, as a monthly job would.
+    for months in (Period.parse(end="2023-11-30"), Period.parse("2023-12-01")):
+        with store.transaction() as transaction:
+            caseloads.load_months(transaction, transaction.read(VISIT), months)
+    return caseloads.panels(store.snapshot())
+
+
+def _with_cohorts(spark: SparkSession, data_dir: str) -> Snapshot:
+    store = Store.scratch_over(spark, data_dir)
+    with store.transaction() as transaction:
+        cohorts.load_months(transaction, Hospital(transaction.read))
+    return store.snapshot()
+
+
+def distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct visits and patients per disease category by month, quarter and year, from stored bitmaps."""
+    return cohorts.distinct_counts(_with_cohorts(spark, data_dir))
+
+
+def disease_patient_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each disease, exactly how many of one year's patients came again with it the next, and how many were new."""
+    return cohorts.retention(_with_cohorts(spark, data_dir), *_YEARS)
