@@ -71,11 +71,12 @@ def admit(transaction: Transaction, requests: DataFrame, order: Sequence[str] =
     has_board = board_is_current(transaction)
 
     def decide_new() -> DataFrame:
-        named = (ADMISSION_DECISION, PATIENT, DOCTOR, WARD, BED_BOARD)
-        found = transaction.look_up(requests, {table: table.id for table in named})
-        new = requests.join(found[ADMISSION_DECISION.name], "request_id", "anti")
-        board = found[BED_BOARD.name] if has_board else None
-        return checkpoint(decide(new, Hospital(transaction.read).replacing(**found), order, board))
+        named = (ADMISSION_DECISION, PATIENT, DOCTOR, WARD, *([BED_BOARD] if has_board else []))
+        # Looking rows up costs jobs of its own, which pays only where it leaves folders unopened.
+        spread = {table: table.id for table in named if len(transaction.locations(table)) > 1}
+        tables = Hospital(transaction.read).replacing(**transaction.look_up(requests, spread))
+        new = requests.join(tables.read(ADMISSION_DECISION), "request_id", "anti")
+        return checkpoint(decide(new, tables, order, tables.read(BED_BOARD) if has_board else None))
 
     next_ids = [partial(transaction.next_id, table) for table in (VISIT, BED_ALLOCATION)]
     decisions, first_visit, first_stay = run_together(transaction.spark, [decide_new, *next_ids])
