@@ -18,7 +18,7 @@ from wardhouse.plans.stay_changes import Effects, process_changes
 from wardhouse.sources.store import Store, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.sql_text import sql_for
-from wardhouse.streaming import beds, counts
+from wardhouse.streaming import beds, counts, crossings
 from wardhouse.streaming.feeds import Inbox, Sink
 from wardhouse.warehouse.dimensions import refresh_dimensions
 from wardhouse.warehouse.facts import Star
@@ -100,8 +100,9 @@ def test_a_streamed_open_stay_takes_the_bed_that_a_request_then_lacks(spark, sma
     assert dict(decisions.collect()) == {1: "admitted", 2: "ward_full"}
 
 
-def test_alerts_on_changes(run_with_stops, live, expected):
-    run_with_stops(beds.follow_stays, by_id_with_late_repeats, schema.STAY_CHANGE)
+@pytest.mark.parametrize("job", [beds.follow_stays, crossings.alert_on_changes])
+def test_alerts_on_changes(run_with_stops, live, expected, job):
+    run_with_stops(job, by_id_with_late_repeats, schema.STAY_CHANGE)
     log = live.read(schema.ALERT_LOG)
     assert_same_rows(log.select(*CROSSING_COLUMNS), expected("stream_long_stay_crossings"))
     assert sorted(row.alert_id for row in log.collect()) == list(range(1, log.count() + 1))
@@ -113,6 +114,11 @@ def test_stays_and_bed_board(run_with_stops, live, expected):
     assert_same_rows(live.read(schema.BED_BOARD), expected("stream_ward_occupancy"))
 
 
+def test_history(run_with_stops, live, expected):
+    run_with_stops(beds.keep_history, shuffled, schema.STAY_CHANGE)
+    assert_same_rows(live.read(schema.STAY_VERSION), expected("stay_history"))
+
+
 def test_admissions(run_with_stops, live, expected):
     run_with_stops(beds.admit_on_arrival, by_id_with_late_repeats, schema.ADMISSION_REQUEST)
     decisions = live.read(schema.ADMISSION_DECISION)

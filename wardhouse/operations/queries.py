@@ -7,11 +7,12 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.functions.dates import AS_OF
-from wardhouse.operations import admissions, alerts, loading, stays
+from wardhouse.operations import admissions, alerts, history, loading, stays
 from wardhouse.plans.stay_changes import Effects, process_changes
-from wardhouse.schema import ADMISSION_DECISION, ALERT_LOG, DIAGNOSIS
-from wardhouse.sources.store import Store
+from wardhouse.schema import ADMISSION_DECISION, ALERT_LOG, DIAGNOSIS, STAY_CHANGE, STAY_VERSION, WARD
+from wardhouse.sources.store import Snapshot, Store
 from wardhouse.sources.tables import Hospital
+from wardhouse.streaming.feeds import in_id_order
 
 RUN_TIME = datetime.combine(AS_OF, time.min)
 # The directory follows stays from this length on, well before they count as long.
@@ -42,6 +43,25 @@ def merge_stay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.current_stays(store.snapshot())
 
 
+def _with_history(spark: SparkSession, data_dir: str, loads: int) -> Snapshot:
+    store = Store.scratch_over(spark, data_dir)
+    for changes in in_id_order(Hospital.from_folder(spark, data_dir).stay_change, STAY_CHANGE, loads):
+        with store.transaction() as transaction:
+            history.record_changes(transaction, changes)
+    return store.snapshot()
+
+
+def stay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each stay and when it held, after the feed of changes has come in several loads."""
+    return _with_history(spark, data_dir, loads=3).read(STAY_VERSION)
+
+
+def past_ward_occupancy(spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 3, 15, 12)) -> DataFrame:
+    """Open stays against capacity for every ward as they stood at a past moment, from the history of the stays."""
+    snapshot = _with_history(spark, data_dir, loads=1)
+    return stays.occupancy(snapshot.read(WARD), history.stays_at(snapshot, at)).drop("ward_type")
+
+
 def ward_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open stays against capacity for every ward."""
     hospital = Hospital.from_folder(spark, data_dir)

@@ -7,21 +7,23 @@ from enum import Flag, auto
 from pyspark.sql import DataFrame
 
 from wardhouse.operations.alerts import crossings, log_alerts
+from wardhouse.operations.history import record_changes
 from wardhouse.operations.stays import board_is_current, changed_stays, merge_changes, move_beds, recount_board
-from wardhouse.schema import FACT_TREATMENT
+from wardhouse.schema import FACT_TREATMENT, STAY_STATE
 from wardhouse.session import run_together
 from wardhouse.sources.store import Transaction
 from wardhouse.warehouse.incremental import correct_facts
 
 
 class Effects(Flag):
-    """What is kept in step with the stored stays."""
+    """What is kept in step with the stored stays; the facts and the history only if the store has them."""
 
     NONE = 0
     ALERTS = auto()
     BOARD = auto()
     FACTS = auto()
-    ALL = ALERTS | BOARD | FACTS
+    HISTORY = auto()
+    ALL = ALERTS | BOARD | FACTS | HISTORY
 
 
 def process_changes(
@@ -32,6 +34,8 @@ def process_changes(
     Each effect compares stays before and after, so they belong in the transaction of the merge:
     once it is published, the same changes are old news and have no effect.
     """
+    if Effects.HISTORY in effects and not transaction.is_blank(STAY_STATE):
+        record_changes(transaction, changes)
     before, board_was_current = changed_stays(transaction, changes), board_is_current(transaction)
 
     def alert() -> None:

@@ -1,8 +1,8 @@
 """Live stays, alerts, admissions and the bed board.
 
-These jobs remember the past in the store's own tables rather than in per-key streaming state. Each
-batch then runs the batch operators, which share a hot stay or ward among tasks, and what a job
-remembers is published together with what it emits.
+These jobs exist to keep stored tables current, so those tables are all that they remember. Each
+batch runs the batch operators, which share a hot stay or ward among tasks, and what a job
+remembers is published together with what it emits. Alerts alone are cheaper with ``crossings``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.hospital import LONG_STAY_DAYS
-from wardhouse.operations import admissions, alerts, stays
+from wardhouse.operations import admissions, alerts, history, stays
 from wardhouse.plans.stay_changes import Effects, process_changes
 from wardhouse.plans.stay_intake import take_in_stays
 from wardhouse.sources.store import Transaction
@@ -39,6 +39,11 @@ def follow_stays(sink: Sink, changes: DataFrame, effects: Effects = Effects.ALER
     return sink.start("stay_changes", changes, partial(process_changes, effects=effects, as_they_arrive=True))
 
 
+def keep_history(sink: Sink, changes: DataFrame) -> StreamingQuery:
+    """Keep every version of each stay. A late change takes its place in time, and the stored stays are left alone."""
+    return sink.start("stay_history", changes, history.record_changes)
+
+
 def admit_on_arrival(sink: Sink, requests: DataFrame) -> StreamingQuery:
     """Decide requests for good in the order of their ids, against the beds that earlier ones left."""
 
