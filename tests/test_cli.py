@@ -108,6 +108,8 @@ def test_a_stream_takes_the_files_of_its_folder(built, store, tmp_path):
     ("arguments", "shown"),
     [
         (["sql", "SELECT max(recovery_rate_pct) FROM oltp_doctor_performance"], "133.33"),
+        (["sql", "SELECT max(ward_name) FROM oltp.bed_allocation JOIN dw.dim_ward USING (ward_id)"], "South"),
+        (["extents"], "2024-01-02"),
         (["inventory", "--search", "ward_sk"], "fact_treatment"),
         (["check"], "violations|\n+----------+----+-----------+----------+\n+--"),
         (["columns"], "experience_band"),
@@ -119,6 +121,25 @@ def test_commands_that_show_something(built, capsys, arguments, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_stored_months_and_the_history_answer_questions_about_the_past(spark, tmp_path):
+    delivery = hospitals.write(tmp_path / "delivery", SMALL | FEEDS)
+    store = Store.scratch_over(spark, delivery)
+    run(store, "bucket", "--buckets", 2)
+    run(store, "load-months")
+    run(store, "panels", "--from", "2022-03-01", "--to", "2022-03-31", "--save", tmp_path / "panels")
+    assert in_order(pq.read_table(tmp_path / "panels")) == [
+        (1, "2022-03", 1, 1, 1, 0, 0),
+        (2, "2022-03", 2, 2, 2, 2, 0),
+        (3, "2022-03", 0, 0, 0, 0, 0),
+    ]
+    run(store, "distinct", "--save", tmp_path / "distinct")
+    assert in_order(pq.read_table(tmp_path / "distinct"))[0] == (None, None, None, None, 6, 3)
+    run(store, "record-history", "--input", delivery)
+    for hour, open_stays in (("09", 1), ("10", 0)):
+        run(store, "past-beds", "--at", f"2024-02-01 {hour}:00", "--save", tmp_path / hour)
+        assert sum(pq.read_table(tmp_path / hour)["open_stays"].to_pylist()) == open_stays
+
+
 def test_a_query_can_be_saved_whole(spark, small_dir, tmp_path):
     main(["query", "ward_daily_census", "--input", small_dir, "--save", str(tmp_path / "census")], spark)
     assert pq.read_table(tmp_path / "census").num_rows == 2 * 730

@@ -6,36 +6,43 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse import schema
 from wardhouse.catalog import QUERIES
+from wardhouse.clinical import caseloads, cohorts
 from wardhouse.dashboard.cube import Members, Slice
 from wardhouse.dashboard.panels import LIST_LENGTH
 from wardhouse.exchange import csv_cells, inventory, json_dump
 from wardhouse.functions.dates import CALENDAR, Period, parse_day
-from wardhouse.operations import admissions, alerts
-from wardhouse.plans import publish, rebuild
+from wardhouse.operations import admissions, alerts, history, stays
+from wardhouse.plans import publish, rebuild, sync
 from wardhouse.plans.stay_changes import process_changes
-from wardhouse.quality import health, rules
+from wardhouse.quality import health, references, rules
 from wardhouse.session import build_session
+from wardhouse.sources.databases import Databases
 from wardhouse.sources.editions import superseded_editions
 from wardhouse.sources.folder import Folder
 from wardhouse.sources.jdbc import Database
 from wardhouse.sources.store import Snapshot, Store
 from wardhouse.sources.tables import Hospital, read_verified
-from wardhouse.streaming import beds, counts
+from wardhouse.sources.visit_buckets import bucket_by_visit, colocated, copies_folder
+from wardhouse.streaming import beds, counts, crossings
 from wardhouse.streaming.feeds import Inbox, Sink
 from wardhouse.warehouse import facts
-from wardhouse.warehouse.dimensions import stored_calendar
+from wardhouse.warehouse.calendar import extend_calendar
+from wardhouse.warehouse.dimensions import stored_calendar, usual_calendar
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 STREAMS = {
     "new-stays": (beds.take_in, [schema.BED_ALLOCATION]),
     "stay-changes": (beds.follow_stays, [schema.STAY_CHANGE]),
+    "long-stays": (crossings.alert_on_changes, [schema.STAY_CHANGE]),
+    "stay-history": (beds.keep_history, [schema.STAY_CHANGE]),
     "admissions": (beds.admit_on_arrival, [schema.ADMISSION_REQUEST]),
     "demand": (counts.track_demand, [schema.ADMISSION_REQUEST]),
     "outcomes": (counts.track_outcomes, [schema.VISIT, schema.OUTCOME]),
@@ -62,6 +69,11 @@ OPTIONS = {
     "--save": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
     "--from": {"dest": "start", "type": _day, "help": "first day, YYYY-MM-DD"},
     "--to": {"dest": "end", "type": _day, "help": "last day, YYYY-MM-DD"},
+    "--days": {"nargs": "+", "default": [], "help": "calendar labels such as 2023-Q2, March or Sunday"},
+    "--at": {"required": True, "type": datetime.fromisoformat, "help": "a moment such as '2024-03-15 12:00', in UTC"},
+    "--prefix": {"default": "", "help": "text to put before the database names oltp and dw"},
+    "--reset": {"action": "store_true", "help": "empty all tables"},
+    "--buckets": {"type": int, "help": "how many buckets; by default it follows the largest table"},
     "--as-of": {"required": True, "type": _day, "help": "the day to measure staleness on"},
     "--disease": {"default": Members.ALL, "help": "disease code"},
     "--doctor": {"type": int, "default": Members.ALL, "help": "doctor id"},
@@ -73,7 +85,7 @@ OPTIONS = {
     "streams": {"nargs": "+", "choices": STREAMS},
     "--outputs": {"nargs": "*", "default": [], "help": "folders that reports or exports were written under"},
     "query": {"choices": QUERIES, "metavar": "QUERY"},
-    "statement": {"help": "Spark SQL over views such as oltp_visit and dw_fact_treatment"},
+    "statement": {"help": "Spark SQL over tables such as oltp.visit and dw.fact_treatment"},
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -107,11 +119,32 @@ def _tables(given: Namespace) -> list[schema.Table]:
     return [schema.TABLES_BY_NAME[name] for name in dict.fromkeys(given.tables)]
 
 
-@_command("rebuild", "--input", "--store", "--from", "--to")
+@_command("create", "--store", "--prefix", "--reset")
+def _create(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Create the tables that the store lacks, empty, and register both databases in Spark's catalog."""
+    databases = Databases(Store(spark, given.store), given.prefix)
+    databases.create(given.reset)
+    return databases.describe()
+
+
+@_command("register", "--store", "--prefix")
+def _register(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Point the catalog's tables at the store's current version, and list them."""
+    return rebuild.offer_to_sql(_existing(spark, given), given.prefix).describe()
+
+
+@_command("bucket", "--store", "--buckets")
+def _bucket(spark: SparkSession, given: Namespace) -> None:
+    """Copy the four care tables bucketed by visit, so that refresh, audit and sql join them without a shuffle."""
+    bucket_by_visit(_snapshot(spark, given), given.buckets)
+
+
+@_command("rebuild", "--input", "--store", "--from", "--to", "--prefix")
 def _rebuild(spark: SparkSession, given: Namespace) -> DataFrame:
     """Build both databases afresh from delivered tables; the dates bound the warehouse's calendar."""
     store = Store(spark, given.store)
     rebuild.rebuild(store, given.input, _calendar(given))
+    rebuild.offer_to_sql(store, given.prefix)
     return inventory.list_tables(store.snapshot())
 
 
@@ -145,24 +178,65 @@ def _refresh(spark: SparkSession, given: Namespace) -> None:
     """Reload the warehouse from the stored operational tables; the dates move its calendar."""
     store = _existing(spark, given)
     snapshot = store.snapshot()
-    usual = CALENDAR if snapshot.is_blank(schema.DIM_DATE) else stored_calendar(snapshot)
-    facts.load_warehouse(store, Hospital(snapshot.read), _calendar(given, usual))
+    facts.load_warehouse(store, colocated(snapshot), _calendar(given, usual_calendar(snapshot)))
+
+
+@_command("extend-calendar", "--input", "--store", "--from", "--to")
+def _extend_calendar(spark: SparkSession, given: Namespace) -> None:
+    """Widen the warehouse's calendar and add the new days' facts from delivered tables; the others stay."""
+    hospital = Hospital.from_folder(spark, given.input, verify=True)
+    extend_calendar(_existing(spark, given), hospital, Period(given.start, given.end))
 
 
 @_command("audit", "--store")
 def _audit(spark: SparkSession, given: Namespace) -> DataFrame:
     """Account for every case, and fail if the stored facts are not what a load would give."""
     snapshot = _snapshot(spark, given)
-    return facts.audit_load(Hospital(snapshot.read), snapshot, stored_calendar(snapshot))
+    return facts.audit_load(colocated(snapshot), snapshot, stored_calendar(snapshot))
 
 
 @_command("apply-changes", "--input", "--store")
 def _apply_changes(spark: SparkSession, given: Namespace) -> None:
-    """Merge the feed of stay changes, with its alerts, the bed board and corrections to the facts."""
+    """Merge the feed of stay changes, with its alerts, the bed board, the history and corrections to the facts."""
     with _existing(spark, given).transaction() as transaction:
         process_changes(transaction, read_verified(spark, given.input, schema.STAY_CHANGE))
 
 
+@_command("record-history", "--input", "--store")
+def _record_history(spark: SparkSession, given: Namespace) -> None:
+    """Take the feed of stay changes into the history of the stays, which the first run starts."""
+    with _existing(spark, given).transaction() as transaction:
+        history.record_changes(transaction, read_verified(spark, given.input, schema.STAY_CHANGE))
+
+
+@_command("past-beds", "--store", "--at", "--save")
+def _past_beds(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Count each ward's open stays at a past moment, from the history of the stays."""
+    snapshot = _snapshot(spark, given)
+    return stays.occupancy(snapshot.read(schema.WARD), history.stays_at(snapshot, given.at))
+
+
+@_command("load-months", "--store", "--from", "--to")
+def _load_months(spark: SparkSession, given: Namespace) -> None:
+    """Store the patients of each doctor and disease for some months, by default all, from the stored visits."""
+    with _existing(spark, given).transaction() as transaction:
+        hospital, months = colocated(transaction), Period(given.start, given.end)
+        caseloads.load_months(transaction, hospital.visit, months)
+        cohorts.load_months(transaction, hospital, months)
+
+
+@_command("panels", "--store", "--from", "--to", "--save")
+def _panels(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Give each doctor's patients over a rolling year, from the months that load-months has stored."""
+    return caseloads.panels(_snapshot(spark, given), _calendar(given))
+
+
+@_command("distinct", "--store", "--from", "--to", "--save")
+def _distinct(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Count distinct visits and patients per disease category, from the months that load-months has stored."""
+    return cohorts.distinct_counts(_snapshot(spark, given), Period(given.start, given.end))
+
+
 @_command("admit", "--input", "--store")
 def _admit(spark: SparkSession, given: Namespace) -> DataFrame:
     """Decide the feed of admission requests and store the admissions."""
@@ -181,10 +255,11 @@ def _stream(spark: SparkSession, given: Namespace) -> None:
         running = [stream for stream in running if not stream.awaitTermination(1)]
 
 
-@_command("publish", "--store", "--output", "--from", "--to")
+@_command("publish", "--store", "--output", "--from", "--to", "--days")
 def _publish(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Write the five business reports for a period; a missing bound is open."""
-    return publish.publish_reports(_snapshot(spark, given), Folder(spark, given.output), Period(given.start, given.end))
+    """Write the five business reports for a period, or for some labelled days in it; a missing bound is open."""
+    period = Period(given.start, given.end)
+    return publish.publish_reports(_snapshot(spark, given), Folder(spark, given.output), period, given.days)
 
 
 @_command("dashboard", "--store", "--output", "--as-of", "--from", "--to", "--disease", "--doctor", "--ward", "--top")
@@ -210,6 +285,12 @@ def _check(spark: SparkSession, given: Namespace) -> DataFrame:
     return rules.scorecard(_snapshot(spark, given).read, schema.DATABASE_TABLES)
 
 
+@_command("check-references", "--store", "--output")
+def _check_references(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Count the orphans of each of the facts' five references, and write the broken references out."""
+    return references.check_references(_snapshot(spark, given).read, Folder(spark, given.output))
+
+
 @_command("health", "--store", "--as-of")
 def _health(spark: SparkSession, given: Namespace) -> DataFrame:
     """List warnings about lost dimension keys and stale facts."""
@@ -222,6 +303,13 @@ def _inventory(spark: SparkSession, given: Namespace) -> DataFrame:
     return inventory.search_tables(_snapshot(spark, given), given.search).orderBy("database_name", "table_name")
 
 
+@_command("extents", "--store")
+def _extents(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Give the rows and the range of ids and dates of each stored table, from file footers."""
+    snapshot = _snapshot(spark, given)
+    return inventory.extents(snapshot, snapshot.tables())
+
+
 @_command("columns", "--store")
 def _columns(spark: SparkSession, given: Namespace) -> DataFrame:
     """Describe the columns of the stored tables."""
@@ -246,10 +334,24 @@ def _export_csv(spark: SparkSession, given: Namespace) -> None:
 
 @_command("export-jdbc", "--store")
 def _export_jdbc(spark: SparkSession, given: Namespace) -> None:
-    """Empty and refill the warehouse's tables in the database named in the spark.wardhouse.jdbc.* settings."""
+    """Replace the warehouse's tables in the database named in the spark.wardhouse.jdbc.* settings."""
     publish.copy_warehouse(_snapshot(spark, given), Database.from_settings(spark))
 
 
+@_command("sync-jdbc", "--store")
+def _sync_jdbc(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Write only the differences to the database that export-jdbc has filled, and count them."""
+    return sync.sync_warehouse(_snapshot(spark, given), Database.from_settings(spark))
+
+
+@_command("append-jdbc", "tables", "--store")
+def _append_jdbc(spark: SparkSession, given: Namespace) -> None:
+    """Add to the database the rows of some stored tables, such as alert_log, that it does not hold yet."""
+    snapshot, database = _snapshot(spark, given), Database.from_settings(spark)
+    for table in _tables(given):
+        print(f"{table.name}: {database.insert(table, snapshot.read(table))} rows added")
+
+
 @_command("import-csv", "tables", "--export", "--store")
 def _import_csv(spark: SparkSession, given: Namespace) -> DataFrame:
     """Restore tables from a CSV export and show the rows that could not be read."""
@@ -262,15 +364,16 @@ def _import_csv(spark: SparkSession, given: Namespace) -> DataFrame:
 @_command("unused", "--store", "--outputs")
 def _unused(spark: SparkSession, given: Namespace) -> None:
     """Print the store's folders and the output editions that are no longer in use. Nothing is removed."""
-    editions = (edition for output in given.outputs for edition in superseded_editions(Folder(spark, output)))
-    for folder in (*_snapshot(spark, given).unused_folders(), *editions):
+    snapshot = _snapshot(spark, given)
+    outputs = [copies_folder(snapshot), *(Folder(spark, output) for output in given.outputs)]
+    for folder in chain(snapshot.unused_folders(), *map(superseded_editions, outputs)):
         print(folder)
 
 
-@_command("sql", "statement", "--store", "--save")
+@_command("sql", "statement", "--store", "--prefix", "--save")
 def _sql(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run a statement over the stored tables."""
-    rebuild.define_views(_snapshot(spark, given))
+    rebuild.offer_to_sql(_existing(spark, given), given.prefix)
     return spark.sql(given.statement)
 
 
