@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import wardhouse
-from wardhouse.operators.frames import is_small, keys_of
-from wardhouse.session import overridden, scratch_folder, written
+from wardhouse.operators.frames import keys_of
+from wardhouse.session import overridden, scratch_folder, with_settings, written
 from wardhouse.sources.buckets import write_bucketed
 from wardhouse.sources.folder import Folder
 
@@ -32,9 +32,9 @@ Columns = Mapping[str, object]
 SLICE_BYTES = 1 << 19
 _TASK_BYTES = 1 << 25
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _SPARING = {
-    _BATCH_BYTES: "4m",
+    **_SMALL_BATCHES,
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -109,16 +109,15 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: s
 def where_text(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows, unchanged, whose ``text`` ``keeps`` approves. Only texts go to Python, and none is shuffled.
 
-    The caller runs the result outside any ``sparing`` block, so this leaves the session with small Arrow batches.
+    The result brings its own setting for small Arrow batches, and the caller's session keeps its own.
     """
     ship_library(docs.sparkSession.sparkContext)
-    docs.sparkSession.conf.set(_BATCH_BYTES, _SPARING[_BATCH_BYTES])
 
     def approved(texts: pa.Array) -> pa.Array:
         verdicts = (keeps(piece["text"]) for piece in slices([pa.record_batch({"text": texts})], "text"))
         return pa.array(np.concatenate(list(verdicts)))
 
-    return docs.where(F.arrow_udf(approved, "boolean")(valid_text()))
+    return with_settings(docs.where(F.arrow_udf(approved, "boolean")(valid_text())), _SMALL_BATCHES)
 
 
 def valid_text() -> Column:
