@@ -1,51 +1,68 @@
 from __future__ import annotations
 
-import re
-from collections import Counter
+import random
 
 import numpy as np
 import pytest
+import regex
 
-from tests.llm.corpora import counted, documents, edited, odd_rows, prose, sample, shingles_of, spelled
+from tests.llm.corpora import benchmark, counted, documents, edited, odd_rows, prose, sample, shingles_of, spelled
 from wardhouse.llm.decontamination import Search, contamination, find_leaks, without_leaks
 from wardhouse.llm.queries import benchmark_contamination
 from wardhouse.llm.simhash import HammingIndex
 
-
-def benchmark(spark, items: list[tuple]):
-    return spark.createDataFrame([(item_id, spelled(text)) for item_id, text in items], "item_id long, text string")
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
 
 def by_every_window(rows: list[tuple], items: list[tuple]) -> dict[tuple, float]:
-    def shingles(text) -> list[tuple]:
-        return shingles_of(re.findall(r"[^\W_]+", spelled(text).lower()), 5)
+    """Each document's similarity to each item that it holds, from the item laid over it at every offset."""
+
+    def words_in(text) -> list[str]:
+        return regex.findall(rf"{UNSPACED}|(?:(?!{UNSPACED})[\p{{L}}\p{{N}}])+", spelled(text).lower())
+
+    def weight(words) -> int:
+        return sum(min(len(word.encode()), 12) for word in words)
 
-    def weight(bag: Counter) -> int:
-        return sum(min(len(word.encode()), 12) for shingle in bag.elements() for word in shingle)
+    def matched(words: list[str], other: list[str], size: int) -> int:
+        theirs = set(shingles_of(other, size))
+        starts = [start for start, shingle in enumerate(shingles_of(words, size)) if shingle in theirs]
+        return weight(words[place] for place in {start + step for start in starts for step in range(size)})
 
-    found, bags = {}, [(item_id, Counter(shingles(text))) for item_id, text in items]
+    found, items = {}, [(item_id, item, min(len(item), 5)) for item_id, text in items if (item := words_in(text))]
     for doc_id, text in rows:
-        tokens = shingles(text)
-        for item_id, item in bags:
-            if not item.keys().isdisjoint(tokens):
-                windows = map(Counter, shingles_of(tokens, item.total()))
-                if (
-                    best := max((weight(window & item) / weight(window | item) for window in windows), default=0)
-                ) >= 0.8:
-                    found[doc_id, item_id] = best
+        words = words_in(text)
+        held = {size: set(shingles_of(words, size)) for size in {size for *_, size in items}}
+        for item_id, item, size in items:
+            if not held[size].isdisjoint(shingles_of(item, size)):
+                windows = (words[max(at, 0) : at + len(item)] for at in range(1 - len(item), len(words)))
+                best = max(min(own, matched(item, one, size)) for one in windows if (own := matched(one, item, size)))
+                if 5 * best >= 4 * weight(item):
+                    found[doc_id, item_id] = best / weight(item)
     return found
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(0, 4), (3, 4), (11, 4), (15, 8), (20, 16)])
-def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius, blocks):
+def similarities(leaks) -> dict[tuple, float]:
+    return {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks.collect()}
+
+
+@pytest.mark.parametrize(
+    ("bits", "radius", "blocks"), [(64, 0, 4), (64, 3, 4), (64, 11, 4), (64, 15, 8), (64, 20, 16), (128, 31, 8)]
+)
+def test_the_index_finds_exactly_the_fingerprints_within_its_radius(bits, radius, blocks):
     chance = np.random.default_rng(radius)
-    indexed = chance.integers(2**64, size=60, dtype=np.uint64)
-    flips = chance.permuted(np.arange(64) < chance.integers(radius + 3, size=(3000, 1)), axis=1)
-    queries = chance.choice(indexed, 3000) ^ np.packbits(flips).view(np.uint64)
-    wanted = np.nonzero(np.bitwise_count(queries[:, None] ^ indexed) <= radius)
+    indexed = chance.integers(2**64, size=(60, bits // 64), dtype=np.uint64)
+    flips = chance.permuted(np.arange(bits) < chance.integers(radius + 3, size=(3000, 1)), axis=1)
+    queries = chance.choice(indexed, 3000) ^ np.packbits(flips, axis=1).view(np.uint64)
+    wanted = np.nonzero(np.bitwise_count(queries[:, None] ^ indexed).sum(axis=2) <= radius)
     assert np.array_equal(HammingIndex(indexed, radius, blocks).within_radius(queries), wanted)
 
 
+def test_the_blocks_spare_a_random_query_nine_tenths_of_the_index():
+    indexed, queries = np.random.default_rng(0).integers(2**64, size=(2, 300, 2), dtype=np.uint64)
+    asking, _ = HammingIndex(indexed, Search.radius, Search.blocks).entries(queries)
+    assert len(asking) < 0.1 * len(indexed) * len(queries)
+
+
 def test_the_sample_equals_a_comparison_of_every_window(spark, larger_sample_dir):
     wanted = by_every_window(
         sample(larger_sample_dir, "documents", "doc_id", "text"),
@@ -66,21 +83,55 @@ def test_edited_and_shortened_items_are_found_in_several_passes(cramped):
         for variant in (words, words[2:], words[:-6], edited(words, [len(words) // 2]), words[::-1])
     ]
     rows = [(key, prose(key, key % 9) + passage + prose(-key, 10)) for key, passage in enumerate(passages)]
-    leaks = find_leaks(documents(cramped, rows), benchmark(cramped, items), Search(pass_bytes=2000)).collect()
-    assert {
-        (leak.doc_id, leak.item_id): leak.similarity for leak in leaks
-    } == pytest.approx(by_every_window(rows, items))
+    given, wanted = (documents(cramped, rows), benchmark(cramped, items)), by_every_window(rows, items)
+    assert similarities(find_leaks(*given, Search(pass_bytes=2000))) == pytest.approx(wanted)
+    kept = without_leaks(*given, Search(pass_bytes=2000))
+    assert counted(kept) == counted(documents(cramped, [row for row in rows if row[0] not in dict(wanted.keys())]))
+
+
+def test_recall_of_damaged_items_against_every_window(spark, larger_sample_dir):
+    chance, items = random.Random(0), sample(larger_sample_dir, "benchmark", "item_id", "text")
+    damages = {
+        "a word short, as a whole document": lambda words: words[:-1],
+        "the middle word changed": lambda words: prose(1, 20) + edited(words, [len(words) // 2]) + prose(2, 20),
+        "a few words changed": lambda words: prose(3, 9) + edited(words, chance.sample(range(len(words)), 3)),
+        "a word inserted": lambda words: [*words[:9], "inserted", *words[9:], *prose(4, 9)],
+        "cut to the threshold": lambda words: prose(5, 20) + words[: len(words) * 5 // 6] + prose(chance.random(), 20),
+    }
+    planted = [(kind, damage(text.split())) for kind, damage in damages.items() for _, text in items * 3]
+    rows = [(key, words) for key, (_, words) in enumerate(planted)]
+    found = similarities(find_leaks(documents(spark, rows), benchmark(spark, items)))
+    wanted = by_every_window(rows, items)
+    assert all(0.8 <= similarity <= wanted[pair] for pair, similarity in found.items())
+    for kind in damages:
+        due = [pair for pair in wanted if planted[pair[0]][0] == kind]
+        print(f"{kind}: {len(found.keys() & due)} of {len(due)}")
+        assert len(found.keys() & due) >= 0.9 * len(due) > 0
+    assert {key for key, _ in found} >= set(range(6 * len(items)))
+
+
+def test_short_items_and_items_without_spaces(spark):
+    items = [(1, "Who wrote these lines?"), (2, "长江是中国最长的河流吗？"), (3, "แม่น้ำสายใดยาวที่สุด"), (4, "Zugzwang")]
+    rows = [
+        (1, "She asked: who wrote these lines, and when?"),
+        (2, "老师问：“长江是中国最长的河流吗”，没有人回答。"),
+        (3, "เขาถามว่าแม่น้ำสายใดยาวที่สุดในโลก"),
+        (4, "zugzwang"),
+        (5, "长江是中国最长的河流"),
+        (6, "who wrote these"),
+        (7, "lines who wrote; 长江很长，zugzwangs"),
+    ]
+    found = similarities(find_leaks(documents(spark, rows).coalesce(1), benchmark(spark, items)))
+    assert found == by_every_window(rows, items) == {(1, 1): 1, (2, 2): 1, (3, 3): 1, (4, 4): 1, (5, 2): 10 / 11}
 
 
 def test_reformatted_items_odd_items_and_odd_rows(spark):
     question = "Which of the rivers is the longest, and where does it rise?"
     quoted = "WHICH of the\nrivers is the longest — and where does it rise"
-    items = benchmark(
-        spark, [(1, question), (1, question), (2, None), (3, ""), (4, "where does it"), (None, prose("unnamed", 9))]
-    )
+    items = benchmark(spark, [(1, question), (1, question), (2, None), (3, ""), (4, "?!"), (None, prose("unnamed", 9))])
     dirty = [(1, f"Déjà \U0001d4b1: “{quoted}”"), (2, [*prose("long", 120_000), question]), (3, prose("unnamed", 9))]
     clean = [(4, "Which of the rivers is the"), (5, "longest, and where does it rise?"), *odd_rows()]
-    docs = documents(spark, dirty + clean).coalesce(1)
+    docs, settings = documents(spark, dirty + clean).coalesce(1), spark.conf.getAll
     judged = contamination(docs, items).collect()
     assert counted((row.doc_id, row.n_items) for row in judged) == counted(
         (key, int(key in (1, 2, 3))) for key, _ in dirty + clean
@@ -92,3 +143,4 @@ def test_reformatted_items_odd_items_and_odd_rows(spark):
     assert without_leaks(docs, benchmark(spark, [])).count() == without_leaks(
         docs, items.where("item_id > 1")
     ).count() == docs.count()
+    assert spark.conf.getAll == settings

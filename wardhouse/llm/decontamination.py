@@ -1,188 +1,223 @@
 """Finding benchmark items in training documents.
 
-For each length that an item has, a window of that many words slides over every document. A window's
-SimHash is looked up among those of the items of its length, and each item within the Hamming radius
-is verified by the exact weighted Jaccard similarity of word shingles. A word weighs its length, so
-the short words that every text has count least, and a shingle weighs as much as its words.
+For each length that an item has, a window of that many words slides over every document; a shorter document is
+its own window. A window's SimHash is looked up among those of the items of that length, and each item within the
+Hamming radius is verified by its exact weighted shingle similarity.
+
+A word weighs its length, so the short words that every text has count least. On either side a word is matched if it
+lies in a shingle that the other side has too, and the similarity is the lesser of the two matched weights as a share
+of the item's. A changed word thus costs itself rather than all its shingles. An item shorter than a shingle is one.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.arrays import covered, distinct, is_among, offsets_of, ranges
+from wardhouse.llm.arrays import GOLDEN, distinct, is_among, offsets_of, ranges, run_heads
+from wardhouse.llm.items import item_blocks, lent
 from wardhouse.llm.jaccard import Threshold
-from wardhouse.llm.simhash import HammingIndex, Votes
+from wardhouse.llm.simhash import HammingIndex, fingerprints
 from wardhouse.llm.tasks import Columns, map_texts, staged, valid_text, where_text
 from wardhouse.llm.words import Words
-from wardhouse.operators.frames import literal_rows, match, stack
-from wardhouse.operators.ordered import Timeline, sum_of
+from wardhouse.operators.frames import keys_of, literal_rows, match, stack
 
 _LEAKS = "doc_id long, item_id long, start long, end long, similarity double"
 _HEAVIEST_WORD = 12
 _SIEVE_BITS = 22
-_STARTS_AT_ONCE = 1 << 15
-_PAIRS_AT_ONCE = 1 << 21
+_WORDS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class Search:
-    """How closely a window must match an item, and how much benchmark text is broadcast for one pass."""
+    """How closely a window must match an item, its fingerprint, and how much benchmark text one pass broadcasts."""
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 15
+    bits: int = 128
+    radius: int = 31
     blocks: int = 8
     pass_bytes: int = 1 << 23
 
 
 class _Weighted:
-    """Words with their weights, and the shingle that starts at each with its weight."""
+    """Words with their ``weights``, the weight ``before`` each, and the ``shingles`` of any size from each."""
 
-    def __init__(self, texts: pa.Array, shingle_words: int) -> None:
+    def __init__(self, texts: pa.Array) -> None:
         self.words = Words.without_punctuation(texts)
-        self.word_weights = np.minimum(self.words.ends - self.words.starts, _HEAVIEST_WORD)
-        self.shingles = self.words.shingles(shingle_words)
-        running = np.pad(offsets_of(self.word_weights), (0, shingle_words - 1), "edge")
-        self.weights = (running[shingle_words:] - running[:-shingle_words]).astype(np.int32)
-
-
-def _bag(shingles: np.ndarray, weights: np.ndarray, start: int, count: int) -> Counter[int]:
-    bag: Counter[int] = Counter()
-    stretch = slice(start, start + count)
-    for shingle, weight in zip(shingles[stretch].tolist(), weights[stretch].tolist(), strict=True):
-        bag[shingle] += weight
-    return bag
+        self.weights = np.minimum(self.words.ends - self.words.starts, _HEAVIEST_WORD)
+        self.before, self.shingles = offsets_of(self.weights), cache(self.words.shingles)
+
+
+class _Stretches(NamedTuple):
+    """Some stretches of words, with the shingle from each word and the weight before it."""
+
+    shingles: np.ndarray
+    before: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def chosen(self, which: np.ndarray) -> _Stretches:
+        return self._replace(starts=self.starts[which], ends=self.ends[which])
+
+    def tagged(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each shingle's stretch and place, and a tag that only the same shingle in a stretch of that number has."""
+        counts = self.ends - self.starts - size + 1
+        rows, places = np.repeat(np.arange(len(counts)), counts), ranges(self.starts, counts)
+        return rows, places, self.shingles[places] + rows.view(np.uint64) * GOLDEN
+
+
+def _added_weights(before: np.ndarray, places: np.ndarray, size: int, heads: np.ndarray) -> np.ndarray:
+    """The weight that each of some ascending shingles covers beyond the one before it, starting anew at ``heads``."""
+    return before[places + size] - before[np.where(heads, places, np.maximum(places, np.roll(places, 1) + size))]
+
+
+class _Items:
+    """The items that have one ``length``, in a Hamming index."""
+
+    def __init__(self, items: _Weighted, length: int, search: Search) -> None:
+        self._length, self._bits, self.size = length, search.bits, min(length, search.shingle_words)
+        self._numbers = np.flatnonzero(items.words.counts == length)
+        starts, threshold = items.words.offsets[self._numbers], Threshold.of(search.similarity)
+        self.stretches = _Stretches(items.shingles(self.size), items.before, starts, starts + length)
+        self._totals = items.before[starts + length] - items.before[starts]
+        self._needed = -(-self._totals * threshold.part // threshold.whole)
+        own = fingerprints(items.words.hashes, items.weights, starts, starts + length, search.bits)
+        self._index = HammingIndex(own, search.radius, search.blocks)
+
+    def found_in(self, texts: _Weighted, hits: np.ndarray) -> np.ndarray:
+        """The text, item, matched weight, start and end of each text's best window for each item that it holds."""
+        starts, ends, owners, bounds = self._hopeful(texts, hits)
+        if not len(starts):
+            return np.empty((5, 0), np.int64)
+        asked = fingerprints(texts.words.hashes, texts.weights, starts, ends, self._bits)
+        windows, items = self._index.within_radius(asked)
+        order = np.lexsort((-bounds[windows], items, owners[windows]))
+        windows, items = windows[order], items[order]
+        heads, bounds = run_heads(owners[windows], items), np.minimum(bounds[windows], self._totals[items])
+
+        # The most hopeful window of a text and item is verified first, and then only those that might beat it.
+        stretches, groups = _Stretches(texts.shingles(self.size), texts.before, starts, ends), np.cumsum(heads) - 1
+        matched, step = np.zeros((3, len(items)), np.int64), _WORDS_AT_ONCE // self._length + 1
+        for turn in (heads, ~heads):
+            due = np.flatnonzero(turn & (bounds >= self._needed[items]) & (bounds > matched[0, heads][groups]))
+            for pairs in (due[at : at + step] for at in range(0, len(due), step)):
+                matched[:, pairs] = self._matched(stretches.chosen(windows[pairs]), self.stretches.chosen(items[pairs]))
+        best = np.lexsort((-matched[0], groups))[heads]
+        best = best[matched[0, best] >= self._needed[items[best]]]
+        return np.vstack([owners[windows[best]], self._numbers[items[best]], matched[:, best]])
+
+    def _hopeful(self, texts: _Weighted, hits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start, end and text of each window worth a fingerprint, and a bound on its matched weight.
+
+        ``hits`` are the places of shingles that some of these items has. A window in which they cover too little for
+        even the lightest item could not be verified, so leaving it out changes no result.
+        """
+        owners, size = texts.words.text_of(hits), self.size
+        origins, limits = texts.words.offsets[owners], texts.words.offsets[owners + 1]
+        reached = np.cumsum(_added_weights(texts.before, hits, size, run_heads(owners)))
+        outside = reached - (texts.before[hits + size] - texts.before[hits])
+        # For the windows in which a hit is the first, the hit that they must reach to cover enough.
+        lasts = np.searchsorted(reached, np.maximum(outside + self._needed.min(), reached))
+        reach = np.append(hits + size, limits[-1] + 1)[lasts]
+        lowest = np.maximum.reduce([origins, np.append(0, hits[:-1] + 1), reach - self._length])
+        highest = np.minimum(hits, np.maximum(limits - self._length, origins))
+        counts = np.maximum(highest - lowest + 1, 0) * (reach <= limits)
+        starts, firsts = ranges(lowest, counts), np.repeat(np.arange(len(hits)), counts)
+        ends = np.minimum(starts + self._length, limits[firsts])
+        return starts, ends, owners[firsts], reached[np.searchsorted(hits, ends - size, "right") - 1] - outside[firsts]
+
+    def _matched(self, windows: _Stretches, items: _Stretches) -> np.ndarray:
+        """For each window and its item, the lesser matched weight, and the start and end of the window's match."""
+
+        def shared(side: _Stretches, other: _Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            rows, places, tags = side.tagged(self.size)
+            is_shared = is_among(tags, np.sort(other.tagged(self.size)[2]))
+            rows, places = rows[is_shared], places[is_shared]
+            added = _added_weights(side.before, places, self.size, run_heads(rows))
+            return rows, places, np.bincount(rows, added, len(side.starts))
+
+        (rows, places, weights), starts, ends = shared(windows, items), windows.ends.copy(), windows.starts.copy()
+        np.minimum.at(starts, rows, places)
+        np.maximum.at(ends, rows, places + self.size)
+        return np.stack([np.minimum(weights, shared(items, windows)[2]).astype(np.int64), starts, ends])
 
 
 class ItemIndex:
-    """Some benchmark items, with a Hamming index for each length."""
+    """Some benchmark items by their length, and for each of their shingles the lengths that have it."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, search: Search) -> None:
-        items = _Weighted(texts, search.shingle_words)
-        usable = np.flatnonzero(items.words.counts >= search.shingle_words)
-        lengths = items.words.counts[usable]
-        self._span, self._threshold = search.shingle_words - 1, Threshold.of(search.similarity)
-        self._ids, self._starts = item_ids.take(usable), items.words.offsets[usable]
-        self._shingles, self._weights = items.shingles, items.weights
-        self._known = distinct(items.shingles[ranges(self._starts, lengths - self._span)])
+        items = _Weighted(texts)
+        lengths = distinct(items.words.counts[items.words.counts > 0])
+        self._ids, self._totals = item_ids, np.diff(items.before[items.words.offsets])
+        self._by_length = {length: _Items(items, length, search) for length in lengths.tolist()}
+        self._sizes = distinct(np.minimum(lengths, search.shingle_words)).tolist()
+        places = ((group.stretches, group.stretches.tagged(group.size)[1]) for group in self._by_length.values())
+        owned = [distinct(stretches.shingles[at]) for stretches, at in places]
+        known = np.concatenate([np.empty(0, np.uint64), *owned])
+        order = np.argsort(known)
+        self._known, self._lengths = known[order], np.repeat(lengths, list(map(len, owned)) or 0)[order]
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[self._known >> (64 - _SIEVE_BITS)] = True
-        self._by_length = {}
-        for length in distinct(lengths).tolist():
-            members = np.flatnonzero(lengths == length)
-            fingerprints = np.concatenate([_fingerprint(items, start, length) for start in self._starts[members]])
-            self._by_length[length] = members, HammingIndex(fingerprints, search.radius, search.blocks)
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
-        """For each row and each item that its text holds, the most similar window."""
-        texts = _Weighted(batch["text"], self._span + 1)
-        best = self._best_windows(texts)
-        owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
-        similarities, starts, ends = np.array(list(best.values())).reshape(-1, 3).T
-        starts, ends = texts.words.character_spans(starts.astype(np.int64), ends.astype(np.int64))
+        """For each row and each item that its text holds, the matched part of the most similar window."""
+        texts = _Weighted(batch["text"])
+        owners, items, weights, *span = self._found(texts)
+        starts, ends = texts.words.character_spans(*span)
         ids = {"doc_id": batch["doc_id"].take(owners), "item_id": self._ids.take(items)}
-        return ids | {"start": starts, "end": ends, "similarity": similarities}
+        return ids | {"start": starts, "end": ends, "similarity": weights / self._totals[items]}
 
     def is_clean(self, texts: pa.Array) -> np.ndarray:
         """Whether each text holds none of the items."""
-        holders = [text for text, _ in self._best_windows(_Weighted(texts, self._span + 1))]
-        return np.isin(np.arange(len(texts)), holders, invert=True)
-
-    def _best_windows(self, texts: _Weighted) -> dict[tuple[int, int], tuple[float, int, int]]:
-        """The similarity, start and end of the best verified window, by text and item."""
-        best = {}
-        for text, item, found, length in self._candidates(texts):
-            # A better window may lie beside one that was found, with its fingerprint just outside the radius.
-            starts, first, last = [found], texts.words.offsets[text], texts.words.offsets[text + 1] - length
-            while starts and (so_far := best.get((text, item), (0.0,))[0]) < 1:
-                start = starts.pop()
-                if first <= start <= last and (similarity := self._verified(texts, start, item, length)) > so_far:
-                    best[text, item] = similarity, start, start + length
-                    starts += range(start - self._span, start + self._span + 1)
-        return best
-
-    def _candidates(self, texts: _Weighted) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item, start and length of each window whose fingerprint is near that of an item.
-
-        A window is not fingerprinted if too little of its weight is in any item at all. It could not be
-        verified, so leaving it out changes no result and spares nearly all of a clean text.
-        """
-        words, longest = texts.words, max(self._by_length, default=0)
-        sieved = np.flatnonzero(self._sieve[(texts.shingles >> (64 - _SIEVE_BITS)).view(np.int64)])
-        known = sieved[is_among(texts.shingles[sieved], self._known)]
-        nearby = _positions(np.maximum(known - longest + 1, 0), known + 1)
-        for first in range(0, len(nearby), _STARTS_AT_ONCE):
-            starts = nearby[first : first + _STARTS_AT_ONCE]
-            owners = words.text_of(starts)
-            room = words.offsets[owners + 1] - starts
-            inside = _positions(starts, starts + np.minimum(room, longest))
-            places, votes = np.searchsorted(inside, starts), Votes(words.hashes[inside], texts.word_weights[inside])
-            worth = self._threshold.whole * is_among(inside, known) - self._threshold.part
-            surplus = offsets_of(texts.weights[inside] * worth)
-            for length, (members, index) in self._by_length.items():
-                fits = np.flatnonzero(room >= length)
-                hopeful = fits[surplus[places[fits] + length - self._span] >= surplus[places[fits]]]
-                step = max(_PAIRS_AT_ONCE // len(members), 1)
-                for windows in (hopeful[at : at + step] for at in range(0, len(hopeful), step)):
-                    asking, near = index.within_radius(votes.fingerprints(places[windows], places[windows] + length))
-                    for window, item in zip(windows[asking].tolist(), members[near].tolist(), strict=True):
-                        yield int(owners[window]), item, int(starts[window]), length
-
-    def _verified(self, texts: _Weighted, start: int, item: int, length: int) -> float:
-        """The similarity of a window and an item if it reaches the threshold, and otherwise 0."""
-        window = _bag(texts.shingles, texts.weights, start, length - self._span)
-        wanted = _bag(self._shingles, self._weights, self._starts[item], length - self._span)
-        common, sizes = (window & wanted).total(), (window.total(), wanted.total())
-        return common / (sum(sizes) - common) if self._threshold.is_reached(common, *sizes) else 0.0
-
-
-def _fingerprint(texts: _Weighted, start: int, length: int) -> np.ndarray:
-    words = slice(start, start + length)
-    return Votes(texts.words.hashes[words], texts.word_weights[words]).fingerprints(0, length)
-
-
-def _positions(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Every position in some intervals, once and in order."""
-    starts, ends = covered(starts, ends)
-    return ranges(starts, ends - starts)
-
-
-def _indexes(benchmark: DataFrame, search: Search) -> Iterator[Broadcast[ItemIndex]]:
-    """The distinct items in blocks of at most ``pass_bytes`` plus one item, each indexed and broadcast."""
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).where("text IS NOT NULL").distinct()
-    in_one_line = Timeline.of(items.withColumn("block", F.lit(0)), ["block"], ["item_id", "text"])
-    placed = in_one_line.before(earlier=sum_of(F.octet_length("text"))).rows
-    items = staged(placed.withColumn("block", F.floor(F.col("earlier") / search.pass_bytes)))
-    for block in items.agg(F.collect_set("block")).first()[0]:
-        chosen = items.where(F.col("block") == block).select("item_id", "text").toArrow()
-        index = ItemIndex(*(column.combine_chunks() for column in chosen.columns), search)
-        yield benchmark.sparkSession.sparkContext.broadcast(index)
+        return np.isin(np.arange(len(texts)), self._found(_Weighted(texts))[0], invert=True)
+
+    def _found(self, texts: _Weighted) -> np.ndarray:
+        found = (items.found_in(texts, hits) for size in self._sizes for items, hits in self._hits(texts, size))
+        return np.hstack([np.empty((5, 0), np.int64), *found])
+
+    def _hits(self, texts: _Weighted, size: int) -> Iterator[tuple[_Items, np.ndarray]]:
+        """The items of each length with the places at which the texts have one of their shingles of ``size`` words."""
+        words, shingles = texts.words, texts.shingles(size)
+        places = np.flatnonzero(self._sieve[(shingles >> (64 - _SIEVE_BITS)).view(np.int64)])
+        places = places[places + size <= words.offsets[words.text_of(places) + 1]]
+        sieved, which = np.unique(shingles[places], return_inverse=True)
+        firsts = np.searchsorted(self._known, sieved)
+        counts = np.searchsorted(self._known, sieved, "right") - firsts
+        holders, lengths = np.repeat(np.arange(len(sieved)), counts), self._lengths[ranges(firsts, counts)]
+        for length in distinct(lengths).tolist():
+            yield self._by_length[length], places[np.isin(which, holders[lengths == length], kind="table")]
+
+
+def _indexes(benchmark: DataFrame, search: Search) -> Iterator[ItemIndex]:
+    blocks = item_blocks(benchmark.select("item_id", valid_text()), search.pass_bytes)
+    return (ItemIndex(item_ids, texts, search) for item_ids, texts in blocks)
+
+
+def _one_pass(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    with lent(docs.sparkSession, index) as shared:
+        texts = docs.select(F.col("doc_id").cast("long"), valid_text())
+        return staged(map_texts(texts, lambda batch: shared.value.leaks(batch), _LEAKS))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """A row for each ``doc_id`` and ``item_id`` that it holds, with ``start``, ``end`` and ``similarity``.
 
-    The span counts code points. Case, punctuation and spacing make no difference. Items are taken
-    ``pass_bytes`` at a time, each block in one pass over the documents, which are never shuffled.
+    The span counts code points. Case, punctuation and spacing make no difference. Items are taken ``pass_bytes``
+    at a time, each block in one pass over the documents, which are never shuffled.
 
-    A null text holds nothing. An item with fewer than ``shingle_words`` words, or a null one, is no
-    evidence and matches nothing. A repeated item counts once, and a repeated document each time.
+    A null or empty text holds nothing, and an item without a word matches nothing. A repeated item counts once,
+    and a repeated document each time. An empty table on either side gives no rows, and other columns are not read.
     """
-
-    def leaks_of(index: Broadcast[ItemIndex]) -> DataFrame:
-        return map_texts(docs.select("doc_id", valid_text()), lambda batch: index.value.leaks(batch), _LEAKS)
-
-    return stack([literal_rows(docs.sparkSession, [], _LEAKS).limit(0), *map(leaks_of, _indexes(benchmark, search))])
+    passes = (_one_pass(docs, index) for index in _indexes(benchmark, search))
+    return stack([literal_rows(docs.sparkSession, [], _LEAKS).limit(0), *passes])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -191,7 +226,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     Rows with the same id, or with none, share their leaks.
     """
     leaks = F.sort_array(F.collect_set(F.struct("item_id", "start", "end", "similarity"))).alias("leaks")
-    found = staged(find_leaks(docs, benchmark, search)).groupBy("doc_id").agg(leaks)
+    found = find_leaks(docs, benchmark, search).groupBy("doc_id").agg(leaks)
     judged = match(docs.select("doc_id"), found, ["doc_id"], "left").withColumn("leaks", F.coalesce("leaks", F.array()))
     return judged.select(
         "doc_id",
@@ -203,9 +238,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """Each row of ``docs``, unchanged, in whose own text ``find_leaks`` finds nothing."""
-
-    def cleaned(rows: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
-        return where_text(rows, lambda texts: index.value.is_clean(texts))
+    """Each row of ``docs``, unchanged and with all its columns, in whose own text ``find_leaks`` finds nothing.
 
-    return reduce(cleaned, _indexes(benchmark, search), docs)
+    The first block of items filters the rows where they lie. Further blocks name the texts that go by a hash.
+    """
+    indexes = _indexes(benchmark, search)
+    if (first := next(indexes, None)) is None:
+        return docs
+    shared, by_hash = docs.sparkSession.sparkContext.broadcast(first), docs.withColumn("doc_id", F.xxhash64("text"))
+    if further := [_one_pass(by_hash, index) for index in indexes]:
+        dirty = keys_of(stack(further), F.col("doc_id").alias("text_hash"))
+        docs = docs.join(dirty, F.xxhash64(docs["text"]) == dirty["text_hash"], "anti")
+    return where_text(docs, lambda texts: shared.value.is_clean(texts))

@@ -1,51 +1,84 @@
-"""SimHash fingerprints (Charikar, 2002) and multi-index search by Hamming distance (Norouzi et al., 2012)."""
+"""SimHash fingerprints (Charikar, 2002) and multi-index search by Hamming distance (Norouzi et al., 2012).
+
+A fingerprint is a row of 64-bit words.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+from itertools import pairwise
+
 import numpy as np
 
-from wardhouse.llm.arrays import distinct, ranges
+from wardhouse.llm.arrays import covered, distinct, mixed, odd_constants, ranges, run_heads
 
+_FEATURES_AT_ONCE = 1 << 14
+_PROBES_AT_ONCE = 1 << 18
 
-class Votes:
-    """The running votes of weighted features on 64 bits, from which any stretch's fingerprint is one subtraction."""
 
-    def __init__(self, hashes: np.ndarray, weights: np.ndarray) -> None:
-        signs = 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).view(np.int8) - 1
-        self._running = np.zeros((len(hashes) + 1, 64), np.int32)
-        np.cumsum(signs * weights.astype(np.int16)[:, None], axis=0, dtype=np.int32, out=self._running[1:])
+def fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, bits: int
+) -> np.ndarray:
+    """The fingerprints of some stretches of weighted features, whose ``starts`` ascend.
+
+    Each feature votes on each bit. The votes are summed once along the features, so a stretch is one subtraction.
+    """
+    found, factors = np.empty((len(starts), bits // 64), np.uint64), odd_constants(bits // 64)
+    for first, last in pairwise([*np.flatnonzero(run_heads(starts // _FEATURES_AT_ONCE)), len(starts)]):
+        lowest, highest = covered(starts[first:last], ends[first:last])
+        inside = ranges(lowest, highest - lowest)
+        signs = 2 * np.unpackbits(mixed(hashes[inside, None] * factors).view(np.uint8), axis=1).view(np.int8) - 1
+        votes = np.zeros((len(inside) + 1, bits), np.int32)
+        np.cumsum(signs * weights[inside, None].astype(np.int16), axis=0, dtype=np.int32, out=votes[1:])
+        before, after = (votes[np.searchsorted(inside, bounds[first:last])] for bounds in (starts, ends))
+        found[first:last] = np.packbits(after > before, axis=1).view(np.uint64)
+    return found
 
-    def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return np.packbits(self._running[ends] > self._running[starts]).view(np.uint64)
+
+@cache
+def _flips(bits: int, most: int) -> np.ndarray:
+    return np.flatnonzero(np.bitwise_count(np.arange(1 << bits)) <= most)
 
 
 class HammingIndex:
     """Finds every fingerprint within ``radius`` bits of a query.
 
-    Cut into ``blocks``, two such fingerprints differ by at most ``radius // blocks`` bits in one of
-    them. Each block of each fingerprint is filed under all values that near to it, so a query looks
-    up just its own blocks and misses nothing.
+    Cut into ``blocks``, two such fingerprints differ by at most ``radius // blocks`` bits in one of them. Each
+    fingerprint is filed under its own blocks, and a query looks up all values that near to each of its blocks.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int, blocks: int) -> None:
-        if blocks not in (4, 8, 16, 32):
-            raise ValueError(f"fingerprints are cut into 4, 8, 16 or 32 blocks, not {blocks}")
-        self._fingerprints, self._radius, self._blocks = fingerprints, radius, blocks
-        flips = np.flatnonzero(np.bitwise_count(np.arange(1 << 64 // blocks)) <= radius // blocks).astype(np.uint32)
-        keys = (self._keys(fingerprints)[:, None] ^ flips).ravel()
+    def __init__(self, indexed: np.ndarray, radius: int, blocks: int) -> None:
+        self._indexed, self._radius, self._blocks = indexed.reshape(len(indexed), -1), radius, blocks
+        self._bits, rest = divmod(64 * self._indexed.shape[1], blocks)
+        if rest or self._bits not in (2, 4, 8, 16):
+            raise ValueError(f"{blocks} blocks do not cut these fingerprints into 2, 4, 8 or 16 bits each")
+        keys = self._keys(self._indexed).ravel()
         order = np.argsort(keys, kind="stable")
-        self._filed, self._owners = keys[order], (order // (blocks * len(flips))).astype(np.int32)
+        self._filed, self._owners = keys[order].astype(np.int32), (order // blocks).astype(np.int32)
+        # Most lookups find nothing, which the last bits of their key tell without a search.
+        self._is_used = np.zeros(1 << min(len(keys).bit_length() + 6, 19), bool)
+        self._is_used[keys & len(self._is_used) - 1] = True
 
     def within_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a query and of an indexed fingerprint, for each pair within the radius."""
-        keys = self._keys(queries)
-        firsts = np.searchsorted(self._filed, keys)
-        counts = np.searchsorted(self._filed, keys, "right") - firsts
-        asking, owners = np.repeat(np.arange(len(keys)) // self._blocks, counts), self._owners[ranges(firsts, counts)]
-        near = np.bitwise_count(queries[asking] ^ self._fingerprints[owners]) <= self._radius
-        return np.divmod(distinct(asking[near] * len(self._fingerprints) + owners[near]), len(self._fingerprints))
-
-    def _keys(self, fingerprints: np.ndarray) -> np.ndarray:
+        queries, pairs = queries.reshape(-1, self._indexed.shape[1]), [np.empty(0, np.int64)]
+        step = _PROBES_AT_ONCE // (self._blocks * len(_flips(self._bits, self._radius // self._blocks))) + 1
+        for first in range(0, len(queries), step):
+            asking, owners = self.entries(queries[first : first + step])
+            near = np.bitwise_count(queries[first + asking] ^ self._indexed[owners]).sum(axis=1) <= self._radius
+            pairs.append(distinct((first + asking[near]) * len(self._indexed) + owners[near]))
+        return np.divmod(np.concatenate(pairs), len(self._indexed))
+
+    def entries(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that the blocks bring up, before their whole distance is known."""
+        keys = self._keys(queries)[:, :, None] ^ _flips(self._bits, self._radius // self._blocks)
+        probes = np.flatnonzero(self._is_used.take(keys & len(self._is_used) - 1))
+        sought = keys.take(probes).astype(np.int32)
+        firsts = np.searchsorted(self._filed, sought)
+        counts = np.searchsorted(self._filed, sought, "right") - firsts
+        return np.repeat(probes // keys[0].size, counts), self._owners[ranges(firsts, counts)]
+
+    def _keys(self, rows: np.ndarray) -> np.ndarray:
         """Each block's value under its number."""
-        bits, numbers = 64 // self._blocks, np.arange(self._blocks, dtype=np.uint64)
-        return (numbers << bits | fingerprints[:, None] >> bits * numbers & (1 << bits) - 1).astype(np.uint32).ravel()
+        values = rows[:, :, None] >> np.arange(0, 64, self._bits, dtype=np.uint64) & (1 << self._bits) - 1
+        return np.arange(self._blocks) << self._bits | values.view(np.int64).reshape(len(rows), self._blocks)

@@ -12,6 +12,12 @@ import pyarrow.compute as pc
 
 from wardhouse.llm.arrays import GOLDEN, distinct, eights, mixed, ranges, unpacked
 
+# Ranges of code points, each as its first and the one after its last.
+# The signs of Latin-1, general punctuation, CJK punctuation, and the four runs of full-width signs.
+_SIGNS = (0x80, 0xC0, 0x2000, 0x2070, 0x3000, 0x3040, 0xFF00, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66)
+# Thai, Lao, Tibetan and Myanmar; Khmer; kana and ideographs; their variants; half-width kana; rare ideographs.
+_UNSPACED = (0x0E00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000)
+
 
 def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
     """Which bytes lie between two ASCII characters, both included."""
@@ -50,19 +56,21 @@ class Words:
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> Words:
-        """Words are runs of letters and digits in lower case, so that quoting or reformatting changes nothing."""
+        """Words are runs of letters and digits in lower case, so that quoting or reformatting changes nothing.
+
+        In the scripts that are written without spaces, each character is a word.
+        """
         data, text_offsets = unpacked(pc.utf8_lower(texts))
-        inside = _is_alphanumeric(data)
-        # In UTF-8 the Latin-1 signs start with C2, and typographic quotes, dashes and spaces with E2 80.
-        signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
-        inside[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
-        return cls._of(data, text_offsets, inside)
+        inside, (firsts, sizes, code_points) = _is_alphanumeric(data), _beyond_ascii(data)
+        is_sign, is_word = (np.searchsorted(bounds, code_points, "right") % 2 == 1 for bounds in (_SIGNS, _UNSPACED))
+        inside[ranges(firsts[is_sign], sizes[is_sign])] = False
+        return cls._of(data, text_offsets, inside, firsts[is_word], firsts[is_word] + sizes[is_word])
 
     @classmethod
-    def _of(cls, data: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray) -> Words:
+    def _of(cls, data: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray, *breaks: np.ndarray) -> Words:
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[text_offsets] = False
+        joined[np.concatenate([text_offsets, *breaks])] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
         return cls(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
 
@@ -106,6 +114,17 @@ class Words:
         return firsts - origins, lasts - origins
 
 
+def _beyond_ascii(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first byte's place, the number of bytes and the code point of each such character in valid UTF-8."""
+    firsts = np.flatnonzero(data >= 0xC0)
+    leads = data[firsts].astype(np.int64)
+    sizes = 2 + (leads >= 0xE0).astype(np.int64) + (leads >= 0xF0)
+    bits = leads & 0x7F >> sizes
+    for step in (1, 2, 3):
+        bits = bits << 6 | data.take(firsts + step, mode="clip") & 0x3F
+    return firsts, sizes, bits >> 6 * (4 - sizes)
+
+
 def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of bytes: the sum of hashes of its eight-byte pieces and their places."""
     eight_from = eights(data)
