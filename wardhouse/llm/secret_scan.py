@@ -48,6 +48,9 @@ SHAPES = (
 RANDOM = "random"
 
 _DOCUMENT = ["doc_id", "text_hash"]
+# Two parts of a run that may be a key on their own: a piece between separators, and what follows leading words.
+_PIECE = "[^/_-]+"
+_AFTER_WORDS = "^(?:(?:[A-Z]+|[A-Z]?[a-z]*)[0-9]*[/_-])++(.+)"
 
 
 def find_secrets(
@@ -55,13 +58,14 @@ def find_secrets(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``secrets``: the ``kind``, ``start`` and ``end`` of each, by start and then by shape.
 
-    Whatever fits one of the ``shapes`` is a secret. So is, with the kind ``RANDOM``, each run of at
-    least ``min_length`` base64 characters that passes the randomness tests and lies within no other
-    secret. ``false_discovery`` bounds the share of real keys among the runs that the tests dismiss,
-    over the whole table.
+    Whatever fits one of the ``shapes`` is a secret. So is, with the kind ``RANDOM``, each candidate of at
+    least ``min_length`` characters that passes the randomness tests and lies within no other secret.
+    Candidates are the runs of base64 characters, their pieces between ``/``, ``_`` and ``-``, and their
+    rest after leading words, so a prefix or a path does not hide a key. ``false_discovery`` bounds the
+    share of real keys among the candidates that the tests dismiss, over the whole table.
 
     A null or empty text has no secrets. Every row gets those of its own text, also if it is repeated
-    or has no id.
+    or has no id. No rows give no rows, and other columns are not read.
     """
     candidate = Shape(RANDOM, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -69,9 +73,10 @@ def find_secrets(
 
     is_known = F.col("shape") < len(shapes)
     known_until = F.max(F.when(is_known, F.col("end"))).over(Window.partitionBy(*_DOCUMENT).orderBy("start"))
-    unexplained = spans.withColumn("known_until", known_until).where("known_until IS NULL OR known_until < end")
+    every = stack([spans, _parts(spans.where(~is_known), min_length).withColumn("shape", F.lit(len(shapes)))])
+    unexplained = every.withColumn("known_until", known_until).where("known_until IS NULL OR known_until < end")
     tested = written(with_p_values(unexplained).withColumn("length", F.length("token")).drop("token"))
-    secrets = stack([spans.where(is_known).drop("token"), passing(tested, false_discovery)])
+    secrets = stack([spans.where(is_known).drop("token"), _outermost(passing(tested, false_discovery))])
 
     kind = F.lit([*(shape.kind for shape in shapes), RANDOM])[F.col("shape")]
     secret = F.struct(kind.alias("kind"), "start", "end").alias("secret")
@@ -96,14 +101,28 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 
 
 def _spans(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-    """Each document's tokens of each ``shape``. Only the matches are shuffled, to add up their places."""
+    """The tokens of each ``shape`` in each ``text``, which the other columns name. Only the matches are shuffled."""
+    keys = texts.drop("text").columns
     by_shape = F.posexplode(F.array(*(shape.matches(F.col("text")) for shape in shapes))).alias("shape", "matches")
     matches = (
-        texts.select(*_DOCUMENT, by_shape)
-        .select(*_DOCUMENT, "shape", F.posexplode("matches").alias("turn", "match"))
-        .select(*_DOCUMENT, "shape", "turn", "match.*")
+        texts.select(*keys, by_shape)
+        .select(*keys, "shape", F.posexplode("matches").alias("turn", "match"))
+        .select(*keys, "shape", "turn", "match.*")
         .distinct()
     )
-    placed = matches.withColumn("end", F.sum("advance").over(Window.partitionBy(*_DOCUMENT, "shape").orderBy("turn")))
+    placed = matches.withColumn("end", F.sum("advance").over(Window.partitionBy(*keys, "shape").orderBy("turn")))
     long_enough = placed.where(F.length("token") >= F.lit([shape.min_length for shape in shapes])[F.col("shape")])
-    return long_enough.select(*_DOCUMENT, "shape", (F.col("end") - F.length("token")).alias("start"), "end", "token")
+    return long_enough.select(*keys, "shape", (F.col("end") - F.length("token")).alias("start"), "end", "token")
+
+
+def _parts(runs: DataFrame, min_length: int) -> DataFrame:
+    """The distinct candidates within the runs that have a separator, placed in their documents."""
+    divided = runs.where(F.col("token").rlike("[/_-]")).selectExpr(*_DOCUMENT, "start AS origin", "token AS text")
+    parts = _spans(divided, [Shape(RANDOM, _PIECE, min_length), Shape(RANDOM, _AFTER_WORDS, min_length, 1)])
+    return parts.selectExpr(*_DOCUMENT, "origin + start AS start", "origin + end AS end", "token").distinct()
+
+
+def _outermost(spans: DataFrame) -> DataFrame:
+    """The spans that lie within no other. Two candidates never overlap in any other way."""
+    wider = Window.partitionBy(*_DOCUMENT).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("reached", F.max("end").over(wider)).where("reached IS NULL OR reached < end")
