@@ -13,8 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.frames import MOST_BROADCAST_ROWS
-from wardhouse.session import written
+from wardhouse.operators.frames import MOST_BROADCAST_ROWS, stack
+from wardhouse.session import scratch_folder, written
 
 _WORDS = 8
 
@@ -31,15 +31,30 @@ class BlockedBloomFilter:
         one = F.lit(1).cast("long")
         words = F.array(*(F.bit_or(F.call_function("shiftleft", one, bit)) for bit in _bits(F.col(column))))
         blocks = rows.groupBy(_block(F.col(column), n_blocks).alias("block")).agg(words.alias("words"))
-        return cls(written(blocks), n_blocks)
+        return cls(written(blocks.orderBy("block") if n_blocks > MOST_BROADCAST_ROWS else blocks), n_blocks)
 
     def probe(self, rows: DataFrame, column: str, result: str) -> DataFrame:
         """Add a ``result`` column that is false only where the value of ``column`` is certainly not in the filter.
 
-        A filter of up to ``MOST_BROADCAST_ROWS`` blocks goes to the rows; to a larger one the rows go.
+        The filter goes to the rows in slices of up to ``MOST_BROADCAST_ROWS`` blocks, one at a time. If there are
+        several, each task first deals its rows into a folder for each, so no row is shuffled or meets two slices.
         """
-        blocks = self.blocks.select(F.col("block").alias(f"{result}_block"), F.col("words").alias(result))
-        blocks = F.broadcast(blocks) if self.n_blocks <= MOST_BROADCAST_ROWS else blocks
+        if self.n_blocks <= MOST_BROADCAST_ROWS:
+            return written(self._probed(rows, self.blocks, column, result))
+        block, first = _block(F.col(column), self.n_blocks), f"{result}_from"
+        dealt = rows.withColumn(first, block - block % MOST_BROADCAST_ROWS)
+        path = scratch_folder(rows.sparkSession).path
+        dealt.write.parquet(path, "append", partitionBy=first)
+        dealt = rows.sparkSession.read.schema(dealt.schema).parquet(path)
+
+        def of_slice(start: int) -> DataFrame:
+            blocks = self.blocks.where(F.col("block").between(start, start + MOST_BROADCAST_ROWS - 1))
+            return written(self._probed(dealt.where(F.col(first) == start).drop(first), blocks, column, result))
+
+        return stack(map(of_slice, range(0, self.n_blocks, MOST_BROADCAST_ROWS)))
+
+    def _probed(self, rows: DataFrame, blocks: DataFrame, column: str, result: str) -> DataFrame:
+        blocks = F.broadcast(blocks.toDF(f"{result}_block", result))
         met = rows.join(blocks, _block(rows[column], self.n_blocks) == blocks[f"{result}_block"], "left")
         are_set = (F.bit_get(F.col(result)[word], bit) == 1 for word, bit in enumerate(_bits(F.col(column))))
         return met.withColumn(result, F.coalesce(reduce(and_, are_set), F.lit(False))).drop(f"{result}_block")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.bloom import BlockedBloomFilter
-from wardhouse.operators.frames import stack
 from wardhouse.session import written
 
 ALLOW, BLOCK = "allow", "block"
@@ -76,11 +75,17 @@ class BlockList:
         return cls(urls, BlockedBloomFilter.of(urls, "canonical_url", bits_per_url))
 
     def mark(self, rows: DataFrame) -> DataFrame:
-        """Add whether each row's ``canonical_url`` is ``listed``. Only the filter's hits meet the list itself."""
-        probed = written(self.bloom.probe(rows, "canonical_url", "possible"))
+        """Set ``listed`` to whether each row's ``canonical_url`` is; all other columns stay as they are.
+
+        Only the filter's hits meet the list itself.
+        """
+        is_hit = "is_hit".ljust(max(map(len, rows.columns)) + 1, "_")
+        probed = self.bloom.probe(rows.drop("listed"), "canonical_url", is_hit)
         entries = self.urls.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-        checked = probed.where("possible").join(entries, "canonical_url", "left")
-        return stack([probed.where("NOT possible"), checked]).fillna({"listed": False}).drop("possible")
+        checked = probed.where(F.col(is_hit)).join(entries, "canonical_url", "left")
+        is_listed = F.coalesce("listed", F.lit(False))
+        misses = probed.where(~F.col(is_hit)).withColumn("listed", F.lit(False))
+        return misses.unionByName(checked.withColumn("listed", is_listed)).drop(is_hit)
 
 
 def judge_urls(pages: DataFrame, block_list: BlockList, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -88,7 +93,8 @@ def judge_urls(pages: DataFrame, block_list: BlockList, rules: Sequence[Rule] =
 
     The longest rule that fits decides, and of equally long ones the first. Without one a listed URL is
     blocked and any other allowed. A null URL, or one without ``://``, has an empty host and path and
-    is allowed. Every row is judged on its own, also if it is repeated or has no id.
+    is allowed. Every row is judged on its own, also if it is repeated or has no id. No rows give no
+    rows, and other columns are not read.
     """
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     parsed = pages.select(
