@@ -1,14 +1,18 @@
 from __future__ import annotations
 
+import math
+import re
 import shutil
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import counted, documents, odd_rows, prose, sample
+from tests.llm.corpora import counted, documents, odd_rows, prose, sample, shingles_of, words_of
 from wardhouse.llm.quality import Discriminant, score_documents, text_statistics, without_rejects
 from wardhouse.llm.queries import quality_scores
 
@@ -20,21 +24,51 @@ def moments(points: np.ndarray) -> np.ndarray:
     return padded.T @ padded
 
 
+def posterior(classes: list[np.ndarray], scored: np.ndarray, pooling: float, shrinkage: float) -> np.ndarray:
+    everything, own = np.vstack(classes), [np.cov(points.T, bias=True) for points in classes]
+    pooled, weights = (len(classes[0]) * own[0] + len(classes[1]) * own[1]) / len(everything), []
+    for points, covariance in zip(classes, own, strict=True):
+        shrunk = (1 - shrinkage) * ((1 - pooling) * covariance + pooling * pooled)
+        shrunk += shrinkage * np.diag(everything.var(0) + 1e-4)
+        gaps = scored - points.mean(0)
+        distances = np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(shrunk), gaps)
+        weights.append(np.log(len(points) + 1) - (distances + np.linalg.slogdet(shrunk)[1]) / 2)
+    return np.exp(weights[1] - np.logaddexp(*weights))
+
+
+def statistics_of(text: str) -> list[float]:
+    words, data = words_of(text), text.encode()
+    lengths, triples = [len(word.encode()) for word in words], shingles_of(words, 3)
+    sizes = len(words), np.mean(lengths or 0), np.std(lengths or 0), len(words) / (1 + text.count("\n"))
+    kinds = rb"[A-Z]", rb"[0-9]", rb"[.,]", rb"[^A-Za-z0-9.,\s\x80-\xff]"
+    of_words = (
+        lengths.count(1),
+        lengths.count(2) + lengths.count(3),
+        len(set(words)),
+        max(Counter(words).values(), default=1) - 1,
+        sum(first == second for first, second in pairwise(words)),
+        len(triples) - len(set(triples)),
+    )
+    shares = [len(re.findall(kind, data)) / max(len(data), 1) for kind in kinds]
+    shares += [count / max(len(words), 1) for count in of_words]
+    return [*map(math.log1p, sizes), *(math.asin(math.sqrt(share)) for share in shares)]
+
+
 def test_scores_equal_the_textbook_posterior_with_shrunk_covariances():
     chance = np.random.default_rng(0)
     classes = [chance.normal(size=(40, 3)) @ chance.normal(size=(3, 3)), chance.normal(1, 0.5, size=(60, 3))]
     model = Discriminant.from_moments(np.array([moments(points) for points in classes]), pooling=0.3, shrinkage=0.1)
+    assert model.scores(np.vstack(classes)) == pytest.approx(posterior(classes, np.vstack(classes), 0.3, 0.1))
 
-    everything, own = np.vstack(classes), [np.cov(points.T, bias=True) for points in classes]
-    weights = []
-    for points, covariance in zip(classes, own, strict=True):
-        shrunk = 0.9 * (
-            0.7 * covariance + 0.3 * (0.4 * own[0] + 0.6 * own[1])
-        ) + 0.1 * np.diag(everything.var(0) + 1e-4)
-        gaps = everything - points.mean(0)
-        distances = np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(shrunk), gaps)
-        weights.append((len(points) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(shrunk)))
-    assert model.scores(everything) == pytest.approx(weights[1] / sum(weights))
+
+def test_the_sample_gets_the_scores_of_a_fit_on_one_machine(spark, larger_sample_dir):
+    points = {key: statistics_of(text or "") for key, text in sample(larger_sample_dir, "documents", "doc_id", "text")}
+    labels = sample(larger_sample_dir, "labels", "doc_id", "quality")
+    taught = [(key, label) for key, label in labels if zlib.crc32(str(key).encode()) % 5]
+    classes = [np.array([points[key] for key, label in taught if label == each]) for each in (0, 1)]
+    wanted = dict(zip(points, posterior(classes, np.array(list(points.values())), 0.5, 0.02), strict=True))
+    found = dict(quality_scores(spark, larger_sample_dir).select("doc_id", "score").collect())
+    assert found == pytest.approx(wanted, abs=1e-6)
 
 
 def test_statistics_cover_the_whole_text_and_ignore_its_neighbours():

@@ -139,7 +139,10 @@ class DigestIndex:
 
 
 def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
-    """The ``groups`` of a whole table, inserted in ``batches`` of ids so that only one is being shuffled at a time."""
+    """The ``groups`` of a whole table, inserted in ``batches`` of ids so that only one is being shuffled at a time.
+
+    No rows give no rows, and columns other than ``doc_id`` and ``text`` are not read.
+    """
     spark, doc_id = docs.sparkSession, F.col("doc_id")
     shares = [turn / batches for turn in range(1, batches + 1)]
     rows, bounds = docs.agg(F.count("*"), F.approx_percentile(doc_id, shares)).first()

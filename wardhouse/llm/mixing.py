@@ -72,6 +72,7 @@ class Mix:
         """Each row's ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``, all in words.
 
         A source's ``taken`` words, with repeats, add up to its ``target`` rounded to a whole word.
+        No rows give no rows, and columns other than ``doc_id``, ``text`` and ``source`` are not read.
         """
         taken = F.col("epochs") * F.col("size") + F.col("extra")
         return self._placed(docs).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")

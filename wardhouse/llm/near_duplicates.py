@@ -35,6 +35,7 @@ def near_duplicates(
     No link is false, as each is confirmed on the whole sets of 64-bit shingle hashes. By default one
     in a million links at the very threshold is missed, and fewer above it, however large a group is.
 
+    No rows give no rows, and columns other than ``doc_id`` and ``text`` are not read.
     A null or blank text is linked with nothing. Repeated rows get the same result. A row without an id
     joins only a document with the very same set, and otherwise is kept with a null component.
     """

@@ -181,7 +181,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A score depends on the text alone, and a null text scores as an empty one. Every row is scored,
     also if it is repeated or has no id. Null labels teach nothing. Without examples of both classes
-    every score is the smoothed share of good labels, which is one half without any.
+    every score is the smoothed share of good labels, which is one half without any. No documents
+    give no rows, and other columns are not read.
     """
     measured = staged(measure(docs))
     return score(measured, fit(measured, labels))

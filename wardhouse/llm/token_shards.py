@@ -60,7 +60,8 @@ class TokenShards:
         """Encode every whole ``text``, follow it by ``end_id`` and write a new edition in order of ``doc_id``.
 
         A shard ends with the document that takes it to ``shard_tokens``, so no document is split. A null
-        text is empty. Repeated rows are each written, and null ids come first. No rows give no shards.
+        text is empty. Repeated rows are each written, and null ids come first. No rows give no shards,
+        and other columns are not read.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
