@@ -1,7 +1,7 @@
 """From raw documents to token shards: drop junk, near copies and benchmark leaks, mix the sources, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and
-the benchmark. All but the last return the columns of ``docs``.
+the benchmark. All but the last return the columns of ``docs``, whatever their names, and no rows give no rows.
 
     spark-submit corpus_pipeline.py --input CORPUS --output FOLDER
 """
@@ -24,24 +24,38 @@ from wardhouse.session import build_session
 from wardhouse.sources.editions import current_edition, new_edition
 from wardhouse.sources.folder import Folder
 
+_INPUT = "input.txt"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the labelled ones rejects."""
+    """Drop the documents that a classifier trained on the labelled ones rejects.
+
+    A null text is scored as an empty one, and each row, repeated or without an id, is judged by its own text.
+    """
     return without_rejects(docs, training_labels(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the lowest id of each group of documents that share 80% of their five-word shingles.
+
+    Null and empty texts resemble nothing and stay, as do rows without an id. A repeated row stays once.
+    """
     return without_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, or most of one.
+
+    Null and empty texts stay, and each row, repeated or without an id, is judged by its own text.
+    """
     return without_leaks(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its budget of words. A copy keeps its ``doc_id``."""
+    """Repeat or leave out documents until each source has its budget of words. A copy keeps its ``doc_id``.
+
+    Null and empty texts have no words and go. A null source is one of its own, and repeated rows each count.
+    """
     return TRAINING_MIX.apply(docs, {"n_chars": F.length} if "n_chars" in docs.columns else {})
 
 
@@ -71,8 +85,13 @@ def build(sf_dir: str, output: Folder) -> TokenShards:
     """Like ``run``, but keep each stage's documents and the shards in a folder of its name under ``output``.
 
     Stages that are complete there are not run again, so a build that stopped goes on where it was.
+    The folder remembers its input, and refuses another.
     """
-    spark = output.spark
+    spark, source = output.spark, Folder(output.spark, sf_dir).absolute()
+    if not (output / _INPUT).exists():
+        output.publish_text(_INPUT, source)
+    if (begun := output.read_text(_INPUT)) != source:
+        raise ValueError(f"{output.path} holds a build of {begun}; choose a new folder for {source}")
     docs, (*text_stages, (last_name, _)) = read(spark, sf_dir, "documents"), STAGES
     for name, stage in text_stages:
         if not _is_complete(output / name):
