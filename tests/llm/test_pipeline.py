@@ -76,6 +76,8 @@ def test_a_build_that_stopped_goes_on_and_keeps_the_shards_of_a_whole_run(spark,
     monkeypatch.setattr(corpus_pipeline, "STAGES", stopping_at("quality", "near_duplicates"))
     kept = corpus_pipeline.build(sample_dir, output).documents()
     assert counted(kept.selectExpr("doc_id", "start", "n_tokens", "crc32(ids)")) == wanted
+    with pytest.raises(ValueError, match="choose a new folder"):
+        corpus_pipeline.build(f"{sample_dir}-other", output)
 
 
 def test_odd_rows_and_extra_columns_pass_every_stage(spark, empty_corpus):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import counted, documents, odd_rows, prose, sample, spelled
-from wardhouse.llm.queries import token_shard_digests
+from wardhouse.llm.queries import token_rollups, token_shard_digests
 from wardhouse.llm.token_counts import TokenTotals, count_tokens, deleted, inserted, revised
 from wardhouse.llm.token_shards import TokenShards
 from wardhouse.llm.tokenizing import Vocabulary
@@ -149,3 +149,27 @@ def test_a_commit_that_stops_midway_counts_once_when_it_is_run_again(spark, outp
         totals.commit(batch_id, change) for batch_id in ("first", "second", "second", "first")
     ] == [False, True, False, False]
     assert counted(totals.read()) == counted([("web", "en", "v", 2, 10, 0)])
+
+
+def test_a_feed_of_changes_ends_in_the_totals_of_the_documents_that_are_left(
+    spark, sample_dir, tmp_path, vocabulary, encode
+):
+    rows = sample(sample_dir, "documents", "doc_id", "text", "source", "lang")
+    moved = [(doc_id, text[:99], "elsewhere", None) for doc_id, text, *_ in rows[:40]]
+    history = [(1, "insert", rows), (2, "delete", rows[150:]), (None, "before", rows[:40]), (None, "after", moved)]
+    for batch_id, change, changed in history:
+        labels = {"batch_id": F.lit(batch_id).cast("int"), "change": F.lit(change)}
+        counts = count_tokens(documents(spark, changed), vocabulary).withColumns(labels)
+        counts.write.parquet(str(tmp_path / "count_changes.parquet"), "append")
+
+    wanted = Counter()
+    for _, text, source, lang in moved + rows[40:150]:
+        groups = ("source and lang", source, lang), ("source", source, None), ("lang", None, lang), ("all", None, None)
+        wanted.update(dict.fromkeys(groups, len(encode(text))))
+    found = token_rollups(spark, str(tmp_path)).collect()
+    assert {(row.level, row.source, row.lang): row.n_tokens for row in found} == wanted
+
+    totals = TokenTotals(Folder(spark, str(tmp_path / "totals")))
+    assert [totals.follow(feed) for feed in (counts, counts, counts.limit(0))] == [1, 0, 0]
+    with pytest.raises(Exception, match="no such kind of change: upsert"):
+        totals.follow(counts.withColumns({"batch_id": F.lit(7), "change": F.lit("upsert")}))

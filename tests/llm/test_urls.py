@@ -1,11 +1,19 @@
 from __future__ import annotations
 
+import re
+import shutil
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import CLASHING, counted, plan_of
+from tests.llm.corpora import CLASHING, counted, plan_of, sample
 from wardhouse.llm import bloom
 from wardhouse.llm.bloom import BlockedBloomFilter
+from wardhouse.llm.queries import url_verdicts
 from wardhouse.llm.urls import ALLOW, BLOCK, BlockList, Rule, canonical, judge_urls
+from wardhouse.session import written
 
 RULES = [Rule(BLOCK, "net"), Rule(ALLOW, "example.net", "/en/"), Rule(ALLOW, "org", "/fr/")]
 
@@ -15,6 +23,38 @@ def pages(spark, urls):
     return frame.withColumns({name: F.lit("clash") for name in (*CLASHING, "host", "listed")})
 
 
+def canonical_by_parsing(url: str) -> tuple:
+    parts = urlsplit(url)
+    given = (each for each in parts.query.split("&") if each and not re.match(r"(utm_\w+|gclid|fbclid|ref)=", each))
+    steps, port = tuple(filter(None, parts.path.split("/"))), None if parts.port in (80, 443) else parts.port
+    return parts.hostname.removeprefix("www.").removesuffix("."), port, steps, tuple(sorted(given))
+
+
+def test_the_sample_against_a_list_with_respelled_and_absent_urls(spark, larger_sample_dir, tmp_path):
+    rows = sample(larger_sample_dir, "pages", "page_id", "url")
+    listed = [re.sub("^https?://([^/:]*)", r"FTP://me@\1.", url) + "#part" for _, url in rows[::3]]
+    listed += [url.replace("://", "://absent.") for _, url in rows]
+    pq.write_table(pa.table({"url": listed}), tmp_path / "blocked_urls.parquet")
+    shutil.copy(f"{larger_sample_dir}/pages.parquet", tmp_path)
+
+    rules = {"example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW, "net/": BLOCK}
+    blocked, wanted = set(map(canonical_by_parsing, listed)), []
+    for page_id, url in rows:
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        rule = next((rule for rule in rules if re.match(rf"([^/]*\.)?{re.escape(rule)}", host + path)), None)
+        by_list = BLOCK if canonical_by_parsing(url) in blocked else ALLOW
+        wanted.append((page_id, host, path, rule, rules.get(rule, by_list)))
+    assert {(None, BLOCK), (None, ALLOW)} < {row[3:] for row in wanted}
+    assert counted(row[:5] for row in url_verdicts(spark, str(tmp_path)).collect()) == counted(wanted)
+
+
+def test_marking_leaves_the_callers_own_columns_alone(spark):
+    columns = ["canonical_url", "possible", "is_hit", "listed"]
+    rows = spark.createDataFrame([("a.com", 1, 2, 3), ("b.com", 1, 2, 3)], columns)
+    marked = BlockList.of(pages(spark, ["http://a.com"])).mark(rows)
+    assert counted(marked) == counted([("a.com", 1, 2, True), ("b.com", 1, 2, False)])
+
+
 def test_spellings_of_one_page_share_a_canonical_url(spark):
     wanted = {
         "HTTPS://someone@WWW.Example.com.:443//a//B/?z=1&utm_source=feed&&a=2#top": "example.com/a/B?a=2&z=1",
@@ -50,16 +90,21 @@ def test_rules_come_first_and_the_longest_wins(spark):
     )
 
 
-def test_the_filter_has_few_false_hits_and_no_misses_whether_or_not_it_is_broadcast(cramped, monkeypatch):
+def test_the_filter_has_few_false_hits_and_no_misses_whole_or_in_slices(cramped, monkeypatch):
     values = cramped.range(40_000).selectExpr("id < 5000 AS member", "string(id) AS value")
     held = BlockedBloomFilter.of(values.where("member"), "value")
     hits = dict(held.probe(values, "value", "hit").where("hit").groupBy("member").count().collect())
     assert hits[True] == 5000 and 0 < hits[False] < 100
 
-    monkeypatch.setattr(bloom, "MOST_BROADCAST_ROWS", 0)
-    shuffled = held.probe(values, "value", "hit")
-    assert "Broadcast" not in plan_of(shuffled)
-    assert dict(shuffled.where("hit").groupBy("member").count().collect()) == hits
+    def write_and_note(rows):
+        plans.append(plan_of(rows))
+        return written(rows)
+
+    plans = []
+    monkeypatch.setattr(bloom, "MOST_BROADCAST_ROWS", 60)
+    monkeypatch.setattr(bloom, "written", write_and_note)
+    assert dict(held.probe(values, "value", "hit").where("hit").groupBy("member").count().collect()) == hits
+    assert len(plans) == 3 and not any("Exchange hashpartitioning" in plan for plan in plans)
 
 
 def test_the_exact_join_removes_every_false_hit_of_an_overfull_filter(spark):

@@ -11,13 +11,21 @@ from wardhouse.llm.importance import Resampling
 from wardhouse.llm.lexical_search import SearchIndex
 from wardhouse.llm.mixing import Mix, cycling_weights
 from wardhouse.llm.near_duplicates import near_duplicates
+from wardhouse.llm.token_counts import TokenTotals
 from wardhouse.llm.token_shards import TokenShards
 from wardhouse.llm.tokenizing import Vocabulary
+from wardhouse.llm.urls import ALLOW, BLOCK, BlockList, Rule, judge_urls
 from wardhouse.operators.frames import lookup_table
 from wardhouse.session import scratch_folder
 
 END_ID = 2
 TRAINING_MIX = Mix(cycling_weights([3, 1, 2]), total=1.5, most_epochs=2)
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -51,6 +59,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, similarity=0.85)
 
 
+def token_rollups(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
+    """Token totals by source and language after a feed of counted changes, by default the table ``count_changes``."""
+    totals = TokenTotals(scratch_folder(spark))
+    totals.follow(read(spark, data_dir, "count_changes") if feed is None else feed)
+    return totals.rollups()
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, listed: DataFrame | None = None) -> DataFrame:
+    """Every page's verdict under the ``URL_RULES`` and a list of URLs, by default the table ``blocked_urls``."""
+    block_list = BlockList.of(read(spark, data_dir, "blocked_urls") if listed is None else listed)
+    return judge_urls(read(spark, data_dir, "pages"), block_list, URL_RULES)
+
+
 def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place, length and checksum, as read back from newly written token shards."""
     return shard_digests(read(spark, data_dir, "documents"))

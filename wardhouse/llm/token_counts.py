@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import or_zero, sums
@@ -19,6 +19,8 @@ from wardhouse.sources.folder import Folder
 
 KEYS = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_documents", "n_tokens", "n_bytes")
+# What each kind of row in a feed does to the totals. A revision is a row ``before`` and a row ``after``.
+SIGNS = {"insert": 1, "delete": -1, "before": -1, "after": 1}
 
 _TOTALS = "source string, lang string, tokenizer_version string, n_documents long, n_tokens long, n_bytes long"
 
@@ -27,6 +29,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``lang``, ``n_bytes``, ``n_tokens`` and ``tokenizer_version``.
 
     Whole texts are encoded. A null text has no tokens and no bytes, and repeated rows each count.
+    No rows give no rows, and other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -55,7 +58,7 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
     return stack([deleted(before), inserted(after)])
 
 
-def _signed(counts: DataFrame, sign: int) -> DataFrame:
+def _signed(counts: DataFrame, sign: int | Column) -> DataFrame:
     amounts = ((sign * or_zero(name)).cast("long").alias(name) for name in MEASURES)
     return counts.withColumn("n_documents", F.lit(1)).select(*KEYS, *amounts)
 
@@ -85,6 +88,18 @@ class TokenTotals:
         (self.folder / "commits").publish_text(f"{number + 1:012d}", f"{batch} {table}")
         return True
 
+    def follow(self, feed: DataFrame) -> int:
+        """Commit the batches of a feed in the order of their ids, and return how many of them were new.
+
+        A row has a ``batch_id``, a ``change`` out of ``SIGNS`` and the columns of ``count_tokens``. Any other
+        change fails its batch. Rows without a batch id are a batch of their own, and an empty feed changes nothing.
+        """
+        change, batch_id = F.col("change"), F.col("batch_id")
+        unknown = F.raise_error(F.concat_ws(" ", F.lit("no such kind of change:"), change))
+        sign = F.coalesce(*(F.when(change == kind, value) for kind, value in SIGNS.items()), unknown)
+        batches = feed.select(batch_id).distinct().orderBy(batch_id).toLocalIterator()
+        return sum(self.commit(str(name), _signed(feed.where(batch_id.eqNullSafe(name)), sign)) for (name,) in batches)
+
     def read(self) -> DataFrame:
         """``KEYS`` and ``MEASURES``. Null is a key like any other; a group whose measures are all zero is absent."""
         _, _, table = self._latest()
