@@ -57,6 +57,9 @@ def test_passages_worked_out_by_hand(spark):
         (8, prose("twice", 60) * 2),
         (9, ["la"] * 300),
         framed(10, ["la"] * 55),
+        (11, prose("twice", 60) * 2),
+        (12, source[:60]),
+        (12, source[60:]),
         *odd_rows(),
     ]
     docs = documents(spark, rows)
@@ -67,6 +70,7 @@ def test_passages_worked_out_by_hand(spark):
         (5, 30, 171, 1),
         (7, 0, 400, 1),
         (10, 30, 85, 9),
+        (11, 0, 120, 8),
     ]
 
     removed = {2: 50, 4: 200, 5: 141, 10: 55}
@@ -74,8 +78,9 @@ def test_passages_worked_out_by_hand(spark):
         (key, spelled(framed(key, [""])[1]), removed[key]) if key in removed else (key, spelled(text), 0)
         for key, text in rows
     ]
-    wanted[6] = (7, "", 400)
-    assert counted(remove_passages(docs, passages).drop("passages")) == counted(wanted)
+    wanted[6], wanted[10] = (7, "", 400), (11, "", 120)
+    cleaned = remove_passages(docs, passages).drop("passages")
+    assert counted(cleaned) == counted((*row, row[0] in (1, 8, 9)) for row in wanted)
 
 
 def test_no_crowd_of_earlier_look_alikes_hides_a_verbatim_repeat(cramped):
@@ -105,6 +110,27 @@ def test_an_edited_repeat_is_traced_past_any_number_of_earlier_look_alikes(cramp
     assert sorted(map(tuple, found.collect())) == [(1001, 0, 200, 1000), (1002, 9, 95, 1000)]
 
 
+def test_recall_of_edited_repeats_in_a_crowd_against_all_pairs_of_windows(spark):
+    # Every text is made of common lines, so each of its shingles has dozens of holders.
+    chance, lines = random.Random(4), [prose(("line", key), 16) for key in range(16)]
+    texts = [sum(chance.sample(lines, 5), []) for _ in range(90)]
+    texts += [edited(text, [chance.randrange(35, 45)], key) for key, text in enumerate(texts[30:])]
+    tokens = [shingles_of(text, 5) for text in texts]
+    windows = [(key, at, set(each[at : at + 46])) for key, each in enumerate(tokens) for at in range(len(each) - 45)]
+    everything = list(set().union(*tokens))
+    holds = np.array([[token in window for token in everything] for *_, window in windows], np.float32)
+    common, sizes, ids = holds @ holds.T, holds.sum(axis=1), np.array([key for key, *_ in windows])
+    repeats = ((9 * common >= 4 * (sizes + sizes[:, None])) & (ids < ids[:, None])).any(axis=1)
+    # Passages are trimmed to the words that their source has, so a window counts by its middle word.
+    wanted = {(key, at + 25) for (key, at, _), is_repeat in zip(windows, repeats, strict=True) if is_repeat}
+
+    passages = repeated_passages(documents(spark, enumerate(texts))).collect()
+    found = {(key, word) for key, start, end, _ in passages for word in range(start, end)}
+    print(f"{len(found & wanted)} of {len(wanted)} windows")
+    assert len(found & wanted) >= 0.9 * len(wanted) > 1000
+    assert {key for key, _ in found} <= {key for key, _ in wanted}
+
+
 def test_the_search_of_a_crowd_finds_what_comparing_with_every_holder_finds(cramped):
     # So few words make every token common and repeat within a subsequence, and the search needs several waves.
     chance, few, width, threshold = random.Random(1), prose("few", 14), 8, Threshold.of(0.7)

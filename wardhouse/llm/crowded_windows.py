@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import covered, distinct, ranges, run_heads
 from wardhouse.llm.jaccard import Threshold
-from wardhouse.llm.tasks import Columns, among, map_partitions, map_texts, staged, with_lists
+from wardhouse.llm.tasks import Columns, map_partitions, map_texts, staged, with_lists
 from wardhouse.llm.words import Words
-from wardhouse.operators.frames import keys_of, match
+from wardhouse.operators.frames import match
+from wardhouse.session import passing_folder
+from wardhouse.sources.folder import Folder
 
 # Holders are met in waves that grow by this factor until none is left, so a window with many sources stops early.
 _FIRST_WAVE, _WAVE_GROWTH = 8, 16
@@ -43,28 +45,33 @@ class CrowdSearch:
         """Spans beyond the ``known`` ones, until each window's centre lies in a span or no earlier holder is left.
 
         ``verify`` turns stretches with a ``source_id`` and a ``shift`` into the spans, in words, that are similar.
+        It must have computed them when it returns, since the stretches do not outlast the search.
         """
-        seeking = staged(self._unexplained(windows, known))
-        if seeking.isEmpty():
-            return
-        sought = staged(windows.join(keys_of(seeking, "minhash"), "minhash", "semi").drop("first", "end"))
-        tokens = staged(_counted(staged(self._tokens_around(texts, sought))))
-        probes = staged(self._probes(seeking, tokens))
-        met, wave_end = 0, _FIRST_WAVE
-        while not probes.isEmpty():
-            holders = tokens.where((F.col("turn") >= met) & (F.col("turn") < wave_end))
-            pairs, probes = staged(self._pairs(probes, holders, sought)), probes.where(F.col("count") > wave_end)
-            if not pairs.isEmpty():
-                spans = staged(verify(pairs))
-                probes = staged(self._unexplained(probes, spans))
-                yield spans
-            met, wave_end = wave_end, wave_end * _WAVE_GROWTH
+        with passing_folder(texts.sparkSession) as work:
+            seeking = staged(self._unexplained(windows, known), work)
+            if seeking.isEmpty():
+                return
+            sought = match(windows.drop("first", "end"), seeking.select("minhash").distinct(), ["minhash"], "semi")
+            sought = staged(sought, work)
+            with passing_folder(texts.sparkSession) as own:
+                tokens = staged(_counted(staged(self._tokens_around(texts, sought, own), own)), work)
+            probes = staged(self._probes(seeking, tokens), work)
+            met, wave_end = 0, _FIRST_WAVE
+            while not probes.isEmpty():
+                holders = tokens.where((F.col("turn") >= met) & (F.col("turn") < wave_end))
+                pairs = staged(self._pairs(probes, holders, sought), work)
+                probes = probes.where(F.col("count") > wave_end)
+                if not pairs.isEmpty():
+                    spans = verify(pairs)
+                    probes = staged(self._unexplained(probes, spans), work)
+                    yield spans
+                met, wave_end = wave_end, wave_end * _WAVE_GROWTH
 
     def _unexplained(self, windows: DataFrame, spans: DataFrame) -> DataFrame:
         found = spans.selectExpr("doc_id AS holder", "start AS lowest", f"end - {self.shingle_words} AS highest")
         return windows.join(found, F.expr("doc_id = holder AND centre BETWEEN lowest AND highest"), "anti")
 
-    def _tokens_around(self, texts: DataFrame, windows: DataFrame) -> DataFrame:
+    def _tokens_around(self, texts: DataFrame, windows: DataFrame, work: Folder) -> DataFrame:
         """Each ``token`` near a centre, its ``place``, and the ``least_size`` of the token sets that it lies in."""
 
         def around(batch: pa.RecordBatch) -> Columns:
@@ -82,7 +89,7 @@ class CrowdSearch:
                 "least_size": _least_sizes(tokens, positions + owners * self.width, self.width),
             }
 
-        centred = with_lists(texts, windows.select("doc_id", "centre"))
+        centred = with_lists(texts, windows.select("doc_id", "centre"), work)
         return map_texts(centred, around, "doc_id long, place int, token long, least_size int")
 
     def _probes(self, seeking: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -94,7 +101,8 @@ class CrowdSearch:
 
         in_order = F.sort_array(F.collect_list(F.struct("place", "token", "count"))).alias("tokens")
         windows = seeking.groupBy("doc_id").agg(F.collect_list(F.struct(*_WINDOW)).alias("windows"))
-        documents = windows.join(among(tokens, seeking).groupBy("doc_id").agg(in_order), "doc_id")
+        own_tokens = tokens.join(seeking.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "semi")
+        documents = windows.join(own_tokens.groupBy("doc_id").agg(in_order), "doc_id")
         ddl = "doc_id long, minhash long, centre int, first long, end long, token long, count long, size int"
         return map_partitions(documents, probe, ddl)
 
@@ -136,7 +144,7 @@ class CrowdSearch:
     def _pairs(self, probes: DataFrame, holders: DataFrame, sought: DataFrame) -> DataFrame:
         """The stretches to compare: each window with the earlier holders of its probes, aligned at the centre."""
         sizes = F.explode(F.sequence("least_size", F.lit(self.width))).alias("size")
-        holders = holders.join(keys_of(probes, "token"), "token", "semi")
+        holders = match(holders, probes.select("token").distinct().hint("shuffle_hash"), ["token"], "semi")
         holders = holders.select("token", F.col("doc_id").alias("source_id"), sizes).distinct()
         # Neighbouring windows overlap and mostly agree on probes and shifts, so they ask and are compared as one.
         probes = probes.withColumn("area", F.expr(f"centre div {self.width}"))
@@ -157,7 +165,7 @@ def _counted(tokens: DataFrame) -> DataFrame:
     counts = tokens.groupBy("token").agg(F.count("*").alias("count"), F.min("doc_id").alias("earliest"))
     share = F.shiftrightunsigned(F.xxhash64("doc_id"), 32) / 2**32
     count = F.when(F.col("earliest") < F.col("doc_id"), F.col("count")).otherwise(0)
-    counted = match(tokens, counts.where("count > 1"), ["token"])
+    counted = match(tokens, counts.where("count > 1").hint("shuffle_hash"), ["token"])
     return counted.select(*tokens.columns, F.floor(share * F.col("count")).alias("turn"), count.alias("count"))
 
 

@@ -10,7 +10,8 @@ Tokens are word shingles, and a subsequence is as many tokens as the shortest pa
    told apart by their exact content, so that no crowd can hide a verbatim repeat.
 6. Windows that are still unexplained are searched for, with edits, among all the further holders.
 
-Stretches of subsequences run from the start ``first`` up to the start ``end``.
+Exact copies are set aside first. The other texts are shuffled once, into buckets by id, to which all later steps
+return. Stretches of subsequences run from the start ``first`` up to the start ``end``.
 """
 
 from __future__ import annotations
@@ -35,13 +36,15 @@ from wardhouse.llm.tasks import (
     map_partitions,
     map_texts,
     staged,
-    valid_text,
+    staged_in_buckets,
+    tasks_for,
     whole_groups,
     with_lists,
-    without,
 )
 from wardhouse.llm.words import Words
-from wardhouse.operators.frames import lookup_table, match, stack
+from wardhouse.operators.frames import match, stack
+from wardhouse.session import overridden, passing_folder
+from wardhouse.sources.folder import Folder
 
 # Tokens travel in tiles of this many starts, so that a comparison never carries a whole document.
 _TILE = 128
@@ -49,6 +52,8 @@ _TILE = 128
 _TOKEN = np.dtype(np.uint32)
 _SAMPLED_PER_PARTITION = 10
 _PASSAGES = "array<struct<start long, end long, source_id long>>"
+# Every table here grows with the corpus, and takes many times its size on disk once it is a hash table.
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @dataclass(frozen=True)
@@ -83,34 +88,57 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     Spans count words from 0, split at ASCII white space with A-Z in lower case. A passage is a union
     of overlapping repeats, trimmed to words that the source has, and ``source_id`` is their lowest
     source. The first holder of a passage has no row for it, and repeats within one document are not sought.
-    Null, short and id-less texts have no passages, and repeated rows count as one document.
+    Null, short and id-less texts have no passages, and repeated rows count as one document. An id that
+    comes with different texts names no words, so it has no passages and is no source. No rows give no
+    rows, and other columns are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    shared = staged(_shared_windows(texts, matching))
-    stretches = staged(_candidates(shared, matching))
-    pairs, zones = stretches.where("source_id IS NOT NULL"), stretches.where("is_late IS NOT NULL")
-    crowded = stretches.where("centre IS NOT NULL").select("doc_id", "minhash", "centre", "first", "end")
-    pairs, zones = _by_both_tiles(pairs), _by_tile(zones, "tile", F.lit(0))
-    reach = crowded.selectExpr("doc_id", f"centre - {matching.width - 1} AS first", "centre + 1 AS end")
-    wanted = stack([pairs, zones, _by_tile(reach, "tile", F.lit(0))]).select("doc_id", "tile")
-    tiles = staged(_tiles(texts, wanted.union(pairs.select("source_id", "source_tile")), matching))
-
-    spans = staged(_joined(_compared(pairs, tiles, matching)))
-    spans = staged(_joined(stack([spans, _hidden_repeats(zones, spans, tiles, matching)])))
-    search = CrowdSearch(matching.shingle_words, matching.width, Threshold.of(matching.similarity))
-    further = search.further_spans(texts, crowded, spans, partial(_compared_later, tiles=tiles, matching=matching))
-    return staged(_joined(stack([spans, *further])).where(F.col("end") - F.col("start") >= matching.min_words))
+    with passing_folder(docs.sparkSession) as work, overridden(docs.sparkSession, _NO_BROADCASTS):
+        texts, copied = _originals(docs, work)
+        with passing_folder(docs.sparkSession) as own:
+            stretches = staged(_candidates(staged(_shared_windows(texts, matching, own), own), matching, own), work)
+        crowded = stretches.where("centre IS NOT NULL").select("doc_id", "minhash", "centre", "first", "end")
+        zones = _by_tile(stretches.where("is_late IS NOT NULL"), "tile", F.lit(0))
+        verify = partial(_compared, texts=texts, matching=matching, work=work)
+
+        spans = verify(stretches.where("source_id IS NOT NULL"))
+        spans = staged(_joined(stack([spans, _hidden_repeats(zones, spans, texts, matching, work)])), work)
+        search = CrowdSearch(matching.shingle_words, matching.width, Threshold.of(matching.similarity))
+        found = stack([_joined(stack([spans, *search.further_spans(texts, crowded, spans, verify)])), copied])
+        return staged(found.where(F.col("end") - F.col("start") >= matching.min_words))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without the ``passages``, their spans in code points and ``removed_words``.
 
-    Any other text, null included, is returned as it is.
+    Any other text, null included, is returned as it is. ``is_source`` tells whether some passage was taken from it.
     """
-    spans = passages.select("doc_id", F.struct("start", "end", "source_id").alias("passages"))
-    ddl = f"doc_id long, text string, passages {_PASSAGES}, removed_words long"
-    changed = map_texts(with_lists(docs.select("doc_id", valid_text()), spans), _cut_out, ddl)
-    return changed.union(without(docs, passages).select("doc_id", "text", F.array().cast(_PASSAGES), F.lit(0)))
+    own = passages.select("doc_id", F.struct("start", "end", "source_id").alias("span"))
+    roles = stack([own, passages.select(F.col("source_id").alias("doc_id")).distinct()]).groupBy("doc_id")
+    lists = roles.agg(F.sort_array(F.collect_list("span")).alias("passages"), F.expr("any(span IS NULL) AS is_source"))
+    marked = docs.select(F.col("doc_id").cast("long"), "text").join(lists.hint("shuffle_hash"), "doc_id", "left")
+    text = F.when(F.array_size("passages") > 0, F.make_valid_utf8("text")).otherwise(F.col("text"))
+    ddl = f"doc_id long, text string, passages {_PASSAGES}, removed_words long, is_source boolean"
+    return map_texts(marked.withColumn("text", text), _cut_out, ddl)
+
+
+def _originals(docs: DataFrame, work: Folder) -> tuple[DataFrame, DataFrame]:
+    """The first document with each text, in buckets by id, and for each of the others a span of all its words."""
+    given = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    content = F.struct(F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size"))
+    contents = given.select("doc_id", content.alias("content")).select("doc_id", "content.*").distinct()
+    versions = F.count("*").over(Window.partitionBy("doc_id"))
+    named = staged(contents.withColumn("versions", versions).where("versions = 1"), work)
+    firsts = staged(named.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), work)
+
+    buckets = tasks_for(docs.sparkSession, firsts.agg(F.sum("size")).first()[0] or 0)
+    ids = firsts.select("doc_id").repartition(buckets, "doc_id").hint("shuffle_hash")
+    texts = staged_in_buckets(given.repartition(buckets, "doc_id").join(ids, "doc_id", "semi"), work, buckets, "doc_id")
+
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("end")
+    copied = texts.join(firsts.where("n > 1").hint("shuffle_hash"), "doc_id")
+    sources = copied.select("digest", F.col("doc_id").alias("source_id"), n_words).distinct()
+    copies = match(named, sources, ["digest"]).where("source_id < doc_id")
+    return texts, copies.select("doc_id", F.lit(0).cast("long").alias("start"), "end", "source_id")
 
 
 def _windows(texts: DataFrame, matching: Matching, hot: np.ndarray) -> DataFrame:
@@ -133,19 +161,19 @@ def _windows(texts: DataFrame, matching: Matching, hot: np.ndarray) -> DataFrame
     return map_texts(texts, windows, "minhash long, doc_id long, window long")
 
 
-def _hot_hashes(texts: DataFrame, matching: Matching) -> np.ndarray:
+def _hot_hashes(texts: DataFrame, matching: Matching, work: Folder) -> np.ndarray:
     """The min-hashes that would fill over a quarter of a partition; there are fewer than four for each partition.
 
     They are estimated from a sample, and decide only where windows are sorted, never what is found.
     """
     partitions, none = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), np.empty(0, np.int64)
     share = min(1.0, _SAMPLED_PER_PARTITION * partitions / max(texts.count(), 1))
-    sampled = staged(_windows(texts.sample(share, seed=0), matching, none).select("minhash"))
+    sampled = staged(_windows(texts.sample(share, seed=0), matching, none).select("minhash"), work)
     hot = sampled.groupBy("minhash").count().where(F.col("count") * 4 * partitions > sampled.count())
     return np.sort(np.array([row.minhash for row in hot.collect()], np.int64))
 
 
-def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
+def _shared_windows(texts: DataFrame, matching: Matching, work: Folder) -> DataFrame:
     """The windows whose ``minhash`` may occur in another document, and which of them ``leads`` for its holder.
 
     The windows of a hot hash are spread over all partitions by their documents.
@@ -164,13 +192,13 @@ def _shared_windows(texts: DataFrame, matching: Matching) -> DataFrame:
         place = {"function": window >> 24 & 0xFF, "centre": centre, "first": first, "end": first + (window & 0xFFF)}
         return {"minhash": minhashes[kept], "doc_id": ids[kept], **place, "leads": leads[kept]}
 
-    every = _windows(texts, matching, _hot_hashes(texts, matching))
+    every = _windows(texts, matching, _hot_hashes(texts, matching, work))
     ordered = every.repartition("minhash", F.expr("(minhash & 1) * doc_id")).sortWithinPartitions(*every.columns)
     ddl = "minhash long, doc_id long, function int, centre int, first int, end int, leads boolean"
     return map_batches(ordered, keep_shared, ddl)
 
 
-def _candidates(shared: DataFrame, matching: Matching) -> DataFrame:
+def _candidates(shared: DataFrame, matching: Matching, work: Folder) -> DataFrame:
     """Three kinds of stretches of each document, from the interval joins of its windows.
 
     Those with a ``source_id`` are to be compared with that document, ``shift`` tokens further on. Those
@@ -183,7 +211,7 @@ def _candidates(shared: DataFrame, matching: Matching) -> DataFrame:
         "minhash AS source_hash", "doc_id AS source_id", "centre AS source_centre", "turn"
     )
     is_earlier = (F.col("minhash") == F.col("source_hash")) & (F.col("source_id") < F.col("doc_id"))
-    met = shared.join(staged(sources), is_earlier, "left").selectExpr(
+    met = shared.join(staged(sources, work), is_earlier, "left").selectExpr(
         "doc_id",
         "function",
         "first",
@@ -245,7 +273,7 @@ def _by_both_tiles(pairs: DataFrame) -> DataFrame:
     return _by_tile(_by_tile(pairs, "tile", F.lit(0)), "source_tile", F.col("shift"))
 
 
-def _tiles(texts: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+def _tiles(texts: DataFrame, wanted: DataFrame, matching: Matching, work: Folder) -> DataFrame:
     """The ``content`` of each wanted ``doc_id`` and ``tile``: the tokens of all subsequences that start in it."""
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -256,7 +284,8 @@ def _tiles(texts: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame
         tokens = words.shingles(matching.shingle_words)[ranges(starts, sizes)].astype(_TOKEN)
         return {"doc_id": batch["doc_id"].take(owners), "tile": tiles, "content": packed(tokens, offsets_of(sizes))}
 
-    return map_texts(with_lists(texts, wanted.toDF("doc_id", "tiles")), cut, "doc_id long, tile long, content binary")
+    asked = with_lists(texts, wanted.toDF("doc_id", "tiles"), work)
+    return staged(map_texts(asked, cut, "doc_id long, tile long, content binary"), work)
 
 
 def _some_tokens(tokens: str, first: Column, count: Column) -> Column:
@@ -271,25 +300,17 @@ def _with_tokens(
     return stretches.join(tiles.toDF(*keys, "content"), keys).withColumn(name, tokens).drop("content")
 
 
-def _compared(pairs: DataFrame, tiles: DataFrame, matching: Matching) -> DataFrame:
-    """The spans in which stretches, cut by both tiles, are similar to their sources."""
-    pairs = _with_tokens(pairs, tiles, ["doc_id", "tile"], F.col("first"), matching, "tokens")
-    source_first = F.col("first") + F.col("shift")
-    pairs = _with_tokens(pairs, tiles, ["source_id", "source_tile"], source_first, matching, "source_tokens")
-    needed = pairs.select("doc_id", "first", "source_id", "tokens", "source_tokens")
-    verify = partial(_verified, matching=matching)
-    return map_texts(needed, verify, "doc_id long, start long, end long, source_id long", "tokens")
-
-
-def _compared_later(stretches: DataFrame, tiles: DataFrame, matching: Matching) -> DataFrame:
+def _compared(stretches: DataFrame, texts: DataFrame, matching: Matching, work: Folder) -> DataFrame:
+    """The joined spans in which stretches are similar to their sources. Only the tiles for these are cut."""
     pairs = _by_both_tiles(stretches)
-    wanted = pairs.select("doc_id", "tile").union(pairs.select("source_id", "source_tile"))
-    return _compared(pairs, _narrowed(tiles, wanted), matching)
-
-
-def _narrowed(tiles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Only the ``wanted`` tiles, so that a step which needs few of them does not shuffle them all."""
-    return tiles.join(lookup_table(wanted.select("doc_id", "tile").distinct()), ["doc_id", "tile"], "semi")
+    with passing_folder(texts.sparkSession) as own:
+        wanted = pairs.selectExpr("stack(2, doc_id, tile, source_id, source_tile)")
+        tiles, source_first = _tiles(texts, wanted, matching, own), F.col("first") + F.col("shift")
+        pairs = _with_tokens(pairs, tiles, ["doc_id", "tile"], F.col("first"), matching, "tokens")
+        pairs = _with_tokens(pairs, tiles, ["source_id", "source_tile"], source_first, matching, "source_tokens")
+        needed = pairs.select("doc_id", "first", "source_id", "tokens", "source_tokens")
+        ddl = "doc_id long, start long, end long, source_id long"
+        return staged(_joined(map_texts(needed, partial(_verified, matching=matching), ddl, "tokens")), work)
 
 
 def _verified(batch: pa.RecordBatch, matching: Matching) -> Columns:
@@ -320,13 +341,16 @@ def _joined(spans: DataFrame) -> DataFrame:
     )
 
 
-def _hidden_repeats(zones: DataFrame, passages: DataFrame, tiles: DataFrame, matching: Matching) -> DataFrame:
+def _hidden_repeats(
+    zones: DataFrame, passages: DataFrame, texts: DataFrame, matching: Matching, work: Folder
+) -> DataFrame:
     """The verbatim repeats under each min-hash that has a late zone which no passage explains."""
     found = passages.selectExpr("doc_id AS holder", "start AS lowest", f"end - {matching.min_words - 1} AS highest")
     is_explained = F.expr("doc_id = holder AND first >= lowest AND end <= highest")
     contested = zones.where("is_late").join(found, is_explained, "anti").select("minhash").distinct()
-    holders = staged(match(zones.where("NOT is_late"), contested, ["minhash"], "semi"))
-    holders = _with_tokens(holders, _narrowed(tiles, holders), ["doc_id", "tile"], F.col("first"), matching, "tokens")
+    holders = staged(match(zones.where("NOT is_late"), contested, ["minhash"], "semi"), work)
+    tiles = _tiles(texts, holders.select("doc_id", "tile"), matching, work)
+    holders = _with_tokens(holders, tiles, ["doc_id", "tile"], F.col("first"), matching, "tokens")
     steps = F.explode(F.sequence(F.lit(0), (F.col("end") - F.col("first") - 1).cast("int")))
     content = F.xxhash64(_some_tokens("tokens", F.col("step"), F.lit(matching.width))).alias("content")
     each = holders.withColumn("step", steps).select("doc_id", "minhash", "first", "step", content)
@@ -337,18 +361,22 @@ def _hidden_repeats(zones: DataFrame, passages: DataFrame, tiles: DataFrame, mat
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:
-    words, lists = Words.between_spaces(batch["text"]), batch["passages"]
-    owners, offsets = lists.value_parent_indices().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
-    first, end, sources = (column.to_numpy() for column in lists.flatten().flatten())
+    counts = batch["passages"].value_lengths().fill_null(0).to_numpy()
+    # The rows that lose something come first, and only their texts are split into words.
+    order, changed = np.argsort(counts == 0, kind="stable"), np.count_nonzero(counts)
+    batch, offsets = batch.take(order), offsets_of(counts[order])
+    words, owners = Words.between_spaces(batch["text"][:changed]), np.repeat(np.arange(len(order)), counts[order])
+    first, end, sources = (column.to_numpy() for column in batch["passages"].flatten().flatten())
     starts, ends = words.character_spans(words.offsets[owners] + first, words.offsets[owners] + end)
     texts = []
-    for text, lowest, highest in zip(batch["text"].to_pylist(), offsets, offsets[1:], strict=False):
+    for text, lowest, highest in zip(batch["text"][:changed].to_pylist(), offsets, offsets[1:], strict=False):
         kept = zip([0, *ends[lowest:highest]], [*starts[lowest:highest], None], strict=True)
         texts.append("".join(text[start:stop] for start, stop in kept))
     spans = pa.StructArray.from_arrays([starts, ends, sources], ["start", "end", "source_id"])
     return {
         "doc_id": batch["doc_id"],
-        "text": texts,
+        "text": pa.concat_arrays([pa.array(texts, batch["text"].type), batch["text"][changed:]]),
         "passages": pa.ListArray.from_arrays(offsets.astype(np.int32), spans),
         "removed_words": np.bincount(owners, end - first, batch.num_rows).astype(np.int64),
+        "is_source": batch["is_source"].fill_null(False),
     }

@@ -15,7 +15,6 @@ from wardhouse.llm.token_counts import TokenTotals
 from wardhouse.llm.token_shards import TokenShards
 from wardhouse.llm.tokenizing import Vocabulary
 from wardhouse.llm.urls import ALLOW, BLOCK, BlockList, Rule, judge_urls
-from wardhouse.operators.frames import lookup_table
 from wardhouse.session import scratch_folder
 
 END_ID = 2
@@ -89,12 +88,10 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     ``shares_passage`` also holds for the earlier document, which keeps its text.
     """
     docs = read(spark, data_dir, "documents")
-    found = passages.repeated_passages(docs)
-    sources = lookup_table(found.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source")).distinct())
-    return passages.remove_passages(docs, found).join(sources, "doc_id", "left").selectExpr(
+    return passages.remove_passages(docs, passages.repeated_passages(docs)).selectExpr(
         "doc_id",
         "removed_words > 0 AS has_repeats",
-        "removed_words > 0 OR is_source IS NOT NULL AS shares_passage",
+        "removed_words > 0 OR is_source AS shares_passage",
         "removed_words",
         "passages",
         "text",

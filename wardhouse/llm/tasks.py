@@ -187,12 +187,12 @@ def without(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _by_id(docs, chosen, "anti")
 
 
-def with_lists(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The texts that have ``items``, each with a sorted list of them. If they are few, no text is shuffled."""
-    (name,) = items.drop("doc_id").columns
-    items = staged(items.distinct())
-    lists = items.groupBy("doc_id").agg(F.sort_array(F.collect_list(name)).alias(name))
-    return texts.join(F.broadcast(lists) if is_small(items) else lists, "doc_id")
+def with_lists(texts: DataFrame, items: DataFrame, within: Folder) -> DataFrame:
+    """The texts that have ``items``, each with a sorted list of them. Texts in buckets by id are not shuffled."""
+    (name,), once = items.drop("doc_id").columns, items.distinct()
+    # Staged lists have no partitioning of their own that the texts might be made to follow.
+    lists = staged(once.groupBy("doc_id").agg(F.sort_array(F.collect_list(name)).alias(name)), within)
+    return texts.join(lists.hint("shuffle_hash"), "doc_id")
 
 
 def _by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
