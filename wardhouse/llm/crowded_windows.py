@@ -26,9 +26,11 @@ from wardhouse.session import passing_folder
 from wardhouse.sources.folder import Folder
 
 # Holders are met in waves that grow by this factor until none is left, so a window with many sources stops early.
-_FIRST_WAVE, _WAVE_GROWTH = 8, 16
+_WAVE_GROWTH = 32
 _STARTS_AT_ONCE = 2048
 _WINDOW = ("minhash", "centre", "first", "end")
+# The holders of a token whose sets may be equally small. By size, a probe suits all of a class or none.
+_CLASS = ["token", "least_size"]
 
 
 @dataclass(frozen=True)
@@ -54,13 +56,13 @@ class CrowdSearch:
             sought = match(windows.drop("first", "end"), seeking.select("minhash").distinct(), ["minhash"], "semi")
             sought = staged(sought, work)
             with passing_folder(texts.sparkSession) as own:
-                tokens = staged(_counted(staged(self._tokens_around(texts, sought, own), own)), work)
-            probes = staged(self._probes(seeking, tokens), work)
-            met, wave_end = 0, _FIRST_WAVE
+                tokens = staged(_counted(staged(self._tokens_around(texts, sought, own), own)), own)
+                probes, holders = _in_classes(staged(self._probes(seeking, tokens), own), tokens, work)
+            met, wave_end = 0, 1
             while not probes.isEmpty():
-                holders = tokens.where((F.col("turn") >= met) & (F.col("turn") < wave_end))
-                pairs = staged(self._pairs(probes, holders, sought), work)
-                probes = probes.where(F.col("count") > wave_end)
+                due = holders.where((F.col("turn") >= met) & (F.col("turn") < wave_end))
+                pairs = staged(self._pairs(probes, due, sought), work)
+                probes = probes.where(F.col("members") > wave_end)
                 if not pairs.isEmpty():
                     spans = verify(pairs)
                     probes = staged(self._unexplained(probes, spans), work)
@@ -103,7 +105,7 @@ class CrowdSearch:
         windows = seeking.groupBy("doc_id").agg(F.collect_list(F.struct(*_WINDOW)).alias("windows"))
         own_tokens = tokens.join(seeking.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "semi")
         documents = windows.join(own_tokens.groupBy("doc_id").agg(in_order), "doc_id")
-        ddl = "doc_id long, minhash long, centre int, first long, end long, token long, count long, size int"
+        ddl = "doc_id long, minhash long, centre int, first long, end long, token long, size int"
         return map_partitions(documents, probe, ddl)
 
     def _rarest(self, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -137,18 +139,14 @@ class CrowdSearch:
                 "doc_id": batch["doc_id"].take(rows[chosen]),
                 **{name: values[chosen] for name, values in zip(_WINDOW, window, strict=True)},
                 "token": tokens[rank],
-                "count": counts[rank],
                 "size": probes & 0xFFF,
             }
 
     def _pairs(self, probes: DataFrame, holders: DataFrame, sought: DataFrame) -> DataFrame:
         """The stretches to compare: each window with the earlier holders of its probes, aligned at the centre."""
-        sizes = F.explode(F.sequence("least_size", F.lit(self.width))).alias("size")
-        holders = match(holders, probes.select("token").distinct().hint("shuffle_hash"), ["token"], "semi")
-        holders = holders.select("token", F.col("doc_id").alias("source_id"), sizes).distinct()
         # Neighbouring windows overlap and mostly agree on probes and shifts, so they ask and are compared as one.
         probes = probes.withColumn("area", F.expr(f"centre div {self.width}"))
-        met = probes.select("doc_id", "area", "token", "size").distinct().join(holders, ["token", "size"])
+        met = probes.select("doc_id", "area", *_CLASS).distinct().join(holders, _CLASS)
         met = met.where("source_id < doc_id").select("doc_id", "area", "source_id").distinct()
         windows = met.join(probes.select("doc_id", "area", *_WINDOW).distinct(), ["doc_id", "area"])
         sources = sought.selectExpr("minhash", "doc_id AS source_id", "centre AS source_centre")
@@ -158,15 +156,33 @@ class CrowdSearch:
 
 
 def _counted(tokens: DataFrame) -> DataFrame:
-    """The tokens that occur twice or more, each with a random ``turn`` below their ``count``.
+    """The tokens that occur twice or more, with their ``count``.
 
     For the token's first holder, which has nobody to look for, the count is given as 0.
     """
     counts = tokens.groupBy("token").agg(F.count("*").alias("count"), F.min("doc_id").alias("earliest"))
-    share = F.shiftrightunsigned(F.xxhash64("doc_id"), 32) / 2**32
     count = F.when(F.col("earliest") < F.col("doc_id"), F.col("count")).otherwise(0)
     counted = match(tokens, counts.where("count > 1").hint("shuffle_hash"), ["token"])
-    return counted.select(*tokens.columns, F.floor(share * F.col("count")).alias("turn"), count.alias("count"))
+    return counted.select(*tokens.columns, count.alias("count"))
+
+
+def _in_classes(probes: DataFrame, tokens: DataFrame, work: Folder) -> tuple[DataFrame, DataFrame]:
+    """Each probe with each class that suits it and its number of ``members``, and each member with its ``turn``.
+
+    A document is one holder however often it has a token. The earliest of a class has turn 0, since it precedes all
+    who ask and explains most of them. The others take random turns below the number of members.
+    """
+    asked = probes.select("token").distinct().hint("shuffle_hash")
+    holders = match(tokens, asked, ["token"], "semi").groupBy("token", F.col("doc_id").alias("source_id"))
+    holders = staged(holders.agg(F.min("least_size").alias("least_size")), work)
+    classes = holders.groupBy(*_CLASS).agg(F.count("*").alias("members"), F.min("source_id").alias("earliest"))
+    suited = match(probes, classes, ["token"]).where("least_size <= size AND earliest < doc_id")
+    later_turn = 1 + F.floor(F.shiftrightunsigned(F.xxhash64("source_id"), 32) / 2**32 * (F.col("members") - 1))
+    turn = F.when(F.col("source_id") == F.col("earliest"), 0).otherwise(later_turn).alias("turn")
+    return (
+        staged(suited.select("doc_id", *_WINDOW, *_CLASS, "members"), work),
+        staged(match(holders, classes, _CLASS).select(*_CLASS, "source_id", turn), work),
+    )
 
 
 def _least_sizes(tokens: np.ndarray, positions: np.ndarray, width: int) -> np.ndarray:

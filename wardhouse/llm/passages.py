@@ -136,7 +136,7 @@ def _originals(docs: DataFrame, work: Folder) -> tuple[DataFrame, DataFrame]:
 
     n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("end")
     copied = texts.join(firsts.where("n > 1").hint("shuffle_hash"), "doc_id")
-    sources = copied.select("digest", F.col("doc_id").alias("source_id"), n_words).distinct()
+    sources = staged(copied.select("digest", F.col("doc_id").alias("source_id"), n_words).distinct(), work)
     copies = match(named, sources, ["digest"]).where("source_id < doc_id")
     return texts, copies.select("doc_id", F.lit(0).cast("long").alias("start"), "end", "source_id")
 
