@@ -18,7 +18,7 @@ def by_every_window(rows: list[tuple], items: list[tuple]) -> dict[tuple, float]
     """Each document's similarity to each item that it holds, from the item laid over it at every offset."""
 
     def words_in(text) -> list[str]:
-        return regex.findall(rf"{UNSPACED}|(?:(?!{UNSPACED})[\p{{L}}\p{{N}}])+", spelled(text).lower())
+        return regex.findall(rf"{UNSPACED}|(?:(?!{UNSPACED})[\p{{L}}\p{{N}}])+", (spelled(text) or "").lower())
 
     def weight(words) -> int:
         return sum(min(len(word.encode()), 12) for word in words)

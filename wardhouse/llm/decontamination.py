@@ -11,9 +11,9 @@ of the item's. A changed word thus costs itself rather than all its shingles. An
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,23 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.arrays import GOLDEN, distinct, is_among, offsets_of, ranges, run_heads
+from wardhouse.llm.arrays import GOLDEN, distinct, is_among, ranges, run_heads
 from wardhouse.llm.items import item_blocks, lent
-from wardhouse.llm.jaccard import Threshold
+from wardhouse.llm.leak_screen import LeakScreen
 from wardhouse.llm.simhash import HammingIndex, fingerprints
 from wardhouse.llm.tasks import Columns, map_texts, staged, valid_text, where_text
-from wardhouse.llm.words import Words
+from wardhouse.llm.weighted_words import WeightedWords, added_weights
 from wardhouse.operators.frames import keys_of, literal_rows, match, stack
 
 _LEAKS = "doc_id long, item_id long, start long, end long, similarity double"
-_HEAVIEST_WORD = 12
 _SIEVE_BITS = 22
 _WORDS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class Search:
-    """How closely a window must match an item, its fingerprint, and how much benchmark text one pass broadcasts."""
+    """How closely a window must match an item, its fingerprint, and the largest block and screen to broadcast."""
 
     shingle_words: int = 5
     similarity: float = 0.8
@@ -45,15 +44,7 @@ class Search:
     radius: int = 31
     blocks: int = 8
     pass_bytes: int = 1 << 23
-
-
-class _Weighted:
-    """Words with their ``weights``, the weight ``before`` each, and the ``shingles`` of any size from each."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        self.words = Words.without_punctuation(texts)
-        self.weights = np.minimum(self.words.ends - self.words.starts, _HEAVIEST_WORD)
-        self.before, self.shingles = offsets_of(self.weights), cache(self.words.shingles)
+    screen_bytes: int = 1 << 25
 
 
 class _Stretches(NamedTuple):
@@ -74,25 +65,19 @@ class _Stretches(NamedTuple):
         return rows, places, self.shingles[places] + rows.view(np.uint64) * GOLDEN
 
 
-def _added_weights(before: np.ndarray, places: np.ndarray, size: int, heads: np.ndarray) -> np.ndarray:
-    """The weight that each of some ascending shingles covers beyond the one before it, starting anew at ``heads``."""
-    return before[places + size] - before[np.where(heads, places, np.maximum(places, np.roll(places, 1) + size))]
-
-
 class _Items:
     """The items that have one ``length``, in a Hamming index."""
 
-    def __init__(self, items: _Weighted, length: int, search: Search) -> None:
+    def __init__(self, items: WeightedWords, length: int, search: Search) -> None:
         self._length, self._bits, self.size = length, search.bits, min(length, search.shingle_words)
         self._numbers = np.flatnonzero(items.words.counts == length)
-        starts, threshold = items.words.offsets[self._numbers], Threshold.of(search.similarity)
+        starts = items.words.offsets[self._numbers]
         self.stretches = _Stretches(items.shingles(self.size), items.before, starts, starts + length)
-        self._totals = items.before[starts + length] - items.before[starts]
-        self._needed = -(-self._totals * threshold.part // threshold.whole)
+        self._totals, self._needed = items.totals[self._numbers], items.needed(search.similarity)[self._numbers]
         own = fingerprints(items.words.hashes, items.weights, starts, starts + length, search.bits)
         self._index = HammingIndex(own, search.radius, search.blocks)
 
-    def found_in(self, texts: _Weighted, hits: np.ndarray) -> np.ndarray:
+    def found_in(self, texts: WeightedWords, hits: np.ndarray) -> np.ndarray:
         """The text, item, matched weight, start and end of each text's best window for each item that it holds."""
         starts, ends, owners, bounds = self._hopeful(texts, hits)
         if not len(starts):
@@ -114,7 +99,7 @@ class _Items:
         best = best[matched[0, best] >= self._needed[items[best]]]
         return np.vstack([owners[windows[best]], self._numbers[items[best]], matched[:, best]])
 
-    def _hopeful(self, texts: _Weighted, hits: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _hopeful(self, texts: WeightedWords, hits: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, end and text of each window worth a fingerprint, and a bound on its matched weight.
 
         ``hits`` are the places of shingles that some of these items has. A window in which they cover too little for
@@ -122,8 +107,7 @@ class _Items:
         """
         owners, size = texts.words.text_of(hits), self.size
         origins, limits = texts.words.offsets[owners], texts.words.offsets[owners + 1]
-        reached = np.cumsum(_added_weights(texts.before, hits, size, run_heads(owners)))
-        outside = reached - (texts.before[hits + size] - texts.before[hits])
+        reached, outside = texts.coverage(hits, size, owners)
         # For the windows in which a hit is the first, the hit that they must reach to cover enough.
         lasts = np.searchsorted(reached, np.maximum(outside + self._needed.min(), reached))
         reach = np.append(hits + size, limits[-1] + 1)[lasts]
@@ -141,7 +125,7 @@ class _Items:
             rows, places, tags = side.tagged(self.size)
             is_shared = is_among(tags, np.sort(other.tagged(self.size)[2]))
             rows, places = rows[is_shared], places[is_shared]
-            added = _added_weights(side.before, places, self.size, run_heads(rows))
+            added = added_weights(side.before, places, self.size, run_heads(rows))
             return rows, places, np.bincount(rows, added, len(side.starts))
 
         (rows, places, weights), starts, ends = shared(windows, items), windows.ends.copy(), windows.starts.copy()
@@ -154,9 +138,9 @@ class ItemIndex:
     """Some benchmark items by their length, and for each of their shingles the lengths that have it."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, search: Search) -> None:
-        items = _Weighted(texts)
+        items = WeightedWords(texts)
         lengths = distinct(items.words.counts[items.words.counts > 0])
-        self._ids, self._totals = item_ids, np.diff(items.before[items.words.offsets])
+        self._ids, self._totals = item_ids, items.totals
         self._by_length = {length: _Items(items, length, search) for length in lengths.tolist()}
         self._sizes = distinct(np.minimum(lengths, search.shingle_words)).tolist()
         places = ((group.stretches, group.stretches.tagged(group.size)[1]) for group in self._by_length.values())
@@ -169,7 +153,7 @@ class ItemIndex:
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         """For each row and each item that its text holds, the matched part of the most similar window."""
-        texts = _Weighted(batch["text"])
+        texts = WeightedWords(batch["text"])
         owners, items, weights, *span = self._found(texts)
         starts, ends = texts.words.character_spans(*span)
         ids = {"doc_id": batch["doc_id"].take(owners), "item_id": self._ids.take(items)}
@@ -177,13 +161,13 @@ class ItemIndex:
 
     def is_clean(self, texts: pa.Array) -> np.ndarray:
         """Whether each text holds none of the items."""
-        return np.isin(np.arange(len(texts)), self._found(_Weighted(texts))[0], invert=True)
+        return np.isin(np.arange(len(texts)), self._found(WeightedWords(texts))[0], invert=True)
 
-    def _found(self, texts: _Weighted) -> np.ndarray:
+    def _found(self, texts: WeightedWords) -> np.ndarray:
         found = (items.found_in(texts, hits) for size in self._sizes for items, hits in self._hits(texts, size))
         return np.hstack([np.empty((5, 0), np.int64), *found])
 
-    def _hits(self, texts: _Weighted, size: int) -> Iterator[tuple[_Items, np.ndarray]]:
+    def _hits(self, texts: WeightedWords, size: int) -> Iterator[tuple[_Items, np.ndarray]]:
         """The items of each length with the places at which the texts have one of their shingles of ``size`` words."""
         words, shingles = texts.words, texts.shingles(size)
         places = np.flatnonzero(self._sieve[(shingles >> (64 - _SIEVE_BITS)).view(np.int64)])
@@ -196,9 +180,14 @@ class ItemIndex:
             yield self._by_length[length], places[np.isin(which, holders[lengths == length], kind="table")]
 
 
-def _indexes(benchmark: DataFrame, search: Search) -> Iterator[ItemIndex]:
+def _prepared(benchmark: DataFrame, search: Search) -> tuple[Iterator[ItemIndex], LeakScreen | None]:
+    """The index of each block of items, made as it is needed, and if there are several a screen of them all."""
     blocks = item_blocks(benchmark.select("item_id", valid_text()), search.pass_bytes)
-    return (ItemIndex(item_ids, texts, search) for item_ids, texts in blocks)
+    first = list(islice(blocks, 2))
+    indexes = (ItemIndex(item_ids, texts, search) for item_ids, texts in chain(first, blocks))
+    if len(first) < 2:
+        return indexes, None
+    return indexes, LeakScreen.of(benchmark, search.shingle_words, search.similarity, search.screen_bytes)
 
 
 def _one_pass(docs: DataFrame, index: ItemIndex) -> DataFrame:
@@ -207,17 +196,27 @@ def _one_pass(docs: DataFrame, index: ItemIndex) -> DataFrame:
         return staged(map_texts(texts, lambda batch: shared.value.leaks(batch), _LEAKS))
 
 
+def _all_passes(docs: DataFrame, indexes: Iterable[ItemIndex]) -> DataFrame:
+    return stack([literal_rows(docs.sparkSession, [], _LEAKS).limit(0), *(_one_pass(docs, index) for index in indexes)])
+
+
+def _suspects(docs: DataFrame, screen: LeakScreen) -> DataFrame:
+    with lent(docs.sparkSession, screen) as shared:
+        return staged(where_text(docs, lambda texts: shared.value.is_suspect(texts)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """A row for each ``doc_id`` and ``item_id`` that it holds, with ``start``, ``end`` and ``similarity``.
 
     The span counts code points. Case, punctuation and spacing make no difference. Items are taken ``pass_bytes``
-    at a time, each block in one pass over the documents, which are never shuffled.
+    at a time. The documents are read once and never shuffled: where there are several blocks, these meet only the
+    documents that a screen of all items cannot clear.
 
     A null or empty text holds nothing, and an item without a word matches nothing. A repeated item counts once,
     and a repeated document each time. An empty table on either side gives no rows, and other columns are not read.
     """
-    passes = (_one_pass(docs, index) for index in _indexes(benchmark, search))
-    return stack([literal_rows(docs.sparkSession, [], _LEAKS).limit(0), *passes])
+    indexes, screen = _prepared(benchmark, search)
+    return _all_passes(_suspects(docs.select("doc_id", "text"), screen) if screen else docs, indexes)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -240,13 +239,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search
 def without_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Each row of ``docs``, unchanged and with all its columns, in whose own text ``find_leaks`` finds nothing.
 
-    The first block of items filters the rows where they lie. Further blocks name the texts that go by a hash.
+    A single block of items filters the rows where they lie. With several, a screen of them all does so, and only
+    its suspects meet the blocks, which name the texts that go by a hash.
     """
-    indexes = _indexes(benchmark, search)
-    if (first := next(indexes, None)) is None:
-        return docs
-    shared, by_hash = docs.sparkSession.sparkContext.broadcast(first), docs.withColumn("doc_id", F.xxhash64("text"))
-    if further := [_one_pass(by_hash, index) for index in indexes]:
-        dirty = keys_of(stack(further), F.col("doc_id").alias("text_hash"))
-        docs = docs.join(dirty, F.xxhash64(docs["text"]) == dirty["text_hash"], "anti")
-    return where_text(docs, lambda texts: shared.value.is_clean(texts))
+    indexes, screen = _prepared(benchmark, search)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    if screen is None:
+        if (index := next(indexes, None)) is None:
+            return docs
+        shared = broadcast(index)
+        return where_text(docs, lambda texts: shared.value.is_clean(texts))
+
+    suspects, shared = _suspects(docs, screen), broadcast(screen)
+    leaks = _all_passes(suspects.withColumn("doc_id", F.xxhash64("text")), indexes)
+    dirty = keys_of(leaks, F.col("doc_id").alias("text_hash"))
+    acquitted = suspects.join(dirty, F.xxhash64(suspects["text"]) == dirty["text_hash"], "anti")
+    return where_text(docs, lambda texts: ~shared.value.is_suspect(texts)).union(acquitted)
