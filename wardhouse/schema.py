@@ -19,6 +19,9 @@ OUTCOME_STATUSES = ("Recovered", "Improved", "Readmitted", "Deceased")
 # What a batch reads or rewrites of a stored table for one id: the range of ids around it.
 IDS_PER_RANGE = 1 << 20
 
+# The day_folder of the facts of a month that is not divided into days.
+WHOLE_MONTH = 0
+
 
 @dataclass(frozen=True)
 class Field:
@@ -381,8 +384,12 @@ FACT_TREATMENT = Table(
         Field("priced_cases", "bigint", default="0"),
         Field("total_cost", "decimal(38,4)", nullable=True),
         Field("month_id", "int", default="date_id div 100"),
+        Field("day_folder", "int", default=str(WHOLE_MONTH)),
+    ),
+    partitions=(
+        Partition("month_id", "date_id", "int(date_id div 100)"),
+        Partition("day_folder", "day_folder", "day_folder"),
     ),
-    partitions=(Partition("month_id", "date_id", "int(date_id div 100)"),),
 )
 
 # What the jobs keep beside the two databases.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key, month_label
@@ -26,6 +26,7 @@ from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.store import Snapshot, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.cases import CASE_TOTALS, with_means
+from wardhouse.warehouse.day_folders import divide_for
 from wardhouse.warehouse.dimensions import Dimensions, stored_calendar
 from wardhouse.warehouse.facts import GRAIN, Star, build_facts
 
@@ -51,14 +52,15 @@ def correct_facts(transaction: Transaction, updates: DataFrame) -> None:
         .distinct()
     )
     visits = checkpoint(match(all_visits, lookup_table(doctor_days), ["visit_date", "doctor_id"], "semi"))
-    differs = ~F.struct(*CASE_TOTALS).eqNullSafe(F.col("stored"))
-    _store_totals(transaction, _beside_stored(transaction, visits, "full").where(differs))
+    differs, day_folder = ~F.struct(*CASE_TOTALS).eqNullSafe(F.col("stored")), divide_for(transaction, visits)
+    _store_totals(transaction, _beside_stored(transaction, visits, day_folder, "full").where(differs), day_folder)
 
 
 def add_visits(transaction: Transaction, visits: DataFrame) -> None:
     """Store new visits and count them into the facts. A late visit joins the fact that its group already has."""
     totals = {name: F.expr(f"coalesce({name} + stored.{name}, {name}, stored.{name})") for name in CASE_TOTALS}
-    _store_totals(transaction, _beside_stored(transaction, visits, "left").withColumns(totals))
+    day_folder = divide_for(transaction, visits)
+    _store_totals(transaction, _beside_stored(transaction, visits, day_folder, "left").withColumns(totals), day_folder)
     transaction.append(VISIT, visits)
 
 
@@ -71,7 +73,7 @@ def _around(snapshot: Snapshot, visits: DataFrame) -> Hospital:
     return Hospital(snapshot.read).replacing(visit=visits, **found)
 
 
-def _beside_stored(transaction: Transaction, visits: DataFrame, how: str) -> DataFrame:
+def _beside_stored(transaction: Transaction, visits: DataFrame, day_folder: Column, how: str) -> DataFrame:
     """The facts of just ``visits``, joined to the id and ``stored`` totals of their days' and doctors' facts."""
     hospital = _around(transaction, visits)
     dimensions = Dimensions(hospital.dim_date, hospital.dim_disease, hospital.dim_doctor, hospital.dim_ward)
@@ -81,19 +83,19 @@ def _beside_stored(transaction: Transaction, visits: DataFrame, how: str) -> Dat
 
     def stored() -> DataFrame:
         days = visits.select(date_key("visit_date").alias("date_id"), "doctor_id").distinct()
-        keys = days.join(dimensions.doctor, "doctor_id").select("date_id", "doctor_sk")
+        keys = days.join(dimensions.doctor, "doctor_id").select("date_id", "doctor_sk", day_folder.alias("day_folder"))
         facts = transaction.read(FACT_TREATMENT, only=keys)
         return facts.select(*GRAIN, "fact_id", F.struct(*CASE_TOTALS).alias("stored"))
 
     return match(*run_together(transaction.spark, [computed, stored]), GRAIN, how)
 
 
-def _store_totals(transaction: Transaction, groups: DataFrame) -> None:
+def _store_totals(transaction: Transaction, groups: DataFrame, day_folder: Column) -> None:
     """Insert the groups that have no ``fact_id``, delete those left without cases and update the rest."""
     needed = groups.select("fact_id", *GRAIN, *CASE_TOTALS)
     facts = with_means(number_rows(needed, [], "spare_id", transaction.next_id(FACT_TREATMENT)))
-    identified = facts.withColumn("fact_id", F.coalesce("fact_id", "spare_id"))
-    transaction.upsert(FACT_TREATMENT, identified, F.col("total_cases").isNull(), key=("date_id", "fact_id"))
+    placed = facts.withColumns({"fact_id": F.coalesce("fact_id", "spare_id"), "day_folder": day_folder})
+    transaction.upsert(FACT_TREATMENT, placed, F.col("total_cases").isNull(), key=("date_id", "day_folder", "fact_id"))
 
 
 def restatements(hospital: Hospital, changes: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
