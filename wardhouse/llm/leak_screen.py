@@ -37,11 +37,14 @@ class _Band(NamedTuple):
     first: int
     n_cells: int
 
-    def marks(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each shingle's 64-bit cell, and its bits there."""
-        chosen = mixed(shingles)
-        bits = reduce(or_, (np.uint64(1) << (chosen >> 6 * turn & 63) for turn in range(_BITS_SET)))
-        return self.first + (shingles % self.n_cells).view(np.int64), bits
+    def cell_of(self, shingles: np.ndarray) -> np.ndarray:
+        return self.first + ((shingles >> 32) * self.n_cells >> 32).view(np.int64)
+
+
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """The bits that each shingle sets in its 64-bit cell, in whichever band."""
+    chosen = mixed(shingles)
+    return reduce(or_, (np.uint64(1) << (chosen >> 6 * turn & 63) for turn in range(_BITS_SET)))
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,8 @@ class LeakScreen:
             for band in bands:
                 members = np.flatnonzero((band.shortest <= items.words.counts) & (items.words.counts <= band.longest))
                 places = ranges(items.words.offsets[members], items.words.counts[members] - band.size + 1)
-                marks.append(band.marks(items.shingles(band.size)[places]))
+                shingles = items.shingles(band.size)[places]
+                marks.append((band.cell_of(shingles), _bits(shingles)))
             numbers, bits = map(np.concatenate, zip(*marks, strict=True))
             return {"cell": numbers, "bits": bits.view(np.int64)}
 
@@ -75,8 +79,9 @@ class LeakScreen:
         weighted, suspect = WeightedWords(texts), np.zeros(len(texts), bool)
         words = weighted.words
         room = np.repeat(words.offsets[1:], words.counts) - np.arange(len(words.starts))
+        bits_by_size = {size: _bits(weighted.shingles(size)) for size in {band.size for band in self.bands}}
         for band in self.bands:
-            numbers, bits = band.marks(weighted.shingles(band.size))
+            numbers, bits = band.cell_of(weighted.shingles(band.size)), bits_by_size[band.size]
             hits = np.flatnonzero((self.cells[numbers] & bits == bits) & (room >= band.size))
             owners = words.text_of(hits)
             reached, outside = weighted.coverage(hits, band.size, owners)
