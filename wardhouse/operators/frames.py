@@ -65,6 +65,17 @@ def rows_where(cases: Iterable[tuple[Column, Column]]) -> Column:
     return F.inline(F.concat(*(F.when(holds, F.array(row)).otherwise(F.array()) for holds, row in cases)))
 
 
+def dealt_in_order(rows: DataFrame, step: Column, steps: int, *salt: str) -> DataFrame:
+    """Partition rows in the order of a ``step`` that counts from 0, giving each of the ``steps`` the same room.
+
+    A sort samples its input and so computes it twice; this does not. The rows of one step are spread by their
+    ``salt``. Null and negative steps go to the first partition, and those beyond the last step to the last.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.floor((step.cast("long") * partitions + F.pmod(F.xxhash64(*salt), F.lit(partitions))) / steps)
+    return rows.repartitionById(partitions, F.least(F.greatest(place, F.lit(0)), F.lit(partitions - 1)).cast("int"))
+
+
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with their ``position`` from 1. Each task passes on only its own best."""
     head = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
