@@ -76,7 +76,8 @@ def test_the_cube_reads_only_its_period_and_one_shuffle_serves_facts_and_cells(s
     for pushed in ("GreaterThanOrEqual(visit_date,2023-03-01)", "(visit_date,2023-03-31)", "(admit_date,2023-03-31)"):
         assert pushed in plan
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*disease_sk", plan)) == 1
-    assert "disease_name" not in plan.split("Exchange rangepartitioning")[1].split("BroadcastExchange")[0]
+    assert "rangepartitioning" not in plan
+    assert "disease_name" not in plan.split("Exchange shufflepartitionidpassthrough")[1].split("BroadcastExchange")[0]
 
 
 def test_a_load_scans_the_diagnoses_once_for_its_facts_and_its_counts(spark, plan_of, store, small_dir, monkeypatch):

@@ -68,6 +68,7 @@ class Cube:
 
     cells: DataFrame
     dimensions: Dimensions
+    period: Period = Period()
 
     @classmethod
     def of(cls, star: Star, period: Period = CALENDAR) -> Cube:
@@ -79,7 +80,7 @@ class Cube:
             .agg(*sums(*CASE_COUNTS, "total_bed_days"), mean_cost.alias("avg_cost"))
             .withColumn("spend", or_zero("avg_cost") * F.col("total_cases"))
         )
-        return cls(cells, star.dimensions)
+        return cls(cells, star.dimensions, period)
 
     @classmethod
     def without_costs(cls, star: Star) -> Cube:
@@ -89,7 +90,7 @@ class Cube:
     def rows(self) -> DataFrame:
         """The labelled cells in month order."""
         labels = ("disease_code", "disease_name", "doctor_id", "specialization", "ward_id", "ward_name", "capacity")
-        labelled = self.dimensions.label_in_order(self.cells.drop("spend"), CELL, *labels)
+        labelled = self.dimensions.label_by_month(self.cells.drop("spend"), self.period, CELL, *labels)
         return labelled.select(month_label().alias("month_label"), *labels, *CASE_COUNTS, "avg_cost", "total_bed_days")
 
     def sliced(self, chosen: Slice) -> Cube:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key, every_day
 from wardhouse.functions.numbers import band
-from wardhouse.operators.frames import is_small, literal_rows, stack
+from wardhouse.operators.frames import dealt_in_order, is_small, literal_rows, stack
 from wardhouse.operators.ordered import number_rows
 from wardhouse.schema import (
     DIM_DATE,
@@ -94,12 +94,24 @@ class Dimensions:
             ward=self.ward.join(hospital.ward, "ward_id", "semi"),
         )
 
-    def label_in_order(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
-        """Like ``label``, sorted. Where the members are few enough to broadcast, only the bare keys are shuffled."""
-        if not is_small(stack(members.select() for members in vars(self).values())):
-            return self.label(rows, *columns).orderBy(*order)
+    def label_by_month(self, rows: DataFrame, period: Period, keys: Sequence[str], *columns: str) -> DataFrame:
+        """Like ``label``, in the order of ``month_id``, with each month of ``period`` spread over tasks by ``keys``.
+
+        Where the members are few enough to broadcast, only the bare keys are shuffled.
+        """
+        month = F.year("full_date") * 12 + F.month("full_date")
+        months = self.date.where(period.covers("full_date")).agg(F.min(month), F.max(month)).fillna(0)
+        members = stack(members.select() for members in vars(self).values())
+        (first, last), are_few = run_together(rows.sparkSession, [months.first, partial(is_small, members)])
+
+        def dealt(frame: DataFrame) -> DataFrame:
+            step = F.expr("month_id div 100 * 12 + month_id % 100") - first
+            return dealt_in_order(frame, step, last - first + 1, *keys)
+
+        if not are_few:
+            return dealt(self.label(rows, *columns)).sortWithinPartitions("month_id")
         broadcast = Dimensions(*map(F.broadcast, vars(self).values()))
-        return broadcast.label(rows.repartitionByRange(*order), *columns).sortWithinPartitions(*order)
+        return broadcast.label(dealt(rows), *columns).sortWithinPartitions("month_id")
 
     def label(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add dimension ``columns`` to keyed rows, joining only the dimensions that hold them."""
