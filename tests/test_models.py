@@ -136,6 +136,16 @@ def test_even_the_rarest_of_thousands_of_values_is_learned(spark, kind, high):
     assert errors.first()[0] < 0.15 * high
 
 
+def test_values_beyond_the_bound_share_effects_in_a_model_of_bounded_size(spark):
+    values = spark.range(400).selectExpr("id AS value", "double(id % 2 * 10) AS label")
+    training = values.withColumn("copy", F.explode(F.expr("sequence(1, if(value < 200, 900, 300))")))
+    scored = factors.predict(training, values, ["value"], factors.amount, most_values=200).collect()
+    errors = np.array([abs(row.prediction - row.label) for row in sorted(scored, key=lambda row: row.value)])
+    assert {row.features.size for row in scored} == {400}
+    # Calling a value average would be off by 5.
+    assert errors[:200].max() < 0.5 and errors[200:].mean() < 2.5
+
+
 def test_segments_that_stay_empty_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(segments, "_MOST_STARTS", 2)
     identical = spark.range(3).select(F.lit(1).alias("count"), array_to_vector(F.array(F.lit(0.0))).alias("features"))

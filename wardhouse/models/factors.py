@@ -6,19 +6,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.numbers import sums
 from wardhouse.schema import SEVERITIES, SEVERITY_TIERS
 from wardhouse.session import checkpoint, scratch_folder
 from wardhouse.sources.tables import Hospital
 
 CONDITION_FACTORS = ("disease_code", "severity_tier", "severity", "worst_tier", "worst_severity")
 
-_EVERY_VALUE = 2**31 - 1
+MOST_VALUES = 50_000
+
 _SOLVER = {"weightCol": "examples", "maxIter": 300, "tol": 1e-6}
 
 
@@ -45,6 +47,19 @@ def _levels(factors: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(factor), F.col(factor).cast("string")) for factor in factors))
 
 
+def _encoder(cells: DataFrame, most_values: int) -> Callable[[DataFrame], DataFrame]:
+    """What turns ``levels`` into at most twice ``most_values`` ``features``, however many values there are."""
+    counts = cells.select(F.explode("levels").alias("level"), "examples").groupBy("level").agg(*sums("examples"))
+    commonest = [row.level for row in counts.orderBy(F.desc("examples"), "level").take(most_values + 1)]
+    levels, values = F.col("levels"), commonest[:most_values]
+    if len(commonest) > most_values:
+        pools = F.transform(levels, lambda level: F.format_string("#%d", F.pmod(F.xxhash64(level), F.lit(most_values))))
+        levels, values = F.concat(levels, pools), [*values, *(f"#{pool}" for pool in range(most_values))]
+    # The solver's steps magnify rounding, so values, like examples, are given to it in a fixed order.
+    counter = CountVectorizerModel.from_vocabulary(sorted(values), inputCol="levels", outputCol="features")
+    return lambda rows: counter.transform(rows.withColumn("levels", levels))
+
+
 def chance(examples: int) -> Estimator:
     """Logistic regression. The ridge penalty tames values with fewer than some hundred examples."""
     return LogisticRegression(regParam=10 / examples, standardization=False, **_SOLVER)
@@ -56,14 +71,21 @@ def amount(examples: int) -> Estimator:
 
 
 def predict(
-    training: DataFrame, rows: DataFrame, factors: Sequence[str], kind: Callable[[int], Estimator]
+    training: DataFrame,
+    rows: DataFrame,
+    factors: Sequence[str],
+    kind: Callable[[int], Estimator],
+    most_values: int = MOST_VALUES,
 ) -> DataFrame:
     """Add to ``rows`` the ``prediction`` of a model of the ``label`` in ``training``.
 
     ``kind`` is ``chance`` for a label that is 0 or 1 and ``amount`` for any other number. Equal
     examples are merged first, so the fit runs over combinations of factors, whose number stops
-    growing with the data. Every value in ``training`` gets an effect, however many there are, and
-    one that it lacks counts as average. With nothing to learn from, the prediction is a constant.
+    growing with the data. With nothing to learn from, the prediction is a constant.
+
+    The ``most_values`` commonest values get an effect of their own, and one that ``training`` lacks counts
+    as average. If there are more, as free text in a coded column brings about, each value also takes the
+    effect of one of as many pools, by its hash. So all examples are learned from, in a model of bounded size.
     """
     cells = checkpoint(
         training.groupBy(*factors, "label")
@@ -76,11 +98,9 @@ def predict(
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest or 0.0))
 
-    # The solver's steps magnify rounding, so values and examples are given to it in a fixed order.
-    values = sorted(CountVectorizer(inputCol="levels", vocabSize=_EVERY_VALUE).fit(cells).vocabulary)
-    encoder = CountVectorizerModel.from_vocabulary(values, inputCol="levels", outputCol="features")
-    model = kind(examples).fit(encoder.transform(cells))
-    encoded = encoder.transform(rows.withColumn("levels", _levels(factors)))
+    encode = _encoder(cells, most_values)
+    model = kind(examples).fit(encode(cells))
+    encoded = encode(rows.withColumn("levels", _levels(factors)))
     if not isinstance(model, LogisticRegressionModel):
         return model.transform(encoded)
     # Saving drops the training summary, which holds the session and so cannot always be sent to executors.
