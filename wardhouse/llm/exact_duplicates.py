@@ -21,6 +21,7 @@ from wardhouse.llm.arrays import distinct
 from wardhouse.llm.cuckoo import CuckooFilter, FilterFull
 from wardhouse.llm.tasks import Columns, map_partitions, sparing, staged
 from wardhouse.operators.frames import keys_of, literal_rows, match, stack
+from wardhouse.operators.skew import Lanes
 from wardhouse.session import scratch_folder
 from wardhouse.sources.editions import current_edition, new_edition
 from wardhouse.sources.folder import Folder
@@ -95,7 +96,7 @@ class DigestIndex:
         """Each live row's ``doc_id``, ``keep_id``, ``group_size``, whether it is ``kept``, ``digest`` and ``text``.
 
         Of equal texts the largest id stays. Repeated rows each count in the size and are all kept or all
-        not. A null id stays only among null ids.
+        not. A null id stays only among null ids. A mass of copies is compared in many tasks.
         """
         repeats = keys_of(self.repeats, "key")
         alone = self.content.join(repeats, "key", "anti").withColumns(
@@ -104,7 +105,7 @@ class DigestIndex:
         suspects = staged(self.content.join(repeats, "key", "semi"))
         equal = suspects.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-        judged = stack([alone, match(suspects, equal, ["key", "text"])])
+        judged = stack([alone, Lanes.of(suspects, ["key"], "doc_id").match(suspects, equal, "text")])
         return judged.select("doc_id", "keep_id", "group_size", kept, "digest", "text")
 
     def _digested(self, docs: DataFrame) -> DataFrame:
