@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +111,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts and a digest of those of known shape, and the spans of all."""
+    """Every document's secrets: counts and a digest of those of known shape, and the spans of all.
+
+    The span of a known shape is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -117,8 +122,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def spelled(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    kinds = [shape.kind for shape in secret_scan.SHAPES]
-    return secret_scan.find_secrets(read(spark, data_dir, "documents")).select(
+    shapes = [replace(shape, whole_match=True) for shape in secret_scan.SHAPES]
+    kinds = [shape.kind for shape in shapes]
+    return secret_scan.find_secrets(read(spark, data_dir, "documents"), shapes).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(spelled(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -18,15 +18,19 @@ from wardhouse.session import written
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose ``group``, which must end the match, is a secret if it has ``min_length`` characters."""
+    """A pattern whose ``group``, which must end the match, is a secret if it has ``min_length`` characters.
+
+    The span is that of the group, or with ``whole_match`` also takes in what announces it, such as ``token = "``.
+    """
 
     kind: str
     pattern: str
     min_length: int = 1
     group: int = 0
+    whole_match: bool = False
 
     def matches(self, text: Column) -> Column:
-        """Each leftmost, non-overlapping match: its ``token`` and its ``advance`` from the end of the one before."""
+        """Each leftmost, non-overlapping match: its ``token``, span ``width`` and ``advance`` on the last one."""
         found, tokens = (F.regexp_extract_all(text, F.lit(self.pattern), group) for group in (0, self.group))
         pieces = F.arrays_zip(F.split(text, self.pattern).alias("gap"), found.alias("found"), tokens.alias("token"))
         return F.when(
@@ -34,7 +38,9 @@ class Shape:
             F.transform(
                 F.filter(pieces, lambda piece: piece["found"].isNotNull()),
                 lambda piece: F.struct(
-                    piece["token"].alias("token"), (F.length(piece["gap"]) + F.length(piece["found"])).alias("advance")
+                    piece["token"].alias("token"),
+                    F.length(piece["found" if self.whole_match else "token"]).alias("width"),
+                    (F.length(piece["gap"]) + F.length(piece["found"])).alias("advance"),
                 ),
             ),
         )
@@ -112,7 +118,7 @@ def _spans(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     )
     placed = matches.withColumn("end", F.sum("advance").over(Window.partitionBy(*keys, "shape").orderBy("turn")))
     long_enough = placed.where(F.length("token") >= F.lit([shape.min_length for shape in shapes])[F.col("shape")])
-    return long_enough.select(*keys, "shape", (F.col("end") - F.length("token")).alias("start"), "end", "token")
+    return long_enough.select(*keys, "shape", (F.col("end") - F.col("width")).alias("start"), "end", "token")
 
 
 def _parts(runs: DataFrame, min_length: int) -> DataFrame:
