@@ -73,6 +73,7 @@ OPTIONS = {
     "--at": {"required": True, "type": datetime.fromisoformat, "help": "a moment such as '2024-03-15 12:00', in UTC"},
     "--prefix": {"default": "", "help": "text to put before the database names oltp and dw"},
     "--reset": {"action": "store_true", "help": "empty all tables"},
+    "--gzip": {"action": "store_true", "help": "compress the exported files"},
     "--buckets": {"type": int, "help": "how many buckets; by default it follows the largest table"},
     "--as-of": {"required": True, "type": _day, "help": "the day to measure staleness on"},
     "--disease": {"default": Members.ALL, "help": "disease code"},
@@ -325,11 +326,11 @@ def _export_json(spark: SparkSession, given: Namespace) -> DataFrame:
     return json_dump.read_manifest(dump)
 
 
-@_command("export-csv", "--store", "--output")
+@_command("export-csv", "--store", "--output", "--gzip")
 def _export_csv(spark: SparkSession, given: Namespace) -> None:
     """Export both databases as CSV with one record per cell."""
     snapshot = _snapshot(spark, given)
-    csv_cells.write_cells(snapshot.read, snapshot.tables(), Folder(spark, given.output))
+    csv_cells.write_cells(snapshot.read, snapshot.tables(), Folder(spark, given.output), given.gzip)
 
 
 @_command("export-jdbc", "--store")
