@@ -11,6 +11,7 @@ from wardhouse.operators import frames
 
 LOADS = [
     "catalog_tables",
+    "rebuild_all",
 ]
 
 
