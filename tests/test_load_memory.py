@@ -12,6 +12,7 @@ from wardhouse.operators import frames
 LOADS = [
     "catalog_tables",
     "rebuild_all",
+    "table_extents",
 ]
 
 
