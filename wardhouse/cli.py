@@ -318,11 +318,11 @@ def _columns(spark: SparkSession, given: Namespace) -> DataFrame:
     return inventory.list_columns(spark, snapshot.read, snapshot.tables())
 
 
-@_command("export-json", "--store", "--output")
+@_command("export-json", "--store", "--output", "--gzip")
 def _export_json(spark: SparkSession, given: Namespace) -> DataFrame:
     """Dump both databases as JSON Lines and show the manifest."""
     dump = Folder(spark, given.output)
-    json_dump.write_dump(_snapshot(spark, given), dump)
+    json_dump.write_dump(_snapshot(spark, given), dump, gzip=given.gzip)
     return json_dump.read_manifest(dump)
 
 

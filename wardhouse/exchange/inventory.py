@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import or_zero, sums
+from wardhouse.operators.bitmaps import bit_of, block_of
 from wardhouse.operators.frames import literal_rows, stack
 from wardhouse.schema import Field, Table
 from wardhouse.session import run_together
@@ -112,16 +113,27 @@ def list_columns(spark: SparkSession, read: Reader, tables: Sequence[Table]) ->
 
 
 def profile_columns(read: Reader, tables: Sequence[Table]) -> DataFrame:
-    """Rows, nulls and exact distinct values per column; zeros for an empty table."""
+    """Rows, nulls and exact distinct values per column; zeros for an empty table.
+
+    Ids, nearly all of which are distinct, are gathered into bitmaps, so that neighbours merge before the shuffle.
+    """
 
     def profile(table: Table) -> DataFrame:
         # One grouping set per column keeps the values in their own types through the shuffle.
         name = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in table.columns))
+        bits = {field.name: f"_bit_{field.name}" for field in table.fields if field.type == "bigint"}
+        in_word = (F.when(F.grouping(column) == 0, F.bit_count(F.bit_or(bit))) for column, bit in bits.items())
         values = (
             read(table)
+            .withColumns({bit: bit_of(column) for column, bit in bits.items()})
+            .withColumns({column: block_of(column) for column in bits})
             .groupingSets([[column] for column in table.columns], *table.columns)
-            .agg(name.alias("column_name"), F.count("*").alias("occurrences"))
-            .select("column_name", "occurrences", _all_null(table.columns).alias("is_null"))
+            .agg(
+                name.alias("column_name"),
+                F.count("*").alias("occurrences"),
+                F.coalesce(*in_word, F.lit(1)).alias("members"),
+            )
+            .select("column_name", "occurrences", "members", _all_null(table.columns).alias("is_null"))
         )
         names = literal_rows(values.sparkSession, ({"column_name": c} for c in table.columns), "column_name string")
         return stack([values, names]).withColumn("table_name", F.lit(table.name))
@@ -132,7 +144,7 @@ def profile_columns(read: Reader, tables: Sequence[Table]) -> DataFrame:
         .agg(
             or_zero(F.sum("occurrences")).alias("row_count"),
             or_zero(F.sum(F.when(F.col("is_null"), F.col("occurrences")))).alias("null_count"),
-            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            or_zero(F.sum(F.when(~F.col("is_null"), F.col("members")))).alias("distinct_count"),
         )
     )
 
