@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -18,6 +19,8 @@ from wardhouse.sources.folder import Folder
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLED_BYTES, SCANNED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"
+SMALL_TASK_BYTES = 16 << 20
 
 # No result depends on these; they are the settings the jobs were tuned with.
 TUNING = {
@@ -80,6 +83,19 @@ def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {measured: limit, estimated: "-1"})
 
 
+def small_tasks(spark: SparkSession, *sizes: str) -> dict[str, str]:
+    """Settings that lower some of the session's task ``sizes``, for tasks that sort or group all their rows.
+
+    Spark measures a task in compressed bytes. Narrow rows take some thirty times that in memory, and would spill.
+    """
+
+    def in_bytes(size: str) -> int:
+        number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+        return int(number) << 10 * "bkmgtp".index(unit)
+
+    return {name: str(min(in_bytes(spark.conf.get(name, None) or "64m"), SMALL_TASK_BYTES)) for name in sizes}
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session, its views included, with some settings changed. The session itself stays as it is."""
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))

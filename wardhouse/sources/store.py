@@ -96,6 +96,10 @@ class Snapshot:
         nearby = self._rows(table, self._folders_with(table, only))
         return nearby.join(keys_of(only, *only.columns), only.columns, "semi").select(*nearby.columns)
 
+    def read_partitions(self, table: Table, chosen: Callable[..., bool]) -> DataFrame:
+        """The rows of the partitions whose numbers are ``chosen``."""
+        return self._rows(table, self._chosen_folders(table, chosen), attached=False)
+
     def look_up(self, batch: DataFrame, keys: Mapping[Table, str]) -> dict[str, DataFrame]:
         """By table name, the rows of several tables that match one column of a batch each."""
         found = run_together(self.spark, [partial(self.read, table, batch.select(key)) for table, key in keys.items()])
@@ -104,6 +108,10 @@ class Snapshot:
     def _files_of(self, table: Table) -> _Files:
         return self._files.get(table.full_name, _Files())
 
+    def _chosen_folders(self, table: Table, chosen: Callable[..., bool]) -> list[str]:
+        names = [part.name for part in table.partitions]
+        return [folder for folder in self._files_of(table).folders if chosen(*_numbers(folder, names))]
+
     def _folders_with(self, table: Table, keys: DataFrame) -> list[str]:
         """The folders of the partitions in which rows with these keys can lie."""
         folders = self._files_of(table).folders
@@ -146,11 +154,12 @@ class Transaction(Snapshot):
         folders = self._write(table, conform(rows, table), arranged=arranged)
         self._files[table.full_name] = _Files(folders=folders, version=self.version + 1)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, chosen: Callable[..., bool]) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, chosen: Callable[..., bool], arranged: bool = False
+    ) -> None:
         """Put ``rows`` in the place of the partitions whose numbers are ``chosen``. The others are not opened."""
-        names = [part.name for part in table.partitions]
-        old = [folder for folder in self._files_of(table).folders if chosen(*_numbers(folder, names))]
-        self._switch(table, old, self._write(table, conform(rows, table)))
+        old = self._chosen_folders(table, chosen)
+        self._switch(table, old, self._write(table, conform(rows, table), arranged=arranged))
 
     def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         self._switch(table, [], self._write(table, conform(rows, table), arranged=arranged))

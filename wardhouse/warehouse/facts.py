@@ -94,14 +94,18 @@ def _summed(keyed: DataFrame, *also_by: str) -> DataFrame:
     return cases.with_means(keyed.groupBy("month_id", *GRAIN, *also_by).agg(*sums(*cases.CASE_TOTALS)))
 
 
-def summed_by_month(keyed: DataFrame) -> DataFrame:
-    """Sum cases so that a task makes the facts of only a few months, and so writes only a few files.
+def in_month_lanes(rows: DataFrame, together: Sequence[str] = GRAIN) -> DataFrame:
+    """Partition rows by month and ``lane``, so that a task has only a few months and writes only a few files.
 
-    Each month is dealt out to a number of lanes that grows with the shuffle partitions.
+    The number of lanes grows with the shuffle partitions. Rows that agree in the columns ``together`` share one.
     """
-    lanes = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_LANE + 1
-    dealt = keyed.withColumn("lane", F.pmod(F.xxhash64(*GRAIN), F.lit(lanes))).repartition("month_id", "lane")
-    return _summed(dealt, "lane").drop("lane")
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_LANE + 1
+    return rows.withColumn("lane", F.pmod(F.xxhash64(*together), F.lit(lanes))).repartition("month_id", "lane")
+
+
+def summed_by_month(keyed: DataFrame) -> DataFrame:
+    """Sum cases so that a task makes the facts of only a few months."""
+    return _summed(in_month_lanes(keyed), "lane").drop("lane")
 
 
 def build_facts(hospital: Hospital, dimensions: Dimensions, calendar: Period = CALENDAR) -> DataFrame:
@@ -183,9 +187,11 @@ def numbered(facts: DataFrame, first_id: int = 1) -> DataFrame:
     """Facts in the order they are stored in, by month and day, so that a report on a period reads only its part.
 
     Their ids are unique but have gaps: no report reads them, which makes a global sort not worth its cost.
+    A fact that already has an id keeps it.
     """
     ordered = facts.sortWithinPartitions("month_id", *GRAIN)
-    return ordered.withColumn("fact_id", F.monotonically_increasing_id() + first_id)
+    new_id = F.monotonically_increasing_id() + first_id
+    return ordered.withColumn("fact_id", F.coalesce("fact_id", new_id) if "fact_id" in facts.columns else new_id)
 
 
 def _store_facts(transaction: Transaction, facts: DataFrame) -> None:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.dates import CALENDAR, Period, date_key, month_label
-from wardhouse.functions.numbers import or_zero
+from wardhouse.functions.dates import CALENDAR, Period, date_key, month_key, month_label
+from wardhouse.functions.numbers import or_zero, sums
 from wardhouse.operations.stays import stays_after
 from wardhouse.operators.frames import lookup_table, match, stack
-from wardhouse.operators.ordered import number_rows
 from wardhouse.schema import (
     BED_ALLOCATION,
     DIAGNOSIS,
@@ -22,21 +21,25 @@ from wardhouse.schema import (
     VISIT,
     WARD,
 )
-from wardhouse.session import checkpoint, run_together
+from wardhouse.session import SHUFFLED_BYTES, checkpoint, overridden, small_tasks
 from wardhouse.sources.store import Snapshot, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse.cases import CASE_TOTALS, with_means
 from wardhouse.warehouse.day_folders import divide_for
 from wardhouse.warehouse.dimensions import Dimensions, stored_calendar
-from wardhouse.warehouse.facts import GRAIN, Star, build_facts
+from wardhouse.warehouse.facts import GRAIN, Star, in_month_lanes, keyed_cases, numbered
+
+# What a stored fact has beyond its group and its totals.
+_KEPT = ("fact_id", "outcome_sk")
+_DOCTOR_DAY = ("date_id", "doctor_sk")
 
 
 def correct_facts(transaction: Transaction, updates: DataFrame) -> None:
     """Correct the stored facts for stays that have just been updated from ``old`` to ``new``.
 
     A changed stay matters to each visit of its old and new patient from its admission on. The facts
-    of those visits' days and doctors are computed again from all their cases, and only the ones that
-    differ are written.
+    of those visits' days and doctors are computed again from all their cases, and only the folders
+    of those days are written.
     """
     touched = (
         updates.where(~F.col("old").eqNullSafe(F.col("new")))
@@ -52,15 +55,12 @@ def correct_facts(transaction: Transaction, updates: DataFrame) -> None:
         .distinct()
     )
     visits = checkpoint(match(all_visits, lookup_table(doctor_days), ["visit_date", "doctor_id"], "semi"))
-    differs, day_folder = ~F.struct(*CASE_TOTALS).eqNullSafe(F.col("stored")), divide_for(transaction, visits)
-    _store_totals(transaction, _beside_stored(transaction, visits, day_folder, "full").where(differs), day_folder)
+    _merge_cases(transaction, visits, afresh=True)
 
 
 def add_visits(transaction: Transaction, visits: DataFrame) -> None:
     """Store new visits and count them into the facts. A late visit joins the fact that its group already has."""
-    totals = {name: F.expr(f"coalesce({name} + stored.{name}, {name}, stored.{name})") for name in CASE_TOTALS}
-    day_folder = divide_for(transaction, visits)
-    _store_totals(transaction, _beside_stored(transaction, visits, day_folder, "left").withColumns(totals), day_folder)
+    _merge_cases(transaction, visits)
     transaction.append(VISIT, visits)
 
 
@@ -73,29 +73,43 @@ def _around(snapshot: Snapshot, visits: DataFrame) -> Hospital:
     return Hospital(snapshot.read).replacing(visit=visits, **found)
 
 
-def _beside_stored(transaction: Transaction, visits: DataFrame, day_folder: Column, how: str) -> DataFrame:
-    """The facts of just ``visits``, joined to the id and ``stored`` totals of their days' and doctors' facts."""
-    hospital = _around(transaction, visits)
-    dimensions = Dimensions(hospital.dim_date, hospital.dim_disease, hospital.dim_doctor, hospital.dim_ward)
-
-    def computed() -> DataFrame:
-        return build_facts(hospital, dimensions.current(hospital), stored_calendar(transaction))
-
-    def stored() -> DataFrame:
-        days = visits.select(date_key("visit_date").alias("date_id"), "doctor_id").distinct()
-        keys = days.join(dimensions.doctor, "doctor_id").select("date_id", "doctor_sk", day_folder.alias("day_folder"))
-        facts = transaction.read(FACT_TREATMENT, only=keys)
-        return facts.select(*GRAIN, "fact_id", F.struct(*CASE_TOTALS).alias("stored"))
+def _merge_cases(transaction: Transaction, visits: DataFrame, afresh: bool = False) -> None:
+    """Add the cases of ``visits`` to the stored facts, or count the facts of their days and doctors ``afresh``.
 
-    return match(*run_together(transaction.spark, [computed, stored]), GRAIN, how)
-
-
-def _store_totals(transaction: Transaction, groups: DataFrame, day_folder: Column) -> None:
-    """Insert the groups that have no ``fact_id``, delete those left without cases and update the rest."""
-    needed = groups.select("fact_id", *GRAIN, *CASE_TOTALS)
-    facts = with_means(number_rows(needed, [], "spare_id", transaction.next_id(FACT_TREATMENT)))
-    placed = facts.withColumns({"fact_id": F.coalesce("fact_id", "spare_id"), "day_folder": day_folder})
-    transaction.upsert(FACT_TREATMENT, placed, F.col("total_cases").isNull(), key=("date_id", "day_folder", "fact_id"))
+    The cases meet the stored facts of their folders in one shuffle, which also arranges the result for writing.
+    Facts keep their ids, new groups get ids above all others, and groups that are left without cases go.
+    """
+    hospital, day_folder = _around(transaction, visits), divide_for(transaction, visits)
+    dimensions = Dimensions(hospital.dim_date, hospital.dim_disease, hospital.dim_doctor, hospital.dim_ward)
+    days = visits.withColumns({"month_id": month_key("visit_date"), "date_id": date_key("visit_date")})
+    folders = set(days.select("month_id", day_folder).distinct().collect())
+
+    def is_touched(*folder: int) -> bool:
+        return folder in folders
+
+    stored = transaction.read_partitions(FACT_TREATMENT, is_touched).select("month_id", *GRAIN, *CASE_TOTALS, *_KEPT)
+    rows = stack([keyed_cases(hospital, dimensions.current(hospital), stored_calendar(transaction)), stored])
+    if afresh:
+        groups = _recounted(rows, days.join(dimensions.doctor, "doctor_id").select("month_id", *_DOCTOR_DAY))
+    else:
+        groups = _totals(in_month_lanes(rows))
+    facts = numbered(with_means(groups), transaction.next_id(FACT_TREATMENT)).withColumn("day_folder", day_folder)
+    with overridden(facts.sparkSession, small_tasks(facts.sparkSession, SHUFFLED_BYTES)):
+        transaction.replace_partitions(FACT_TREATMENT, facts, is_touched, arranged=True)
+
+
+def _totals(dealt: DataFrame) -> DataFrame:
+    kept = (F.max(name).alias(name) for name in _KEPT)
+    return dealt.groupBy("month_id", "lane", *GRAIN).agg(*kept, *sums(*CASE_TOTALS))
+
+
+def _recounted(rows: DataFrame, doctor_days: DataFrame) -> DataFrame:
+    """The totals of cases and stored facts, without what the facts of some ``doctor_days`` had counted."""
+    dealt = in_month_lanes(stack([rows, doctor_days.distinct().withColumn("mark", F.lit(True))]), _DOCTOR_DAY)
+    is_marked = F.max("mark").over(Window.partitionBy(*_DOCTOR_DAY, "month_id", "lane")).isNotNull()
+    judged = dealt.withColumn("counts", ~is_marked | F.col("fact_id").isNull()).where("mark IS NULL")
+    counted = judged.withColumns({name: F.when(F.col("counts"), F.col(name)) for name in CASE_TOTALS})
+    return _totals(counted).where("total_cases IS NOT NULL")
 
 
 def restatements(hospital: Hospital, changes: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
