@@ -11,6 +11,7 @@ from wardhouse.sources.tables import Hospital
 from wardhouse.sql_text import sql_for
 from wardhouse.warehouse.facts import GRAIN, Star, refresh_warehouse
 from wardhouse.warehouse.incremental import add_visits
+from wardhouse.warehouse.queries import refresh_facts_incrementally
 
 
 def moves_of_stored_facts(plans: dict[str, str]) -> list[str]:
@@ -41,3 +42,11 @@ def test_added_visits_meet_the_stored_facts_in_one_shuffle(spark, tmp_path, monk
     (added,) = set(tuples(star.facts.select("fact_id", *GRAIN))) - before
     assert added[0] > max(fact_id for fact_id, *_ in before)
     assert moves_of_stored_facts(plans) == ["Exchange"]
+
+
+def test_corrected_stays_meet_the_stored_facts_in_one_shuffle(spark, tmp_path, monkeypatch):
+    moved = [(1, "2024-02-01 10:00:00", "update", 1, 2, 2, "2022-03-01", "2022-03-06")]
+    data_dir, plans = write(tmp_path, SMALL | {"stay_change": moved}), note_writes(monkeypatch)
+    wanted = run_sql(sql_for("refresh_facts_incrementally"), data_dir)
+    assert_same_rows(refresh_facts_incrementally(spark, data_dir), wanted)
+    assert moves_of_stored_facts(plans) == ["Exchange"]

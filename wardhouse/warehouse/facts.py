@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import CALENDAR, Period, date_key, month_key
 from wardhouse.functions.numbers import or_zero, sums, whole_quotient
 from wardhouse.schema import FACT_TREATMENT
-from wardhouse.session import run_together
+from wardhouse.session import SHUFFLED_BYTES, overridden, run_together, small_tasks
 from wardhouse.sources.store import Snapshot, Store, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse import cases
@@ -195,7 +195,8 @@ def numbered(facts: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def _store_facts(transaction: Transaction, facts: DataFrame) -> None:
-    transaction.replace(FACT_TREATMENT, numbered(facts), arranged=True)
+    with overridden(facts.sparkSession, small_tasks(facts.sparkSession, SHUFFLED_BYTES)):
+        transaction.replace(FACT_TREATMENT, numbered(facts), arranged=True)
 
 
 def refresh_warehouse(transaction: Transaction, hospital: Hospital, calendar: Period | None = None) -> None:
