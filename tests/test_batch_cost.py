@@ -120,6 +120,21 @@ def test_a_batch_of_changes_touches_only_the_state_of_its_own_stays(spark, store
     assert store.snapshot().last_written(schema.BED_ALLOCATION) == 1
 
 
+def test_stays_share_entries_of_bounded_size_and_each_keeps_its_own_length(spark, store, output):
+    def entries_updated(changes: list[tuple]) -> int:
+        rows = [(key, "2024-02-01 12:00:00", "update", stay, 1, 1, "2024-01-01", left) for key, stay, left in changes]
+        inbox.deliver(schema.STAY_CHANGE, frame(spark, schema.STAY_CHANGE, rows))
+        stream = crossings.alert_on_changes(Sink(store), inbox.stream(schema.STAY_CHANGE))
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators[0].numRowsUpdated
+
+    inbox, long, stays = Inbox(output), "2024-01-31", [*range(5000), -(2**63), -1, IDS_PER_RANGE, 2**63 - 1]
+    assert entries_updated([(key, stay, None if key % 3 else long) for key, stay in enumerate(stays)]) == 1024 + 4
+    assert entries_updated([(key, stay, long) for key, stay in enumerate(stays, 6000)]) == 1024 + 4
+    alerts = store.read(schema.ALERT_LOG).select("allocation_id", "change_id").collect()
+    assert sorted(alerts) == sorted((stay, key + 6000 if key % 3 else key) for key, stay in enumerate(stays))
+
+
 def test_the_stays_rewritten_for_ten_changes_do_not_grow_with_the_store(spark, store):
     rewritten, stays = [], schema.BED_ALLOCATION
     for ranges in ([1], [1, 2, 1 + 2**7, 1 + 2**12, 1 + 2**16, 1 + 2**40]):

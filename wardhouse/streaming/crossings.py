@@ -1,8 +1,9 @@
 """Alerting on the stays that arriving changes make long, from per-stay streaming state.
 
 All that has to be remembered of a stay is its latest change and the length which that gave it. Spark keeps this
-by stay in its state store, so a batch reads and writes the state of its own stays and nothing else: the stored
-stays are neither read nor rewritten, however many there are.
+in its state store, so a batch reads and writes the entries of its own stays and nothing else: the stored stays
+are neither read nor rewritten, however many there are. Each entry costs a call into Python, which takes far
+longer than the work on one stay, so an entry holds up to 1,024 stays and handles them as one array.
 
 Only each task's latest change of a stay goes to the state, which answers with what it held before the batch. The
 changes themselves pass it by and are put in order across tasks, so a stay with a third of them holds nothing up.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wardhouse.functions.hospital import LONG_STAY_DAYS, stay_length
 from wardhouse.operations.alerts import crossings_since, log_alerts
 from wardhouse.operators.frames import stack
-from wardhouse.schema import BED_ALLOCATION, STAY_CHANGE
+from wardhouse.schema import BED_ALLOCATION, IDS_PER_RANGE, STAY_CHANGE
 from wardhouse.session import checkpoint
 from wardhouse.sources.editions import current_edition, new_edition
 from wardhouse.sources.store import Transaction
@@ -30,6 +32,9 @@ from wardhouse.streaming.feeds import Sink, state_on_disk
 # The time is kept as text, which sorts like it and has no zone. It is empty for a stay that was never changed.
 _STATE = "moment string, change_id long, days_stayed int"
 _STILL_OPEN = -(2**31)
+_PACKED = np.dtype([("allocation_id", "<i8"), ("moment", "S29"), ("change_id", "<i8"), ("days_stayed", "<i4")])
+# The stays of a range of ids are dealt out to its entries in turn, so that recent stays keep all tasks busy.
+_ENTRIES_PER_RANGE = 1024
 
 
 def alert_on_changes(
@@ -58,7 +63,7 @@ def alert_on_changes(
 
 def _lengths(stays: DataFrame, changed_at: Column, change_id: Column, is_seed: bool) -> DataFrame:
     """Stays in the shape of the state, without nulls, since pandas would turn such a column of ids into floats."""
-    return stays.select(
+    return stays.dropna(subset=["allocation_id"]).select(
         "allocation_id",
         F.lit(is_seed).alias("is_seed"),
         F.coalesce(changed_at.cast("string"), F.lit("")).alias("moment"),
@@ -89,17 +94,31 @@ def _latest_in_each_task(lengths: DataFrame) -> DataFrame:
 def _swapped(lengths: DataFrame) -> DataFrame:
     """Remember each stay's latest length, and give the earlier one of every known stay that a batch changes."""
 
-    def swap(stay: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before, latest = tuple(state.get) if state.exists else (), ()
+    def swap(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before, latest = np.frombuffer(state.get[0] if state.exists else b"", _PACKED), np.empty(0, _PACKED)
         for chunk in chunks:
-            for _, is_seed, *length in chunk.to_numpy().tolist():
-                if is_seed:
-                    before = tuple(length)
-                else:
-                    latest = max(latest, tuple(length))
-        state.update(max(before, latest))
-        if before and latest:
-            yield pd.DataFrame([(*stay, *before)], columns=["allocation_id", "moment", "change_id", "days_stayed"])
-
-    by_stay, answer = lengths.groupBy("allocation_id"), f"allocation_id long, {_STATE}"
-    return by_stay.applyInPandasWithState(swap, answer, _STATE, "append", GroupStateTimeout.NoTimeout)
+            stays, is_seed = _packed(chunk), chunk["is_seed"].to_numpy()
+            before, latest = np.append(before, stays[is_seed]), _latest(np.append(latest, stays[~is_seed]))
+        before = _latest(before)
+        state.update((_latest(np.append(before, latest)).tobytes(),))
+        changed = before[np.isin(before["allocation_id"], latest["allocation_id"])]
+        if len(changed):
+            columns = {name: changed[name] for name in _PACKED.names}
+            yield pd.DataFrame(columns | {"moment": changed["moment"].astype(str)})
+
+    entry = F.expr(f"allocation_id - pmod(allocation_id, {IDS_PER_RANGE}) + pmod(allocation_id, {_ENTRIES_PER_RANGE})")
+    by_entry, answer = lengths.withColumn("entry", entry).groupBy("entry"), f"allocation_id long, {_STATE}"
+    return by_entry.applyInPandasWithState(swap, answer, "stays binary", "append", GroupStateTimeout.NoTimeout)
+
+
+def _packed(lengths: pd.DataFrame) -> np.ndarray:
+    stays = np.empty(len(lengths), _PACKED)
+    for name in _PACKED.names:
+        stays[name] = lengths[name].to_numpy()
+    return stays
+
+
+def _latest(stays: np.ndarray) -> np.ndarray:
+    """Each stay's last row by time, then by change."""
+    newest_first = stays[np.lexsort([stays[name] for name in reversed(_PACKED.names)])[::-1]]
+    return newest_first[np.unique(newest_first["allocation_id"], return_index=True)[1]]
