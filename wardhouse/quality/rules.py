@@ -9,9 +9,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.frames import rows_where, stack
+from wardhouse.operators.bitmaps import bit_of, bitmaps_of, block_of
+from wardhouse.operators.frames import is_small, join_side, rows_where, stack
 from wardhouse.schema import Field, Table
-from wardhouse.session import run_together
+from wardhouse.session import checkpoint, run_together
 from wardhouse.sources.tables import Reader
 
 # Gives the condition under which a field's value is at fault, or None where the rule does not apply.
@@ -90,20 +91,34 @@ def parent_ids(read: Reader, field: Field) -> DataFrame:
     return read(field.parent).select(F.col(field.parent.id).alias(field.name))
 
 
+def _without_parent(read: Reader, table: Table, field: Field) -> DataFrame:
+    """The rows whose foreign key has a value that no parent has.
+
+    Numeric parents are looked up in a bitmap. A task then holds at most its share of the words, and the
+    rows stream past them without being sorted. If the words are few, the rows are not shuffled either.
+    """
+    rows, parents = read(table).dropna(subset=[field.name]), parent_ids(read, field)
+    if field.type == "string":
+        return rows.join(join_side(parents), field.name, "anti")
+    words = checkpoint(bitmaps_of(parents, [], field.name))
+    is_known = (block_of(field.name) == F.col("block")) & (bit_of(field.name).bitwiseAND(F.col("bits")) != 0)
+    return rows.join(words.hint("broadcast" if is_small(words) else "shuffle_hash"), is_known, "anti")
+
+
 def orphans(read: Reader, tables: Sequence[Table]) -> DataFrame:
     """One row per foreign key that points at nothing. Null passes, and parents count whether valid or not."""
-    reports = [
-        _report(
-            read(table).dropna(subset=[field.name]).join(parent_ids(read, field), field.name, "anti"),
+
+    def report(table: Table, field: Field) -> DataFrame:
+        return _report(
+            _without_parent(read, table, field),
             table,
             F.lit(field.name).alias("column_name"),
             F.lit(field.parent.name).alias("parent_table"),
             F.col(field.name).cast("string").alias("missing_value"),
         )
-        for table in tables
-        for field in table.foreign_keys
-    ]
-    return stack(reports).distinct()
+
+    checks = [partial(report, table, field) for table in tables for field in table.foreign_keys]
+    return stack(run_together(read(tables[0]).sparkSession, checks)).distinct()
 
 
 def has_repeats(rows: DataFrame, key: Sequence[str]) -> bool:
