@@ -28,3 +28,9 @@ def test_orphans_are_exact_for_any_ids_and_need_no_sort(spark, data_dir, monkeyp
     found = queries.check_foreign_keys(side_session(spark, LARGE_FILES), data_dir)
     assert "Sort" not in plan_text(found)
     assert in_order(found.selectExpr("bigint(missing_value)")) == [(key,) for key in MISSING]
+
+
+def test_the_scorecard_counts_orphans_without_a_sort(spark, data_dir):
+    found = queries.rule_scorecard(side_session(spark, LARGE_FILES), data_dir)
+    assert "Sort" not in plan_text(found)
+    assert in_order(found) == [("visit", "reference", "patient_id", 8), ("visit", "required", "patient_id", 1)]

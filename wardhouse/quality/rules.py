@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardhouse.operators.bitmaps import bit_of, bitmaps_of, block_of
 from wardhouse.operators.frames import is_small, join_side, rows_where, stack
 from wardhouse.schema import Field, Table
-from wardhouse.session import checkpoint, run_together
+from wardhouse.session import SCANNED_BYTES, SHUFFLED_BYTES, checkpoint, run_together, small_tasks, with_settings
 from wardhouse.sources.tables import Reader
 
 # Gives the condition under which a field's value is at fault, or None where the rule does not apply.
@@ -177,4 +177,5 @@ def scorecard(read: Reader, tables: Sequence[Table]) -> DataFrame:
         check(read, tables).withColumnRenamed("key_name", "column_name").withColumn("rule", F.lit(rule))
         for rule, check in checks.items()
     )
-    return findings.groupBy("table_name", "rule", "column_name").agg(F.count("*").alias("violations"))
+    counts = findings.groupBy("table_name", "rule", "column_name").agg(F.count("*").alias("violations"))
+    return with_settings(counts, small_tasks(counts.sparkSession, SCANNED_BYTES, SHUFFLED_BYTES))
