@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 
@@ -9,6 +11,12 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_rows(collected: DataFrame) -> list[float]:
+    """The number of rows, to three digits, in each broadcast that collecting a frame has made."""
+    plan = collected.sparkSession._jvm.PythonSQLUtils.explainString(collected._jdf.queryExecution(), "formatted")
+    return [float(rows) for rows in re.findall(r"BroadcastQueryStage .*rowCount=([\d.E+]+)", plan)]
+
+
 def note_writes(monkeypatch) -> dict[str, str]:
     """A dictionary that from now on gets the path and the plan of every Parquet write."""
     plans, write = {}, DataFrameWriter.parquet

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from tests.hospitals import SMALL, as_later_delivery, write
-from tests.plans import note_writes
+from tests.plans import broadcast_rows, note_writes
 from wardhouse.catalog import QUERIES
 from wardhouse.operators import frames
+from wardhouse.operators.membership import mark_members
+from wardhouse.quality.gate import vet_rows
+from wardhouse.schema import VISIT
 
 LOADS = [
     "catalog_tables",
@@ -28,3 +33,28 @@ def test_rows_too_many_to_broadcast_are_not_broadcast_for_their_small_files(spar
     assert any("/oltp/visit/" in path for path in loads)
     assert [path for path, plan in loads.items() if "BroadcastExchange" in plan] == []
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
+def test_parent_ids_reach_the_driver_as_a_bitmap(spark):
+    visits = spark.range(99_000, 100_500).selectExpr(
+        "id AS visit_id", "id AS patient_id", "1L AS doctor_id", "DATE'2022-06-01' AS visit_date", "'OPD' AS visit_type"
+    )
+    verdicts = vet_rows(visits, VISIT, lambda parent: spark.range(100_000).toDF(parent.id)).groupBy("verdict").count()
+    assert dict(verdicts.collect()) == {"accepted": 1000, "reference": 500}
+    assert max(broadcast_rows(verdicts)) < 200
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+@pytest.mark.parametrize("most_rows", [8, frames.MOST_BROADCAST_ROWS])
+def test_members_are_found_exactly_whether_broadcast_or_not(spark, monkeypatch, most_rows, kind):
+    known = [-(2**63), -513, -512, -1, 0, 63, 64, 511, 512, 2**32 + 7, 2**63 - 1]
+    unknown = [None, 1 - 2**63, -511, -64, 1, 7, 65, 127, 448, 513, 1024, 2**40, 2**63 - 2]
+
+    def keys(values: list):
+        return spark.createDataFrame([(value,) for value in values], "key bigint").selectExpr(f"{kind}(key) AS key")
+
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", most_rows)
+    asked = known + unknown + [0, None]
+    marked = mark_members(keys(asked), keys([*known, None]), "key", "found").selectExpr("bigint(key)", "found")
+    assert Counter(map(tuple, marked.collect())) == Counter((key, key in known) for key in asked)
+    assert bool(broadcast_rows(marked)) == (most_rows > 8)
