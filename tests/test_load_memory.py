@@ -58,3 +58,13 @@ def test_members_are_found_exactly_whether_broadcast_or_not(spark, monkeypatch,
     marked = mark_members(keys(asked), keys([*known, None]), "key", "found").selectExpr("bigint(key)", "found")
     assert Counter(map(tuple, marked.collect())) == Counter((key, key in known) for key in asked)
     assert bool(broadcast_rows(marked)) == (most_rows > 8)
+
+
+@pytest.mark.parametrize(("most_rows", "broadcasts"), [(0, 0), (frames.MOST_BROADCAST_ROWS, 4)])
+def test_a_fact_load_broadcasts_only_lists_counted_short(spark, small_dir, monkeypatch, most_rows, broadcasts):
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", most_rows)
+    plans = note_writes(monkeypatch)
+    assert QUERIES["rebuild_all"](spark, small_dir).count() == 17
+    (plan,) = (plan for path, plan in plans.items() if "/dw/fact_treatment/" in path)
+    # At most the medicines, diseases, doctors and wards.
+    assert plan.count("BroadcastExchange") == broadcasts

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key, every_day
 from wardhouse.functions.numbers import band
-from wardhouse.operators.frames import dealt_in_order, is_small, literal_rows, stack
+from wardhouse.operators.frames import dealt_in_order, is_small, join_side, literal_rows, stack
 from wardhouse.operators.ordered import number_rows
 from wardhouse.schema import (
     DIM_DATE,
@@ -94,6 +94,11 @@ class Dimensions:
             ward=self.ward.join(hospital.ward, "ward_id", "semi"),
         )
 
+    def counted(self) -> Dimensions:
+        """The same members, to be broadcast only if a count finds them few. The calendar always is."""
+        sides = [partial(join_side, members) for members in (self.disease, self.doctor, self.ward)]
+        return Dimensions(F.broadcast(self.date), *run_together(self.date.sparkSession, sides))
+
     def label_by_month(self, rows: DataFrame, period: Period, keys: Sequence[str], *columns: str) -> DataFrame:
         """Like ``label``, in the order of ``month_id``, with each month of ``period`` spread over tasks by ``keys``.
 

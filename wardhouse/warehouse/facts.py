@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import CALENDAR, Period, date_key, month_key
 from wardhouse.functions.numbers import or_zero, sums, whole_quotient
+from wardhouse.operators.frames import join_side
 from wardhouse.schema import FACT_TREATMENT
-from wardhouse.session import SHUFFLED_BYTES, overridden, run_together, small_tasks
+from wardhouse.session import SHUFFLED_BYTES, measured_broadcasts, overridden, run_together, small_tasks
 from wardhouse.sources.store import Snapshot, Store, Transaction
 from wardhouse.sources.tables import Hospital
 from wardhouse.warehouse import cases
@@ -199,11 +200,19 @@ def _store_facts(transaction: Transaction, facts: DataFrame) -> None:
         transaction.replace(FACT_TREATMENT, numbered(facts), arranged=True)
 
 
+def _refreshed_lookups(transaction: Transaction, hospital: Hospital, calendar: Period) -> tuple[Hospital, Dimensions]:
+    """Refresh the dimensions and count them and the medicines, so that no large table is shuffled to meet few rows."""
+    jobs = [lambda: refresh_dimensions(transaction, hospital, calendar).counted(), lambda: join_side(hospital.medicine)]
+    dimensions, medicine = run_together(transaction.spark, jobs)
+    return hospital.replacing(medicine=medicine), dimensions
+
+
 def refresh_warehouse(transaction: Transaction, hospital: Hospital, calendar: Period | None = None) -> None:
     """Refresh the dimensions, then replace every fact. The calendar stays as it is unless one is given."""
     calendar = calendar or usual_calendar(transaction)
-    dimensions = refresh_dimensions(transaction, hospital, calendar)
-    _store_facts(transaction, summed_by_month(keyed_cases(hospital, dimensions, calendar)))
+    with measured_broadcasts(transaction.spark):
+        hospital, dimensions = _refreshed_lookups(transaction, hospital, calendar)
+        _store_facts(transaction, summed_by_month(keyed_cases(hospital, dimensions, calendar)))
 
 
 def scratch_warehouse(hospital: Hospital) -> Snapshot:
