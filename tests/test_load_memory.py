@@ -7,12 +7,13 @@ from collections import Counter
 import pytest
 
 from tests.hospitals import SMALL, as_later_delivery, write
-from tests.plans import broadcast_rows, note_writes
+from tests.plans import broadcast_rows, note_writes, plan_text
 from wardhouse.catalog import QUERIES
 from wardhouse.operators import frames
 from wardhouse.operators.membership import mark_members
 from wardhouse.quality.gate import vet_rows
-from wardhouse.schema import VISIT
+from wardhouse.schema import IDS_PER_RANGE, OUTCOME, VISIT
+from wardhouse.session import measured_broadcasts, overridden
 
 LOADS = [
     "catalog_tables",
@@ -68,3 +69,42 @@ def test_a_fact_load_broadcasts_only_lists_counted_short(spark, small_dir, monke
     (plan,) = (plan for path, plan in plans.items() if "/dw/fact_treatment/" in path)
     # At most the medicines, diseases, doctors and wards.
     assert plan.count("BroadcastExchange") == broadcasts
+
+
+def test_a_refresh_does_not_broadcast_many_members_for_their_small_files(spark, tmp_path, monkeypatch):
+    data_dir = write(tmp_path, SMALL | as_later_delivery({"visit": [(8, 1, 1, "2022-06-01", "OPD")]}))
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", 0)
+    plans = note_writes(monkeypatch)
+    facts = QUERIES["refresh_after_delivery"](spark, data_dir)
+    assert sum("/dw/fact_treatment/" in path for path in plans) == 2
+    assert [path for path, plan in plans.items() if "BroadcastExchange" in plan] == []
+    assert "BroadcastExchange" not in plan_text(facts)
+
+
+@pytest.mark.parametrize(
+    ("limit", "keys", "broadcasts"), [("10m", 200_000, []), ("10m", 1000, [1000]), ("1k", 1000, []), ("-1", 1000, [])]
+)
+def test_measured_keys_are_broadcast_only_if_few_and_within_the_limit(spark, limit, keys, broadcasts):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}), measured_broadcasts(spark):
+        others = frames.match(spark.range(keys + 1), spark.range(keys), ["id"], "anti")
+        assert others.collect() == [(keys,)]
+    assert broadcast_rows(others) == broadcasts
+
+
+def test_an_upsert_finds_the_rows_it_moves_without_broadcasting_each_id(spark, store, monkeypatch):
+    moved = spark.range(20_000).selectExpr(
+        "id AS outcome_id", f"id + {IDS_PER_RANGE} AS visit_id", "'Recovered' AS status", "'2022-06-01' AS outcome_date"
+    )
+    sent, collect = [], type(moved).collect
+
+    def collect_and_note(rows):
+        found = collect(rows)
+        sent.extend(broadcast_rows(rows))
+        return found
+
+    with store.transaction() as transaction:
+        transaction.append(OUTCOME, moved.where("outcome_id = 7").withColumn("visit_id", moved.outcome_id))
+        monkeypatch.setattr(type(moved), "collect", collect_and_note)
+        transaction.upsert(OUTCOME, moved)
+    assert max(sent) < 50
+    assert sorted(row.visit_id - IDS_PER_RANGE for row in store.read(OUTCOME).collect()) == list(range(20_000))
